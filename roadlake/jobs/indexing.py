@@ -73,7 +73,7 @@ def accident_documents(
         .groupBy("num_acc")
         .agg(
             F.sort_array(F.collect_list(F.when(F.col("listed"), vehicle))).alias("vehicles"),
-            F.sum("killed").alias("killed"),
+            F.zeroifnull(F.sum("killed")).alias("killed"),
             F.bool_or(is_two_wheeler(F.col("category"))).alias("has_two_wheeler"),
         )
         .where("has_two_wheeler")
