@@ -23,12 +23,18 @@ FUEL_CLEAN = "fuel_clean"
 FINAL_OUTPUT = "final_output"
 FINAL_OUTPUT_JSON = "final_output_json"
 
+# The search index on departments.
+RISK_INDEX = "department_risk"
+
 SCHEMAS = {
     ACCIDENTS_CLEAN: "num_acc bigint, department string, month int, lighting int, weather int",
     FUEL_CLEAN: "department string, avg_fuel_price double",
     FINAL_OUTPUT: (
         "department string, total_accidents bigint, avg_weather_score double, avg_fuel_price double"
     ),
+    RISK_INDEX: (
+        "department string, total_accidents int, avg_fuel_price float, risk_category string"
+    ),
 }
 
 
@@ -61,4 +67,4 @@ class Lake:
     @property
     def risk_index(self) -> str:
         """The bulk files of the search index on departments."""
-        return f"{self.root}/search/department_risk"
+        return f"{self.root}/search/{RISK_INDEX}"

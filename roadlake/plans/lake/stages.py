@@ -1,6 +1,8 @@
 """Each stage of the lake, run together with the stages that it needs."""
 
-from functools import partial
+import logging
+from collections.abc import Callable
+from functools import partial, wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +11,34 @@ from pyspark.sql import functions as F
 from roadlake.functions.means import shown_price
 from roadlake.jobs import combining, formatting, indexing
 from roadlake.jobs.refresh import refresh_lake
-from roadlake.layout import Lake
+from roadlake.layout import FINAL_OUTPUT, FUEL_CLEAN, RISK_INDEX, SCHEMAS, Lake
 from roadlake.session import scratch_folder, side_by_side
 from roadlake.sources.price_feed import dated_folders, parse_files, price_records
 from roadlake.sources.raw_zone import RawTables
 from roadlake.sources.tables import read_for_parsing, read_tables
 from roadlake.views.departments import accident_totals_from_raw, fuel_means
 
+log = logging.getLogger(__name__)
 
+
+def _empty_without_prices(schema: str) -> Callable:
+    """Let a query answer with no departments, and log the failure, where its job finds no price."""
+
+    def decorate(query: Callable) -> Callable:
+        @wraps(query)
+        def answer(spark: SparkSession, data_dir: str) -> DataFrame:
+            try:
+                return query(spark, data_dir)
+            except formatting.NoPriceRecords as failure:
+                log.error("the fuel table was not written: %s", failure)
+                return spark.createDataFrame([], schema)
+
+        return answer
+
+    return decorate
+
+
+@_empty_without_prices(SCHEMAS[FUEL_CLEAN])
 def format_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formatted fuel table: the mean price per department in the latest XML snapshot."""
     snapshot = RawTables(spark, data_dir).latest_price_files()
@@ -40,12 +62,14 @@ def format_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@_empty_without_prices(SCHEMAS[FINAL_OUTPUT])
 def combine_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage table: two-wheeler accidents, mean weather code and fuel price per department."""
     lake = _formatted_lake(spark, data_dir)
     return combining.combine_departments(spark, lake.formatted, lake.usage)
 
 
+@_empty_without_prices(SCHEMAS[RISK_INDEX])
 def index_risk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search index's documents: one per department, with its risk category."""
     lake = _formatted_lake(spark, data_dir)
@@ -53,6 +77,7 @@ def index_risk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexing.index_risk_documents(spark, lake.usage, lake.risk_index)
 
 
+@_empty_without_prices(f"{SCHEMAS[FINAL_OUTPUT]}, risk_category string")
 def lake_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage rows and risk categories after a whole refresh from the landed bytes."""
     files = read_for_parsing(spark, data_dir, "raw_files")

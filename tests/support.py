@@ -7,8 +7,11 @@ from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from roadlake.sources.tables import SCHEMAS
 
@@ -18,6 +21,20 @@ def sample_tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
+    """Rows in the schema of a raw table. Needs a running session to read the schema."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
+    """Write all raw tables to a folder; those not given are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     """A whole table as plain Python rows."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
