@@ -36,15 +36,16 @@ def named_queries() -> dict[str, Query]:
 def duckdb_sql(query: Query) -> str | None:
     """A query's statement, complete with the shared relations that it uses; None if it has none."""
     file = resources.files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
-    return _with_relations(file.read_text("utf-8")) if file.is_file() else None
+    return with_relations(file.read_text("utf-8")) if file.is_file() else None
 
 
-def _with_relations(statement: str) -> str:
+def with_relations(statement: str) -> str:
+    """A DuckDB statement, preceded by the shared relations that it names."""
     relations = []
     for name in dict.fromkeys(re.findall(r"\b(?:FROM|JOIN) (\w+)", statement)):
         file = resources.files(views) / f"{name}.sql"
         if file.is_file():
-            relations.append(f"{name} AS (\n{_with_relations(file.read_text('utf-8'))})")
+            relations.append(f"{name} AS (\n{with_relations(file.read_text('utf-8'))})")
     if not relations:
         return statement
     return "WITH " + ",\n".join(relations) + f"\nSELECT * FROM (\n{statement})\n"

@@ -350,6 +350,7 @@ def lake_full_refresh(data):
     )
     archives = landed(data, rf"gouv_fuel/{DATED.pattern}/[^/]+/data\.zip")
     by_day = grouped((path.split("/")[1], unzip(content) or {}) for path, content in archives)
-    texts = [members.get("PrixCarburants_instantane.xml") for members in by_day[max(by_day)]]
+    latest = by_day[max(by_day)] if by_day else []
+    texts = [members.get("PrixCarburants_instantane.xml") for members in latest]
     prices = prices_by_department(map(records_in, texts))
     return [(*row, risk(row[1])) for row in combine(weather, prices)]

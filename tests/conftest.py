@@ -1,10 +1,15 @@
 """One local session, and the folders of tables that the queries are tested on."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from roadlake.plans.definitions import named_queries
 from roadlake.session import build_session
 from tests import awkward
-from tests.support import sample_tables, write_tables
+from tests.support import rows_of, sample_tables, write_tables
+
+TABLE_SETS = ("sample", "awkward", "empty")
 
 
 @pytest.fixture(scope="session")
@@ -15,14 +20,19 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # Half an hour off UTC, so that a result which depends on the time zone shows.
             "spark.sql.session.timeZone": "Asia/Kolkata",
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
+            # On a few hundred rows, the optimising JIT compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+                f" -Dderby.system.home={scratch}"
+            ),
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -42,6 +52,28 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=TABLE_SETS)
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def answers(request, spark):
+    """The rows of each query and folder that the module's selected tests ask for, as futures.
+
+    On small tables a query spends most of its time being planned, so several run at once.
+    """
+    queries = named_queries()
+
+    def run(name: str, data_dir: str) -> list[dict]:
+        return rows_of(queries[name](spark, data_dir))
+
+    cases = [
+        (item.callspec.params["name"], f"{item.callspec.params['data_dir']}_dir")
+        for item in request.session.items
+        if item.module is request.module and "answers" in item.fixturenames
+    ]
+    cases = [(name, request.getfixturevalue(fixture)) for name, fixture in cases]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
