@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MINUTE_US = 60_000_000
+SECOND_US = 1_000_000
+MINUTE_US = 60 * SECOND_US
 HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
 
@@ -37,6 +38,12 @@ def utc_instant(day: Column, minute: Column) -> Column:
     return F.timestamp_micros(F.unix_date(day) * DAY_US + minute.cast("bigint") * MINUTE_US)
 
 
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The microsecond nearest a double. The fraction is scaled apart, so it loses no digit."""
+    whole = F.floor(seconds)
+    return F.timestamp_micros(whole * SECOND_US + F.floor((seconds - whole) * SECOND_US + 0.5))
+
+
 def slot_number(instant: Column, length_us: int) -> Column:
     """How many whole slots of that length lie between the epoch and ``instant``."""
     micros = F.unix_micros(instant)

@@ -1,36 +1,48 @@
-"""Strict JSON. Variants keep the type of each field, so ``"3"`` is not mistaken for ``3``."""
+"""Strict JSON on top of ``from_json``, which is lenient in two ways.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+It stops reading after the first value, so it accepts whatever trails it. And it turns any value
+into text for a string field, so ``7`` passes for ``"7"``. Settling either takes a second parse,
+which only the few texts get that leave room for doubt.
+"""
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def json_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one well-formed JSON object, else null.
+from roadlake.functions.cells import evaluated_once
 
-    Spark stops reading after the first value. To refuse whatever trails it, the text is parsed as
-    the first element of a list whose second element must turn out to be the text's checksum.
-    An object that repeats a field name is ambiguous, and refused too.
-    """
-    checksum = F.crc32(text)
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_faulty",
+}
 
-    def sole_value(pair: Column) -> Column:
-        read_to_end = F.try_variant_get(pair, "$[1]", "bigint") == checksum
-        return F.when(read_to_end, F.try_variant_get(pair, "$[0]", "variant"))
+# How the JSON values begin that are not strings.
+_OTHER_VALUE = r"\A(?:[-0-9{\[]|true|false)"
 
-    return F.when(text.rlike(r"\A\s*\{"), F.transform(F.array(listed), sole_value)[0])
 
+def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
+    """Add ``document``, the fields of ``schema``; null unless the text is exactly one JSON object.
 
-def field(document: Column, name: str, kind: str) -> Column:
-    """A top-level field cast to ``kind``, null if it is absent or does not fit."""
-    return F.try_variant_get(document, f"$.{name}", kind)
+    A numeric field that holds another kind of value is null. Read text with ``string_field``.
+    """
+    parsed = F.from_json(text, f"{schema}, _faulty string", _STANDARD_JSON)
+    closes_once = text.endswith("}") & (F.substring_index(text, "}", 2) == text)
+    sound = (F.col("document._faulty").isNull() & closes_once) | _is_one_object(text)
+    return rows.withColumn("document", evaluated_once(parsed)).withColumn(
+        "document", evaluated_once(F.when(sound, F.col("document")))
+    )
 
 
-def field_type(document: Column, name: str) -> Column:
-    """How a field was written: ``STRING``, ``BIGINT``, ``DECIMAL(p,s)``, ``DOUBLE`` and so on."""
-    return F.schema_of_variant(field(document, name, "variant"))
+def string_field(text: Column, name: str) -> Column:
+    """A field of the ``document`` parsed from ``text``, if it was written as a JSON string."""
+    value = F.col("document")[name]
+    written_as = F.schema_of_variant(F.from_json(text, f"{name} variant")[name])
+    return F.when(~value.rlike(_OTHER_VALUE) | (written_as == "STRING"), value)
 
 
-def string_field(document: Column, name: str) -> Column:
-    """A field's text if it is a JSON string, else null."""
-    return F.when(field_type(document, name) == "STRING", field(document, name, "string"))
+def _is_one_object(text: Column) -> Column:
+    """Read as the start of a list, a sole object leaves the second place to its own checksum."""
+    checksum = F.crc32(text)
+    listed = F.concat(F.lit("["), text, F.lit(',{"_checksum":'), checksum, F.lit("}]"))
+    pair = F.from_json(listed, "array<struct<_checksum bigint>>", _STANDARD_JSON)
+    return text.rlike(r"\A\s*\{") & (F.get(pair, 1)["_checksum"] == checksum)

@@ -5,11 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.functions.cells import evaluated_once
-from roadlake.functions.json_text import field, field_type, json_object, string_field
+from roadlake.functions.cells import evaluated_once, non_empty
+from roadlake.functions.dates import from_epoch_seconds
+from roadlake.functions.json_text import string_field, with_document
 
-# The topic's name, and the text that every message carries.
+# The topic's name, the fields of its messages, and the text that every message carries.
 TOPIC = "live_accidents"
+MESSAGE_SCHEMA = "timestamp double, city string, alert string, severity int"
 ALERT_TEXT = "Accident Reported"
 
 LOWEST_SEVERITY, SEVERE_FROM, TOP_SEVERITY = 1, 4, 5
@@ -46,36 +48,33 @@ def is_valid_severity(severity: Column) -> Column:
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``status`` and, where it is ``ok``, ``event_time``, ``city``, ``alert`` and ``severity``.
+    """Add ``status`` and, if it is ``ok``, ``event_time``, ``city``, ``alert`` and ``severity``.
 
     Other statuses name the first fault: ``malformed``, ``bad_timestamp``, ``bad_city`` or
     ``bad_severity``.
     """
-    document = F.col("document")
-    is_number = F.substring_index(field_type(document, "timestamp"), "(", 1).isin(
-        "BIGINT", "DECIMAL", "DOUBLE"
-    )
-    timed = is_number & field(document, "timestamp", "double").between(0, MAX_EPOCH_SECONDS)
-    severity = field(document, "severity", "int")
-    graded = (field_type(document, "severity") == "BIGINT") & is_valid_severity(severity)
+    payload, seconds = F.col("payload"), F.col("document.timestamp")
+    values = {
+        "event_time": from_epoch_seconds(F.when(seconds.between(0, MAX_EPOCH_SECONDS), seconds)),
+        "city": non_empty(string_field(payload, "city")),
+        "alert": string_field(payload, "alert"),
+        "severity": F.col("document.severity"),
+    }
+    packed = F.struct(*[value.alias(name) for name, value in values.items()])
+    decoded = F.col("decoded")
     status = (
-        F.when(document.isNull(), "malformed")
-        .when(~timed.eqNullSafe(True), "bad_timestamp")
-        .when(F.coalesce(string_field(document, "city"), F.lit("")) == "", "bad_city")
-        .when(~graded, "bad_severity")
+        F.when(decoded.isNull(), "malformed")
+        .when(decoded["event_time"].isNull(), "bad_timestamp")
+        .when(decoded["city"].isNull(), "bad_city")
+        .when(~is_valid_severity(decoded["severity"]), "bad_severity")
         .otherwise("ok")
     )
-    values = {
-        "event_time": F.timestamp_seconds(field(document, "timestamp", "decimal(16,6)")),
-        "city": field(document, "city", "string"),
-        "alert": string_field(document, "alert"),
-        "severity": severity,
-    }
     return (
-        messages.withColumn("document", evaluated_once(json_object(F.col("payload"))))
-        .withColumn("status", evaluated_once(status))
-        .withColumns({name: F.when(F.col("status") == "ok", value) for name, value in values.items()})
-        .drop("document")
+        with_document(messages, payload, MESSAGE_SCHEMA)
+        .withColumn("decoded", evaluated_once(F.when(F.col("document").isNotNull(), packed)))
+        .withColumn("status", status)
+        .withColumns({name: F.when(F.col("status") == "ok", decoded[name]) for name in values})
+        .drop("document", "decoded")
     )
 
 

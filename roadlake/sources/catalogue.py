@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.cells import evaluated_once
-from roadlake.functions.json_text import field, json_object
+from roadlake.functions.json_text import with_document
 from roadlake.layout import CHARACTERISTICS_FILE, PLACES_FILE, USERS_FILE, VEHICLES_FILE
 
 # The keyword that identifies each of a year's four accident files. The first one found wins.
@@ -24,11 +24,11 @@ def parse_answers(answers: DataFrame, year: int) -> DataFrame:
     Resources keep their order and are classified for ``year``. An answer with a problem has none.
     """
     answered = F.col("http_status") == 200
-    listed = F.coalesce(field(F.col("document"), "resources", RESOURCES_SCHEMA), F.array())
+    listed = F.coalesce(F.col("document.resources").try_cast(RESOURCES_SCHEMA), F.array())
     resources = F.transform(F.transform(listed, _normalised), lambda item: _classified(item, year))
     problem = F.when(~answered, "http_error").when(F.col("document").isNull(), "malformed")
     return (
-        answers.withColumn("document", evaluated_once(F.when(answered, json_object(F.col("body")))))
+        with_document(answers, F.when(answered, F.col("body")), "resources variant")
         .withColumn("resources", evaluated_once(resources))
         .withColumn("problem", problem)
         .drop("document")

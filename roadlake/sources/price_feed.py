@@ -113,6 +113,12 @@ def _mark_end(text: Column) -> Column:
     that is one empty tag is opened up to take the marker.
     """
     mark = f"<{_END_MARK}>yes</{_END_MARK}>"
-    empty_root = rf"(?s)\A((?:<\?xml\s[^>]*+>)?{_OUTSIDE_ROOT}<([^\s<>/]++)[^<>]*)/>"
+    # Nearly every file ends in its closing tag, which is found without a search from the start.
+    tail = F.substring_index(text, "<", -1)
+    place = F.octet_length(text) - F.octet_length(tail)
+    spliced = F.overlay(text.cast("binary"), F.lit(mark.encode()), place, 0).cast("string")
+
+    empty_root = rf"(?s)\A(\x{{FEFF}}?(?:<\?xml\s[^>]*+>)?{_OUTSIDE_ROOT}<([^\s<>/]++)[^<>]*)/>"
     opened = F.regexp_replace(text, empty_root, "$1></$2>")
-    return F.regexp_replace(opened, rf"(?s)\A(.*)(?=</[^<>]++>{_OUTSIDE_ROOT}\z)", f"$1{mark}")
+    searched = F.regexp_replace(opened, rf"(?s)\A(.*)(?=</[^<>]++>{_OUTSIDE_ROOT}\z)", f"$1{mark}")
+    return F.when(tail.rlike(r"\A/\w++>[ \t\r\n]*+\z"), spliced).otherwise(searched)
