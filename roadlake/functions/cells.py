@@ -38,12 +38,3 @@ def non_empty(text: Column) -> Column:
 def folded(text: Column) -> Column:
     """Text in the form in which names are compared: trimmed and lower-cased, accents kept."""
     return F.lower(F.trim(text))
-
-
-def evaluated_once(value: Column) -> Column:
-    """``value`` for a ``select`` whose result later filters and projections use several times.
-
-    Catalyst copies an expression into every filter that it pushes past it. It does not push
-    past a generator, so a costly parse wrapped in one runs once per row.
-    """
-    return F.explode(F.array(value))

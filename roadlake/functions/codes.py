@@ -81,6 +81,6 @@ def accident_zone(dep: Column) -> Column:
 
 
 def postal_zone(cp: Column) -> Column:
-    """A postal code's zone: a lost leading zero is restored and overseas codes keep three digits."""
+    """A postal code's zone. A lost leading zero is restored; overseas codes keep three digits."""
     code = F.when(F.length(cp) == 4, F.lpad(cp, 5, "0")).otherwise(cp)
     return F.left(code, F.when(code.startswith("97"), 3).otherwise(2))

@@ -5,11 +5,9 @@ into text for a string field, so ``7`` passes for ``"7"``. Settling either takes
 which only the few texts get that leave room for doubt.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadlake.functions.cells import evaluated_once
-
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -20,27 +18,28 @@ _STANDARD_JSON = {
 _OTHER_VALUE = r"\A(?:[-0-9{\[]|true|false)"
 
 
-def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
-    """Add ``document``, the fields of ``schema``; null unless the text is exactly one JSON object.
+def parse_object(text: Column, schema: str) -> Column:
+    """The fields of ``schema``. A numeric field that holds another kind of value is null.
 
-    A numeric field that holds another kind of value is null. Read text with ``string_field``.
+    Trust the result only where ``is_object`` holds, and a text field only where ``is_string`` does.
     """
-    parsed = F.from_json(text, f"{schema}, _faulty string", _STANDARD_JSON)
+    return F.from_json(text, f"{schema}, _faulty string", _STANDARD_JSON)
+
+
+def is_object(text: Column, parsed: Column) -> Column:
+    """Whether ``text`` is exactly one well-formed JSON object; false for null."""
     closes_once = text.endswith("}") & (F.substring_index(text, "}", 2) == text)
-    sound = (F.col("document._faulty").isNull() & closes_once) | _is_one_object(text)
-    return rows.withColumn("document", evaluated_once(parsed)).withColumn(
-        "document", evaluated_once(F.when(sound, F.col("document")))
-    )
+    beyond_doubt = parsed["_faulty"].isNull() & closes_once
+    return F.coalesce(beyond_doubt | _is_sole_object(text), F.lit(False))
 
 
-def string_field(text: Column, name: str) -> Column:
-    """A field of the ``document`` parsed from ``text``, if it was written as a JSON string."""
-    value = F.col("document")[name]
+def is_string(text: Column, parsed: Column, name: str) -> Column:
+    """Whether a field was written as a JSON string; false if it is missing or null."""
     written_as = F.schema_of_variant(F.from_json(text, f"{name} variant")[name])
-    return F.when(~value.rlike(_OTHER_VALUE) | (written_as == "STRING"), value)
+    return F.coalesce(~parsed[name].rlike(_OTHER_VALUE) | (written_as == "STRING"), F.lit(False))
 
 
-def _is_one_object(text: Column) -> Column:
+def _is_sole_object(text: Column) -> Column:
     """Read as the start of a list, a sole object leaves the second place to its own checksum."""
     checksum = F.crc32(text)
     listed = F.concat(F.lit("["), text, F.lit(',{"_checksum":'), checksum, F.lit("}]"))

@@ -1 +1 @@
-"""Batch jobs. Each takes its inputs and the places to write to as arguments, and raises on failure."""
+"""Batch jobs. Each is given its inputs and the places to write to, and raises on failure."""

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.functions.cells import evaluated_once
 from roadlake.functions.codes import DEFAULT_YEAR, is_known_lighting, is_known_weather
 from roadlake.functions.dates import minute_of_day
+from roadlake.functions.evaluation import with_computed
 from roadlake.functions.geo import degrees, is_placed
-from roadlake.jobs.formatting import CLEAN_NAMES
-from roadlake.layout import quarantine
+from roadlake.layout import CLEAN_NAMES, quarantine
 from roadlake.operators.ranking import last_per_key
 from roadlake.session import cached
 from roadlake.sinks.tables import read_stored, replace_table, replace_tables, stored_path
@@ -16,12 +15,10 @@ from roadlake.sources.deliveries import DELIVERY_ORDER, bad_lines, characteristi
 from roadlake.views.accidents import accident_day
 
 _VALUES = "department string, month int, lighting int, weather int"
+_DELIVERY = "struct<modified_at timestamp, file_path string, position int>"
 
 # Beside its current values, a row remembers those it started with and the line that last set it.
-CORRECTED_SCHEMA = (
-    f"num_acc bigint, {_VALUES}, original struct<{_VALUES}>,"
-    " delivery struct<modified_at timestamp, file_path string, position int>"
-)
+CORRECTED_SCHEMA = f"num_acc bigint, {_VALUES}, original struct<{_VALUES}>, delivery {_DELIVERY}"
 
 
 def load_characteristics(files: DataFrame, zone: str) -> list[DataFrame]:
@@ -51,11 +48,8 @@ def validate(accidents: DataFrame, zone: str, year: int = DEFAULT_YEAR) -> list[
     A null in a cell that a rule needs breaks the rule.
     """
     broken = [F.when(~holds.eqNullSafe(True), name) for name, holds in rules(year).items()]
-    checked = (
-        accidents.dropDuplicates(["num_acc"])
-        .withColumn("broken_rules", evaluated_once(F.array(*broken)))
-        .withColumn("broken_rules", F.array_compact("broken_rules"))
-    )
+    verdicts = with_computed(accidents.distinct(), broken_rules=F.array(*broken))
+    checked = verdicts.withColumn("broken_rules", F.array_compact("broken_rules"))
     valid = F.size("broken_rules") == 0
     with cached(checked):
         return replace_tables(
@@ -66,12 +60,17 @@ def validate(accidents: DataFrame, zone: str, year: int = DEFAULT_YEAR) -> list[
 
 def start_corrected_table(accidents: DataFrame, table: str) -> None:
     """Store the accidents as the starting point for ``merge_corrections``."""
-    rows = accidents.dropDuplicates(["num_acc"]).select("num_acc", _values().alias("original"))
-    no_delivery = F.lit(None).cast("struct<modified_at timestamp, file_path string, position int>")
-    replace_table(rows.select("num_acc", "original.*", "original", no_delivery.alias("delivery")), table)
+    rows = (
+        accidents.select("num_acc", *CLEAN_NAMES)
+        .distinct()
+        .withColumns({"original": _values(), "delivery": F.lit(None).cast(_DELIVERY)})
+    )
+    replace_table(rows.withColumnsRenamed(CLEAN_NAMES), table)
 
 
-def merge_corrections(files: DataFrame, table: str, set_aside: str, year: int = DEFAULT_YEAR) -> None:
+def merge_corrections(
+    files: DataFrame, table: str, set_aside: str, year: int = DEFAULT_YEAR
+) -> None:
     """Upsert delivered lines into the stored table, and add the bad ones to ``set_aside``.
 
     A line replaces a row only if it was delivered later than the line that last set it, so

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from roadlake.errors import LakeError
 from roadlake.functions.codes import DEFAULT_YEAR, TWO_WHEELER_CODES
-from roadlake.layout import ACCIDENTS_CLEAN, FUEL_CLEAN, quarantine
+from roadlake.layout import ACCIDENTS_CLEAN, CLEAN_NAMES, FUEL_CLEAN, SCHEMAS, quarantine
 from roadlake.session import cached, side_by_side
-from roadlake.sinks.tables import replace_table
+from roadlake.sinks.tables import read_stored, replace_table, replacing
 from roadlake.sources.price_feed import parse_files, price_records, rejected_files
 from roadlake.sources.raw_zone import RawZone, open_raw_zone
 from roadlake.views.accidents import two_wheelers
@@ -20,9 +20,6 @@ from roadlake.views.departments import fuel_means
 
 log = logging.getLogger(__name__)
 
-# The formatted table's name for each column of the characteristics file that it keeps.
-CLEAN_NAMES = {"dep": "department", "mois": "month", "lum": "lighting", "atm": "weather"}
-
 
 @dataclass(frozen=True)
 class Outcome:
@@ -61,7 +58,8 @@ class FormatFailed(LakeError):
     """At least one dataset was not formatted. ``outcomes`` tells about all of them."""
 
     def __init__(self, outcomes: Sequence[Outcome]):
-        super().__init__("; ".join(f"{each.dataset}: {each.error}" for each in outcomes if each.error))
+        failures = [f"{each.dataset}: {each.error}" for each in outcomes if each.error]
+        super().__init__("; ".join(failures))
         self.outcomes = list(outcomes)
 
 
@@ -83,40 +81,45 @@ def format_fuel(snapshot: DataFrame, formatted: str) -> FormattedFuel:
 
     Rejected files go to quarantine with the reason. Raises ``NoPriceRecords`` if nothing is left.
     """
-    with cached(parse_files(snapshot).select(*snapshot.columns, "status", "records")) as parsed:
+    spark, table = snapshot.sparkSession, f"{formatted}/{FUEL_CLEAN}"
+    parsed = parse_files(snapshot).select(*snapshot.columns, "status", "records")
+    with cached(parsed), replacing(spark, table) as staged:
         accepted = F.col("status") == "ok"
-        records, rejected = parsed.agg(
-            F.zeroifnull(F.sum(F.when(accepted, F.size("records")))), F.count_if(~accepted)
-        ).first()
-        log.info("the snapshot has %d price records; %d files were rejected", records, rejected)
-
-        set_aside = partial(
-            replace_table,
-            rejected_files(parsed, *snapshot.columns).hint("rebalance"),
-            quarantine(formatted, "fuel_files"),
+        counts = parsed.agg(F.sum(F.when(accepted, F.size("records"))), F.count_if(~accepted))
+        means = fuel_means(price_records(parsed)).drop("price_records")
+        refused = rejected_files(parsed, *snapshot.columns).hint("rebalance")
+        (records, rejected), *_ = side_by_side(
+            spark,
+            counts.first,
+            partial(means.write.parquet, staged),
+            partial(replace_table, refused, quarantine(formatted, "fuel_files")),
         )
         if not records:
-            set_aside()
             raise NoPriceRecords(rejected)
-        means = fuel_means(price_records(parsed)).drop("price_records")
-        store = partial(replace_table, means, f"{formatted}/{FUEL_CLEAN}")
-        table, _ = side_by_side(snapshot.sparkSession, store, set_aside)
-    return FormattedFuel(table, records, rejected)
+    log.info("the snapshot has %d price records; %d files were rejected", records, rejected)
+    return FormattedFuel(read_stored(spark, table, SCHEMAS[FUEL_CLEAN]), records, rejected)
 
 
 def format_raw_zone(
-    spark: SparkSession, raw: str, formatted: str, year: int = DEFAULT_YEAR
+    spark: SparkSession,
+    raw: str,
+    formatted: str,
+    year: int = DEFAULT_YEAR,
+    snapshot: str | None = None,
 ) -> list[Outcome]:
     """Build both formatted tables, each whatever becomes of the other.
 
-    A table that fails keeps its earlier version, and ``FormatFailed`` is raised once both are done.
+    Prices come from the folder ``snapshot``, by default the latest dated one. A table that fails
+    keeps its earlier version, and ``FormatFailed`` is raised once both are done.
     """
     zone = open_raw_zone(spark, raw, year)
     outcomes = side_by_side(
         spark,
         partial(_attempt, ACCIDENTS_CLEAN, partial(_accidents_outcome, zone, formatted)),
-        partial(_attempt, FUEL_CLEAN, partial(_fuel_outcome, zone, formatted)),
+        partial(_attempt, FUEL_CLEAN, partial(_fuel_outcome, zone, snapshot, formatted)),
     )
+    for outcome in outcomes:
+        log.info("%s: %s, %d rows", outcome.dataset, outcome.status, outcome.rows_written)
     if errors := [outcome.error for outcome in outcomes if outcome.error]:
         raise FormatFailed(outcomes) from errors[0]
     return outcomes
@@ -138,6 +141,6 @@ def _accidents_outcome(zone: RawZone, formatted: str) -> Outcome:
     return Outcome(ACCIDENTS_CLEAN, source_records, table.count())
 
 
-def _fuel_outcome(zone: RawZone, formatted: str) -> Outcome:
-    fuel = format_fuel(zone.latest_price_files(), formatted)
+def _fuel_outcome(zone: RawZone, snapshot: str | None, formatted: str) -> Outcome:
+    fuel = format_fuel(zone.price_files(snapshot), formatted)
     return Outcome(FUEL_CLEAN, fuel.price_records, fuel.table.count(), fuel.rejected_files)

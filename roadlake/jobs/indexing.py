@@ -5,7 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.functions.codes import KILLED, is_two_wheeler, risk_category, road_name, vehicle_category
+from roadlake.functions.codes import (
+    KILLED,
+    is_two_wheeler,
+    risk_category,
+    road_name,
+    vehicle_category,
+)
 from roadlake.layout import FINAL_OUTPUT, FINAL_OUTPUT_JSON, SCHEMAS
 from roadlake.session import materialize
 from roadlake.sinks.search import delete_entry, index_entry, replace_index

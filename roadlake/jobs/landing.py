@@ -1,11 +1,6 @@
 """Bringing data into the raw zone."""
 
 import logging
-import urllib.request
-from collections.abc import Iterator, Sequence
-from functools import partial
-from http.client import HTTPException
-from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +10,8 @@ from roadlake.functions.codes import DEFAULT_YEAR
 from roadlake.functions.paths import segment
 from roadlake.layout import FUEL_FOLDER, quarantine
 from roadlake.operators.ranking import last_per_key
-from roadlake.operators.tasks import flat_map_rows
 from roadlake.session import cached, side_by_side
-from roadlake.sinks.tables import replace_table, replacing_partitions
+from roadlake.sinks.tables import replace_table, replace_tables, replacing_partitions
 from roadlake.sources.archives import unpack_members
 from roadlake.sources.catalogue import TARGETS, parse_answers, wanted_resources
 from roadlake.sources.price_feed import ROOT_TAG, STATION_SCHEMA, STATION_TAG, XML_OPTIONS
@@ -27,8 +21,6 @@ log = logging.getLogger(__name__)
 # An XML file is parsed whole, by one task, so a large day is cut into several.
 STATIONS_PER_FILE = 50_000
 
-DOWNLOAD_TIMEOUT_SECONDS = 120
-
 
 def plan_accident_landing(answers: DataFrame, zone: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Write and return the manifest of each dataset's four accident files.
@@ -36,22 +28,18 @@ def plan_accident_landing(answers: DataFrame, zone: str, year: int = DEFAULT_YEA
     A dataset's newest usable answer decides; of several resources for one file, the last counts.
     Unusable answers go to quarantine. They, and datasets that lack a file, are logged as warnings.
     """
-    spark = answers.sparkSession
-    parsed = parse_answers(answers, year).withColumn("resources", wanted_resources(F.col("resources")))
-    with cached(parsed):
-        usable = F.col("problem").isNull()
-        manifest, failed = side_by_side(
-            spark,
-            partial(replace_table, _manifest(parsed.where(usable), year), f"{zone}/manifests/{year}"),
-            partial(
-                replace_table,
-                parsed.where(~usable).drop("resources").hint("rebalance"),
-                quarantine(zone, "catalogue_answers"),
-            ),
+    wanted, usable = wanted_resources(F.col("resources")), F.col("problem").isNull()
+    with cached(parse_answers(answers, year).withColumn("resources", wanted)) as parsed:
+        unusable = parsed.where(~usable).drop("resources").hint("rebalance")
+        manifest, set_aside = replace_tables(
+            (_manifest(parsed.where(usable), year), f"{zone}/manifests/{year}"),
+            (unusable, quarantine(zone, "catalogue_answers")),
         )
-    if count := failed.count():
-        log.warning("%d catalogue answers failed or are malformed; see the quarantine", count)
-    if rows := manifest.where(~F.col("complete")).count():
+    incomplete = manifest.where(~F.col("complete"))
+    failed, rows = side_by_side(answers.sparkSession, set_aside.count, incomplete.count)
+    if failed:
+        log.warning("%d catalogue answers failed or are malformed; see the quarantine", failed)
+    if rows:
         log.warning("%d datasets have fewer than four files for %d", rows // len(TARGETS), year)
     return manifest
 
@@ -61,10 +49,11 @@ def _manifest(answers: DataFrame, year: int) -> DataFrame:
         found = F.filter("resources", lambda resource: resource["target"] == target)
         return F.struct(F.lit(target).alias("target"), found["url"].alias("urls"))
 
+    per_target = F.array(*map(urls_for, TARGETS.values()))
     complete = F.size(F.array_distinct("resources.target")) == len(TARGETS)
     return (
         last_per_key(answers, ["dataset"], ["fetched_at", "answer_id"])
-        .select("dataset", complete.alias("complete"), F.inline(F.array(*map(urls_for, TARGETS.values()))))
+        .select("dataset", complete.alias("complete"), F.inline(per_target))
         .select(
             "dataset",
             "target",
@@ -76,50 +65,24 @@ def _manifest(answers: DataFrame, year: int) -> DataFrame:
     )
 
 
-def download_files(
-    manifest: DataFrame, raw: str, report: str, schemes: Sequence[str] = ("https", "http")
-) -> DataFrame:
-    """Fetch each ``url`` of a manifest to its ``landing_path`` below ``raw``, in tasks.
+def unpack_fuel_archives(files: DataFrame, destination: str, zone: str) -> DataFrame:
+    """Unpack every fuel archive among landed files, and return the list of members.
 
-    Writes and returns a report in which a failed download has an ``error``; it stops no other.
-    Addresses come from outside, so only the given ``schemes`` are followed.
-    """
-    spark = manifest.sparkSession
-    store = storage.file_store(spark, raw)
-
-    def download(url: str, landing_path: str) -> Iterator[dict]:
-        try:
-            if urlsplit(url).scheme not in schemes:
-                raise ValueError(f"the scheme is not one of {', '.join(schemes)}")
-            with urllib.request.urlopen(url, timeout=DOWNLOAD_TIMEOUT_SECONDS) as answer:
-                announced = answer.headers.get("Content-Length")
-                size = None if announced is None else int(announced)
-                outcome = store.put(landing_path, answer, size)._asdict()
-        except (OSError, ValueError, HTTPException) as error:
-            outcome = {"error": str(error)}
-        yield {"url": url, "landing_path": landing_path, **outcome}
-
-    wanted = manifest.where(F.col("url").isNotNull()).select("url", "landing_path")
-    schema = "url string, landing_path string, size_bytes bigint, sha256 string, error string"
-    spread = wanted.repartition(spark.sparkContext.defaultParallelism)
-    return replace_table(flat_map_rows(spread, download, schema), report)
-
-
-def unpack_fuel_archives(files: DataFrame, zone: str) -> DataFrame:
-    """Unpack every fuel archive among landed files into ``zone``, and return the list of members.
-
-    Members replace earlier ones of the same path. Corrupt archives are copied to quarantine.
+    Members replace earlier ones of the same path below ``destination``. The list is stored in
+    ``zone``, and corrupt archives are copied to its quarantine.
     """
     spark, path = files.sparkSession, F.col("file_path")
     members = unpack_members(
         files.where(path.startswith(f"{FUEL_FOLDER}/") & path.endswith(".zip")),
-        destination=storage.file_store(spark, zone),
+        destination=storage.file_store(spark, destination),
         set_aside=storage.file_store(spark, quarantine(zone, "archives")),
     )
     return replace_table(members.hint("rebalance"), f"{zone}/manifests/archive_members")
 
 
-def land_snapshots(stations: DataFrame, raw: str, stations_per_file: int = STATIONS_PER_FILE) -> None:
+def land_snapshots(
+    stations: DataFrame, raw: str, stations_per_file: int = STATIONS_PER_FILE
+) -> None:
     """Write station records as feed XML into a dated folder per day, replacing only those days."""
     prices = F.transform(
         F.array_compact("prix"),

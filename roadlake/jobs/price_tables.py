@@ -1,10 +1,19 @@
 """Stored price tables: every record, the current price, and the price history."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlake import storage
-from roadlake.sinks.tables import read_stored, replace_table, replacing_partitions, stored_path
+from roadlake.session import cached, side_by_side
+from roadlake.sinks.tables import (
+    partition_names,
+    read_stored,
+    replace_table,
+    replacing_partitions,
+    stored_path,
+)
 from roadlake.sources.price_feed import parse_files, price_records
 from roadlake.views.prices import price_entries, quote_history, quotes
 
@@ -13,14 +22,30 @@ RECORDS_SCHEMA = (
 )
 
 
-def load_price_records(files: DataFrame, table: str) -> None:
-    """Store the price records of XML files, replacing the partitions of the files' folders only."""
-    records = price_records(parse_files(files), "file_id", "folder").drop("cp", "valeur")
-    with replacing_partitions(files.sparkSession, table) as staged:
-        records.hint("rebalance", "folder").write.partitionBy("folder").parquet(staged)
+def load_price_records(files: DataFrame, table: str, load_log: str) -> None:
+    """Store the price records of XML files, replacing the partitions of the files' folders only.
+
+    The table ``load_log``, partitioned alike, gets the ``status`` of each file.
+    """
+    spark = files.sparkSession
+
+    def write_by_folder(rows: DataFrame, folder: str) -> None:
+        rows.hint("rebalance", "folder").write.partitionBy("folder").parquet(folder)
+
+    with (
+        cached(parse_files(files).select("file_id", "folder", "status", "records")) as parsed,
+        replacing_partitions(spark, load_log) as staged_log,
+        replacing_partitions(spark, table) as staged,
+    ):
+        records = price_records(parsed, "file_id", "folder").drop("cp", "valeur")
+        side_by_side(
+            spark,
+            partial(write_by_folder, records, staged),
+            partial(write_by_folder, parsed.drop("records"), staged_log),
+        )
         # A folder whose files are now all rejected must lose its earlier rows as well.
-        for row in files.select("folder").distinct().toLocalIterator():
-            storage.make_partition(files.sparkSession, staged, "folder", row.folder)
+        for name in partition_names(spark, staged_log):
+            storage.make_folder(spark, f"{staged}/{name}")
 
 
 def read_price_records(spark: SparkSession, table: str) -> DataFrame:
@@ -59,7 +84,8 @@ def upsert_current_prices(stations: DataFrame, table: str) -> DataFrame:
         F.max("last_seen").alias("last_seen"),
     )
     winner = {name: F.col("winner")[name] for name in ("price", "updated_at", "served_on")}
-    return replace_table(merged.withColumns(winner).select(*offers.columns), table).drop("served_on")
+    current = merged.withColumns(winner).select(*offers.columns)
+    return replace_table(current, table).drop("served_on")
 
 
 def price_periods(stations: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from roadlake.sinks.tables import read_stored, replace_table
 from roadlake.sources.archives import XML_MEMBER_SCHEMA, read_xml_member
 from roadlake.sources.deliveries import bad_lines, characteristics_lines, vehicle_lines
 from roadlake.sources.file_tree import read_tree
-from roadlake.sources.price_feed import latest_snapshot
+from roadlake.sources.price_feed import latest_folder
 
 log = logging.getLogger(__name__)
 
@@ -108,14 +108,16 @@ def refresh_lake(
 
 def _fingerprint(files: DataFrame) -> str:
     """Changes when a file is added, removed or modified. No file's content is read for it."""
-    count, checksum = files.agg(F.count("*"), F.bit_xor(F.xxhash64("file_path", "modified_at"))).first()
+    identity = F.xxhash64("file_path", "modified_at")
+    count, checksum = files.agg(F.count("*"), F.bit_xor(identity)).first()
     return f"{count}-{(checksum or 0) % 2**64:016x}"
 
 
 def _unpack(files: DataFrame, price_files: str) -> None:
     path = F.col("file_path")
     archives = files.where(matches(path, f"{FUEL_FOLDER}/*/*/{FUEL_ARCHIVE}"))
-    latest = latest_snapshot(archives.withColumn("folder", segment(path, 2)))
+    archives = archives.withColumn("folder", segment(path, 2))
+    latest = archives.where(F.col("folder") == latest_folder(archives))
     replace_table(read_xml_member(latest, PRICE_FILE), price_files)
 
 

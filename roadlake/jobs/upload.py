@@ -3,7 +3,7 @@
 import io
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.errors import TransferFailed
@@ -12,6 +12,7 @@ from roadlake.operators.joins import attach
 from roadlake.operators.tasks import flat_map_rows
 from roadlake.session import materialize
 from roadlake.sinks.tables import replace_table
+from roadlake.sources.file_tree import list_tree
 from roadlake.storage import FileStore
 
 KEY_PREFIX = "raw/"
@@ -22,14 +23,19 @@ REPORT_SCHEMA = (
 )
 
 
+def upload_tree(spark: SparkSession, raw: FileStore, bucket: FileStore, report: str) -> DataFrame:
+    """``upload_files`` for every file of a folder tree. No file has to fit into memory."""
+    return upload_files(list_tree(spark, raw), bucket, report, source=raw)
+
+
 def upload_files(
     files: DataFrame, bucket: FileStore, report: str, source: FileStore | None = None
 ) -> DataFrame:
     """Store every file as an object, and return the report with a row per object.
 
     ``files`` has ``file_path`` and ``modified_at``. The content is streamed from ``source``, or is
-    the column ``file_bytes`` if there is none. Tasks do the copying, and a stopped upload can simply
-    be run again. A file that fails stops no other: the report, written to ``report``, has its
+    the column ``file_bytes`` if there is none. Tasks do the copying, and a stopped upload can be
+    run again. A file that fails stops no other: the report, written to ``report``, has its
     ``error``, and ``TransferFailed`` is raised at the end.
     """
 

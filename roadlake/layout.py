@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 # The raw zone: its folders, and the file names and format that the publishers use.
+CATALOGUE_FOLDER = "catalogue"
 ACCIDENT_FOLDER = "gouv_accidents"
 CHARACTERISTICS_FILE = "caracteristiques.csv"
 PLACES_FILE = "lieux.csv"
@@ -19,6 +20,9 @@ SENSOR_EXTRACT = "sensor_data"
 ACCIDENTS_CLEAN = "accidents_clean"
 FUEL_CLEAN = "fuel_clean"
 
+# The formatted zone's name for each column of the characteristics file that it keeps.
+CLEAN_NAMES = {"dep": "department", "mois": "month", "lum": "lighting", "atm": "weather"}
+
 # Outputs of the usage zone.
 FINAL_OUTPUT = "final_output"
 FINAL_OUTPUT_JSON = "final_output_json"
@@ -54,6 +58,11 @@ class Lake:
         """Files as they landed."""
         return f"{self.root}/raw"
 
+    @property
+    def landing(self) -> str:
+        """Manifests and reports on what was brought into the raw zone or copied out of it."""
+        return f"{self.root}/landing"
+
     @property
     def formatted(self) -> str:
         """Clean, typed tables."""

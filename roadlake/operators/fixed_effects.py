@@ -50,7 +50,8 @@ def _equation_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             lengths = units["period"].map(len).to_numpy()
             unit = np.repeat(np.arange(len(units)), lengths)
             values = np.concatenate(units["value"].to_list())
-            periods, period = np.unique(np.concatenate(units["period"].to_list()), return_inverse=True)
+            observed_in = np.concatenate(units["period"].to_list())
+            periods, period = np.unique(observed_in, return_inverse=True)
             present = np.zeros((len(units), len(periods)))
             present[unit, period] = 1
             overlap = present.T @ (present / lengths[:, None])

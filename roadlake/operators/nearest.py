@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadlake.functions.geo import arc_km, cartesian_km
 from roadlake.operators.joins import attach
 from roadlake.operators.ranking import top_per_group
-from roadlake.session import materialize
+from roadlake.session import materialize, spread
 
 AXES = ("x", "y", "z")
 SPLITS_PER_LEVEL = 4
@@ -47,7 +47,7 @@ def nearby_sites(
     depth, site_count = _depth_needed(sites, keys, widths, sites_per_cell)
 
     # Partitioned by point from the start, the pairs are never shuffled while sites are broadcast.
-    search = _in_space(points, "_point").repartition("point_id").withColumn("_limit", F.lit(reach))
+    search = spread(_in_space(points, "_point"), "point_id").withColumn("_limit", F.lit(reach))
     for axis in AXES:
         first, last = (F.floor((F.col(f"_point_{axis}") + d) / widths[0]) for d in (-reach, reach))
         search = search.withColumn(f"_cell_{axis}", F.explode(F.sequence(first, last)))
@@ -55,7 +55,8 @@ def nearby_sites(
     cell_keys = [*keys, *_names("_cell")]
     for level in range(depth):
         children = _summarise_children(sites, keys, widths[level], widths[level + 1])
-        search = _keep_promising(attach(search, children, cell_keys, lookup_rows=site_count), keys, count)
+        candidates = attach(search, children, cell_keys, lookup_rows=site_count)
+        search = _keep_promising(candidates, keys, count)
 
     leaves = sites.select("*", *_cell(widths[depth], "_cell"))
     pairs = attach(search, leaves, cell_keys, lookup_rows=site_count)
@@ -91,7 +92,7 @@ def _distance_to(prefix: str) -> Column:
 
 def _distance_to_box() -> Column:
     sides = zip(_names("_point"), _names("_low"), _names("_high"))
-    return _length([F.least(F.greatest(at, low), F.col(high)) - F.col(at) for at, low, high in sides])
+    return _length([F.least(F.greatest(at, low), high) - F.col(at) for at, low, high in sides])
 
 
 def _depth_needed(

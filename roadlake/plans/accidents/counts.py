@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.codes import is_known_weather, risk_category
-from roadlake.jobs.formatting import CLEAN_NAMES
+from roadlake.layout import CLEAN_NAMES
 from roadlake.operators.ranking import top_per_group
 from roadlake.operators.series import fill_gaps
 from roadlake.sources.tables import read_tables

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.codes import RED_ABOVE, accident_zone, postal_zone
 from roadlake.jobs.combining import PREVIEW_ROWS
+from roadlake.operators.joins import with_group_total
+from roadlake.session import materialize
 from roadlake.sources.price_feed import parse_files, price_records
 from roadlake.sources.raw_zone import RawTables
 from roadlake.views.departments import (
@@ -57,18 +59,23 @@ def price_quartile_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The department codes that only one side has, and the share of records that the join loses."""
     accidents, prices = F.col("total_accidents"), F.col("price_records")
-    shares = [count / F.sum(count).over(Window.partitionBy()) for count in (accidents, prices)]
-    side = F.when(prices.isNull(), "accidents").when(accidents.isNull(), "fuel")
-    return (
+    per_side = (
         accidents_by_department(spark, data_dir)
         .join(fuel_by_department(spark, data_dir), "department", "full")
-        .select(
-            side.alias("side"),
-            "department",
-            F.coalesce(accidents, prices).alias("lost_records"),
-            F.coalesce(*shares).alias("lost_share"),
+        .withColumn("lost", accidents.isNull() | prices.isNull())
+        .unpivot(
+            ["department", "lost"],
+            [accidents.alias("accidents"), prices.alias("fuel")],
+            "side",
+            "lost_records",
         )
-        .where(F.col("side").isNotNull())
+        .where(F.col("lost_records").isNotNull())
+    )
+    return (
+        with_group_total(materialize(per_side), ["side"], F.col("lost_records"), "side_records")
+        .where("lost")
+        .withColumn("lost_share", F.col("lost_records") / F.col("side_records"))
+        .select("side", "department", "lost_records", "lost_share")
     )
 
 
@@ -106,7 +113,7 @@ def combine_by_fuel_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_records(parse_files(RawTables(spark, data_dir).latest_price_files()))
+    return price_records(parse_files(RawTables(spark, data_dir).price_files()))
 
 
 def _combined(spark: SparkSession, data_dir: str) -> DataFrame:

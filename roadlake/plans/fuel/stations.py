@@ -23,8 +23,8 @@ from roadlake.views.prices import (
 
 NEIGHBOURS, NEIGHBOUR_RADIUS_KM = 5, 10.0
 
-# Distances in kilometres that agree to this many decimals are equal but for rounding errors.
-DISTANCE_DECIMALS = 9
+# Distances are compared in whole steps of this length, so that rounding errors break no tie.
+DISTANCE_STEP_KM = 1e-9
 
 
 def cheapest_stations(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
@@ -49,7 +49,7 @@ def station_neighbour_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     # A quote finds itself too. Ranked last, that pair keeps a station without neighbours listed.
     is_other = F.col("site_id") != F.col("point_id")
     pairs = nearby_sites(points, sites, NEIGHBOURS + 1, NEIGHBOUR_RADIUS_KM, keys=["fuel"])
-    nearest_first = [~is_other, F.round("distance_km", DISTANCE_DECIMALS), "site_id"]
+    nearest_first = [~is_other, F.rint(F.col("distance_km") / DISTANCE_STEP_KM), "site_id"]
     other_price = F.when(is_other, F.col("other_price"))
     return (
         top_per_group(pairs, ["point_id", "fuel"], nearest_first, NEIGHBOURS)

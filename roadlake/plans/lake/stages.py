@@ -13,9 +13,9 @@ from roadlake.jobs import combining, formatting, indexing
 from roadlake.jobs.refresh import refresh_lake
 from roadlake.layout import FINAL_OUTPUT, FUEL_CLEAN, RISK_INDEX, SCHEMAS, Lake
 from roadlake.session import scratch_folder, side_by_side
-from roadlake.sources.price_feed import dated_folders, parse_files, price_records
+from roadlake.sources.price_feed import latest_folder, parse_files, price_records
 from roadlake.sources.raw_zone import RawTables
-from roadlake.sources.tables import read_for_parsing, read_tables
+from roadlake.sources.tables import read_for_parsing, read_table, read_tables
 from roadlake.views.departments import accident_totals_from_raw, fuel_means
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def _empty_without_prices(schema: str) -> Callable:
 @_empty_without_prices(SCHEMAS[FUEL_CLEAN])
 def format_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formatted fuel table: the mean price per department in the latest XML snapshot."""
-    snapshot = RawTables(spark, data_dir).latest_price_files()
+    snapshot = RawTables(spark, data_dir).price_files()
     return formatting.format_fuel(snapshot, _new_lake(spark).formatted).table
 
 
@@ -86,16 +86,18 @@ def lake_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_index_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search documents that the latest price snapshot creates, updates or deletes."""
-    files = read_for_parsing(spark, data_dir, "fuel_files")
-    folders = dated_folders(files, 2)
-    records = price_records(parse_files(files.where(F.col("folder").isin(folders))), "folder")
+    listed = read_table(spark, data_dir, "fuel_files")
+    new = latest_folder(listed)
+    old = latest_folder(listed, before=new)
+    files = read_for_parsing(spark, data_dir, "fuel_files").where(F.col("folder").isin(old, new))
+    records = price_records(parse_files(files), "folder")
     price = shown_price(F.col("avg_fuel_price"))
     prices = (
         fuel_means(records, "folder")
         .groupBy("department")
         .agg(
-            F.max(F.when(F.col("folder").isin(folders[1:]), price)).alias("old_price"),
-            F.max(F.when(F.col("folder").isin(folders[:1]), price)).alias("new_price"),
+            F.max(F.when(F.col("folder") == old, price)).alias("old_price"),
+            F.max(F.when(F.col("folder") == new, price)).alias("new_price"),
         )
     )
     totals = accident_totals_from_raw(*read_tables(spark, data_dir, "accidents", "vehicles"))
@@ -119,6 +121,6 @@ def _formatted_lake(spark: SparkSession, data_dir: str) -> Lake:
     side_by_side(
         spark,
         partial(formatting.format_accidents, *raw.accident_files(), lake.formatted),
-        lambda: formatting.format_fuel(raw.latest_price_files(), lake.formatted),
+        lambda: formatting.format_fuel(raw.price_files(), lake.formatted),
     )
     return lake

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadlake.jobs.landing import unpack_fuel_archives
 from roadlake.jobs.upload import upload_files
+from roadlake.layout import Lake
 from roadlake.operators.joins import attach
 from roadlake.session import materialize, scratch_folder
 from roadlake.sources.tables import read_for_parsing, read_table
@@ -14,7 +15,8 @@ from roadlake.storage import file_store
 def land_fuel_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members unpacked from the fuel archives, and the archives that were corrupt."""
     files = read_for_parsing(spark, data_dir, "raw_files")
-    return unpack_fuel_archives(files, scratch_folder(spark, "unpacked"))
+    lake = Lake(scratch_folder(spark, "lake"))
+    return unpack_fuel_archives(files, lake.raw, lake.landing)
 
 
 def upload_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:

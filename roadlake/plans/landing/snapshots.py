@@ -45,9 +45,9 @@ def fuel_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuel_price_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat table of all prices in all accepted files, stored by snapshot folder."""
-    table = f"{scratch_folder(spark, 'prices')}/price_records"
-    load_price_records(read_for_parsing(spark, data_dir, "fuel_files"), table)
-    return read_price_records(spark, table)
+    zone, files = scratch_folder(spark, "prices"), read_for_parsing(spark, data_dir, "fuel_files")
+    load_price_records(files, f"{zone}/price_records", f"{zone}/loaded_files")
+    return read_price_records(spark, f"{zone}/price_records")
 
 
 def land_fuel_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

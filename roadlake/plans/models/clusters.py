@@ -22,8 +22,8 @@ def department_accident_centres(spark: SparkSession, data_dir: str, centres: int
         .select(
             "num_acc",
             F.col("dep").alias("department"),
-            F.col("lat").cast("double").alias("x"),
-            F.col("lon").cast("double").alias("y"),
+            F.col("lat").alias("x"),
+            F.col("lon").alias("y"),
         )
     )
     names = {"cluster": "centre", "centre_x": "centre_lat", "centre_y": "centre_lon"}

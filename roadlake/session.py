@@ -35,6 +35,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` ahead of a step that costs far more than the size of its input tells.
+
+    The number of partitions is stated, since adaptive execution would merge small ones.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

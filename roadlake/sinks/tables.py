@@ -72,9 +72,13 @@ def replacing_partitions(
     """
     staged = staging_folder(target)
     yield staged
-    for name in storage.child_names(spark, staged):
-        if "=" in name:
-            publish(spark, f"{staged}/{name}", f"{target}/{rename(name)}")
+    for name in partition_names(spark, staged):
+        publish(spark, f"{staged}/{name}", f"{target}/{rename(name)}")
+
+
+def partition_names(spark: SparkSession, table: str) -> list[str]:
+    """The ``column=value`` folders of a partitioned table."""
+    return [name for name in storage.child_names(spark, table) if "=" in name]
 
 
 def replace_table(rows: DataFrame, target: str) -> DataFrame:

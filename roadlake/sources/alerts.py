@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.functions.cells import evaluated_once, non_empty
 from roadlake.functions.dates import from_epoch_seconds
-from roadlake.functions.json_text import string_field, with_document
+from roadlake.functions.evaluation import with_computed
+from roadlake.functions.json_text import is_object, is_string, parse_object
 
 # The topic's name, the fields of its messages, and the text that every message carries.
 TOPIC = "live_accidents"
@@ -53,34 +53,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Other statuses name the first fault: ``malformed``, ``bad_timestamp``, ``bad_city`` or
     ``bad_severity``.
     """
-    payload, seconds = F.col("payload"), F.col("document.timestamp")
-    values = {
-        "event_time": from_epoch_seconds(F.when(seconds.between(0, MAX_EPOCH_SECONDS), seconds)),
-        "city": non_empty(string_field(payload, "city")),
-        "alert": string_field(payload, "alert"),
-        "severity": F.col("document.severity"),
-    }
-    packed = F.struct(*[value.alias(name) for name, value in values.items()])
-    decoded = F.col("decoded")
-    status = (
-        F.when(decoded.isNull(), "malformed")
-        .when(decoded["event_time"].isNull(), "bad_timestamp")
-        .when(decoded["city"].isNull(), "bad_city")
-        .when(~is_valid_severity(decoded["severity"]), "bad_severity")
-        .otherwise("ok")
-    )
-    return (
-        with_document(messages, payload, MESSAGE_SCHEMA)
-        .withColumn("decoded", evaluated_once(F.when(F.col("document").isNotNull(), packed)))
-        .withColumn("status", status)
-        .withColumns({name: F.when(F.col("status") == "ok", decoded[name]) for name in values})
-        .drop("document", "decoded")
-    )
+    is_alert = F.col("status") == "ok"
+    fields = {name: F.when(is_alert, value) for name, value in _alert_fields().items()}
+    return _checked(messages).withColumns(fields).drop("parsed")
 
 
 def valid_alerts(messages: DataFrame) -> DataFrame:
     """The decoded messages that are alerts. Resent and late ones are all kept."""
-    return decode_messages(messages).where(F.col("status") == "ok").drop("status", "payload")
+    alerts = _checked(messages).where(F.col("status") == "ok")
+    return alerts.withColumns(_alert_fields()).drop("parsed", "status", "payload")
 
 
 def encode_alert(event_time: Column, city: Column, severity: Column) -> Column:
@@ -102,3 +83,33 @@ def decode_published(messages: DataFrame) -> DataFrame:
     fields = F.inline(F.array(F.from_json("payload", schema, {"mode": "FAILFAST"})))
     event_time = F.timestamp_seconds("timestamp").alias("event_time")
     return messages.select(fields).select(event_time, "city", "alert", "severity")
+
+
+def _checked(messages: DataFrame) -> DataFrame:
+    """Add the ``parsed`` payload and its ``status``."""
+    payload, parsed = F.col("payload"), F.col("parsed")
+    status = (
+        F.when(~is_object(payload, parsed), "malformed")
+        .when(_epoch_seconds().isNull(), "bad_timestamp")
+        .when(~is_string(payload, parsed, "city") | (parsed["city"] == ""), "bad_city")
+        .when(~is_valid_severity(parsed["severity"]), "bad_severity")
+        .otherwise("ok")
+    )
+    with_fields = with_computed(messages, parsed=parse_object(payload, MESSAGE_SCHEMA))
+    return with_fields.withColumn("status", status)
+
+
+def _alert_fields() -> dict[str, Column]:
+    """The typed columns of a message that ``_checked`` found to be an alert."""
+    parsed = F.col("parsed")
+    return {
+        "event_time": from_epoch_seconds(_epoch_seconds()),
+        "city": parsed["city"],
+        "alert": F.when(is_string(F.col("payload"), parsed, "alert"), parsed["alert"]),
+        "severity": parsed["severity"],
+    }
+
+
+def _epoch_seconds() -> Column:
+    seconds = F.col("parsed.timestamp")
+    return F.when(seconds.between(0, MAX_EPOCH_SECONDS), seconds)

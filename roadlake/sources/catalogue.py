@@ -1,10 +1,12 @@
 """Answers of the open-data catalogue, which list a dataset's downloadable resources."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.functions.cells import evaluated_once
-from roadlake.functions.json_text import with_document
+from roadlake.functions.evaluation import with_computed
+from roadlake.functions.json_text import is_object, parse_object
 from roadlake.layout import CHARACTERISTICS_FILE, PLACES_FILE, USERS_FILE, VEHICLES_FILE
 
 # The keyword that identifies each of a year's four accident files. The first one found wins.
@@ -16,6 +18,18 @@ TARGETS = {
 }
 
 RESOURCES_SCHEMA = "array<struct<title: string, url: string, format: string>>"
+HTTP_OK = 200
+
+
+def read_answer_files(spark: SparkSession, path: str) -> DataFrame:
+    """Answers saved as ``<dataset>.json`` files, shaped like the ``catalogue_answers`` table."""
+    return spark.read.text(path, wholetext=True, pathGlobFilter="*.json").select(
+        F.xxhash64("_metadata.file_path").alias("answer_id"),
+        F.regexp_replace("_metadata.file_name", r"\.json\z", "").alias("dataset"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(HTTP_OK).alias("http_status"),
+        F.col("value").alias("body"),
+    )
 
 
 def parse_answers(answers: DataFrame, year: int) -> DataFrame:
@@ -23,15 +37,18 @@ def parse_answers(answers: DataFrame, year: int) -> DataFrame:
 
     Resources keep their order and are classified for ``year``. An answer with a problem has none.
     """
-    answered = F.col("http_status") == 200
-    listed = F.coalesce(F.col("document.resources").try_cast(RESOURCES_SCHEMA), F.array())
-    resources = F.transform(F.transform(listed, _normalised), lambda item: _classified(item, year))
-    problem = F.when(~answered, "http_error").when(F.col("document").isNull(), "malformed")
+    body, parsed = F.col("body"), F.col("parsed")
+    problem = F.when(F.col("http_status") != HTTP_OK, "http_error").when(
+        ~is_object(body, parsed), "malformed"
+    )
+    # Read as a variant first, an element of the wrong shape spoils only itself and not the list.
+    listed = F.when(F.col("problem").isNull(), parsed["resources"].try_cast(RESOURCES_SCHEMA))
+    normalised = F.transform(F.coalesce(listed, F.array()), _normalised)
     return (
-        with_document(answers, F.when(answered, F.col("body")), "resources variant")
-        .withColumn("resources", evaluated_once(resources))
+        with_computed(answers, parsed=parse_object(body, "resources variant"))
         .withColumn("problem", problem)
-        .drop("document")
+        .transform(with_computed, resources=F.transform(normalised, partial(_classified, year)))
+        .drop("parsed")
     )
 
 
@@ -51,7 +68,7 @@ def _normalised(resource: Column) -> Column:
     )
 
 
-def _classified(resource: Column, year: int) -> Column:
+def _classified(year: int, resource: Column) -> Column:
     def mentions(word: str) -> Column:
         return resource["title"].contains(word) | resource["url"].contains(word)
 

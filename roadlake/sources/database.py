@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadlake.errors import MissingInput
+
 # Without a fetch size, some databases send a whole result to the task at once.
 FETCH_ROWS = 10_000
 
+# Databases that do not quote names in the standard way.
+_BACKTICK_URLS = ("jdbc:mysql", "jdbc:mariadb")
+
 
 @dataclass(frozen=True)
 class ExternalTable:
@@ -29,8 +34,9 @@ class ExternalTable:
         """
         options = dict(self.options)
         if self.format == "jdbc":
-            ranges = {} if "partitionColumn" in options else self._key_ranges(spark, key, connections)
-            options = {"fetchsize": FETCH_ROWS, **ranges, **options}
+            options.setdefault("fetchsize", FETCH_ROWS)
+            if "dbtable" in options and "partitionColumn" not in options:
+                options = {**self._key_ranges(spark, key, connections), **options}
         rows = spark.read.format(self.format).options(**options).load()
         columns = StructType.fromDDL(schema)
         return rows.select(*[F.col(each.name).cast(each.dataType) for each in columns])
@@ -42,7 +48,12 @@ class ExternalTable:
     def _key_ranges(self, spark: SparkSession, key: str, connections: int) -> dict:
         """Options that split the read. The database itself finds the bounds, from its index."""
         options = dict(self.options)
-        query = f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {options.pop('dbtable')}"
+        names = spark.read.format("jdbc").options(**options).load().columns
+        spelt = next((name for name in names if name.lower() == key.lower()), None)
+        if spelt is None:
+            raise MissingInput(f"{options['dbtable']} lacks the column {key}")
+        column = f"`{spelt}`" if options["url"].startswith(_BACKTICK_URLS) else f'"{spelt}"'
+        query = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {options.pop('dbtable')}"
         low, high = spark.read.format("jdbc").options(**options, query=query).load().first()
         if low is None:
             return {}

@@ -1,17 +1,18 @@
 """CSV files, with columns bound by header name and never by position.
 
-``read_csv`` is for large files that share one header. ``split_records`` is for deliveries held as
+``read_csv`` is for large files that share one header. ``named_records`` is for deliveries held as
 bytes, where every file may order its columns differently and a record's position and number of
 cells matter. Spark's CSV reader exposes neither.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.errors import MissingInput
-from roadlake.functions.cells import evaluated_once, non_empty
+from roadlake.functions.cells import non_empty
+from roadlake.functions.evaluation import with_computed
 
 # Standard CSV for Spark's reader and writer: quotes are doubled, and spaces belong to the cell.
 CSV_OPTIONS = {
@@ -32,7 +33,8 @@ def read_csv(
 
     Raises ``MissingInput`` if a column is absent, and fails on a file with another header.
     """
-    rows = spark.read.options(**CSV_OPTIONS, **options, sep=separator, enforceSchema=False).csv(path)
+    reader = spark.read.options(**CSV_OPTIONS, **options, sep=separator, enforceSchema=False)
+    rows = reader.csv(path)
     header = {name.lower() for name in rows.columns}
     if missing := [name for name in columns if name.lower() not in header]:
         raise MissingInput(f"{path} lacks the columns {', '.join(missing)}")
@@ -43,10 +45,9 @@ def split_records(files: DataFrame, separator: str, multiline: bool = False) ->
     """One row per non-empty record of each UTF-8 file in ``file_bytes``.
 
     Beside the files' other columns it has ``header`` (the file's lower-cased column names),
-    ``position`` (0 for the header record), ``text`` and ``cells`` (still quoted; see ``cell``).
+    ``position`` (0 for the header record), ``text`` and ``cells`` (see ``unquoted``).
     With ``multiline``, line breaks inside quotes belong to the cell.
     """
-    kept = [name for name in files.columns if name != "file_bytes"]
     content = F.regexp_replace(F.col("file_bytes").cast("string"), r"\A\x{FEFF}?[\r\n]*", "")
     if multiline:
         one_cell = rf'(?:"{_QUOTED_TEXT}"?)?+[^{separator}\r\n]*+'
@@ -54,21 +55,35 @@ def split_records(files: DataFrame, separator: str, multiline: bool = False) ->
         records = F.regexp_extract_all(content, F.lit(record))
     else:
         records = F.split(content, r"\r?\n")
-    names = F.transform(
+    header = F.transform(
         _split_cells(F.get("records", 0), separator), lambda name: F.lower(unquoted(name))
     )
     return (
-        files.select(*kept, evaluated_once(records).alias("records"))
-        .select(*kept, "records", evaluated_once(names).alias("header"))
-        .select(*kept, "header", F.posexplode("records").alias("position", "text"))
+        with_computed(files, records=records)
+        .transform(with_computed, header=header)
+        .select("*", F.posexplode("records").alias("position", "text"))
+        .drop("file_bytes", "records")
         .where(F.col("text") != "")
-        .withColumn("cells", evaluated_once(_split_cells(F.col("text"), separator)))
+        .transform(with_computed, cells=_split_cells(F.col("text"), separator))
     )
 
 
-def data_records(files: DataFrame, separator: str, multiline: bool = False) -> DataFrame:
-    """``split_records`` without the header records."""
-    return split_records(files, separator, multiline).where(F.col("position") > 0)
+def named_records(
+    files: DataFrame, separator: str, columns: Mapping[str, Sequence[str]], multiline: bool = False
+) -> DataFrame:
+    """The data records of ``split_records``, with ``fits_header`` and the cells that are asked for.
+
+    ``columns`` gives each cell's lower-cased header names, of which the first that a file has
+    counts. A cell is null if it is empty or the file lacks the column.
+    """
+    picked = {column: _cell_under(names) for column, names in columns.items()}
+    return (
+        split_records(files, separator, multiline)
+        .where(F.col("position") > 0)
+        .withColumns({"fits_header": fits_header(), **picked})
+        .drop("header", "cells")
+        .transform(with_computed, **{name: non_empty(unquoted(F.col(name))) for name in columns})
+    )
 
 
 def fits_header() -> Column:
@@ -76,18 +91,17 @@ def fits_header() -> Column:
     return F.size("cells") == F.size("header")
 
 
-def cell(*names: str) -> Column:
-    """A record's cell under the first of ``names`` that its file has; null if absent or empty."""
-    place = F.coalesce(*[F.nullifzero(F.array_position("header", name)) for name in names])
-    return non_empty(unquoted(F.try_element_at("cells", place.cast("int"))))
-
-
 def unquoted(text: Column) -> Column:
     """A cell's content."""
     inner = F.regexp_replace(text, rf'\A"({_QUOTED_TEXT})"?', "$1")
     return F.when(text.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
 
 
+def _cell_under(names: Sequence[str]) -> Column:
+    place = F.coalesce(*[F.nullifzero(F.array_position("header", name)) for name in names])
+    return F.try_element_at("cells", place.cast("int"))
+
+
 def _split_cells(record: Column, separator: str) -> Column:
     one_cell = f'((?:"{_QUOTED_TEXT}")?+[^{separator}]*+){separator}'
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(one_cell))

@@ -16,15 +16,16 @@ from roadlake.layout import (
     SENSOR_DELIVERIES,
     VEHICLES_FILE,
 )
-from roadlake.sources.delimited import cell, data_records, fits_header
+from roadlake.sources.delimited import named_records
 
 LINE_COLUMNS = ("file_path", "modified_at", "position", "text", "status")
 
 # Later lines win: this is the order in which deliveries take effect.
 DELIVERY_ORDER = ("modified_at", "file_path", "position")
 
-# Header names of the accident number. The second was used in 2022 only.
-KEY_NAME, FORMER_KEY_NAME = "num_acc", "accident_id"
+# The header name of the accident number, and another that one year's files have in its place.
+KEY_NAME = "num_acc"
+FORMER_KEY_NAME, FORMER_KEY_YEAR = "accident_id", 2022
 
 
 def characteristics_lines(files: DataFrame, year: int | None = None) -> DataFrame:
@@ -51,16 +52,12 @@ def vehicle_lines(files: DataFrame, year: int | None = None) -> DataFrame:
 def sensor_lines(files: DataFrame) -> DataFrame:
     """Records of the sensor extracts, whose quoted cells may span several lines."""
     extracts = files.where(matches(F.col("file_path"), SENSOR_DELIVERIES))
+    columns = {name: [name] for name in ("id", "location", "value")}
     return (
-        data_records(extracts, ",", multiline=True)
-        .withColumns({"id": integer(cell("id"), "bigint"), "value": cell("value")})
+        named_records(extracts, ",", columns, multiline=True)
+        .withColumn("id", integer(F.col("id"), "bigint"))
         .withColumn("status", _status("id", empty_or_integer(F.col("value"))))
-        .select(
-            *LINE_COLUMNS,
-            "id",
-            cell("location").alias("location"),
-            integer(F.col("value")).alias("value"),
-        )
+        .select(*LINE_COLUMNS, "id", "location", integer(F.col("value")).alias("value"))
     )
 
 
@@ -76,17 +73,15 @@ def good_lines(lines: DataFrame) -> DataFrame:
 
 def _accident_records(files: DataFrame, year: int | None, name: str, *columns: str) -> DataFrame:
     chosen = files.where(matches(F.col("file_path"), f"{ACCIDENT_FOLDER}/{year or '*'}/*/{name}"))
-    key = cell(KEY_NAME, FORMER_KEY_NAME) if year in (None, 2022) else cell(KEY_NAME)
-    return (
-        data_records(chosen, ACCIDENT_SEPARATOR)
-        .withColumns({"num_acc": key, **{column: cell(column) for column in columns}})
-        .withColumn("num_acc", integer(F.col("num_acc"), "bigint"))
-    )
+    key_names = [KEY_NAME, FORMER_KEY_NAME] if year in (None, FORMER_KEY_YEAR) else [KEY_NAME]
+    names = {"num_acc": key_names, **{column: [column] for column in columns}}
+    records = named_records(chosen, ACCIDENT_SEPARATOR, names)
+    return records.withColumn("num_acc", integer(F.col("num_acc"), "bigint"))
 
 
 def _status(key: str, cells_fit: Column) -> Column:
     return (
-        F.when(~fits_header(), "bad_shape")
+        F.when(~F.col("fits_header"), "bad_shape")
         .when(F.col(key).isNull(), "bad_key")
         .when(~cells_fit, "bad_cell")
         .otherwise("ok")

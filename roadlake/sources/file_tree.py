@@ -11,6 +11,7 @@ from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlake.errors import MissingInput
 from roadlake.operators.tasks import flat_map_rows
 from roadlake.session import materialize
 from roadlake.storage import FileStore
@@ -30,6 +31,8 @@ def list_tree(spark: SparkSession, store: FileStore, folder: str = "") -> DataFr
                 "is_folder": info.type == FileType.Directory,
             }
 
+    if not store.has_folder(folder):
+        raise MissingInput(f"there is no folder at {store.uri}/{folder}")
     cores = spark.sparkContext.defaultParallelism
     folders, levels = spark.range(1).select(F.lit(folder).alias("file_path")), []
     while not folders.isEmpty():

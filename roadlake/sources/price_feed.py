@@ -8,9 +8,10 @@ tilt the department means unnoticed.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.functions.cells import evaluated_once, is_plain_decimal
+from roadlake.functions.cells import is_plain_decimal
 from roadlake.functions.codes import postal_department
 from roadlake.functions.dates import is_dated
+from roadlake.functions.evaluation import with_computed
 
 ROOT_TAG, STATION_TAG = "pdv_liste", "pdv"
 STATION_SCHEMA = "_id string, _cp string, prix array<struct<_nom: string, _valeur: string>>"
@@ -23,15 +24,15 @@ _FILE_SCHEMA = f"pdv array<struct<{STATION_SCHEMA}>>, {_END_MARK} string, _corru
 _OUTSIDE_ROOT = r"(?:[ \t\r\n]++|<!--(?:[^-]++|-(?!-))*+-->|<\?(?!xml\s)(?>.*?\?>))*+"
 
 
-def dated_folders(files: DataFrame, count: int) -> list[str]:
-    """The ``count`` greatest folder names that are dates, greatest first."""
-    names = files.select("folder").where(is_dated(F.col("folder"))).distinct()
-    return [row.folder for row in names.orderBy(F.desc("folder")).take(count)]
+def latest_folder(files: DataFrame, before: str | None = None) -> str | None:
+    """The greatest ``folder`` name that is a date, or the greatest such name ``before`` another.
 
-
-def latest_snapshot(files: DataFrame) -> DataFrame:
-    """The files of the latest dated folder. Its name is found first, so the scan can skip by it."""
-    return files.where(F.col("folder").isin(dated_folders(files, 1)))
+    Filtering on the name, once it is known, lets a scan skip the other snapshots.
+    """
+    folder = F.col("folder")
+    wanted = is_dated(folder) if before is None else is_dated(folder) & (folder < before)
+    latest = files.select(folder).where(wanted).orderBy(folder.desc()).first()
+    return latest.folder if latest else None
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -44,31 +45,30 @@ def parse_files(files: DataFrame) -> DataFrame:
     text, document = F.col("xml_text"), F.col("document")
     readable = document["_corrupt_record"].isNull() & document[_END_MARK].isNotNull()
     stations = F.when(readable, F.coalesce(document["pdv"], F.array()))
-    usable = F.filter(stations, lambda station: F.length(station["_cp"]) >= 2)
-    entries = F.flatten(F.transform("usable", _price_entries))
-    records = F.filter("entries", lambda entry: entry["valeur"] != "")
-    bad = F.array_size(F.filter("records", lambda entry: ~is_plain_decimal(entry["valeur"])))
+    usable = F.filter("listed", lambda station: F.length(station["_cp"]) >= 2)
+    bad = F.filter("records", lambda entry: ~is_plain_decimal(entry["valeur"]))
+    filled = F.array_size("records")
     status = (
         F.when(text.isNull() | (text == ""), "empty")
-        .when(~readable, "malformed")
+        .when(F.col("stations").isNull(), "malformed")
         .when(F.col("bad_prices") > 0, "bad_price")
         .otherwise("ok")
     )
-    parsed = F.from_xml(_mark_end(text), _FILE_SCHEMA, XML_OPTIONS)
     return (
-        files.withColumn("document", evaluated_once(parsed))
+        with_computed(files, document=F.from_xml(_mark_end(text), _FILE_SCHEMA, XML_OPTIONS))
+        .select(*files.columns, stations.alias("listed"))
         .withColumn("usable", usable)
-        .withColumn("entries", entries)
-        .withColumn("records", evaluated_once(records))
-        .withColumn("bad_prices", bad)
+        .withColumn("entries", F.flatten(F.transform("usable", _price_entries)))
+        .transform(with_computed, records=F.filter("entries", lambda entry: entry["valeur"] != ""))
+        .withColumns({"stations": F.array_size("listed"), "bad_prices": F.array_size(bad)})
         .select(
             *files.columns,
             status.alias("status"),
             "records",
-            F.array_size(stations).alias("stations"),
-            (F.array_size(stations) - F.array_size("usable")).alias("skipped_stations"),
-            (F.array_size("entries") - F.array_size("records")).alias("blank_prices"),
-            (F.array_size("records") - F.col("bad_prices")).alias("good_prices"),
+            "stations",
+            (F.col("stations") - F.array_size("usable")).alias("skipped_stations"),
+            (F.array_size("entries") - filled).alias("blank_prices"),
+            (filled - F.col("bad_prices")).alias("good_prices"),
             "bad_prices",
         )
     )

@@ -21,8 +21,8 @@ from roadlake.layout import (
 from roadlake.sources.archives import read_xml_files
 from roadlake.sources.delimited import read_csv
 from roadlake.sources.file_tree import read_tree
-from roadlake.sources.price_feed import latest_snapshot
-from roadlake.sources.tables import read_table, read_for_parsing
+from roadlake.sources.price_feed import latest_folder
+from roadlake.sources.tables import read_for_parsing, read_table
 
 
 class RawZone(Protocol):
@@ -31,11 +31,13 @@ class RawZone(Protocol):
     def accident_files(self) -> tuple[DataFrame, DataFrame]:
         """The year's accident characteristics and its vehicles."""
 
-    def latest_price_files(self) -> DataFrame:
-        """The files of the latest dated snapshot, each with its ``xml_text``."""
+    def price_files(self, snapshot: str | None = None) -> DataFrame:
+        """The files of a snapshot folder, by default the latest dated one, with ``xml_text``."""
 
 
-def read_accident_csv(spark: SparkSession, folder: str, **options: str) -> tuple[DataFrame, DataFrame]:
+def read_accident_csv(
+    spark: SparkSession, folder: str, **options: str
+) -> tuple[DataFrame, DataFrame]:
     """Characteristics and vehicles from a year's two CSV files, each split over many tasks.
 
     Department and category stay text, since ``01`` and ``2A`` are codes and not numbers.
@@ -62,14 +64,15 @@ class LandedFiles:
         """The year's accident characteristics and its vehicles."""
         return read_accident_csv(self.spark, f"{self.folder}/{ACCIDENT_FOLDER}/{self.year}")
 
-    def latest_price_files(self) -> DataFrame:
-        """The XML files at any depth below the latest dated folder; no other folder is listed."""
+    def price_files(self, snapshot: str | None = None) -> DataFrame:
+        """The XML files at any depth below a snapshot folder, by default the latest dated one."""
         snapshots = f"{self.folder}/{FUEL_FOLDER}"
         names = storage.child_names(self.spark, snapshots)
-        latest = max((name for name in names if re.fullmatch(DATED_NAME, name)), default=None)
-        if latest is None:
-            raise MissingInput(f"{snapshots} has no dated folder")
-        files = read_tree(self.spark, storage.file_store(self.spark, snapshots), latest)
+        dated = [name for name in names if re.fullmatch(DATED_NAME, name)]
+        chosen = snapshot or max(dated, default=None)
+        if chosen not in names:
+            raise MissingInput(f"{snapshots} has no folder {snapshot or 'named after a date'}")
+        files = read_tree(self.spark, storage.file_store(self.spark, snapshots), chosen)
         return read_xml_files(files.where(F.col("file_path").endswith(".xml")))
 
 
@@ -85,9 +88,11 @@ class RawTables:
         accidents = read_table(self.spark, self.folder, "accidents")
         return accidents, read_table(self.spark, self.folder, "vehicles")
 
-    def latest_price_files(self) -> DataFrame:
-        """The files of the latest dated snapshot."""
-        return latest_snapshot(read_for_parsing(self.spark, self.folder, "fuel_files"))
+    def price_files(self, snapshot: str | None = None) -> DataFrame:
+        """The rows of a snapshot folder, by default the latest dated one."""
+        snapshot = snapshot or latest_folder(read_table(self.spark, self.folder, "fuel_files"))
+        files = read_for_parsing(self.spark, self.folder, "fuel_files")
+        return files.where(F.col("folder") == snapshot)
 
 
 def open_raw_zone(spark: SparkSession, folder: str, year: int) -> RawZone:

@@ -7,7 +7,9 @@ SCHEMAS = {
         "num_acc bigint, jour int, mois int, an int, hrmn string, lum int, dep string, com string,"
         " agg int, atm int, col int, adr string, lat string, lon string"
     ),
-    "vehicles": "id_vehicule bigint, num_acc bigint, num_veh string, catv string, choc int, manv int",
+    "vehicles": (
+        "id_vehicule bigint, num_acc bigint, num_veh string, catv string, choc int, manv int"
+    ),
     "road_users": (
         "id_usager bigint, num_acc bigint, id_vehicule bigint, catu int, grav int, sexe int,"
         " an_nais int, secu1 int"
@@ -23,7 +25,9 @@ SCHEMAS = {
         "answer_id bigint, dataset string, fetched_at timestamp, http_status int, body string"
     ),
     "sensors": "id bigint, location string, value int",
-    "alert_messages": "message_id bigint, topic_partition int, received_at timestamp, payload string",
+    "alert_messages": (
+        "message_id bigint, topic_partition int, received_at timestamp, payload string"
+    ),
     "alert_outbox": "report_id bigint, reported_at timestamp, city string, severity int",
     "raw_files": "file_path string, modified_at timestamp, file_bytes binary",
 }

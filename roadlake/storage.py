@@ -48,10 +48,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def make_partition(spark: SparkSession, table: str, column: str, value: str) -> None:
-    """Make sure that a table has the folder which Spark would write that partition to."""
-    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    system, location = _locate(spark, f"{table}/{names.getPartitionPathString(column, value)}")
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make sure that a folder exists."""
+    system, location = _locate(spark, path)
     system.mkdirs(location)
 
 
@@ -122,6 +121,16 @@ class FileStore:
             return arrow_fs.GcsFileSystem(**self._options), path.lstrip("/")
         return arrow_fs.FileSystem.from_uri(self.uri)
 
+    def __getstate__(self) -> dict:
+        """Each task connects for itself, with the credentials of its own machine."""
+        return {"uri": self.uri, "_options": self._options}
+
+    def has_folder(self, folder: str) -> bool:
+        """Whether ``folder`` exists; the empty string is the root."""
+        system, root = self._connection
+        info = system.get_file_info(posixpath.normpath(f"{root}/{folder}"))
+        return info.type == arrow_fs.FileType.Directory
+
     def entries(self, folder: str) -> Iterator[tuple[str, arrow_fs.FileInfo]]:
         """Key and details of everything directly inside ``folder``, but for unfinished writes."""
         system, root = self._connection

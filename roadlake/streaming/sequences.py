@@ -1,99 +1,116 @@
-"""Patterns in the order of a city's alerts.
+"""Live tables of patterns in the order of a city's alerts.
 
-An alert that comes days late can create or undo a pattern, so no row is ever final and the state
-would be the whole history. The stream therefore only appends decoded alerts to a table, and the
-patterns are worked out from it on reading, with operators that split a hot city over many tasks.
+An alert that comes days late can create or undo a pattern, so no row is ever final and a state
+store would have to hold the whole history. The history is a table instead. A pattern spans a few
+minutes at most, so each batch revises only the time slots around its own alerts.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.functions.dates import MINUTE_US
+from roadlake.functions.dates import slot_number
 from roadlake.operators.joins import attach
-from roadlake.operators.ordered import lowest, total, with_preceding, with_trailing
-from roadlake.sources.alerts import TOP_SEVERITY, valid_alerts
-from roadlake.streaming.runner import LiveJob, append_to_folder
-
-ESCALATION_US = 15 * MINUTE_US
-FOLLOW_UP_US = 10 * MINUTE_US
-
-
-def alert_history(messages: DataFrame, folder: str, every: str | None = None) -> LiveJob:
-    """Append every alert to ``alert_history``."""
-    alerts = valid_alerts(messages).select("message_id", "city", "event_time", "severity")
-    reader = messages.sparkSession.read.schema(alerts.schema)
-    query = append_to_folder(alerts, folder, "alert_history", every)
-    return LiveJob([query], lambda: reader.parquet(f"{folder}/alert_history"))
+from roadlake.operators.ranking import last_per_key
+from roadlake.sources.alerts import valid_alerts
+from roadlake.streaming.runner import LiveJob, start
+from roadlake.streaming.tables import AppendTable, UpsertTable
+from roadlake.views.alerts import ESCALATION_US, FOLLOW_UP_US, count_follow_ups, find_escalations
+
+
+@dataclass(frozen=True)
+class Pattern:
+    """Rows that depend only on their city's alerts from ``starts_at`` to ``reach_us`` after it."""
+
+    name: str
+    find: Callable[[DataFrame], DataFrame]
+    schema: str
+    keys: Sequence[str]
+    starts_at: str
+    reach_us: int
+
+    def find_slotted(self, alerts: DataFrame) -> DataFrame:
+        """The rows as they are stored: with the ``slot`` of their start, and marked as holding."""
+        slot = slot_number(F.col(self.starts_at), self.reach_us)
+        return self.find(alerts).withColumns({"slot": slot, "holds": F.lit(True)})
+
+
+ESCALATIONS = Pattern(
+    name="escalations",
+    find=find_escalations,
+    schema=(
+        "city string, started_at timestamp, ended_at timestamp, from_severity int, to_severity int"
+    ),
+    keys=("city", "started_at"),
+    starts_at="started_at",
+    reach_us=ESCALATION_US,
+)
+
+FOLLOW_UPS = Pattern(
+    name="follow_ups",
+    find=count_follow_ups,
+    schema=(
+        "message_id bigint, city string, event_time timestamp, follow_ups bigint,"
+        " first_follow_up timestamp"
+    ),
+    keys=("message_id",),
+    starts_at="event_time",
+    reach_us=FOLLOW_UP_US,
+)
 
 
 def escalations(messages: DataFrame, folder: str, every: str | None = None) -> LiveJob:
-    """``find_escalations`` over the alerts so far."""
-    return alert_history(messages, folder, every).viewed_as(find_escalations)
+    """Keep a table of warnings where severity climbs; a late alert may add or withdraw one."""
+    return keep_pattern(ESCALATIONS, messages, folder, every)
 
 
 def follow_ups(messages: DataFrame, folder: str, every: str | None = None) -> LiveJob:
-    """``count_follow_ups`` over the alerts so far."""
-    return alert_history(messages, folder, every).viewed_as(count_follow_ups)
-
-
-def find_escalations(alerts: DataFrame) -> DataFrame:
-    """Three successive instants in a city, within 15 minutes, whose top severity keeps rising."""
-    steps = alerts.groupBy("city", "event_time").agg(F.max("severity").alias("to_severity"))
-    triples = with_trailing(
-        steps,
-        ["city"],
-        ["event_time"],
-        reach=2,
-        started_at=lambda window: F.lag("event_time", 2).over(window),
-        from_severity=lambda window: F.lag("to_severity", 2).over(window),
-        middle=lambda window: F.lag("to_severity").over(window),
-    )
-    rising = (F.col("from_severity") < F.col("middle")) & (F.col("middle") < F.col("to_severity"))
-    quick = F.unix_micros("event_time") - F.unix_micros("started_at") <= ESCALATION_US
-    return triples.where(rising & quick).select(
-        "city", "started_at", F.col("event_time").alias("ended_at"), "from_severity", "to_severity"
-    )
-
-
-def count_follow_ups(alerts: DataFrame) -> DataFrame:
-    """For each alert of top severity, the alerts of its city in the ten minutes after it.
-
-    No pairs are formed. The number of later alerts is read off a running total at both ends of the
-    ten minutes, and the difference is the number inside.
+    """Keep a table of top-severity alerts, each with the alerts that have confirmed it so far."""
+    return keep_pattern(FOLLOW_UPS, messages, folder, every)
+
+
+def keep_pattern(pattern: Pattern, messages: DataFrame, folder: str, every: str | None) -> LiveJob:
+    """Keep the pattern's table equal to what it would find in all alerts so far."""
+    spark = messages.sparkSession
+    slot = slot_number(F.col("event_time"), pattern.reach_us).alias("slot")
+    alerts = valid_alerts(messages).select("message_id", "city", "event_time", "severity", slot)
+    history = AppendTable(spark, f"{folder}/alert_history", alerts.schema)
+    stored_schema = f"{pattern.schema}, slot bigint, holds boolean"
+    findings = UpsertTable(spark, f"{folder}/{pattern.name}", stored_schema, pattern.keys)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        history.append(batch, batch_id)
+        arrived = history.read_batch(batch_id)
+        if batch_id == 0:
+            changes = pattern.find_slotted(arrived)
+        else:
+            earlier, found = history.read(before=batch_id), findings.read(before=batch_id)
+            changes = _revise(pattern, arrived, earlier, found.where("holds"))
+        findings.upsert(changes, batch_id)
+
+    query = start(alerts.writeStream.foreachBatch(store), folder, pattern.name, every)
+    return LiveJob([query], lambda: findings.read().where("holds").drop("slot", "holds"))
+
+
+def _revise(
+    pattern: Pattern, arrived: DataFrame, earlier: DataFrame, found: DataFrame
+) -> DataFrame:
+    """The findings that the ``arrived`` alerts can have changed, and those that no longer hold.
+
+    A slot is as long as the pattern's reach. So an alert affects the findings that start in its own
+    slot or the one before, and these in turn depend on nothing beyond the slot after it.
     """
-    timed = alerts.withColumn("at", F.unix_micros("event_time"))
-    at, is_top = F.col("at"), F.col("severity") == TOP_SEVERITY
-
-    # A top alert leaves a second mark, of no weight, where its ten minutes close.
-    closing = F.col("closing")
-    marks = (
-        timed.withColumn("closing", _sides(F.lit(True), is_top))
-        .groupBy("city", F.when(closing, at + FOLLOW_UP_US).otherwise(at).alias("at"))
-        .agg(
-            F.count_if(~closing).alias("alerts"),
-            F.bool_or(is_top & ~closing).alias("opens"),
-            F.bool_or(closing).alias("closes"),
-        )
-    )
-    scanned = with_preceding(
-        marks,
-        ["city"],
-        [F.desc("at")],
-        later=total("alerts"),
-        next_at=lowest(F.when(F.col("alerts") > 0, at)),
-    )
-    inside = F.max("later") - F.min("later")
-    spans = (
-        scanned.withColumn("closing", _sides(F.col("opens"), F.col("closes")))
-        .groupBy("city", F.when(closing, at - FOLLOW_UP_US).otherwise(at).alias("at"))
-        .agg(inside.alias("follow_ups"), F.min("next_at").alias("next_at"))
-    )
-    first = F.when(F.col("follow_ups") > 0, F.timestamp_micros("next_at"))
-    return attach(timed.where(is_top), spans, ["city", "at"]).select(
-        "message_id", "city", "event_time", "follow_ups", first.alias("first_follow_up")
-    )
-
-
-def _sides(opening: Column, closing: Column) -> Column:
-    """A row with false if ``opening`` holds, and a row with true if ``closing`` does."""
-    return F.explode(F.array_compact(F.array(F.when(opening, False), F.when(closing, True))))
+    first, last = arrived.agg(F.min("slot") - 1, F.max("slot") + 1).first()
+    touched = arrived.select("city", "slot").distinct()
+
+    def near(rows: DataFrame, slots_after: int) -> DataFrame:
+        around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + slots_after))
+        slots = touched.withColumn("slot", around)
+        in_span = rows.where(F.col("slot").between(first, last))
+        return attach(in_span, slots, ["city", "slot"], "left_semi")
+
+    current = near(pattern.find_slotted(near(earlier, 1).unionByName(arrived)), 0)
+    withdrawn = near(found, 0).withColumn("holds", F.lit(False))
+    return last_per_key(current.unionByName(withdrawn), pattern.keys, ["holds"])

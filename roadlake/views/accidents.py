@@ -18,6 +18,7 @@ from roadlake.functions.codes import (
     vehicle_category,
 )
 from roadlake.functions.dates import calendar_date
+from roadlake.functions.evaluation import with_computed
 from roadlake.functions.geo import degrees, is_placed
 from roadlake.operators.joins import attach
 
@@ -33,10 +34,11 @@ def distinct_accidents(accidents: DataFrame) -> DataFrame:
     return accidents.groupBy("num_acc").agg(*cells, F.count("*").alias("copies"))
 
 
-def placed(accidents: DataFrame) -> DataFrame:
-    """The rows with a usable position, with ``lat`` and ``lon`` as exact decimals."""
-    parsed = accidents.withColumns({name: degrees(F.col(name)) for name in ("lat", "lon")})
-    return parsed.where(is_placed(F.col("lat"), F.col("lon")))
+def placed(accidents: DataFrame, kind: str = "double") -> DataFrame:
+    """The rows with a usable position, with ``lat`` and ``lon`` as numbers of that kind."""
+    lat, lon = F.col("lat"), F.col("lon")
+    parsed = with_computed(accidents, lat=degrees(lat, kind), lon=degrees(lon, kind))
+    return parsed.where(is_placed(lat, lon))
 
 
 def two_wheelers(vehicles: DataFrame, codes: Sequence[int] = TWO_WHEELER_CODES) -> DataFrame:

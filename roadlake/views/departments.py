@@ -27,7 +27,7 @@ def accident_totals_from_raw(accidents: DataFrame, vehicles: DataFrame) -> DataF
 
 
 def fuel_means(records: DataFrame, *keys: str) -> DataFrame:
-    """Per department and further ``keys``, the number of prices and their mean, all fuels pooled."""
+    """Per department and further ``keys``, the count and mean of the prices of all fuels."""
     return records.groupBy(*keys, "department").agg(
         F.count("*").alias("price_records"), exact_mean(F.col("valeur")).alias("avg_fuel_price")
     )

@@ -45,7 +45,7 @@ def lowest_price(fuel: str) -> Column:
 
 
 def price_entries(stations: DataFrame) -> DataFrame:
-    """One row per listed price above zero: the station's columns, ``fuel``, ``maj`` and ``price``."""
+    """One row per listed ``price`` above zero, with ``fuel``, ``maj`` and the station's columns."""
     return (
         stations.select("*", F.inline("prix"))
         .withColumns({"fuel": F.col("nom"), "price": plain_decimal(F.col("valeur"))})
