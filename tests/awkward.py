@@ -17,6 +17,8 @@ from roadlake.layout import PRICE_FILE
 NOON = datetime(2023, 12, 20, 12, tzinfo=UTC)
 TOWNS = ["Élan", "ÉLAN ", "Brie", " brie", "Cour", "Dour"]
 POSTAL_CODES = ["75001"] * 4 + ["01000", "1000", "13005", "20000", "97100", "33", "7", "", None]
+CATEGORIES = ["02", "2", " 33", "30", "034", "31", "32 "]
+CATEGORIES += ["07", "7", "-1", "x", "+2", "2.0", "", None]
 FUELS = ["Gazole", "Gazole", "E10", "E10", "SP98", "e10", "", None]
 GOOD_PRICES = ["1.849", "1.85", "1.850", "1.7", "2", "2.1", "1.6", "18.49", "0.5", "4", "0", "-1.5"]
 BAD_PRICES = ["abc", "1,849", "NaN", " 1.8", "1e0", "1.", ".5", "+1", "1.8\n"]
@@ -85,9 +87,8 @@ def _accident_tables(random: Random) -> dict[str, list[tuple]]:
         )
         for number in range(1, 241)
     ]
-    codes = ["02", "2", " 33", "30", "034", "31", "32 ", "07", "7", "-1", "x", "+2", "2.0", "", None]
     vehicles = [(1, 1, "A01", "33", 1, 1)] + [
-        (number, pick([2, *random.choices(range(1, 250), k=9)]), "A01", pick(codes))
+        (number, pick([2, *random.choices(range(1, 250), k=9)]), "A01", pick(CATEGORIES))
         + (pick([1, 2, -1, None]), pick([1, 10, 2, None]))
         for number in range(2, 420)
     ]
@@ -103,7 +104,7 @@ def _accident_tables(random: Random) -> dict[str, list[tuple]]:
         + (pick([0, 1, 2, 3, 5, 8, -1, 2**31 - 1, None]), pick([1, None]), pick([50, 500, None]))
         for _ in range(330)
     ]
-    named = {"accidents": accidents, "vehicles": vehicles, "road_users": users, "road_places": places}
+    named = dict(accidents=accidents, vehicles=vehicles, road_users=users, road_places=places)
     return {name: _with_copies(random, rows) for name, rows in named.items()}
 
 
@@ -117,12 +118,14 @@ def _feed_xml(random: Random, encoding: str = "UTF-8") -> str:
     def price() -> str:
         value = pick(BAD_PRICES if random.random() < 0.01 else [*GOOD_PRICES, "", None])
         element = tag("prix", nom=pick(FUELS), valeur=value)
-        return pick([element] * 8 + [tag("services", element), f"<!-- {tag('prix', valeur='9')} -->"])
+        commented_out = f"<!-- {tag('prix', valeur='9')} -->"
+        return pick([element] * 8 + [tag("services", element), commented_out])
 
     def station() -> str:
         body = pick(["", "<ville>É &amp; <![CDATA[<b>]]></ville>", "\n  "])
         body += "".join(price() for _ in range(random.randrange(4)))
-        element = tag("pdv", body, id=pick(["007", "8", None]), cp=pick([*POSTAL_CODES, " 5", "é1"]))
+        station_id, cp = pick(["007", "8", None]), pick([*POSTAL_CODES, " 5", "é1"])
+        element = tag("pdv", body, id=station_id, cp=cp)
         return pick([element] * 9 + [tag("groupe", element)])
 
     stations = "".join(station() for _ in range(random.randrange(12)))
@@ -137,7 +140,8 @@ def _feed_xml(random: Random, encoding: str = "UTF-8") -> str:
 
 
 def _fuel_files(random: Random) -> list[tuple]:
-    folders = ["2024-01-08"] * 4 + ["2024-01-05"] * 2 + ["2023-99-99", "2024-01-09.bak", "a/b=%", ""]
+    folders = ["2024-01-08"] * 4 + ["2024-01-05"] * 2
+    folders += ["2023-99-99", "2024-01-09.bak", "a/b=%", ""]
     texts = [_feed_xml(random) for _ in range(45)] + [None, "", " ", "<pdv_liste/>", "<a></a>"]
     return [
         (number, random.choice(folders), NOON + timedelta(days=random.randrange(9)), text)
@@ -165,9 +169,11 @@ def _fuel_stations(random: Random) -> list[tuple]:
     rows = []
     for station in range(1, 46):
         nearby = (4.3 + random.randrange(40) / 400, random.randrange(-30, 30) / 500)
-        odd = [(0.0, 0.0), (None, 1.0), (float("nan"), 1.0), (90.0, 5.0), (4.35, -179.99), (91.0, 0.0)]
+        odd = [(0.0, 0.0), (None, 1.0), (float("nan"), 1.0)]
+        odd += [(90.0, 5.0), (4.35, -179.99), (91.0, 0.0)]
         position = pick([nearby] * 10 + [(4.35, 0.0), (4.35, -0.0)] * 2 + odd)
-        address, cp = pick([f"{station} rue É"] * 4 + [" RUE É", "rue é", " ", None]), pick(POSTAL_CODES)
+        address = pick([f"{station} rue É"] * 4 + [" RUE É", "rue é", " ", None])
+        cp = pick(POSTAL_CODES)
         rows += [
             (station, day, pick([cp] * 9 + ["13005"]), "R", address, pick([*TOWNS[:5], "", None]))
             + (*position, prices(day))
@@ -187,7 +193,8 @@ def _catalogue_answers(random: Random) -> list[tuple]:
         return pick([fields] * 9 + [{"title": fields["title"], "size": [1]}, None])
 
     def body() -> str | None:
-        text = json.dumps({"id": "d", "resources": [resource() for _ in range(random.randrange(25))]})
+        resources = [resource() for _ in range(random.randrange(25))]
+        text = json.dumps({"id": "d", "resources": resources})
         odd = [text[:-1], text + "}", text + ",1", f"[{text}]", "{'id': 1}", "null", "", None]
         return pick([text] * 12 + [f" {text}\n", "{}", '{"resources": null}'] + odd)
 
@@ -206,7 +213,8 @@ def _sensors(random: Random) -> list[tuple]:
         (number * 3, random.choice(["hot"] * 9 + [""] * 3 + LOCATIONS), random.choice(values))
         for number in range(-3, 500)
     ]
-    return rows + [(2**40, "hot", 2**31 - 1), (1, "max", 2**31 - 1), (4, "max", 2**31 - 1), (2, "-", None)]
+    top = 2**31 - 1
+    return rows + [(2**40, "hot", top), (1, "max", top), (4, "max", top), (2, "-", None)]
 
 
 def _alert_messages(random: Random) -> list[tuple]:
@@ -217,8 +225,9 @@ def _alert_messages(random: Random) -> list[tuple]:
         minutes = pick([random.randrange(-60, 90, 5), random.randrange(40), random.randrange(3000)])
         event = NOON + timedelta(minutes=minutes, microseconds=pick([0, 0, 0, 1, -1]))
         seconds = event.timestamp()
+        odd_times = [int(seconds), seconds * 1000, 0, 4e9, -1, "5", True]
         fields = {
-            "timestamp": pick([seconds] * 40 + [int(seconds), seconds * 1000, 0, 4e9, -1, "5", True]),
+            "timestamp": pick([seconds] * 40 + odd_times),
             "city": pick(TOWNS * 3 + ["Élan"] * 20 + [" ", "", 7, ["Élan"], None]),
             "alert": pick(["Accident Reported"] * 5 + ["", None]),
             "severity": pick([1, 2, 3, 4, 5] * 9 + [0, 9, 2.5, 3.0, "3", True, 2**40, None]),
@@ -236,7 +245,8 @@ def _alert_messages(random: Random) -> list[tuple]:
 
 def _alert_outbox(random: Random) -> list[tuple]:
     times = [NOON, NOON + timedelta(microseconds=1), NOON - timedelta(30000, microseconds=7), None]
-    times += [datetime(1970, 1, 1, tzinfo=UTC), datetime(2400, 1, 1, microsecond=999999, tzinfo=UTC)]
+    times += [datetime(1970, 1, 1, tzinfo=UTC)]
+    times += [datetime(2400, 1, 1, microsecond=999999, tzinfo=UTC)]
     return [
         (number, *map(random.choice, (times, LOCATIONS + ["\t"], [1, 5, 3, 0, 99, None])))
         for number in range(120)
@@ -245,7 +255,8 @@ def _alert_outbox(random: Random) -> list[tuple]:
 
 def _csv_file(random: Random, header: list[str], rows: list[list], separator: str) -> bytes:
     text = io.StringIO()
-    ending, quoting = random.choice(["\n", "\r\n"]), random.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+    ending = random.choice(["\n", "\r\n"])
+    quoting = random.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
     rows = [random.choice([row] * 15 + [row[:-1], row + ["x"], []]) for row in rows]
     csv.writer(text, delimiter=separator, lineterminator=ending, quoting=quoting).writerows(
         [header, *rows]
@@ -274,24 +285,24 @@ def _raw_files(random: Random) -> list[tuple]:
         "lat": ["1.5", "2", ""],
         "void": [""],
     }
+    vehicles = {"catv": ["02", " 33", "7", ""]}
+    sensor_cells = [*range(0, 60, 2), "", "x"], ["hot"] * 9 + LOCATIONS, [10, 10, "", 2**31]
     files = {}
     for lot in range(6):
         for year in (2022, 2023):
             folder = f"gouv_accidents/{year}/lot-{lot}"
             files[f"{folder}/caracteristiques.csv"] = _delivery(random, year, characteristics)
-            files[f"{folder}/vehicules.csv"] = _delivery(random, year, {"catv": ["02", " 33", "7", ""]})
+            files[f"{folder}/vehicules.csv"] = _delivery(random, year, vehicles)
         for day in ("2024-01-10", "2024-01-11", "old_copy"):
             member = PRICE_FILE, _feed_xml(random, "ISO-8859-1").encode("latin-1")
             files[f"gouv_fuel/{day}/lot-{lot}/data.zip"] = zipped((PRICE_FILE, b"older"), member)
-        readings = [
-            [pick([*range(0, 60, 2), "", "x"]), pick(["hot"] * 9 + LOCATIONS), pick([10, 10, "", 2**31])]
-            for _ in range(25)
-        ]
+        readings = [[pick(choices) for choices in sensor_cells] for _ in range(25)]
         files[f"sensors/lot-{lot}/sensor_data.csv"] = _csv_file(
             random, ["id", "location", "value"], readings, ","
         )
     sound = zipped((PRICE_FILE, price_file(("75", "9")).encode()), ("note.txt", b"checksummed"))
-    members = ["../up", "/root", "a/../b", "dir/", "dir/é ..x", "empty"]
+    names = ["../up", "/root", "a/../b", "dir/", "dir/é ..x", "empty"]
+    odd_members = [(name, name[5:].encode()) for name in names]
     files |= {
         "gouv_accidents/2023/empty/caracteristiques.csv": b"",
         "gouv_accidents/2023/bare/caracteristiques.csv": b"Num_Acc;only_here",
@@ -299,7 +310,7 @@ def _raw_files(random: Random) -> list[tuple]:
         "gouv_fuel/2024-01-11/cut/data.zip": sound[:-9],
         "gouv_fuel/2024-01-11/flipped/data.zip": sound.replace(b"checksummed", b"CHECKSUMMED"),
         "gouv_fuel/2024-01-11/page/data.zip": b"<html>503</html>",
-        "gouv_fuel/2024-01-11/odd/data.zip": zipped(*[(name, name[5:].encode()) for name in members]),
+        "gouv_fuel/2024-01-11/odd/data.zip": zipped(*odd_members),
         "gouv_fuel/none.zip": zipped(),
         "notes/_SUCCESS": b"",
         "notes/.keep": b"",
@@ -308,4 +319,4 @@ def _raw_files(random: Random) -> list[tuple]:
         "notes\\a\\b é%20.gz": b"same",
         "top": b"same",
     }
-    return [(path, NOON + timedelta(random.randrange(3)), content) for path, content in files.items()]
+    return [(path, NOON + timedelta(random.randrange(3)), data) for path, data in files.items()]

@@ -33,7 +33,8 @@ def query(columns: str):
 
 
 def number(text, bits=32):
-    fits = re.fullmatch("-?[0-9]+", text or "") and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
+    limit = 2 ** (bits - 1)
+    fits = re.fullmatch("-?[0-9]+", text or "") and -limit <= int(text) < limit
     return int(text) if fits else None
 
 
@@ -101,13 +102,14 @@ def prices_by_department(files):
 
 def weather_by_department(data):
     """The weather code of every pair of accident row and two-wheeler row."""
-    vehicles = Counter(v["num_acc"] for v in table_rows(data, "vehicles") if is_two_wheeler(v["catv"]))
-    accidents = table_rows(data, "accidents")
-    return grouped((a["dep"], a["atm"]) for a in accidents for _ in range(vehicles[a["num_acc"]]))
+    accidents, vehicles = table_rows(data, "accidents"), table_rows(data, "vehicles")
+    counts = Counter(v["num_acc"] for v in vehicles if is_two_wheeler(v["catv"]))
+    return grouped((a["dep"], a["atm"]) for a in accidents for _ in range(counts[a["num_acc"]]))
 
 
 def combine(weather, prices):
-    shared = sorted(weather.keys() & prices.keys(), key=lambda d: (-sum(prices[d]) / len(prices[d]), d))
+    means = {d: sum(prices[d]) / len(prices[d]) for d in weather.keys() & prices.keys()}
+    shared = sorted(means, key=lambda d: (-means[d], d))
     return [(d, len(weather[d]), mean(weather[d]), half_up(prices[d])) for d in shared]
 
 
@@ -126,9 +128,10 @@ def format_raw_zone(data):
     files, rows = snapshot(data), len(format_fuel(data))
     vehicles = sum(is_two_wheeler(v["catv"]) for v in table_rows(data, "vehicles"))
     pairs = sum(map(len, weather_by_department(data).values()))
+    fuel_status = "written" if rows else "failed"
     return [
         ("accidents_clean", "written", vehicles, pairs, 0),
-        ("fuel_clean", "written" if rows else "failed", len(accepted(files)), rows, files.count(None)),
+        ("fuel_clean", fuel_status, len(accepted(files)), rows, files.count(None)),
     ]
 
 
@@ -144,7 +147,8 @@ def dearest_departments(data):
 
 @query("department total_accidents avg_fuel_price risk_category")
 def index_risk_documents(data):
-    return [(d, n, float(np.float32(price)), risk(n)) for d, n, _, price in combine_departments(data)]
+    for department, count, _, price in combine_departments(data):
+        yield department, count, float(np.float32(price)), risk(count)
 
 
 @query("department action old_price new_price total_accidents risk_category")
@@ -193,7 +197,7 @@ def combine_aligned_departments(data):
 def combine_by_fuel_type(data):
     fuels, records = ["gazole", "sp95", "sp98", "e10", "e85", "gplc"], accepted(snapshot(data))
     for department, count, *_ in combine_departments(data):
-        own = [((fuel or "").lower(), price) for _, cp, fuel, price in records if cp[:2] == department]
+        own = [((fuel or "").lower(), p) for _, cp, fuel, p in records if cp[:2] == department]
         means = [mean(grouped(own).get(fuel, [])) for fuel in fuels]
         yield department, count, *means, sum(fuel not in fuels for fuel, _ in own)
 
@@ -224,18 +228,21 @@ def audit(text):
     values = [price.get("valeur", "") for _, price in prices]
     blank, good = values.count(""), sum(bool(DECIMAL.fullmatch(value)) for value in values)
     bad = len(values) - blank - good
-    return "bad_price" if bad else "ok", len(stations), len(stations) - len(usable), blank, good, bad
+    status = "bad_price" if bad else "ok"
+    return status, len(stations), len(stations) - len(usable), blank, good, bad
 
 
 @query("file_id folder status stations skipped_stations blank_prices good_prices bad_prices")
 def fuel_file_audit(data):
-    return [(f["file_id"], f["folder"], *audit(f["xml_text"])) for f in table_rows(data, "fuel_files")]
+    for file in table_rows(data, "fuel_files"):
+        yield file["file_id"], file["folder"], *audit(file["xml_text"])
 
 
 def landed(data, pattern):
     """Path and bytes of the matching files, in the order of their delivery."""
     files = sorted(table_rows(data, "raw_files"), key=lambda f: (f["modified_at"], f["file_path"]))
-    return [(f["file_path"], f["file_bytes"]) for f in files if re.fullmatch(pattern, f["file_path"])]
+    matching = [f for f in files if re.fullmatch(pattern, f["file_path"])]
+    return [(f["file_path"], f["file_bytes"]) for f in matching]
 
 
 def read_csv(content, separator):
@@ -329,7 +336,8 @@ def land_fuel_archives(data):
             yield path, "", "corrupt", None, None, None
         for name, unpacked in (members or {}).items():
             unsafe = re.search(r"^/|(^|/)\.\.(/|$)", name)
-            place = ("unsafe", None) if unsafe else ("extracted", f"{path.rpartition('/')[0]}/{name}")
+            landed_path = f"{path.rpartition('/')[0]}/{name}"
+            place = ("unsafe", None) if unsafe else ("extracted", landed_path)
             if not name.endswith("/"):
                 yield path, name, *place, len(unpacked), hashlib.sha256(unpacked).hexdigest()
 

@@ -37,6 +37,32 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    earlier = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Plan small tables like large ones: no side is broadcast unasked, no partitions are merged."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return sample_tables("sf0.01")

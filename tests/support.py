@@ -1,15 +1,19 @@
 """Helpers that the tests share."""
 
 import datetime
+import io
+import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,10 +25,53 @@ def sample_tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
-    """Rows in the schema of a raw table. Needs a running session to read the schema."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    """Rows in a schema, given as DDL or as a raw table's name. Needs a running session."""
+    fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """``arrow_table`` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
+def evaluate(spark: SparkSession, function: Callable, schema: str, inputs: Iterable) -> list:
+    """A column function's value for each input, which is a tuple if it takes several columns."""
+    rows = frame(spark, schema, [each if isinstance(each, tuple) else (each,) for each in inputs])
+    return [plain(row[0]) for row in rows.select(function(*map(F.col, rows.columns))).collect()]
+
+
+def tuples(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a result as tuples, sorted with nulls first."""
+    rows = [tuple(row.values()) for row in rows_of(result.select(*(columns or ["*"])))]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def json_lines(folder: Path) -> list[dict]:
+    """The JSON lines that Spark wrote to a folder, in the order of their files."""
+    texts = [file.read_text("utf-8") for file in sorted(folder.glob("part-*"))]
+    return [json.loads(line) for text in texts for line in text.splitlines()]
+
+
+def write_files(folder: Path, files: Mapping[str, bytes | str]) -> None:
+    """Write files by their path below a folder."""
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content.encode() if isinstance(content, str) else content)
+
+
+def files_below(folder: Path) -> dict[str, bytes]:
+    """Every file below a folder, by its relative path."""
+    files = [path for path in folder.rglob("*") if path.is_file()]
+    return {str(path.relative_to(folder)): path.read_bytes() for path in files}
 
 
 def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:

@@ -111,7 +111,8 @@ def frequent_accident_addresses(rows, data_dir, realistic):
 
 @check
 def stratified_accident_sample(rows, data_dir, realistic):
-    statement = "SELECT num_acc, dep AS department, mois AS month, atm AS weather FROM accident_facts"
+    statement = """
+        SELECT num_acc, dep AS department, mois AS month, atm AS weather FROM accident_facts"""
     accidents = {row["num_acc"]: row for row in exact(statement, data_dir)}
     sizes = Counter(row["department"] for row in accidents.values())
     drawn = Counter(row["department"] for row in rows)
@@ -128,8 +129,8 @@ def stratified_accident_sample(rows, data_dir, realistic):
 @check
 def fuel_price_index(rows, data_dir, realistic):
     columns = ["station_id", "fuel", "snapshot_day", "price"]
-    expected = []
-    for fuel, used in pd.DataFrame(exact(PLAUSIBLE_QUOTES, data_dir), columns=columns).groupby("fuel"):
+    quotes, expected = pd.DataFrame(exact(PLAUSIBLE_QUOTES, data_dir), columns=columns), []
+    for fuel, used in quotes.groupby("fuel"):
         days, stations = (pd.get_dummies(used[name]) for name in ("snapshot_day", "station_id"))
         fit = np.linalg.lstsq(np.hstack([days, stations]) * 1.0, used["price"], rcond=1e-10)[0]
         offsets = stations.to_numpy() @ fit[days.shape[1] :]
@@ -203,7 +204,8 @@ def rider_injury_model(rows, data_dir, realistic):
     assert_same_rows(without(rows, "probability"), exact(statement, data_dir))
     assert all(0 <= row["probability"] <= 1 for row in rows)
     if realistic:
-        chance, serious = (np.array([row[name] for row in rows]) for name in ("probability", "serious"))
+        chance = np.array([row["probability"] for row in rows])
+        serious = np.array([row["serious"] for row in rows])
         assert (chance[serious, None] > chance[~serious]).mean() >= 0.72
         assert abs(chance.mean() - serious.mean()) <= 0.06
 
@@ -231,7 +233,8 @@ def department_accident_centres(rows, data_dir, realistic):
         SELECT num_acc, dep AS department, y::DOUBLE AS lat, x::DOUBLE AS lon
         FROM accident_facts WHERE is_placed AND dep IS NOT NULL"""
     truth = exact(statement, data_dir)
-    assert_same_rows(without(rows, "centre", "centre_lat", "centre_lon"), without(truth, "lat", "lon"))
+    listed = without(rows, "centre", "centre_lat", "centre_lon")
+    assert_same_rows(listed, without(truth, "lat", "lon"))
     if rows:
         sums = np.zeros(3)
         for _, accidents in pd.DataFrame(rows).merge(pd.DataFrame(truth)).groupby("department"):
