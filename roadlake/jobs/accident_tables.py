@@ -10,8 +10,20 @@ from roadlake.functions.geo import degrees, is_placed
 from roadlake.layout import CLEAN_NAMES, quarantine
 from roadlake.operators.ranking import last_per_key
 from roadlake.session import cached
-from roadlake.sinks.tables import read_stored, replace_table, replace_tables, stored_path
-from roadlake.sources.deliveries import DELIVERY_ORDER, bad_lines, characteristics_lines, good_lines
+from roadlake.sinks.tables import (
+    read_stored,
+    replace_split,
+    replace_table,
+    replace_tables,
+    stored_path,
+)
+from roadlake.sources.deliveries import (
+    DELIVERY_ORDER,
+    bad_lines,
+    characteristics_lines,
+    good_lines,
+    is_good,
+)
 from roadlake.views.accidents import accident_day
 
 _VALUES = "department string, month int, lighting int, weather int"
@@ -23,11 +35,9 @@ CORRECTED_SCHEMA = f"num_acc bigint, {_VALUES}, original struct<{_VALUES}>, deli
 
 def load_characteristics(files: DataFrame, zone: str) -> list[DataFrame]:
     """Store the delivered characteristics of all years; return the typed and the refused lines."""
-    with cached(characteristics_lines(files)) as lines:
-        return replace_tables(
-            (good_lines(lines), f"{zone}/accident_lines"),
-            (bad_lines(lines).hint("rebalance"), quarantine(zone, "accident_lines")),
-        )
+    tables = f"{zone}/accident_lines", quarantine(zone, "accident_lines")
+    typed, refused = replace_split(characteristics_lines(files), is_good(), *tables)
+    return [typed, bad_lines(refused)]
 
 
 def rules(year: int) -> dict[str, Column]:
@@ -51,11 +61,7 @@ def validate(accidents: DataFrame, zone: str, year: int = DEFAULT_YEAR) -> list[
     verdicts = with_computed(accidents.distinct(), broken_rules=F.array(*broken))
     checked = verdicts.withColumn("broken_rules", F.array_compact("broken_rules"))
     valid = F.size("broken_rules") == 0
-    with cached(checked):
-        return replace_tables(
-            (checked.where(valid).drop("broken_rules"), f"{zone}/accidents_valid"),
-            (checked.where(~valid).hint("rebalance"), quarantine(zone, "accidents")),
-        )
+    return replace_split(checked, valid, f"{zone}/accidents_valid", quarantine(zone, "accidents"))
 
 
 def start_corrected_table(accidents: DataFrame, table: str) -> None:
@@ -78,7 +84,7 @@ def merge_corrections(
     """
     spark = files.sparkSession
     stored = read_stored(spark, table, CORRECTED_SCHEMA)
-    with cached(characteristics_lines(files, year)) as lines:
+    with cached(characteristics_lines(files, year), fill=True) as lines:
         offers = last_per_key(good_lines(lines), ["num_acc"], DELIVERY_ORDER).select(
             "num_acc", _values().alias("offered"), F.struct(*DELIVERY_ORDER).alias("offered_in")
         )

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from roadlake.errors import LakeError
 from roadlake.functions.codes import DEFAULT_YEAR, TWO_WHEELER_CODES
-from roadlake.layout import ACCIDENTS_CLEAN, CLEAN_NAMES, FUEL_CLEAN, SCHEMAS, quarantine
+from roadlake.layout import ACCIDENTS_CLEAN, CLEAN_NAMES, FUEL_CLEAN, quarantine
 from roadlake.session import cached, side_by_side
-from roadlake.sinks.tables import read_stored, replace_table, replacing
-from roadlake.sources.price_feed import parse_files, price_records, rejected_files
+from roadlake.sinks.tables import replace_table, replace_tables
+from roadlake.sources.price_feed import price_records, rejected_files, sort_out
 from roadlake.sources.raw_zone import RawZone, open_raw_zone
 from roadlake.views.accidents import two_wheelers
 from roadlake.views.departments import fuel_means
@@ -81,23 +81,19 @@ def format_fuel(snapshot: DataFrame, formatted: str) -> FormattedFuel:
 
     Rejected files go to quarantine with the reason. Raises ``NoPriceRecords`` if nothing is left.
     """
-    spark, table = snapshot.sparkSession, f"{formatted}/{FUEL_CLEAN}"
-    parsed = parse_files(snapshot).select(*snapshot.columns, "status", "records")
-    with cached(parsed), replacing(spark, table) as staged:
+    with cached(sort_out(snapshot)) as parsed:
         accepted = F.col("status") == "ok"
         counts = parsed.agg(F.sum(F.when(accepted, F.size("records"))), F.count_if(~accepted))
-        means = fuel_means(price_records(parsed)).drop("price_records")
+        records, rejected = counts.first()
         refused = rejected_files(parsed, *snapshot.columns).hint("rebalance")
-        (records, rejected), *_ = side_by_side(
-            spark,
-            counts.first,
-            partial(means.write.parquet, staged),
-            partial(replace_table, refused, quarantine(formatted, "fuel_files")),
-        )
+        set_aside = quarantine(formatted, "fuel_files")
         if not records:
+            replace_table(refused, set_aside)
             raise NoPriceRecords(rejected)
+        means = fuel_means(price_records(parsed)).drop("price_records")
+        table, _ = replace_tables((means, f"{formatted}/{FUEL_CLEAN}"), (refused, set_aside))
     log.info("the snapshot has %d price records; %d files were rejected", records, rejected)
-    return FormattedFuel(read_stored(spark, table, SCHEMAS[FUEL_CLEAN]), records, rejected)
+    return FormattedFuel(table, records, rejected)
 
 
 def format_raw_zone(

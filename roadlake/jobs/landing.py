@@ -29,7 +29,7 @@ def plan_accident_landing(answers: DataFrame, zone: str, year: int = DEFAULT_YEA
     Unusable answers go to quarantine. They, and datasets that lack a file, are logged as warnings.
     """
     wanted, usable = wanted_resources(F.col("resources")), F.col("problem").isNull()
-    with cached(parse_answers(answers, year).withColumn("resources", wanted)) as parsed:
+    with cached(parse_answers(answers, year).withColumn("resources", wanted), fill=True) as parsed:
         unusable = parsed.where(~usable).drop("resources").hint("rebalance")
         manifest, set_aside = replace_tables(
             (_manifest(parsed.where(usable), year), f"{zone}/manifests/{year}"),

@@ -28,12 +28,13 @@ def load_price_records(files: DataFrame, table: str, load_log: str) -> None:
     The table ``load_log``, partitioned alike, gets the ``status`` of each file.
     """
     spark = files.sparkSession
+    parsed = parse_files(files).select("file_id", "folder", "status", "records")
 
     def write_by_folder(rows: DataFrame, folder: str) -> None:
         rows.hint("rebalance", "folder").write.partitionBy("folder").parquet(folder)
 
     with (
-        cached(parse_files(files).select("file_id", "folder", "status", "records")) as parsed,
+        cached(parsed, fill=True),
         replacing_partitions(spark, load_log) as staged_log,
         replacing_partitions(spark, table) as staged,
     ):

@@ -1,7 +1,7 @@
 """The whole chain from landed bytes to search documents, restartable after a stop."""
 
 import logging
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +21,11 @@ from roadlake.layout import (
     Lake,
     quarantine,
 )
-from roadlake.session import cached, side_by_side
+from roadlake.session import side_by_side
 from roadlake.sinks.search import read_index
-from roadlake.sinks.tables import read_stored, replace_table
+from roadlake.sinks.tables import read_stored, replace_split
 from roadlake.sources.archives import XML_MEMBER_SCHEMA, read_xml_member
-from roadlake.sources.deliveries import bad_lines, characteristics_lines, vehicle_lines
+from roadlake.sources.deliveries import characteristics_lines, vehicle_lines
 from roadlake.sources.file_tree import read_tree
 from roadlake.sources.price_feed import latest_folder
 
@@ -50,6 +50,15 @@ class RunLog:
             self._run = f"{folder}/{int(number) + 1:08d}-{inputs}"
             self.mark("started")
 
+    def perform(self, stage: str, work: Callable[[], object]) -> None:
+        """Do a stage's work, unless this run has done it before."""
+        if self.is_finished(stage):
+            log.info("stage %s was finished before", stage)
+            return
+        work()
+        self.mark(stage)
+        log.info("stage %s is finished", stage)
+
     def is_finished(self, stage: str) -> bool:
         """Whether this run has already done a stage."""
         return storage.exists(self._spark, f"{self._run}/{stage}")
@@ -75,30 +84,18 @@ def refresh_lake(
     lake = Lake(root)
     if files is None:
         files = read_tree(spark, storage.file_store(spark, lake.raw))
-    price_files = f"{root}/unpacked/price_files"
-
-    # Stages on one line do not depend on each other and run together.
-    chain = [
-        {
-            "unpack": partial(_unpack, files, price_files),
-            "format_accidents": partial(_format_deliveries, files, year, lake.formatted),
-        },
-        {"format_fuel": partial(_format_unpacked, spark, price_files, lake.formatted)},
-        {"combine": partial(combine_departments, spark, lake.formatted, lake.usage)},
-        {"index": partial(index_risk_documents, spark, lake.usage, lake.risk_index)},
-    ]
     run = RunLog(spark, f"{root}/runs", f"{year}-{_fingerprint(files)}")
 
-    def perform(name: str, stage: partial) -> None:
-        if run.is_finished(name):
-            log.info("stage %s was finished before", name)
-            return
-        stage()
-        run.mark(name)
-        log.info("stage %s is finished", name)
+    def prices() -> None:
+        run.perform("unpack", lambda: _unpack(files, lake))
+        run.perform("format_fuel", lambda: _format_unpacked(spark, lake))
+
+    def accidents() -> None:
+        run.perform("format_accidents", lambda: _format_deliveries(files, year, lake))
 
-    for stages in chain:
-        side_by_side(spark, *[partial(perform, name, stage) for name, stage in stages.items()])
+    side_by_side(spark, prices, accidents)
+    run.perform("combine", lambda: combine_departments(spark, lake.formatted, lake.usage))
+    run.perform("index", lambda: index_risk_documents(spark, lake.usage, lake.risk_index))
     run.close()
 
     usage = read_stored(spark, f"{lake.usage}/{FINAL_OUTPUT}", SCHEMAS[FINAL_OUTPUT])
@@ -113,32 +110,30 @@ def _fingerprint(files: DataFrame) -> str:
     return f"{count}-{(checksum or 0) % 2**64:016x}"
 
 
-def _unpack(files: DataFrame, price_files: str) -> None:
+def _unpack(files: DataFrame, lake: Lake) -> None:
     path = F.col("file_path")
     archives = files.where(matches(path, f"{FUEL_FOLDER}/*/*/{FUEL_ARCHIVE}"))
     archives = archives.withColumn("folder", segment(path, 2))
     latest = archives.where(F.col("folder") == latest_folder(archives))
-    replace_table(read_xml_member(latest, PRICE_FILE), price_files)
+    tables = f"{lake.unpacked}/price_files", quarantine(lake.formatted, "fuel_archives")
+    replace_split(read_xml_member(latest, PRICE_FILE), F.col("problem").isNull(), *tables)
 
 
-def _format_unpacked(spark: SparkSession, price_files: str, formatted: str) -> None:
-    unpacked = read_stored(spark, price_files, XML_MEMBER_SCHEMA)
-    sound = F.col("problem").isNull()
-    unusable = unpacked.where(~sound).drop("xml_text").hint("rebalance")
-    side_by_side(
-        spark,
-        partial(format_fuel, unpacked.where(sound).drop("problem"), formatted),
-        partial(replace_table, unusable, quarantine(formatted, "fuel_archives")),
-    )
+def _format_unpacked(spark: SparkSession, lake: Lake) -> None:
+    unpacked = read_stored(spark, f"{lake.unpacked}/price_files", XML_MEMBER_SCHEMA)
+    format_fuel(unpacked.drop("problem"), lake.formatted)
+
 
+def _format_deliveries(files: DataFrame, year: int, lake: Lake) -> None:
+    def usable_lines(lines: DataFrame, name: str) -> DataFrame:
+        # A line with an unreadable code still is an accident; the code becomes null.
+        usable = F.col("status").isin("ok", "bad_cell")
+        tables = f"{lake.unpacked}/{name}", quarantine(lake.formatted, name)
+        return replace_split(lines, usable, *tables)[0]
 
-def _format_deliveries(files: DataFrame, year: int, formatted: str) -> None:
-    # A line with an unreadable code still is an accident; the code becomes null.
-    usable = F.col("status").isin("ok", "bad_cell")
-    with (
-        cached(characteristics_lines(files, year)) as accidents,
-        cached(vehicle_lines(files, year)) as vehicles,
-    ):
-        dropped = bad_lines(accidents.where(~usable)).union(bad_lines(vehicles))
-        replace_table(dropped.hint("rebalance"), quarantine(formatted, "accident_lines"))
-        format_accidents(accidents.where(usable), vehicles.where(usable), formatted)
+    accidents, vehicles = side_by_side(
+        files.sparkSession,
+        lambda: usable_lines(characteristics_lines(files, year), "accident_lines"),
+        lambda: usable_lines(vehicle_lines(files, year), "vehicle_lines"),
+    )
+    format_accidents(accidents, vehicles, lake.formatted)

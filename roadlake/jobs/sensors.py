@@ -39,7 +39,7 @@ def append_files(files: DataFrame, table: ExternalTable, set_aside: str) -> None
 
     Bad records are appended to the Parquet table ``set_aside``.
     """
-    with cached(sensor_lines(files)) as lines:
+    with cached(sensor_lines(files), fill=True) as lines:
         side_by_side(
             files.sparkSession,
             partial(table.append, good_lines(lines).select(*COLUMNS)),

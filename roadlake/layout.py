@@ -63,6 +63,11 @@ class Lake:
         """Manifests and reports on what was brought into the raw zone or copied out of it."""
         return f"{self.root}/landing"
 
+    @property
+    def unpacked(self) -> str:
+        """The lines and archive members that a refresh takes out of delivered files."""
+        return f"{self.root}/unpacked"
+
     @property
     def formatted(self) -> str:
         """Clean, typed tables."""

@@ -19,7 +19,7 @@ def accident_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the delivered characteristics files, typed or with the reason why it is not."""
     files = read_for_parsing(spark, data_dir, "raw_files")
     typed, refused = accident_tables.load_characteristics(files, scratch_folder(spark, "lines"))
-    lines = typed.withColumn("status", F.lit("ok")).unionByName(refused, allowMissingColumns=True)
+    lines = typed.unionByName(refused, allowMissingColumns=True)
     year = segment(F.col("file_path"), 2).alias("folder_year")
     return lines.select("file_path", year, "status", "num_acc", "dep", "mois", "lum", "atm")
 

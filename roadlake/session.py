@@ -71,10 +71,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in the cache while several actions read them."""
+def cached(rows: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
+    """Keep ``rows`` in the cache while several actions read them.
+
+    Actions that start at the same time would each compute the rows, so ``fill`` the cache for them.
+    """
     rows.persist()
     try:
+        if fill:
+            rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from roadlake import storage
@@ -95,6 +95,22 @@ def replace_tables(*writes: tuple[DataFrame, str]) -> list[DataFrame]:
     return side_by_side(spark, *[partial(replace_table, rows, target) for rows, target in writes])
 
 
+def replace_split(rows: DataFrame, accepted: Column, table: str, set_aside: str) -> list[DataFrame]:
+    """Replace ``table`` by the accepted rows and ``set_aside`` by the others, and return both.
+
+    They are two partitions of one write, so ``rows`` are computed once and need no cache.
+    """
+    spark, staged = rows.sparkSession, staging_folder(table)
+    judged = rows.withColumn("accepted", accepted.eqNullSafe(True))
+    judged.write.partitionBy("accepted").parquet(staged)
+    for verdict, target in (("false", set_aside), ("true", table)):
+        folder = f"{staged}/accepted={verdict}"
+        if not storage.exists(spark, folder):
+            rows.limit(0).write.parquet(folder)
+        publish(spark, folder, target)
+    return [read_stored(spark, target, rows.schema) for target in (table, set_aside)]
+
+
 def _version_path(target: str, name: str) -> str:
     parent, table = posixpath.split(target.rstrip("/"))
     return posixpath.join(parent, "_versions", table, name)

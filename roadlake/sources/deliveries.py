@@ -1,7 +1,7 @@
 """Typed lines of the CSV deliveries in a table of landed files.
 
-Every line comes back, with its file, position and text, and with a ``status`` that is ``ok`` or
-tells why the line cannot be used.
+Every line comes back, with its file and position. Its ``status`` is ``ok`` or tells why it cannot
+be used, in which case the line also keeps its ``text``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +36,7 @@ def characteristics_lines(files: DataFrame, year: int | None = None) -> DataFram
     codes = ("mois", "lum", "atm")
     lines = _accident_records(files, year, CHARACTERISTICS_FILE, "dep", *codes)
     mois, lum, atm = (empty_or_integer(F.col(name)) for name in codes)
-    return lines.withColumn("status", _status("num_acc", mois & lum & atm)).select(
+    return _with_status(lines, "num_acc", mois & lum & atm).select(
         *LINE_COLUMNS, "num_acc", "dep", *[integer(F.col(name)).alias(name) for name in codes]
     )
 
@@ -44,9 +44,7 @@ def characteristics_lines(files: DataFrame, year: int | None = None) -> DataFram
 def vehicle_lines(files: DataFrame, year: int | None = None) -> DataFrame:
     """Lines of the vehicle files of one year, or of all years."""
     lines = _accident_records(files, year, VEHICLES_FILE, "catv")
-    return lines.withColumn("status", _status("num_acc", F.lit(True))).select(
-        *LINE_COLUMNS, "num_acc", "catv"
-    )
+    return _with_status(lines, "num_acc", F.lit(True)).select(*LINE_COLUMNS, "num_acc", "catv")
 
 
 def sensor_lines(files: DataFrame) -> DataFrame:
@@ -56,19 +54,24 @@ def sensor_lines(files: DataFrame) -> DataFrame:
     return (
         named_records(extracts, ",", columns, multiline=True)
         .withColumn("id", integer(F.col("id"), "bigint"))
-        .withColumn("status", _status("id", empty_or_integer(F.col("value"))))
+        .transform(_with_status, "id", empty_or_integer(F.col("value")))
         .select(*LINE_COLUMNS, "id", "location", integer(F.col("value")).alias("value"))
     )
 
 
+def is_good() -> Column:
+    """Whether a line is ``ok``."""
+    return F.col("status") == "ok"
+
+
 def bad_lines(lines: DataFrame) -> DataFrame:
     """What goes to quarantine of the lines that are not ``ok``."""
-    return lines.where(F.col("status") != "ok").select(*LINE_COLUMNS)
+    return lines.where(~is_good()).select(*LINE_COLUMNS)
 
 
 def good_lines(lines: DataFrame) -> DataFrame:
     """The lines that are ``ok``."""
-    return lines.where(F.col("status") == "ok").drop("status", "text")
+    return lines.where(is_good()).drop("status", "text")
 
 
 def _accident_records(files: DataFrame, year: int | None, name: str, *columns: str) -> DataFrame:
@@ -79,10 +82,12 @@ def _accident_records(files: DataFrame, year: int | None, name: str, *columns: s
     return records.withColumn("num_acc", integer(F.col("num_acc"), "bigint"))
 
 
-def _status(key: str, cells_fit: Column) -> Column:
-    return (
+def _with_status(records: DataFrame, key: str, cells_fit: Column) -> DataFrame:
+    status = (
         F.when(~F.col("fits_header"), "bad_shape")
         .when(F.col(key).isNull(), "bad_key")
         .when(~cells_fit, "bad_cell")
         .otherwise("ok")
     )
+    judged = records.withColumn("status", status)
+    return judged.withColumn("text", F.when(~is_good(), F.col("text")))

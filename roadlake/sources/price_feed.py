@@ -17,6 +17,10 @@ ROOT_TAG, STATION_TAG = "pdv_liste", "pdv"
 STATION_SCHEMA = "_id string, _cp string, prix array<struct<_nom: string, _valeur: string>>"
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false"}
 
+# The time that ``from_xml`` takes grows with the square of the number of stations in a text, so a
+# large file is read in pieces of about this many characters.
+PIECE_CHARS = 200_000
+
 _END_MARK = "read_to_the_end"
 _FILE_SCHEMA = f"pdv array<struct<{STATION_SCHEMA}>>, {_END_MARK} string, _corrupt_record string"
 
@@ -35,16 +39,14 @@ def latest_folder(files: DataFrame, before: str | None = None) -> str | None:
     return latest.folder if latest else None
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
     """Parse ``xml_text`` and add what each file holds.
 
     ``status`` is ``ok``, or ``empty``, ``malformed`` or ``bad_price`` for a rejected file.
     ``records`` lists the filled prices of the stations that have a usable postal code. It is null,
     like the counts of stations and prices beside it, where the file could not be read.
     """
-    text, document = F.col("xml_text"), F.col("document")
-    readable = document["_corrupt_record"].isNull() & document[_END_MARK].isNotNull()
-    stations = F.when(readable, F.coalesce(document["pdv"], F.array()))
+    text = F.col("xml_text")
     usable = F.filter("listed", lambda station: F.length(station["_cp"]) >= 2)
     bad = F.filter("records", lambda entry: ~is_plain_decimal(entry["valeur"]))
     filled = F.array_size("records")
@@ -55,8 +57,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        with_computed(files, document=F.from_xml(_mark_end(text), _FILE_SCHEMA, XML_OPTIONS))
-        .select(*files.columns, stations.alias("listed"))
+        _with_listed_stations(files, piece_chars)
         .withColumn("usable", usable)
         .withColumn("entries", F.flatten(F.transform("usable", _price_entries)))
         .transform(with_computed, records=F.filter("entries", lambda entry: entry["valeur"] != ""))
@@ -74,6 +75,13 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
 
 
+def sort_out(files: DataFrame) -> DataFrame:
+    """What a load needs of ``parse_files``: only a rejected file keeps its text, for quarantine."""
+    refused_text = F.when(F.col("status") != "ok", F.col("xml_text"))
+    parsed = parse_files(files).select(*files.columns, "status", "records")
+    return parsed.withColumn("xml_text", refused_text)
+
+
 def price_records(parsed: DataFrame, *kept: str) -> DataFrame:
     """One row per price of the accepted files, with the ``kept`` columns of its file.
 
@@ -93,6 +101,39 @@ def rejected_files(parsed: DataFrame, *kept: str) -> DataFrame:
     return parsed.where(F.col("status") != "ok").select(*kept, F.col("status").alias("reason"))
 
 
+def _with_listed_stations(files: DataFrame, piece_chars: int) -> DataFrame:
+    """Add ``listed``, the stations under the root; null unless the file is well-formed.
+
+    A piece that is well-formed proves that the cut after it lay between two children of the root.
+    Where a piece before the last is not, the cut may be to blame, and the file is read uncut.
+    """
+    text = F.col("xml_text")
+    before_last = F.slice("pieces", 1, F.size("pieces") - 1)
+    in_doubt = F.exists(before_last, lambda stations: stations.isNull())
+    per_piece = F.when(in_doubt, _stations_of_each(F.array(text))).otherwise(F.col("pieces"))
+    read = with_computed(files, pieces=_stations_of_each(_cut_up(text, piece_chars)))
+    return read.select(*files.columns, F.flatten(per_piece).alias("listed"))
+
+
+def _cut_up(text: Column, piece_chars: int) -> Column:
+    """Close and reopen the root before a station now and then. No XML contains a null character."""
+    piece = rf"(?s)\G.{{{piece_chars}}}+.*?(?=<{STATION_TAG}\s)"
+    reopened = F.regexp_replace(text, piece, f"$0</{ROOT_TAG}>\0<{ROOT_TAG}>")
+    divisible = (F.octet_length(text) > piece_chars) & ~text.contains("\0")
+    return F.when(divisible, F.split(reopened, "\0")).otherwise(F.array(text))
+
+
+def _stations_of_each(texts: Column) -> Column:
+    def stations(document: Column) -> Column:
+        readable = document["_corrupt_record"].isNull() & document[_END_MARK].isNotNull()
+        return F.when(readable, F.coalesce(document[STATION_TAG], F.array()))
+
+    documents = F.transform(
+        texts, lambda text: F.from_xml(_mark_end(text), _FILE_SCHEMA, XML_OPTIONS)
+    )
+    return F.transform(documents, stations)
+
+
 def _price_entries(station: Column) -> Column:
     return F.transform(
         F.coalesce(station["prix"], F.array()),

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlake import storage
+from roadlake.errors import MissingInput
+
 SCHEMAS = {
     "accidents": (
         "num_acc bigint, jour int, mois int, an int, hrmn string, lum int, dep string, com string,"
@@ -50,6 +53,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table as a stream that picks up files as they are added."""
+    if not storage.exists(spark, table_path(data_dir, name)):
+        raise MissingInput(f"there is no table at {table_path(data_dir, name)}")
     # A file stream wants a folder or a glob; the braces make a single file a glob too.
     return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
 

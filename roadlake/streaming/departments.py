@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadlake.functions.codes import risk_category
 from roadlake.functions.dates import is_dated
 from roadlake.session import cached, side_by_side
-from roadlake.sources.price_feed import parse_files, price_records, rejected_files
+from roadlake.sources.price_feed import price_records, rejected_files, sort_out
 from roadlake.streaming.runner import LiveJob, start
 from roadlake.streaming.tables import AppendTable, UpsertTable
 from roadlake.views.accidents import two_wheelers
@@ -31,14 +31,13 @@ def snapshot_means(files: DataFrame, folder: str, every: str | None = None) -> L
     Each file is parsed once, for both the means and the ``quarantine`` of rejected files.
     """
     spark, keys = files.sparkSession, ["folder", "department"]
-    dated = files.where(is_dated(F.col("folder")))
-    parsed = parse_files(dated).select(*files.columns, "status", "records")
+    parsed = sort_out(files.where(is_dated(F.col("folder"))))
     rejected_schema = rejected_files(parsed, *files.columns).schema
     quarantine = AppendTable(spark, f"{folder}/quarantine", rejected_schema)
     means = UpsertTable(spark, f"{folder}/snapshot_means", MEANS_SCHEMA, keys)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch, fill=True):
             additions = price_records(batch, "folder").select(
                 *keys, F.lit(1).alias("price_records"), F.col("price").alias("price_total")
             )

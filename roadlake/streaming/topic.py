@@ -60,19 +60,20 @@ def ingest_alerts(messages: DataFrame, folder: str, every: str | None = None) ->
 
     The job's result is both tables together, told apart by ``status``.
     """
-    spark, decoded = messages.sparkSession, decode_messages(messages)
+    spark, is_alert = messages.sparkSession, F.col("status") == "ok"
+    decoded = decode_messages(messages).withColumn("payload", F.when(~is_alert, F.col("payload")))
 
     def good(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("status") == "ok").drop("status", "payload")
+        return rows.where(is_alert).drop("status", "payload")
 
     def bad(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("status") != "ok").select(*messages.columns, "status")
+        return rows.where(~is_alert).select(*messages.columns, "status")
 
     alerts = AppendTable(spark, f"{folder}/alerts", good(decoded).schema)
     quarantine = AppendTable(spark, f"{folder}/quarantine", bad(decoded).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch, fill=True):
             side_by_side(
                 batch.sparkSession,
                 partial(alerts.append, good(batch), batch_id),

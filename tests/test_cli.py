@@ -72,6 +72,7 @@ def test_a_failed_job_ends_with_a_failure_status(tmp_path, caplog):
     assert run("combine", tmp_path) == 1
     assert run("refresh", tmp_path) == 1
     assert run("stream", "surges", tmp_path) == 1
+    assert run("publish", tmp_path, tmp_path) == 1
     assert run("query", "unheard_of", tmp_path) == 1
     assert "there is no table at" in caplog.text
 

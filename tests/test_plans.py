@@ -26,7 +26,9 @@ def test_the_central_report_reads_only_what_it_needs_and_stays_in_the_jvm(plan):
         "file_id:bigint,folder:string,xml_text:string",
     }
     assert re.search(r"PushedFilters: .*EqualTo\(folder,2024-01-08\)", text)
-    assert text.count("from_xml(") == 1
+    # One parse for the pieces of every file, and one that only a file in doubt reaches.
+    assert text.count("from_xml(") == 2
+    assert not re.search(r"Condition : .*from_xml", text)
     assert "TakeOrderedAndProject" in text
     assert not re.search("Python|Arrow|Pandas", text)
 

@@ -14,6 +14,7 @@ from tests.awkward import NOON, price_file, zipped
 from tests.support import frame, tuples, write_files
 
 SOUND = price_file(("01000", "1.8"))
+STATION = '<pdv cp="75"><prix valeur="2"/></pdv>'
 
 # Each file's status, and its numbers of stations, skipped stations, blank, good and bad prices.
 PRICE_FILES = {
@@ -31,6 +32,12 @@ PRICE_FILES = {
     "<r><pdv cp='75'><prix valeur='2'><prix valeur='x'/></prix><prix valeur='3'/></pdv></r>": (
         ("ok", 1, 0, 0, 2, 0)
     ),
+    f"<pdv_liste>{STATION}<!-- {STATION * 3} --><![CDATA[{STATION}]]>{STATION}</pdv_liste>": (
+        ("ok", 2, 0, 0, 2, 0)
+    ),
+    f"<pdv_liste>{STATION}<g>{STATION * 3}</g></pdv_liste>": ("ok", 1, 0, 0, 1, 0),
+    f"<pdv_liste>{STATION}</pdv_liste><pdv_liste>{STATION}</pdv_liste>": ("malformed", *[None] * 5),
+    f"{SOUND}\0{SOUND}": ("malformed", *[None] * 5),
     "<pdv_liste/>": ("ok", 0, 0, 0, 0, 0),
     SOUND.removesuffix("</pdv_liste>"): ("malformed", *[None] * 5),
     SOUND + SOUND: ("malformed", *[None] * 5),
@@ -42,9 +49,10 @@ PRICE_FILES = {
 }
 
 
-def test_price_files_are_accepted_or_rejected_whole(spark):
+@pytest.mark.parametrize("piece_chars", [1, 30, price_feed.PIECE_CHARS])
+def test_price_files_are_accepted_or_rejected_whole(spark, piece_chars):
     files = frame(spark, "xml_text string", [(text,) for text in PRICE_FILES])
-    parsed = price_feed.parse_files(files).drop("records")
+    parsed = price_feed.parse_files(files, piece_chars).drop("records")
     assert {text: tuple(found) for text, *found in tuples(parsed)} == PRICE_FILES
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadlake import session, storage
 from roadlake.errors import LakeError, MissingInput
 from roadlake.sinks import search
-from roadlake.sinks.tables import read_stored, replace_table
+from roadlake.sinks.tables import read_stored, replace_split, replace_table
 from roadlake.streaming.tables import AppendTable, UpsertTable
 from tests.support import files_below, frame, json_lines, tuples
 
@@ -49,6 +49,14 @@ def test_a_stop_between_renames_leaves_a_whole_table(spark, tmp_path, monkeypatc
     assert replace_table(spark.range(3), table).count() == 3
 
 
+def test_a_split_replaces_both_tables_even_by_nothing(spark, tmp_path):
+    targets = str(tmp_path / "kept"), str(tmp_path / "set_aside")
+    tables = replace_split(spark.range(3), F.nullif("id", F.lit(1)) > 0, *targets)
+    assert [tuples(table) for table in tables] == [[(2,)], [(0,), (1,)]]
+    replace_split(spark.range(1), F.lit(True), *targets)
+    assert [tuples(spark.read.parquet(target)) for target in targets] == [[(0,)], []]
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInput):
         read_stored(spark, str(tmp_path / "absent"), "id bigint")
