@@ -89,6 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--snapshot": {"help": "snapshot folder to format (default: the latest dated one)"},
         "--schemes": {"nargs": "+", "default": downloads.WEB_SCHEMES, "help": "allowed in URLs"},
         "--store": {**settings, "help": "JSON file with the bucket's endpoint and credentials"},
+        "--changed-only": {"action": "store_true", "help": "skip files that the bucket has"},
         "--kafka": {**settings, "help": "JSON file with the options of the Kafka connector"},
         "--tables": {"help": "folder of the Parquet tables that do not come from Kafka"},
         "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
@@ -110,7 +111,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("combine", _combine, "lake")
     add("index", _index, "lake")
     add("refresh", _refresh, "lake", "--year")
-    add("upload", _upload, "lake", "bucket", "--store")
+    add("upload", _upload, "lake", "bucket", "--store", "--changed-only")
     add("publish", _publish, "tables", "folder", "--kafka", "--every")
     add("stream", _stream, "job", "folder", "--tables", "--kafka", "--every")
     add("query", _query, "name", "tables", "--output")
@@ -167,7 +168,8 @@ def _upload(spark: SparkSession, given: Arguments) -> DataFrame:
     """Copy every file of the raw zone to a bucket."""
     raw = storage.file_store(spark, given.lake.raw)
     bucket = storage.file_store(spark, given.bucket, given.store)
-    return upload.upload_tree(spark, raw, bucket, f"{given.lake.landing}/uploads")
+    report = f"{given.lake.landing}/uploads"
+    return upload.upload_tree(spark, raw, bucket, report, given.changed_only)
 
 
 def _publish(spark: SparkSession, given: Arguments) -> DataFrame:

@@ -10,12 +10,12 @@ from roadlake.errors import TransferFailed
 from roadlake.functions.paths import object_key
 from roadlake.operators.joins import attach
 from roadlake.operators.tasks import flat_map_rows
-from roadlake.session import materialize
+from roadlake.session import materialize, spread
 from roadlake.sinks.tables import replace_table
 from roadlake.sources.file_tree import list_tree
 from roadlake.storage import FileStore
 
-KEY_PREFIX = "raw/"
+KEY_FOLDER = "raw"
 
 REPORT_SCHEMA = (
     "object_key string, source_path string, source_files bigint, size_bytes bigint, sha256 string,"
@@ -23,21 +23,33 @@ REPORT_SCHEMA = (
 )
 
 
-def upload_tree(spark: SparkSession, raw: FileStore, bucket: FileStore, report: str) -> DataFrame:
-    """``upload_files`` for every file of a folder tree. No file has to fit into memory."""
-    return upload_files(list_tree(spark, raw), bucket, report, source=raw)
+def upload_files(files: DataFrame, bucket: FileStore, report: str) -> DataFrame:
+    """Store every row of a table of landed files as an object, and return a row per object.
+
+    Tasks do the copying, and a stopped upload can be run again. A file that fails stops no other:
+    the table ``report`` has its ``error``, and ``TransferFailed`` is raised at the end.
+    """
+    return _copy(_one_file_per_key(files), bucket, report, source=None)
 
 
-def upload_files(
-    files: DataFrame, bucket: FileStore, report: str, source: FileStore | None = None
+def upload_tree(
+    spark: SparkSession, raw: FileStore, bucket: FileStore, report: str, changed_only: bool = False
 ) -> DataFrame:
-    """Store every file as an object, and return the report with a row per object.
+    """``upload_files`` for the files of a folder tree. No file has to fit into memory.
 
-    ``files`` has ``file_path`` and ``modified_at``. The content is streamed from ``source``, or is
-    the column ``file_bytes`` if there is none. Tasks do the copying, and a stopped upload can be
-    run again. A file that fails stops no other: the report, written to ``report``, has its
-    ``error``, and ``TransferFailed`` is raised at the end.
+    ``changed_only`` skips a file if the bucket has an object of its size that was stored after it.
     """
+    files = _one_file_per_key(list_tree(spark, raw))
+    if changed_only and bucket.has_folder(KEY_FOLDER):
+        objects = list_tree(spark, bucket, KEY_FOLDER).toDF("object_key", "stored_at", "stored")
+        same_size = F.col("size_bytes") == F.col("stored")
+        current = same_size & (F.col("stored_at") > F.col("modified_at"))
+        files = files.join(objects, "object_key", "left").where(~current.eqNullSafe(True))
+    return _copy(spread(files, "file_path"), bucket, report, raw)
+
+
+def _copy(files: DataFrame, bucket: FileStore, report: str, source: FileStore | None) -> DataFrame:
+    """Stream each file from ``source``, or take its ``file_bytes`` if there is none."""
 
     def copy(file_bytes: bytes | None = None, **row) -> Iterator[dict]:
         try:
@@ -47,7 +59,7 @@ def upload_files(
             outcome = {"error": str(error)}
         yield {**row, **outcome}
 
-    winners = _one_file_per_key(files).select(
+    winners = files.select(
         "object_key",
         F.col("file_path").alias("source_path"),
         "source_files",
@@ -64,7 +76,7 @@ def _one_file_per_key(files: DataFrame) -> DataFrame:
 
     Such clashes are found from the paths alone. While they are few, no content is shuffled.
     """
-    keyed = files.withColumn("object_key", object_key(F.col("file_path"), KEY_PREFIX))
+    keyed = files.withColumn("object_key", object_key(F.col("file_path"), f"{KEY_FOLDER}/"))
     clashes = materialize(
         keyed.groupBy("object_key")
         .agg(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.operators.joins import attach
-from roadlake.session import materialize
+from roadlake.session import materialize, spread
 
 log = logging.getLogger(__name__)
 
@@ -44,18 +44,23 @@ def cluster_points(points: DataFrame, keys: Sequence[str], clusters: int) -> Dat
     def with_points(per_group: DataFrame) -> DataFrame:
         return attach(points, per_group, ["_group"], lookup_rows=groups)
 
-    model = _refine(with_points(_starting_model(with_points(boxes), clusters)), clusters)
+    def refined(model: DataFrame) -> DataFrame:
+        step = _cluster_means(with_points(model), clusters)
+        return materialize(_next_model(model, step, clusters))
+
+    model = refined(materialize(_starting_model(with_points(boxes), clusters)))
     for _ in range(MAX_STEPS):
-        model = materialize(_refine(with_points(model), clusters))
+        model = refined(model)
         if _has_settled(model):
             break
     else:
         log.warning("clusters were still moving after %d steps", MAX_STEPS)
 
-    centre = F.get("_previous", _nearest("_before_previous", clusters))
+    # The last step has only confirmed the one before it, whose clusters and means are returned.
     return (
         with_points(model.withColumn("_in_order", F.sort_array("_previous")))
-        .withColumn("_centre", centre)
+        .transform(_with_nearest, "_before_previous", clusters, "_cluster")
+        .withColumn("_centre", F.get("_previous", "_cluster"))
         .select(
             *columns,
             F.array_position("_in_order", F.col("_centre")).cast("int").alias("cluster"),
@@ -108,6 +113,7 @@ def _starting_model(boxed_points: DataFrame, clusters: int) -> DataFrame:
     return (
         boxed_points.groupBy("_group", cell("x"), cell("y"))
         .agg(summary.alias("_summary"))
+        .transform(spread, "_group")
         .groupBy("_group")
         .agg(grid.alias("_grid"))
         .select("_group", start("_grid").alias("_centres"))
@@ -115,37 +121,36 @@ def _starting_model(boxed_points: DataFrame, clusters: int) -> DataFrame:
     )
 
 
-def _squared_distance(centre: Column) -> Column:
-    dx, dy = centre["x"] - F.col("x"), centre["y"] - F.col("y")
-    return dx * dx + dy * dy
-
-
-def _nearest(centres: str, clusters: int) -> Column:
-    distances = F.array(*[_squared_distance(F.get(centres, index)) for index in range(clusters)])
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _with_nearest(points: DataFrame, centres: str, clusters: int, name: str) -> DataFrame:
+    """Add the index of the nearest of a list of centres, and the squared ``_distance`` to it."""
+    square = "pow(get({0}, {1}).x - x, 2) + pow(get({0}, {1}).y - y, 2)"
+    distances = F.array(*[F.expr(square.format(centres, index)) for index in range(clusters)])
+    return (
+        points.withColumn("_distances", distances)
+        .withColumn("_distance", F.array_min("_distances"))
+        .withColumn(name, (F.array_position("_distances", F.col("_distance")) - 1).cast("int"))
+    )
 
 
-def _refine(points: DataFrame, clusters: int) -> DataFrame:
-    """One step of Lloyd's method that also counts the points which the step before it moved.
+def _cluster_means(points: DataFrame, clusters: int) -> DataFrame:
+    """One step of Lloyd's method: per group, the ``means`` of the clusters around ``_centres``.
 
-    A group that is short of clusters gets the most remote point of a divisible one as a new centre.
-    ``_whole`` tells that the new centres are exactly the means of the old centres' clusters.
+    ``_stayed`` counts the points that had the same cluster around the ``_previous`` centres.
+    ``spare`` is the most remote point of any cluster that has more than one position.
     """
-    assigned = points.withColumn("_cluster", _nearest("_centres", clusters)).withColumn(
-        "_distance", _squared_distance(F.get("_centres", "_cluster"))
-    )
+    earlier = _with_nearest(points, "_previous", clusters, "_earlier_cluster")
+    assigned = _with_nearest(earlier, "_centres", clusters, "_cluster")
     divisible = (F.min("x") < F.max("x")) | (F.min("y") < F.max("y"))
     remote = F.struct(*[F.max_by(axis, "_distance").alias(axis) for axis in "xy"])
-    state = ["_group", "_previous", "_centres", "_whole"]
-    per_group = (
-        assigned.groupBy(*state, "_cluster")
+    return (
+        assigned.groupBy("_group", "_cluster")
         .agg(
             F.struct(F.avg("x").alias("x"), F.avg("y").alias("y")).alias("mean"),
             F.when(divisible, F.struct(F.max("_distance"), remote.alias("point"))).alias("spare"),
             F.count("*").alias("points"),
-            F.count_if(F.col("_cluster") == _nearest("_previous", clusters)).alias("stayed"),
+            F.count_if(F.col("_cluster") == F.col("_earlier_cluster")).alias("stayed"),
         )
-        .groupBy(*state)
+        .groupBy("_group")
         .agg(
             F.sort_array(F.collect_list(F.struct("_cluster", "mean")))["mean"].alias("means"),
             F.max("spare")["point"].alias("spare"),
@@ -153,9 +158,16 @@ def _refine(points: DataFrame, clusters: int) -> DataFrame:
             F.sum("stayed").alias("_stayed"),
         )
     )
+
+
+def _next_model(model: DataFrame, step: DataFrame, clusters: int) -> DataFrame:
+    """Make a step's means the centres, with its spare point added where clusters are too few.
+
+    ``_whole`` tells that the new centres are exactly the means of the old centres' clusters.
+    """
     means, spare = F.col("means"), F.col("spare")
     short = (F.size(means) < clusters) & spare.isNotNull()
-    return per_group.select(
+    return step.join(model.select("_group", "_previous", "_centres", "_whole"), "_group").select(
         "_group",
         "_points",
         "_stayed",

@@ -15,7 +15,7 @@ from roadlake.functions.codes import (
     vehicle_category,
 )
 from roadlake.operators.joins import attach
-from roadlake.session import materialize
+from roadlake.session import materialize, spread
 from roadlake.sources.tables import read_table, read_tables
 from roadlake.views.accidents import (
     distinct_accidents,
@@ -112,7 +112,7 @@ def accident_condition_patterns(spark: SparkSession, data_dir: str) -> DataFrame
     patterns = materialize(miner.fit(baskets).freqItemsets.withColumn("pattern", name))
 
     # A pattern is looked for only in the baskets that hold its first item, which is its rarest.
-    serious_baskets = baskets.where("serious").groupBy("basket").count()
+    serious_baskets = spread(baskets.where("serious").groupBy("basket").count())
     serious = (
         attach(
             serious_baskets.withColumn("item", F.explode("basket")),
@@ -120,7 +120,7 @@ def accident_condition_patterns(spark: SparkSession, data_dir: str) -> DataFrame
             ["item"],
             lookup_rows=patterns.count(),
         )
-        .where(F.forall("items", lambda item: F.array_contains("basket", item)))
+        .where(F.size(F.array_except("items", "basket")) == 0)
         .groupBy("pattern")
         .agg(F.sum("count").alias("serious_accidents"))
     )

@@ -29,7 +29,7 @@ def fuel_price_forecast(spark: SparkSession, data_dir: str, test_days: int = 8)
     """The forecast of every quote on the last eight snapshot days, beside the price that came."""
     stations = read_table(spark, data_dir, "fuel_stations")
     is_test = F.col("snapshot_day").isin(latest_days(stations, test_days))
-    with cached(_with_inputs(quotes(stations).where(is_plausible()))) as rows:
+    with cached(_with_moves(stations)) as moved, cached(_with_inputs(moved)) as rows:
         weights = _least_squares(rows.where(~is_test))
         move = sum(F.col(name) * weight for name, weight in zip(INPUTS, weights))
         forecasts = materialize(
@@ -48,12 +48,20 @@ def fuel_price_forecast(spark: SparkSession, data_dir: str, test_days: int = 8)
     return forecasts
 
 
-def _with_inputs(used: DataFrame) -> DataFrame:
-    """The quotes that have an earlier one, with their capped ``move`` and the model's inputs."""
+def _with_moves(stations: DataFrame) -> DataFrame:
+    """The plausible quotes, each with the one before it and the capped ``move`` since."""
+    before = {"last_price": "price", "last_day": "snapshot_day"}
+    return (
+        quotes(stations)
+        .where(is_plausible())
+        .withColumns({name: F.lag(own).over(quote_history()) for name, own in before.items()})
+        .withColumn("move", _capped(F.col("price") - F.col("last_price")))
+    )
+
+
+def _with_inputs(moved: DataFrame) -> DataFrame:
+    """The quotes that have an earlier one, with the model's inputs."""
     day, price, history = F.col("snapshot_day"), F.col("price"), quote_history()
-    moved = used.withColumns(
-        {"last_price": F.lag(price).over(history), "last_day": F.lag(day).over(history)}
-    ).withColumn("move", _capped(price - F.col("last_price")))
     market = materialize(_market(moved))
 
     # `level` is of the quote's own day, so only its earlier values may be used.

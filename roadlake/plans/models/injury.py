@@ -47,8 +47,12 @@ def score_riders(training: DataFrame, held_out: DataFrame) -> DataFrame:
         outputCol="features",
         numFeatures=1 << 13,
     )
-    learner = LogisticRegression(regParam=PRIOR_RIDERS / count, standardization=False, tol=1e-4)
-    model = learner.fit(hasher.transform(_labelled(training)))
+    learner = LogisticRegression(
+        weightCol="count", regParam=PRIOR_RIDERS / count, standardization=False, tol=1e-4
+    )
+    # Riders with the same inputs are one weighted row, so the code lists bound each step's work.
+    kinds = _labelled(training).groupBy("label", *CODE_INPUTS, *NUMBER_INPUTS).count()
+    model = learner.fit(hasher.transform(materialize(kinds)))
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
     return model.transform(hasher.transform(held_out)).select(*held_out.columns, probability)
 

@@ -21,6 +21,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column takes longer than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let streams and cached plans, which run in copies of the session, reuse its compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -36,7 +39,7 @@ def build_session(
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` ahead of a step that costs far more than the size of its input tells.
+    """Partition, by any ``keys``, ahead of a step that costs far more than its input's size tells.
 
     The number of partitions is stated, since adaptive execution would merge small ones.
     """

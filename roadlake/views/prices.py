@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.cells import folded, plain_decimal
 from roadlake.functions.codes import postal_department
+from roadlake.functions.evaluation import with_computed
 from roadlake.functions.geo import is_placed
 from roadlake.operators.ranking import top_per_group
 
@@ -48,7 +49,8 @@ def price_entries(stations: DataFrame) -> DataFrame:
     """One row per listed ``price`` above zero, with ``fuel``, ``maj`` and the station's columns."""
     return (
         stations.select("*", F.inline("prix"))
-        .withColumns({"fuel": F.col("nom"), "price": plain_decimal(F.col("valeur"))})
+        .withColumn("fuel", F.col("nom"))
+        .transform(with_computed, price=plain_decimal(F.col("valeur")))
         .where(F.col("price") > 0)
         .drop("prix", "nom", "valeur")
     )

@@ -103,6 +103,18 @@ def test_an_upload_reports_what_failed_and_copies_the_rest(spark, tmp_path):
     assert tuples(failures, "source_path") == [("blocked/c",)]
 
 
+def test_an_upload_can_skip_what_the_bucket_has(spark, tmp_path):
+    def upload_after(files):
+        write_files(tmp_path / "raw", files)
+        stores = [file_store(spark, str(tmp_path / name)) for name in ("raw", "bucket")]
+        report = upload.upload_tree(spark, *stores, str(tmp_path / "report"), changed_only=True)
+        return [key for (key,) in tuples(report, "object_key")]
+
+    assert upload_after({"kept": "1", "changed": "1"}) == ["raw/changed", "raw/kept"]
+    assert upload_after({"changed": "2", "new": ""}) == ["raw/changed", "raw/new"]
+    assert files_below(tmp_path / "bucket" / "raw") == files_below(tmp_path / "raw")
+
+
 def test_reloading_a_folder_replaces_only_its_price_records(spark, tmp_path):
     table = str(tmp_path / "records")
 
