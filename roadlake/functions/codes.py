@@ -13,6 +13,9 @@ DEFAULT_YEAR = 2023
 # Vehicle categories (catv) of mopeds, scooters and motorcycles.
 TWO_WHEELER_CODES = (2, 30, 31, 32, 33, 34)
 
+# A road user's place (catu): at the controls, as a passenger or on foot.
+AT_THE_CONTROLS, PASSENGER, PEDESTRIAN = 1, 2, 3
+
 # Injuries (grav).
 KILLED, IN_HOSPITAL = 2, 3
 
@@ -36,6 +39,11 @@ def is_serious(grav: Column) -> Column:
     return grav.isin(KILLED, IN_HOSPITAL)
 
 
+def is_known_injury(grav: Column) -> Column:
+    """Whether an injury code is on the code list, which includes being unhurt."""
+    return grav.between(1, 4)
+
+
 def is_known_weather(atm: Column) -> Column:
     """Whether a weather code is on the code list, unlike -1 or 99."""
     return atm.between(1, 9)

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake import storage
@@ -13,7 +13,7 @@ from roadlake.operators.ranking import last_per_key
 from roadlake.session import cached, side_by_side
 from roadlake.sinks.tables import replace_table, replace_tables, replacing_partitions
 from roadlake.sources.archives import unpack_members
-from roadlake.sources.catalogue import TARGETS, parse_answers, wanted_resources
+from roadlake.sources.catalogue import TARGETS, choice_per_target, parse_answers, wanted_resources
 from roadlake.sources.price_feed import ROOT_TAG, STATION_SCHEMA, STATION_TAG, XML_OPTIONS
 
 log = logging.getLogger(__name__)
@@ -45,23 +45,12 @@ def plan_accident_landing(answers: DataFrame, zone: str, year: int = DEFAULT_YEA
 
 
 def _manifest(answers: DataFrame, year: int) -> DataFrame:
-    def urls_for(target: str) -> Column:
-        found = F.filter("resources", lambda resource: resource["target"] == target)
-        return F.struct(F.lit(target).alias("target"), found["url"].alias("urls"))
-
-    per_target = F.array(*map(urls_for, TARGETS.values()))
     complete = F.size(F.array_distinct("resources.target")) == len(TARGETS)
     return (
         last_per_key(answers, ["dataset"], ["fetched_at", "answer_id"])
-        .select("dataset", complete.alias("complete"), F.inline(per_target))
-        .select(
-            "dataset",
-            "target",
-            F.size("urls").cast("bigint").alias("matches"),
-            F.try_element_at("urls", F.lit(-1)).alias("url"),
-            F.concat("dataset", F.lit(f"/{year}/"), "target").alias("landing_path"),
-            "complete",
-        )
+        .select("dataset", complete.alias("complete"), choice_per_target(F.col("resources")))
+        .withColumn("landing_path", F.concat("dataset", F.lit(f"/{year}/"), "target"))
+        .select("dataset", "target", "matches", "url", "landing_path", "complete")
     )
 
 

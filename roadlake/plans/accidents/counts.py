@@ -12,7 +12,11 @@ from roadlake.views.accidents import distinct_accidents, two_wheeler_accidents,
 
 
 def two_wheeler_accident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """True accidents instead of vehicle rows per department, and a weather mean of known codes."""
+    """True accidents instead of vehicle rows per department, and a weather mean of known codes.
+
+    The usage table counts an accident once per two-wheeler and averages unknown weather codes in.
+    Here copies count once, and a department without two-wheelers stays, with zeros.
+    """
     accidents, vehicles = read_tables(spark, data_dir, "accidents", "vehicles")
     machines = (
         two_wheelers(vehicles)
@@ -54,7 +58,11 @@ def accident_conditions_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each department's accident total month by month, and when it turns orange or red."""
+    """Each department's accident total month by month, and when it turns orange or red.
+
+    Accidents are counted as in the usage table, so month 12 shows the index's category. ``entered``
+    marks a month that changes the category, and departments with equal totals share a rank.
+    """
     monthly = (
         two_wheeler_accidents(*read_tables(spark, data_dir, "accidents", "vehicles"))
         .where(F.col("dep").isNotNull() & F.col("mois").between(1, 12))
@@ -78,7 +86,11 @@ def risk_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_accident_communes(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The five communes with the most two-wheeler accidents in each department."""
+    """The five communes with the most two-wheeler accidents in each department.
+
+    They show where in a department prevention would pay most. Ties go to the smaller commune code,
+    and ``department_share`` is of all the department's communes.
+    """
     communes = (
         two_wheeler_accidents(*read_tables(spark, data_dir, "accidents", "vehicles"))
         .where(F.col("dep").isNotNull() & F.col("com").isNotNull())

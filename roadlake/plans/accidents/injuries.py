@@ -10,6 +10,8 @@ from roadlake.functions.codes import (
     DEFAULT_YEAR,
     IN_HOSPITAL,
     KILLED,
+    PEDESTRIAN,
+    is_known_injury,
     is_serious,
     is_two_wheeler,
     vehicle_category,
@@ -31,7 +33,11 @@ PATTERN_MIN_PERCENT, PATTERN_MIN_ACCIDENTS = 1, 5
 
 
 def rider_injury_rates(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Riders killed or taken to hospital, by vehicle category, age and helmet use."""
+    """Riders killed or taken to hospital, by vehicle category, age and helmet use.
+
+    Accident counts alone say nothing on how much a helmet or a lighter machine helps. ``helmet`` is
+    null where the gear is unknown, and an impossible age has the band ``unknown``.
+    """
     age, gear = year - F.col("an_nais").cast("bigint"), F.col("secu1")
     bands = [F.when(age.between(low, high), f"{low}-{high}") for low, high in AGE_BANDS]
     return (
@@ -41,12 +47,24 @@ def rider_injury_rates(spark: SparkSession, data_dir: str, year: int = DEFAULT_Y
             F.coalesce(*bands, F.lit("unknown")).alias("age_band"),
             F.when(gear >= 0, gear == HELMET).alias("helmet"),
         )
-        .agg(
-            F.count("*").alias("riders"),
-            F.count_if(F.col("grav") == KILLED).alias("killed"),
-            F.count_if(F.col("grav") == IN_HOSPITAL).alias("hospitalised"),
-            F.avg(is_serious(F.col("grav")).cast("int")).alias("serious_rate"),
-        )
+        .agg(F.count("*").alias("riders"), *_injury_figures())
+    )
+
+
+def pedestrian_injury_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pedestrians killed or taken to hospital, by the category of the vehicle that hit them.
+
+    The other reports see two-wheelers as the victims; this one compares the harm that they do.
+    A vehicle that is not listed, or whose category is unreadable, has the category -1.
+    """
+    vehicles, users = read_tables(spark, data_dir, "vehicles", "road_users")
+    on_foot = users.where((F.col("catu") == PEDESTRIAN) & is_known_injury(F.col("grav")))
+    return (
+        on_foot.dropDuplicates(["id_usager"])
+        .transform(attach, _categorised(vehicles), ["id_vehicule"], "left")
+        .fillna({"category": UNKNOWN_CATEGORY})
+        .groupBy("category", is_two_wheeler(F.col("category")).alias("two_wheeler"))
+        .agg(F.count("*").alias("pedestrians"), *_injury_figures())
     )
 
 
@@ -58,10 +76,8 @@ def collision_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     vehicles, users = read_tables(spark, data_dir, "vehicles", "road_users")
     hurt = users.where(is_aboard() & is_serious(F.col("grav"))).groupBy("id_vehicule").count()
-    category = F.coalesce(vehicle_category(F.col("catv")), F.lit(UNKNOWN_CATEGORY))
     kinds = (
-        vehicles.select("id_vehicule", "num_acc", category.alias("category"))
-        .dropDuplicates(["id_vehicule"])
+        _categorised(vehicles)
         .join(hurt, "id_vehicule", "left")
         .groupBy("num_acc", "category")
         .agg(F.count("*").alias("vehicles"), F.count("count").alias("with_hurt"))
@@ -84,7 +100,11 @@ def collision_partners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def road_type_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serious and fatal two-wheeler accidents by road class, speed limit and surface."""
+    """Serious and fatal two-wheeler accidents by road class, speed limit and surface.
+
+    This shows which roads are unforgiving rather than merely busy. An accident at a junction counts
+    once for each kind of road that meets there.
+    """
     vehicles, users, places = read_tables(spark, data_dir, "vehicles", "road_users", "road_places")
     names = {"catr": "road_class", "vma": "speed_limit", "surf": "surface"}
     accidents = with_outcome(two_wheelers(vehicles).select("num_acc").distinct(), users)
@@ -133,6 +153,21 @@ def accident_condition_patterns(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def _categorised(vehicles: DataFrame) -> DataFrame:
+    category = F.coalesce(vehicle_category(F.col("catv")), F.lit(UNKNOWN_CATEGORY))
+    listed = vehicles.select("id_vehicule", "num_acc", category.alias("category"))
+    return listed.dropDuplicates(["id_vehicule"])
+
+
+def _injury_figures() -> list[Column]:
+    injury = F.col("grav")
+    return [
+        F.count_if(injury == KILLED).alias("killed"),
+        F.count_if(injury == IN_HOSPITAL).alias("hospitalised"),
+        F.avg(is_serious(injury).cast("int")).alias("serious_rate"),
+    ]
+
+
 def _traits(*names: str) -> Column:
     """``name=code`` for each of the columns that has a known code."""
     traits = [F.when(F.col(name) >= 0, F.concat(F.lit(f"{name}="), name)) for name in names]

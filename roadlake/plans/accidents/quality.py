@@ -11,7 +11,11 @@ from roadlake.sources.tables import read_table, read_tables
 
 
 def accident_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rule that each quarantined accident breaks."""
+    """Each rule that each quarantined accident breaks.
+
+    The rules hold a line to the code lists for its date, time, department, lighting, weather and
+    position, so the result tells the publisher what to correct.
+    """
     accidents = read_table(spark, data_dir, "accidents")
     _, refused = validate(accidents, scratch_folder(spark, "validation"))
     return refused.select(
@@ -22,7 +26,11 @@ def accident_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accident_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine checks for repeated keys and for keys that lead nowhere, across the four files."""
+    """Nine checks for repeated keys and for keys that lead nowhere, across the four files.
+
+    Joins drop orphans and multiply repeats without a word, so this counts both beforehand. A road
+    user's vehicle must belong to the same accident.
+    """
     accidents, vehicles, users, places = read_tables(
         spark, data_dir, "accidents", "vehicles", "road_users", "road_places"
     )

@@ -19,7 +19,11 @@ TRACKED_ADDRESSES, LISTED_ADDRESSES = 20_000, 4000
 
 
 def approx_distinct_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct two-wheeler accidents per department and month, and totals merged from those."""
+    """Distinct two-wheeler accidents per department and month, and totals merged from those.
+
+    A sketch is stored for each department and month, from which any total can later be merged
+    without reading an accident. ``total_accidents`` is exact and counts as the usage table does.
+    """
     monthly = (
         two_wheeler_accidents(*read_tables(spark, data_dir, "accidents", "vehicles"))
         .groupBy(F.col("dep").alias("department"), F.col("mois").alias("month"))
@@ -64,7 +68,11 @@ def frequent_accident_addresses(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stratified_accident_sample(spark: SparkSession, data_dir: str, one_in: int = 10) -> DataFrame:
-    """A repeatable tenth of each department's accidents, with weights that add up to the whole."""
+    """A repeatable tenth of each department's accidents, with weights that add up to the whole.
+
+    It is for trying out dashboards on little data. The tenth is rounded up, so even the smallest
+    department is represented.
+    """
     accidents = distinct_accidents(read_table(spark, data_dir, "accidents")).select(
         "num_acc",
         F.col("dep").alias("department"),

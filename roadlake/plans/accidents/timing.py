@@ -16,7 +16,11 @@ UNUSUAL_FROM, UNUSUAL_FACTOR = 3, 2
 
 
 def accident_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accidents and the two-wheeler share in each of the week's 168 hours, Monday being day 1."""
+    """Accidents and the two-wheeler share in each of the week's 168 hours, Monday being day 1.
+
+    Commuting and weekend outings show as separate peaks. Times are local, as written; accidents
+    without a readable date and time are left out.
+    """
     hour = F.floor(minute_of_day(F.col("hrmn"), colon_optional=True) / 60)
     counts = (
         flagged_accidents(*read_tables(spark, data_dir, "accidents", "vehicles"))

@@ -22,24 +22,39 @@ FUELS = ("gazole", "sp95", "sp98", "e10", "e85", "gplc")
 
 
 def accidents_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two-wheeler accident rows and their mean weather code per department, priced or not."""
+    """Two-wheeler accident rows and their mean weather code per department, priced or not.
+
+    This is the accident side of the usage table: every two-wheeler row meets every row of its
+    accident, and unknown weather codes are averaged in.
+    """
     return accident_totals_from_raw(*RawTables(spark, data_dir).accident_files())
 
 
 def fuel_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest mean fuel price per department, and the number of prices behind it."""
+    """The latest mean fuel price per department, and the number of prices behind it.
+
+    This is the fuel side of the usage table, without storing it: all fuels are pooled, and zeros
+    and repeated stations count.
+    """
     return fuel_means(_latest_records(spark, data_dir))
 
 
 def dearest_departments(spark: SparkSession, data_dir: str, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The ten departments with the dearest fuel, ranked by the price before it is rounded."""
+    """The ten departments with the dearest fuel, ranked by the price before it is rounded.
+
+    It is a first look at the usage table that writes nothing. Ties go to the smaller code.
+    """
     dearest = _combined(spark, data_dir).orderBy(*dearest_first()).limit(count)
     rank = F.row_number().over(Window.orderBy(*dearest_first()))
     return with_shown_price(dearest.select(rank.alias("price_rank"), "*"))
 
 
 def price_quartile_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accidents in each quarter of the departments, from the dearest quarter to the cheapest."""
+    """Accidents in each quarter of the departments, from the dearest quarter to the cheapest.
+
+    If the price of fuel mattered, the quarters' mean accidents would differ in step with it. Only
+    the hundred or so rows of the usage table are ranked.
+    """
     accidents = F.col("total_accidents")
     return (
         with_shown_price(_combined(spark, data_dir))
@@ -57,7 +72,11 @@ def price_quartile_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_departments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The department codes that only one side has, and the share of records that the join loses."""
+    """The department codes that only one side has, and the share of records that the join loses.
+
+    Accidents and postal codes name some departments differently, and the usage table drops those
+    without a word. A null department is one more unmatched code.
+    """
     accidents, prices = F.col("total_accidents"), F.col("price_records")
     per_side = (
         accidents_by_department(spark, data_dir)
@@ -80,7 +99,11 @@ def unmatched_departments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combine_aligned_departments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accidents and prices on harmonised codes, which keeps Corsica and overseas departments."""
+    """Accidents and prices on harmonised codes, which keeps Corsica and overseas departments.
+
+    Lost leading zeros are restored too. A zone that only one side has stays, with a count of zero
+    for the other.
+    """
     accidents = (
         accidents_by_department(spark, data_dir)
         .groupBy(accident_zone(F.col("department")).alias("zone_code"))
@@ -97,7 +120,11 @@ def combine_aligned_departments(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def combine_by_fuel_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each department's accidents beside one mean price per fuel, instead of all fuels pooled."""
+    """Each department's accidents beside one mean price per fuel, instead of all fuels pooled.
+
+    The pooled mean falls wherever many stations sell cheap E85 or LPG, whatever petrol costs.
+    ``other_records`` counts the prices of unknown fuels.
+    """
     fuel = F.col("fuel")
     prices = (
         _latest_records(spark, data_dir)

@@ -18,7 +18,11 @@ TIE_DECIMALS = 9
 
 
 def department_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two-wheeler accidents, quoting stations and the mean fuel price per department and month."""
+    """Two-wheeler accidents, quoting stations and the mean fuel price per department and month.
+
+    The usage table sets a year's accidents against one day's prices; here both are of the same
+    month. ``previous_accidents`` is null if the month before has no row.
+    """
     accidents, vehicles, stations = read_tables(spark, data_dir, *TABLES)
     keys = ["department", "month_start"]
     counts = (
@@ -47,7 +51,12 @@ def department_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_accident_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month by month, whether departments with dearer fuel have more or fewer accidents."""
+    """Month by month, whether departments with dearer fuel have more or fewer accidents.
+
+    Every priced department of the monthly panel weighs the same. Spearman's coefficient stands
+    beside Pearson's because one large city can sway the latter. All measures are null with fewer
+    than three departments, or if either side is constant.
+    """
     price, accidents = F.col("avg_fuel_price"), F.col("accidents")
     ranked = (
         department_month_panel(spark, data_dir)

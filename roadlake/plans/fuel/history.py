@@ -10,7 +10,11 @@ from roadlake.views.prices import latest_days, quote_history, quotes
 
 
 def station_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current price per station and fuel, after merging the latest snapshot into the rest."""
+    """The current price per station and fuel, after merging the latest snapshot into the rest.
+
+    The feed sometimes serves an old state again, so the price's own update time decides and not the
+    day of the snapshot. Stations that left the feed stay.
+    """
     stations = read_table(spark, data_dir, "fuel_stations")
     table = f"{scratch_folder(spark, 'prices')}/current_prices"
     is_latest = F.col("snapshot_day").isin(latest_days(stations, 1))
@@ -19,13 +23,21 @@ def station_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price history: per station and fuel, each price with the period in which it was valid."""
+    """The price history: per station and fuel, each price with the period in which it was valid.
+
+    It is far smaller than the snapshots and gives the price of any day. ``valid_to`` is exclusive,
+    and null for the current period. A day without a quote ends no period.
+    """
     stations = read_table(spark, data_dir, "fuel_stations")
     return write_price_periods(stations, f"{scratch_folder(spark, 'prices')}/price_periods")
 
 
 def fuel_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per snapshot and fuel, the prices added, removed, raised and lowered since the one before."""
+    """Per snapshot and fuel, the prices added, removed, raised and lowered since the one before.
+
+    A snapshot in which nothing moves, or in which many prices vanish, points to a fault in the
+    feed. ``mean_move`` is the mean size of the changes.
+    """
     stations, day = read_table(spark, data_dir, "fuel_stations"), F.col("snapshot_day")
     moves = (
         quotes(stations)

@@ -20,6 +20,9 @@ from roadlake.views.prices import (
     with_department,
 )
 
+# Where a station stands (pop).
+ON_ROAD, ON_MOTORWAY = "R", "A"
+
 STALE_AFTER_DAYS = 7
 OUTLIER_MIN_GAP, OUTLIER_DEVIATIONS = Decimal("0.25"), 6
 
@@ -29,7 +32,11 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
 def fuel_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Level and spread of prices per department, fuel and snapshot, with a four-week mean."""
+    """Level and spread of prices per department, fuel and snapshot, with a four-week mean.
+
+    The median is exact and, unlike the means, unmoved by mistyped prices, which stay in. In
+    ``avg_28d`` every quote weighs the same.
+    """
     keys = ["department", "fuel", "snapshot_day"]
     histogram = (
         department_quotes(read_table(spark, data_dir, "fuel_stations"))
@@ -60,7 +67,11 @@ def fuel_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuel_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mistyped prices: over 0.25 and over six median deviations away from the day's median."""
+    """Mistyped prices: over 0.25 and over six median deviations away from the day's median.
+
+    One misplaced decimal point can lift a small department to the top of the ranking. Medians are
+    taken over all stations per fuel, and the limits are compared as exact decimals.
+    """
     keys, price = ["snapshot_day", "fuel"], F.col("price")
     priced = quotes(read_table(spark, data_dir, "fuel_stations"))
     histogram = priced.groupBy(*keys, price).agg(F.count("*").alias("weight"))
@@ -86,7 +97,11 @@ def fuel_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_fuel_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of a snapshot's prices are over a week old, and the mean with and without them."""
+    """How many of a snapshot's prices are over a week old, and the mean with and without them.
+
+    Stations that stop reporting hold a department's mean back when the market moves. Every listed
+    price above zero counts, and one without an update time is ``undated``.
+    """
     stations = with_department(read_table(spark, data_dir, "fuel_stations"))
     stale = F.datediff("snapshot_day", utc_date(F.col("maj"))) > STALE_AFTER_DAYS
     return (
@@ -102,8 +117,41 @@ def stale_fuel_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def motorway_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each fuel costs on the motorway than on other roads, month by month.
+
+    A department with many motorway stations looks dear for that reason alone. Each plausible
+    motorway quote is set against the road quotes of its own department and day, if there are any.
+    """
+    price, place, weight = F.col("price"), F.col("pop"), F.col("quotes")
+    markets = (
+        department_quotes(read_table(spark, data_dir, "fuel_stations"), "pop")
+        .where(is_plausible())
+        .groupBy("fuel", "snapshot_day", "department")
+        .agg(
+            F.count_if(place == ON_MOTORWAY).alias("quotes"),
+            F.avg(F.when(place == ON_MOTORWAY, price)).alias("motorway_price"),
+            F.avg(F.when(place == ON_ROAD, price)).alias("road_price"),
+        )
+        .dropna()
+    )
+    means = [
+        (F.sum(F.col(name) * weight) / F.sum(weight)).alias(name)
+        for name in ("motorway_price", "road_price")
+    ]
+    return (
+        markets.groupBy("fuel", F.trunc("snapshot_day", "month").alias("month_start"))
+        .agg(F.sum(weight).alias("motorway_quotes"), *means)
+        .withColumn("premium", F.col("motorway_price") - F.col("road_price"))
+    )
+
+
 def fuel_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A like-for-like price level per fuel and day, unmoved by stations that join or leave."""
+    """A like-for-like price level per fuel and day, unmoved by stations that join or leave.
+
+    Each plausible quote is explained, by least squares, as its day's level plus its station's
+    offset. ``raw_mean`` is the plain mean, for comparison.
+    """
     observations = (
         quotes(read_table(spark, data_dir, "fuel_stations"))
         .where(is_plausible())
@@ -124,7 +172,11 @@ def fuel_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the 5th, 50th and 95th percentile of each fuel's quotes in each month."""
+    """Estimates of the 5th, 50th and 95th percentile of each fuel's quotes in each month.
+
+    They give the usual range of prices from summaries of fixed size. Each estimate is a price that
+    some station really quoted.
+    """
     estimates = F.percentile_approx("price", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         quotes(read_table(spark, data_dir, "fuel_stations"))

@@ -28,7 +28,11 @@ DISTANCE_STEP_KM = 1e-9
 
 
 def cheapest_stations(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """The three cheapest stations per snapshot, department and fuel, beside the mean of all."""
+    """The three cheapest stations per snapshot, department and fuel, beside the mean of all.
+
+    The gap between the two is what shopping around saves. Of equal prices, the smaller station id
+    comes first.
+    """
     keys = ["snapshot_day", "department", "fuel"]
     priced = department_quotes(read_table(spark, data_dir, "fuel_stations"), "ville")
     means = priced.groupBy(*keys).agg(F.avg("price").alias("department_avg_price"))
@@ -40,7 +44,11 @@ def cheapest_stations(spark: SparkSession, data_dir: str, count: int = 3) -> Dat
 
 
 def station_neighbour_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's latest prices against those of its five nearest competitors within 10 km."""
+    """Each station's latest prices against those of its five nearest competitors within 10 km.
+
+    A station competes with its neighbours and not with its department. Only stations that quote the
+    same fuel count, and of equally near ones the smaller id.
+    """
     stations = placed_on_latest_day(read_table(spark, data_dir, "fuel_stations"))
     latest = materialize(quotes(stations, "lat", "lon"))
     points = latest.withColumnRenamed("station_id", "point_id")
@@ -63,7 +71,11 @@ def station_neighbour_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The site of each station id: all ids that a chain of shared positions or addresses links."""
+    """The site of each station id: all ids that a chain of shared positions or addresses links.
+
+    A station that changes hands comes back under a new id, which would cut its price history in
+    two. A site is named after its smallest id.
+    """
     lat, lon, address = F.col("latitude"), F.col("longitude"), folded(F.col("adresse"))
     identities = materialize(
         read_table(spark, data_dir, "fuel_stations")
@@ -90,7 +102,11 @@ def station_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations behind each department's prices: on the day, and estimated over four weeks."""
+    """The stations behind each department's prices: on the day, and estimated over four weeks.
+
+    A mean of few stations deserves little trust. The four weeks are merged from one sketch a day,
+    so no station is listed 28 times.
+    """
     four_weeks = trailing_days(28, "department")
     return (
         price_entries(with_department(read_table(spark, data_dir, "fuel_stations")))

@@ -40,7 +40,11 @@ def _empty_without_prices(schema: str) -> Callable:
 
 @_empty_without_prices(SCHEMAS[FUEL_CLEAN])
 def format_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The formatted fuel table: the mean price per department in the latest XML snapshot."""
+    """The formatted fuel table: the mean price per department in the latest XML snapshot.
+
+    All fuels are pooled. A file that is cut off or has an unreadable price goes to quarantine
+    whole, and no older snapshot stands in for it.
+    """
     snapshot = RawTables(spark, data_dir).price_files()
     return formatting.format_fuel(snapshot, _new_lake(spark).formatted).table
 
@@ -64,14 +68,21 @@ def format_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @_empty_without_prices(SCHEMAS[FINAL_OUTPUT])
 def combine_departments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usage table: two-wheeler accidents, mean weather code and fuel price per department."""
+    """The usage table: two-wheeler accidents, mean weather code and fuel price per department.
+
+    Both formatted tables are built first. A department must be in both, under exactly the same
+    code.
+    """
     lake = _formatted_lake(spark, data_dir)
     return combining.combine_departments(spark, lake.formatted, lake.usage)
 
 
 @_empty_without_prices(SCHEMAS[RISK_INDEX])
 def index_risk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The search index's documents: one per department, with its risk category."""
+    """The search index's documents: one per department, with its risk category.
+
+    The tables are formatted and combined first, and the documents are read back from the index.
+    """
     lake = _formatted_lake(spark, data_dir)
     combining.combine_departments(spark, lake.formatted, lake.usage)
     return indexing.index_risk_documents(spark, lake.usage, lake.risk_index)
@@ -79,13 +90,21 @@ def index_risk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @_empty_without_prices(f"{SCHEMAS[FINAL_OUTPUT]}, risk_category string")
 def lake_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usage rows and risk categories after a whole refresh from the landed bytes."""
+    """The usage rows and risk categories after a whole refresh from the landed bytes.
+
+    The year's CSV deliveries are pooled, and prices come from the archives of the latest dated
+    folder. Bad lines, files and archives go to quarantine.
+    """
     files = read_for_parsing(spark, data_dir, "raw_files")
     return refresh_lake(spark, _new_lake(spark).root, files=files)
 
 
 def risk_index_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The search documents that the latest price snapshot creates, updates or deletes."""
+    """The search documents that the latest price snapshot creates, updates or deletes.
+
+    Sending only these keeps the index in service, which a rebuild does not. A price that stays the
+    same to three decimals changes no document.
+    """
     listed = read_table(spark, data_dir, "fuel_files")
     new = latest_folder(listed)
     old = latest_folder(listed, before=new)
@@ -106,7 +125,11 @@ def risk_index_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accident_search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drill-down index: each two-wheeler accident with its vehicles, roads and dead."""
+    """The drill-down index: each two-wheeler accident with its vehicles, roads and dead.
+
+    A search engine cannot join, so the four accident files are nested into one document ahead of
+    time.
+    """
     tables = read_tables(spark, data_dir, "accidents", "vehicles", "road_users", "road_places")
     index = f"{scratch_folder(spark, 'search')}/accidents"
     return indexing.index_accident_documents(*tables, index)

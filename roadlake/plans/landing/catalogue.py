@@ -5,19 +5,28 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.codes import DEFAULT_YEAR
 from roadlake.jobs.landing import plan_accident_landing
-from roadlake.session import scratch_folder
-from roadlake.sources.catalogue import TARGETS, parse_answers, wanted_resources
+from roadlake.operators.ordered import with_trailing
+from roadlake.session import materialize, scratch_folder
+from roadlake.sources.catalogue import TARGETS, choice_per_target, parse_answers, wanted_resources
 from roadlake.sources.tables import read_for_parsing
 
 
 def land_accident_files(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """The landing manifest: where each dataset's four accident files come from and go to."""
+    """The landing manifest: where each dataset's four accident files come from and go to.
+
+    The catalogue does not say which resource is which file, so keywords in its title or address
+    decide. A file without a match is listed too, with a null ``url``.
+    """
     answers = read_for_parsing(spark, data_dir, "catalogue_answers")
     return plan_accident_landing(answers, scratch_folder(spark, "landing"), year)
 
 
 def catalogue_resources(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Every resource of every usable answer, classified by year, format and target file."""
+    """Every resource of every usable answer, classified by year, format and target file.
+
+    It explains why the manifest took or passed over a resource. Titles are compared lower-cased but
+    with their accents, and addresses as they are.
+    """
     answers = parse_answers(read_for_parsing(spark, data_dir, "catalogue_answers"), year)
     listed = answers.select("answer_id", F.posexplode("resources").alias("list_index", "resource"))
     return listed.select("answer_id", "list_index", "resource.*")
@@ -45,3 +54,36 @@ def catalogue_completeness(
         targets.cast("bigint").alias("targets"),
         F.concat_ws(",", *missing).alias("missing"),
     )
+
+
+def catalogue_url_changes(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """The accident files that were added, moved or withdrawn since a dataset's previous answer.
+
+    A publisher corrects a file by giving it a new address, so these are the files to land again.
+    Failed and malformed answers are passed over.
+    """
+    keys, url, previous = ["dataset", "target"], F.col("url"), F.col("previous")
+    chosen = materialize(
+        parse_answers(read_for_parsing(spark, data_dir, "catalogue_answers"), year)
+        .where(F.col("problem").isNull())
+        .withColumn("resources", wanted_resources(F.col("resources")))
+        .select("dataset", "answer_id", "fetched_at", choice_per_target(F.col("resources")))
+    )
+    compared = with_trailing(
+        chosen,
+        keys,
+        ["fetched_at", "answer_id"],
+        reach=1,
+        previous=lambda window: F.lag(F.struct(url)).over(window),
+    )
+    change = F.when(previous["url"].isNull(), "added").when(url.isNull(), "withdrawn")
+    return compared.where(previous.isNotNull() & ~url.eqNullSafe(previous["url"])).select(
+        *keys,
+        "answer_id",
+        "fetched_at",
+        change.otherwise("moved").alias("change"),
+        previous["url"].alias("previous_url"),
+        url,
+    )

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.functions.cells import INTEGER_TEXT, is_plain_decimal
-from roadlake.functions.paths import segment
+from roadlake.functions.paths import matches, segment
 from roadlake.jobs import accident_tables
 from roadlake.layout import ACCIDENT_FOLDER, ACCIDENT_SEPARATOR, quarantine
 from roadlake.session import scratch_folder
+from roadlake.sources.catalogue import TARGETS
 from roadlake.sources.delimited import fits_header, split_records, unquoted
 from roadlake.sources.tables import read_for_parsing, read_table
 
@@ -15,8 +16,33 @@ from roadlake.sources.tables import read_for_parsing, read_table
 CELL_TYPES = ("empty", "int", "bigint", "double", "string")
 
 
+def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the four accident files each delivery folder lacks.
+
+    A delivery without its vehicles raises no error later on: its accidents just have no two-wheeler
+    and vanish from the totals. Only paths are read, never the content of a file.
+    """
+    path = F.col("file_path")
+    lacking = [F.when(~F.bool_or(segment(path, -1) == name), name) for name in TARGETS.values()]
+    return (
+        read_table(spark, data_dir, "raw_files")
+        .where(matches(path, f"{ACCIDENT_FOLDER}/*/*/*"))
+        .groupBy(segment(path, 2).alias("folder_year"), segment(path, 3).alias("delivery"))
+        .agg(
+            F.count("*").alias("files"),
+            F.max("modified_at").alias("last_landed_at"),
+            F.concat_ws(",", *lacking).alias("missing"),
+        )
+        .withColumn("complete", F.col("missing") == "")
+    )
+
+
 def accident_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the delivered characteristics files, typed or with the reason why it is not."""
+    """Every line of the delivered characteristics files, typed or with the reason why it is not.
+
+    Deliveries differ in the order, case and names of their columns, so each is read by its own
+    header. ``status`` is ``ok``, ``bad_shape``, ``bad_key`` or ``bad_cell``.
+    """
     files = read_for_parsing(spark, data_dir, "raw_files")
     typed, refused = accident_tables.load_characteristics(files, scratch_folder(spark, "lines"))
     lines = typed.unionByName(refused, allowMissingColumns=True)
@@ -25,7 +51,11 @@ def accident_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accident_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accident table after the year's later deliveries were merged into it."""
+    """The accident table after the year's later deliveries were merged into it.
+
+    The last delivered line of an accident replaces its whole row, and nothing is deleted.
+    ``outcome`` tells whether a row was inserted, updated or is unchanged.
+    """
     zone = scratch_folder(spark, "corrections")
     table = f"{zone}/accidents"
     accident_tables.start_corrected_table(read_table(spark, data_dir, "accidents"), table)
@@ -35,7 +65,11 @@ def accident_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per kind of file and column: the type that fits all deliveries, and how many differ."""
+    """Per kind of file and column: the type that fits all deliveries, and how many differ.
+
+    It shows what inferring a schema would do: ``dep`` is a number in one file, where ``01`` loses
+    its zero, and text in the next.
+    """
     path = F.col("file_path")
     files = (
         read_for_parsing(spark, data_dir, "raw_files")

@@ -13,21 +13,33 @@ from roadlake.storage import file_store
 
 
 def land_fuel_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members unpacked from the fuel archives, and the archives that were corrupt."""
+    """The members unpacked from the fuel archives, and the archives that were corrupt.
+
+    Each member comes with the size and checksum of its unpacked bytes. One whose name leads out of
+    the folder is listed as ``unsafe`` and not written.
+    """
     files = read_for_parsing(spark, data_dir, "raw_files")
     lake = Lake(scratch_folder(spark, "lake"))
     return unpack_fuel_archives(files, lake.raw, lake.landing)
 
 
 def upload_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The objects stored by copying the raw zone to a bucket, for which a folder stands."""
+    """The objects stored by copying the raw zone to a bucket, for which a folder stands.
+
+    Empty and hidden files are copied too. Backslashes become slashes, and of files that then share
+    a key the newest is stored.
+    """
     folder = scratch_folder(spark, "upload")
     files = read_for_parsing(spark, data_dir, "raw_files")
     return upload_files(files, file_store(spark, f"{folder}/bucket"), f"{folder}/report")
 
 
 def raw_zone_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files and bytes below every folder at every depth; the root is the empty string."""
+    """Files and bytes below every folder at every depth; the root is the empty string.
+
+    It shows where storage goes and which source has stopped delivering. Empty and hidden files
+    count.
+    """
     size = F.octet_length("file_bytes").cast("bigint")
     segments = F.split("file_path", "/")
     # Files are summed up in their own folder first, and only those sums go to the ancestors.
@@ -58,7 +70,11 @@ def raw_zone_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files whose content had landed before under another path. Only digests are shuffled."""
+    """Files whose content had landed before under another path. Only digests are shuffled.
+
+    A delivery that landed twice counts twice in a refresh. The earliest copy is the original, empty
+    files are left out, and nothing is deleted.
+    """
     digests = materialize(
         read_table(spark, data_dir, "raw_files")
         .select(

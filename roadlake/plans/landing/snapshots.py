@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.cells import non_empty
-from roadlake.functions.dates import is_dated
+from roadlake.functions.dates import is_dated, utc_date
 from roadlake.jobs.landing import land_snapshots, read_landed_stations
 from roadlake.jobs.price_tables import load_price_records, read_price_records
 from roadlake.session import scratch_folder
@@ -13,7 +13,11 @@ from roadlake.sources.tables import read_for_parsing, read_table
 
 
 def fuel_snapshot_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed folders: their size, whether they are dated or stray, and which is the latest."""
+    """The landed folders: their size, whether they are dated or stray, and which is the latest.
+
+    It shows which folder the format job will take. The name alone decides, so neither a late file
+    nor a backup folder changes the choice.
+    """
     chars, dated = F.zeroifnull(F.length("xml_text")), F.col("dated")
     by_name = Window.partitionBy("dated").orderBy("folder")
     return (
@@ -36,22 +40,55 @@ def fuel_snapshot_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuel_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each XML file would be accepted, with counts of what loading it would skip."""
+    """Whether each XML file would be accepted, with counts of what loading it would skip.
+
+    ``status`` is ``ok``, ``empty``, ``malformed`` or ``bad_price``. The counts are null for a file
+    that cannot be read.
+    """
     counts = ("stations", "skipped_stations", "blank_prices", "good_prices", "bad_prices")
     return parse_files(read_for_parsing(spark, data_dir, "fuel_files")).select(
         "file_id", "folder", "status", *[F.col(name).cast("bigint") for name in counts]
     )
 
 
+def fuel_landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each dated snapshot had landed on its own day, and on each day after it.
+
+    The format job takes the latest folder as it finds it, so this tells how long to wait before
+    running it. ``share_landed`` is the running share of the snapshot's price records.
+    """
+    folder, records = F.col("folder"), F.col("price_records")
+    files = read_for_parsing(spark, data_dir, "fuel_files").withColumn(
+        "days_late", F.datediff(utc_date(F.col("landed_at")), folder.try_cast("date"))
+    )
+    accepted_prices = F.when(F.col("status") == "ok", F.col("good_prices")).otherwise(0)
+    snapshot = Window.partitionBy(folder)
+    so_far = F.sum(records).over(snapshot.orderBy("days_late"))
+    return (
+        parse_files(files.where(is_dated(folder) & F.col("days_late").isNotNull()))
+        .groupBy(folder, "days_late")
+        .agg(F.count("*").alias("files"), F.sum(accepted_prices).alias("price_records"))
+        .withColumn("share_landed", F.try_divide(so_far, F.sum(records).over(snapshot)))
+    )
+
+
 def fuel_price_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat table of all prices in all accepted files, stored by snapshot folder."""
+    """The flat table of all prices in all accepted files, stored by snapshot folder.
+
+    It spares later work from parsing XML again. Stray folders, repeated stations and zero prices
+    are all kept.
+    """
     zone, files = scratch_folder(spark, "prices"), read_for_parsing(spark, data_dir, "fuel_files")
     load_price_records(files, f"{zone}/price_records", f"{zone}/loaded_files")
     return read_price_records(spark, f"{zone}/price_records")
 
 
 def land_fuel_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each dated folder holds after the station history was landed as XML."""
+    """What each dated folder holds after the station history was landed as XML.
+
+    The format job can then replay any of these days. Text is written as it came, bad prices
+    included, and the counts are read back from the files.
+    """
     raw = scratch_folder(spark, "raw")
     land_snapshots(read_table(spark, data_dir, "fuel_stations"), raw)
     prices = F.coalesce("prix", F.array())

@@ -12,71 +12,120 @@ from roadlake.streaming.runner import LiveJob
 
 
 def publish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages published for the waiting reports, decoded again."""
+    """The messages published for the waiting reports, decoded again.
+
+    A report without a time, a city or a severity from 1 to 5 is set aside.
+    """
     reports = stream_table(spark, data_dir, "alert_outbox")
     return decode_published(_run(topic.publish_alerts, reports))
 
 
 def alert_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message of the topic, decoded or with the reason for its quarantine."""
+    """Every message of the topic, decoded or with the reason for its quarantine.
+
+    Nothing is dropped: late and resent alerts are stored like any other.
+    """
     stored = _run(topic.ingest_alerts, _messages(spark, data_dir))
     return stored.select("message_id", "status", "event_time", "city", "alert", "severity")
 
 
 def alert_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct alert once, with the id of a message that carried it."""
+    """Each distinct alert once, with the id of a message that carried it.
+
+    Senders repeat a message when in doubt. Alerts are the same if their time, city and severity
+    are, however the JSON is laid out.
+    """
     return _run(topic.deduplicate_alerts, _messages(spark, data_dir))
 
 
 def alert_city_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts and their highest severity per city and hour."""
+    """Alerts and their highest severity per city and hour.
+
+    Hours are those of the event time in UTC, so an alert that comes days late still counts in its
+    own.
+    """
     return _run(cities.hourly_counts, _messages(spark, data_dir))
 
 
 def alert_surges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a city had far more alerts than over the day before."""
+    """The hours in which a city had far more alerts than over the day before.
+
+    A surge has five alerts or more, and over three times the hourly mean of the 24 hours before it,
+    quiet hours included.
+    """
     return _run(cities.surges, _messages(spark, data_dir))
 
 
 def alert_city_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's latest alert and running totals."""
+    """Each city's latest alert and running totals.
+
+    The event time decides which alert is the latest, so a straggler never hides a newer one.
+    """
     return _run(cities.city_state, _messages(spark, data_dir))
 
 
 def alert_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final sliding 15-minute windows of each city's on-time alerts."""
+    """The final sliding 15-minute windows of each city's on-time alerts.
+
+    They suit readers that cannot take a row back. A window is final once an alert from ten minutes
+    after its end has come.
+    """
     return _run(cities.closed_windows, _messages(spark, data_dir))
 
 
 def alert_incident_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's incidents: runs of alerts with no more than ten minutes between them."""
+    """Each city's incidents: runs of alerts with no more than ten minutes between them.
+
+    One crash raises several alerts, so incidents are the better count. A late alert may join two
+    into one.
+    """
     return _run(cities.incidents, _messages(spark, data_dir))
 
 
 def alert_department_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts per department and day, beside the department's latest fuel price."""
+    """Alerts per department and day, beside the department's latest fuel price.
+
+    Alerts name only a city, whose department is that of most stations in it. Unknown cities share
+    the null department.
+    """
     stations = read_table(spark, data_dir, "fuel_stations")
     return _run(cities.department_days, _messages(spark, data_dir), stations)
 
 
 def alert_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where severity climbed over three successive alerts of a city within 15 minutes."""
+    """Where severity climbed over three successive alerts of a city within 15 minutes.
+
+    That is the sign of an incident getting out of hand. Alerts of the same instant are one step,
+    with their highest severity.
+    """
     return _run(sequences.escalations, _messages(spark, data_dir))
 
 
 def alert_follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each top-severity alert with the alerts that confirmed it within ten minutes."""
+    """Each top-severity alert with the alerts that confirmed it within ten minutes.
+
+    A grave accident is seldom reported only once, so an alert without a follow-up from its city may
+    be false.
+    """
     return _run(sequences.follow_ups, _messages(spark, data_dir))
 
 
 def fuel_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean price per dated snapshot and department, built up file by file."""
+    """The mean price per dated snapshot and department, built up file by file.
+
+    Unlike the format job it need not wait for a snapshot to be complete: a late file updates its
+    own day.
+    """
     files = read_for_parsing(spark, data_dir, "fuel_files", streaming=True)
     return _run(departments.snapshot_means, files)
 
 
 def live_risk_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accident totals and risk categories per department, from the two streams of lines."""
+    """Accident totals and risk categories per department, from the two streams of lines.
+
+    An accident and its vehicles may arrive in any order and any time apart. The totals equal those
+    of the usage table.
+    """
     streams = [stream_table(spark, data_dir, name) for name in ("accidents", "vehicles")]
     return _run(departments.risk_categories, *streams)
 

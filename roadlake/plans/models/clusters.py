@@ -15,7 +15,11 @@ MIN_DEVIATION = 1e-12
 
 
 def department_accident_centres(spark: SparkSession, data_dir: str, centres: int = 5) -> DataFrame:
-    """Five centres of accident activity per department, and the one each accident belongs to."""
+    """Five centres of accident activity per department, and the one each accident belongs to.
+
+    The centres are k-means of the positions in degrees, and suggest where rescue teams should wait.
+    They are numbered from south to north.
+    """
     points = (
         placed(distinct_accidents(read_table(spark, data_dir, "accidents")))
         .where(F.col("dep").isNotNull())
@@ -31,7 +35,11 @@ def department_accident_centres(spark: SparkSession, data_dir: str, centres: int
 
 
 def station_price_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
-    """Four pricing styles, by how dear a station is and how often it changes its prices."""
+    """Four pricing styles, by how dear a station is and how often it changes its prices.
+
+    ``relative_price`` is against each day's mean for the fuel. Both measures are scaled to unit
+    variance for k-means, and segments are numbered from the cheapest.
+    """
     price, market = F.col("price"), ["snapshot_day", "fuel"]
     used = quotes(read_table(spark, data_dir, "fuel_stations")).where(is_plausible())
     means = used.groupBy(*market).agg(F.avg(price).alias("market_price"))

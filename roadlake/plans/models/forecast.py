@@ -26,7 +26,10 @@ MAX_MOVE = 0.15
 
 
 def fuel_price_forecast(spark: SparkSession, data_dir: str, test_days: int = 8) -> DataFrame:
-    """The forecast of every quote on the last eight snapshot days, beside the price that came."""
+    """The forecast of every quote on the last eight snapshot days, beside the price that came.
+
+    The log sets its mean absolute error beside that of repeating the last price.
+    """
     stations = read_table(spark, data_dir, "fuel_stations")
     is_test = F.col("snapshot_day").isin(latest_days(stations, test_days))
     with cached(_with_moves(stations)) as moved, cached(_with_inputs(moved)) as rows:

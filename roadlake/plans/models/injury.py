@@ -26,7 +26,11 @@ PRIOR_RIDERS = 3.0
 
 
 def rider_injury_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last quarter's riders, scored by a logistic regression that learnt from the others."""
+    """The last quarter's riders, scored by a logistic regression that learnt from the others.
+
+    Inputs are the machine, gear, age and seat of the rider, the kind of collision, the light and
+    the road. The log tells how well the held-out riders were scored.
+    """
     people = materialize(_riders_with_inputs(spark, data_dir))
     scored = score_riders(people.where(~F.col("held_out")), people.where("held_out"))
     scored = materialize(scored.select("id_usager", "num_acc", "serious", "probability"))

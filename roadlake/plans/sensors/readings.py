@@ -11,7 +11,11 @@ BASELINE_READINGS, SPIKE_FACTOR = 20, 3
 
 
 def sensor_location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Range, mean, exact median and 95th percentile, and the latest value of each location."""
+    """Range, mean, exact median and 95th percentile, and the latest value of each location.
+
+    Error codes such as -999 stay in, so a mean far from the median betrays a faulty sensor. The
+    greatest id is the latest reading.
+    """
     value, weight = F.col("value"), F.col("weight")
     histogram = (
         read_table(spark, data_dir, "sensors")
@@ -37,7 +41,11 @@ def sensor_location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings above three times the mean of the 20 before them at their location."""
+    """The readings above three times the mean of the 20 before them at their location.
+
+    Each location is its own yardstick. Null and negative values are no readings, and a location's
+    first 20 cannot be spikes.
+    """
     value, earlier_total = F.col("value"), F.col("earlier_total")
     compared = with_trailing(
         read_table(spark, data_dir, "sensors").where(F.col("location").isNotNull() & (value >= 0)),
@@ -51,3 +59,21 @@ def sensor_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.where(F.col("earliest").isNotNull() & spiking).select(
         "id", "location", value, (earlier_total / BASELINE_READINGS).alias("baseline")
     )
+
+
+def sensor_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of serial numbers that are missing between two readings.
+
+    A failed insert leaves a short gap. A long one points to readings that were deleted or lost.
+    """
+    serial, previous = F.col("id"), F.col("previous")
+    ids = read_table(spark, data_dir, "sensors").select(serial)
+    return (
+        with_trailing(ids, [], ["id"], reach=1, previous=lambda window: F.lag(serial).over(window))
+        .where(previous + 1 < serial)
+        .select(
+            (previous + 1).alias("first_missing"),
+            (serial - 1).alias("last_missing"),
+            F.try_subtract(serial - 1, previous).alias("missing_ids"),
+        )
+    )

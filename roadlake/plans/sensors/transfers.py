@@ -11,13 +11,19 @@ from roadlake.sources.tables import read_for_parsing, table_path
 
 
 def extract_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the CSV extract of the whole sensor table holds."""
+    """What the CSV extract of the whole sensor table holds.
+
+    Commas, quotes, line breaks and outer spaces survive. An empty location comes back as null.
+    """
     source = parquet_table(table_path(data_dir, "sensors"))
     return sensors.extract(spark, source, scratch_folder(spark, "raw"))
 
 
 def sensor_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new table after all landed sensor files were appended to it."""
+    """A new table after all landed sensor files were appended to it.
+
+    Nothing is merged, so repeated ids stay. Records of the wrong shape or type are set aside.
+    """
     zone = scratch_folder(spark, "sensors")
     table, files = f"{zone}/readings", read_for_parsing(spark, data_dir, "raw_files")
     sensors.append_files(files, parquet_table(table), quarantine(zone, "sensor_lines"))
@@ -25,7 +31,10 @@ def sensor_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts, updates and deletes that brought the lake's old extract up to date."""
+    """The inserts, updates and deletes that brought the lake's old extract up to date.
+
+    The source keeps no log of changes, so they are found by comparing both sides by id.
+    """
     copy = f"{scratch_folder(spark, 'sensors')}/readings"
     sensors.store_copy(read_for_parsing(spark, data_dir, "raw_files"), copy)
     return sensors.synchronise(spark, parquet_table(table_path(data_dir, "sensors")), copy)

@@ -1,6 +1,5 @@
 """Session settings, shared scratch space and ways to compute a DataFrame only once."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -54,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise LakeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="roadlake-")
     if context.getCheckpointDir() is None:

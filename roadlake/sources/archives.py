@@ -1,6 +1,7 @@
 """Zip archives in a table of landed files. Each is opened in the task that holds its row."""
 
 import codecs
+import errno
 import io
 import lzma
 import posixpath
@@ -9,11 +10,12 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
 from roadlake.operators.tasks import flat_map_rows
-from roadlake.storage import FileStore, digest, stays_inside
+from roadlake.storage import Digest, FileStore, digest, stays_inside
 
 MEMBERS_SCHEMA = (
     "archive_path string, member string, status string, landed_path string, size_bytes bigint,"
@@ -33,14 +35,19 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
+
+# How a file system refuses a name that is too long, or that stands for both a file and a folder.
+_BAD_NAME = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
+
 _DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*?\sencoding\s*=\s*["']([\w.-]+)["']""")
 
 
 def unpack_members(archives: DataFrame, destination: FileStore, set_aside: FileStore) -> DataFrame:
     """Write each member next to where its archive lies, and return a row for it.
 
-    A corrupt archive is copied to ``set_aside`` instead and gives one row. The files are written
-    when the result is computed, and writing them again does no harm.
+    A member is ``unsafe``, and not written, if its name leads elsewhere or cannot be a file's. A
+    corrupt archive is copied to ``set_aside`` and gives one row. The files are written when the
+    result is computed, and writing them again does no harm.
     """
 
     def unpack(file_path: str, file_bytes: bytes) -> Iterator[dict]:
@@ -55,10 +62,11 @@ def unpack_members(archives: DataFrame, destination: FileStore, set_aside: FileS
                 continue
             landed_path = f"{posixpath.dirname(file_path)}/{name}"
             with archive.open(name) as member:
-                if name and stays_inside(name) and stays_inside(landed_path):
-                    outcome = {"status": "extracted", "landed_path": landed_path}
-                    content = destination.put(landed_path, member)
-                else:
+                safe = name and stays_inside(name) and stays_inside(landed_path)
+                content = _put_if_nameable(destination, landed_path, member) if safe else None
+            outcome = {"status": "extracted", "landed_path": landed_path}
+            if content is None:
+                with archive.open(name) as member:
                     outcome, content = {"status": "unsafe"}, digest(member)
             yield {"archive_path": file_path, "member": name, **outcome, **content._asdict()}
 
@@ -107,6 +115,15 @@ def decode_xml(content: bytes) -> str | None:
         return None
 
 
+def _put_if_nameable(store: FileStore, key: str, member: BinaryIO) -> Digest | None:
+    try:
+        return store.put(key, member)
+    except OSError as error:
+        if error.errno not in _BAD_NAME:
+            raise
+    return None
+
+
 def _open_if_sound(content: bytes) -> zipfile.ZipFile | None:
     """The archive, after every entry has been unpacked and has passed its checksum."""
     try:

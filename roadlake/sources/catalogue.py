@@ -59,6 +59,20 @@ def wanted_resources(resources: Column) -> Column:
     )
 
 
+def choice_per_target(wanted: Column) -> Column:
+    """A row for each ``target``, with its number of ``matches`` and the ``url`` of the last one."""
+
+    def choose(target: Column) -> Column:
+        urls = F.filter(wanted, lambda resource: resource["target"] == target)["url"]
+        return F.struct(
+            target.alias("target"),
+            F.size(urls).cast("bigint").alias("matches"),
+            F.try_element_at(urls, F.lit(-1)).alias("url"),
+        )
+
+    return F.inline(F.transform(F.lit(list(TARGETS.values())), choose))
+
+
 def _normalised(resource: Column) -> Column:
     title, url, file_format = (
         F.coalesce(resource[name], F.lit("")) for name in ("title", "url", "format")

@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.codes import (
+    AT_THE_CONTROLS,
     KILLED,
+    PASSENGER,
     TWO_WHEELER_CODES,
+    is_known_injury,
     is_serious,
     is_two_wheeler,
     vehicle_category,
@@ -85,11 +88,11 @@ def with_outcome(per_accident: DataFrame, road_users: DataFrame) -> DataFrame:
 
 def is_aboard() -> Column:
     """Whether a road user was on or in the vehicle, and not a pedestrian hit by it."""
-    return F.col("catu").isin(1, 2)
+    return F.col("catu").isin(AT_THE_CONTROLS, PASSENGER)
 
 
 def riders(vehicles: DataFrame, road_users: DataFrame) -> DataFrame:
     """One row per person on a two-wheeler whose injury is known, with the vehicle's columns."""
-    people = road_users.where(is_aboard() & F.col("grav").between(1, 4))
+    people = road_users.where(is_aboard() & is_known_injury(F.col("grav")))
     machines = two_wheelers(vehicles).drop("num_acc").dropDuplicates(["id_vehicule"])
     return attach(people.dropDuplicates(["id_usager"]), machines, ["id_vehicule"])

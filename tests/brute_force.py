@@ -7,6 +7,8 @@ import math
 import re
 import zipfile
 from collections import Counter, defaultdict
+from contextlib import suppress
+from datetime import date
 from fractions import Fraction
 from pathlib import PurePosixPath
 from xml.etree import ElementTree
@@ -238,6 +240,22 @@ def fuel_file_audit(data):
         yield file["file_id"], file["folder"], *audit(file["xml_text"])
 
 
+@query("folder days_late files price_records share_landed")
+def fuel_landing_delays(data):
+    snapshots = defaultdict(list)
+    for file in table_rows(data, "fuel_files"):
+        if DATED.fullmatch(file["folder"]):
+            with suppress(ValueError):
+                delay = file["landed_at"].date() - date.fromisoformat(file["folder"])
+                records = len(records_in(file["xml_text"]) or [])
+                snapshots[file["folder"]].append((delay.days, records))
+    for folder, files in snapshots.items():
+        total = sum(records for _, records in files)
+        for days, counts in grouped(files).items():
+            so_far = sum(records for delay, records in files if delay <= days)
+            yield folder, days, len(counts), sum(counts), so_far / total if total else None
+
+
 def landed(data, pattern):
     """Path and bytes of the matching files, in the order of their delivery."""
     files = sorted(table_rows(data, "raw_files"), key=lambda f: (f["modified_at"], f["file_path"]))

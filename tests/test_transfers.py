@@ -59,12 +59,13 @@ def test_an_error_page_in_place_of_the_feed_fails_the_landing(spark, tmp_path):
 def test_unpacking_replaces_members_and_writes_nothing_unsafe(spark, tmp_path):
     raw, zone = tmp_path / "raw", tmp_path / "landing"
     write_files(raw, {"gouv_fuel/d/a.xml": "earlier"})
-    archive = zipped(("a.xml", b"\xe9"), ("sub/", b""), ("sub/empty", b""), ("../up", b"x"))
+    unsafe = dict.fromkeys(["../up", "a.xml/below", "sub", "long" * 99], "unsafe")
+    archive = zipped(("a.xml", b"\xe9"), ("sub/", b""), ("sub/empty", b""), *unsafe.items())
     files = landed(spark, {"gouv_fuel/d/data.zip": archive, "gouv_fuel/e/data.zip": archive[:-9]})
     members = landing.unpack_fuel_archives(files, str(raw), str(zone))
     assert dict(tuples(members, "member", "status")) == {
         "": "corrupt",
-        "../up": "unsafe",
+        **unsafe,
         "a.xml": "extracted",
         "sub/empty": "extracted",
     }
