@@ -93,6 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--kafka": {**settings, "help": "JSON file with the options of the Kafka connector"},
         "--tables": {"help": "folder of the Parquet tables that do not come from Kafka"},
         "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
+        "--batch-bytes": {"type": int, "help": "take files of about this total size per batch"},
         "--output": {"help": "Parquet table to replace by the result"},
         "--show": {"type": int, "default": combining.PREVIEW_ROWS, "help": "rows to print"},
     }
@@ -113,7 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("refresh", _refresh, "lake", "--year")
     add("upload", _upload, "lake", "bucket", "--store", "--changed-only")
     add("publish", _publish, "tables", "folder", "--kafka", "--every")
-    add("stream", _stream, "job", "folder", "--tables", "--kafka", "--every")
+    add("stream", _stream, "job", "folder", "--tables", "--kafka", "--every", "--batch-bytes")
     add("query", _query, "name", "tables", "--output")
     commands.add_parser("queries", help="List the named queries.")
     return parser
@@ -186,8 +187,9 @@ def _stream(spark: SparkSession, given: Arguments) -> DataFrame:
             return read_topic(spark, given.kafka)
         if given.tables is None:
             raise MissingInput(f"the job reads {name}; give its folder with --tables")
-        read = read_table if name == "fuel_stations" else stream_table
-        return read(spark, given.tables, name)
+        if name == "fuel_stations":
+            return read_table(spark, given.tables, name)
+        return stream_table(spark, given.tables, name, given.batch_bytes)
 
     job, tables = STREAMS[given.job]
     return job(*map(source, tables), given.folder, given.every).finish()

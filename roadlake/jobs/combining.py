@@ -25,7 +25,7 @@ def combine_departments(spark: SparkSession, formatted: str, usage: str) -> Data
         for name in (ACCIDENTS_CLEAN, FUEL_CLEAN)
     )
     # About a hundred rows: sorted once in one partition, they serve both outputs and the preview.
-    departments = combined(accident_totals(accidents), fuel).repartition(1)
+    departments = combined(accident_totals(accidents), fuel).coalesce(1)
     ranked = materialize(with_shown_price(departments.sortWithinPartitions(*dearest_first())))
 
     table = f"{usage}/{FINAL_OUTPUT}"

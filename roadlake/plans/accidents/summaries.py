@@ -17,6 +17,9 @@ FREQUENT_ONE_IN = 2000
 # appear to be frequent and asking for 4,000 leaves none out.
 TRACKED_ADDRESSES, LISTED_ADDRESSES = 20_000, 4000
 
+# The tasks' sketches are first merged in this many groups, so that no task has to merge them all.
+MERGING_TASKS = 128
+
 
 def approx_distinct_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct two-wheeler accidents per department and month, and totals merged from those.
@@ -55,11 +58,17 @@ def frequent_accident_addresses(spark: SparkSession, data_dir: str) -> DataFrame
         .select(F.col("com").alias("commune"), non_empty(folded(F.col("adr"))).alias("address"))
         .dropna()
     )
-    sketch = F.call_function(
-        "approx_top_k", F.to_json(F.struct("*")), F.lit(LISTED_ADDRESSES), F.lit(TRACKED_ADDRESSES)
-    )
+    counters, place = F.lit(TRACKED_ADDRESSES), F.to_json(F.struct(*addresses.columns))
+    sketch = F.call_function("approx_top_k_accumulate", place, counters)
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(LISTED_ADDRESSES))
     return (
-        addresses.agg(F.count("*").alias("accidents"), sketch.alias("top"))
+        addresses.withColumn("merger", F.spark_partition_id() % MERGING_TASKS)
+        .groupBy("merger")
+        .agg(F.count("*").alias("accidents"), sketch.alias("sketch"))
+        # Without a key, the merge fails in a task that has no sketch.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("accidents").alias("accidents"), top.alias("top"))
         .select("accidents", F.inline("top"))
         .where(F.col("count") * FREQUENT_ONE_IN > F.col("accidents"))
         .withColumn("place", F.from_json("item", addresses.schema))

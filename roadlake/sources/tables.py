@@ -35,6 +35,9 @@ SCHEMAS = {
     "raw_files": "file_path string, modified_at timestamp, file_bytes binary",
 }
 
+# By default a stream passes over a new file that is dated a week before the newest one it has seen.
+ANY_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a raw table lies."""
@@ -51,12 +54,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw table as a stream that picks up files as they are added."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """One raw table as a stream that picks up files as they are added.
+
+    With ``batch_bytes``, a large backlog is taken in several batches, each safe from a later stop.
+    """
     if not storage.exists(spark, table_path(data_dir, name)):
         raise MissingInput(f"there is no table at {table_path(data_dir, name)}")
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**limit, maxFileAge=ANY_AGE)
     # A file stream wants a folder or a glob; the braces make a single file a glob too.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def read_for_parsing(

@@ -75,8 +75,8 @@ def risk_categories(
         counted = batch.groupBy("num_acc", "dep", "atm").agg(
             F.count("copies").alias("copies"), F.count("machines").alias("machines")
         )
-        ledger.append(counted, batch_id)
-        additions = _new_pairs(ledger.read(before=batch_id), ledger.read_batch(batch_id))
+        arrived = ledger.append(counted, batch_id)
+        additions = _new_pairs(ledger.read(before=batch_id), arrived)
         changes = _add_to(totals.read(before=batch_id), additions, ["department"]).withColumns(
             {
                 "avg_weather_score": F.try_divide("weather_total", "weather_pairs"),
@@ -91,12 +91,15 @@ def risk_categories(
 
 def _new_pairs(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """Per accident, the pairs that the ``arrived`` ledger rows add to the ``earlier`` ones."""
-    touched = earlier.join(arrived, "num_acc", "left_semi").withColumn("old", F.lit(1))
+    # Accident numbers grow with time, so their span lets the scan skip most of the ledger.
+    in_span = F.col("num_acc").between(*arrived.agg(F.min("num_acc"), F.max("num_acc")).first())
+    touched = earlier.where(in_span).join(arrived, "num_acc", "left_semi")
     copies, machines, old = F.col("copies"), F.col("machines"), F.col("old")
     growth = F.sum(copies) * F.sum(machines) - F.sum(copies * old) * F.sum(machines * old)
     pairs = F.col("total_accidents")
     return (
-        touched.unionByName(arrived.withColumn("old", F.lit(0)))
+        touched.withColumn("old", F.lit(1))
+        .unionByName(arrived.withColumn("old", F.lit(0)))
         .groupBy("num_acc")
         .agg(
             F.max("dep").alias("department"),

@@ -81,8 +81,7 @@ def keep_pattern(pattern: Pattern, messages: DataFrame, folder: str, every: str
     findings = UpsertTable(spark, f"{folder}/{pattern.name}", stored_schema, pattern.keys)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        history.append(batch, batch_id)
-        arrived = history.read_batch(batch_id)
+        arrived = history.append(batch, batch_id)
         if batch_id == 0:
             changes = pattern.find_slotted(arrived)
         else:

@@ -1,100 +1,94 @@
 """Parquet tables that micro-batches write to.
 
-Spark repeats the last micro-batch after a restart. Each batch therefore has a folder of its own,
-which appears by a rename once it is complete, and a batch that finds its folder writes nothing.
+Spark repeats the last micro-batch after a restart. Each batch therefore has a partition of its own,
+``batch=<id>``, which appears by a rename once it is complete. A batch that finds its partition
+writes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from roadlake import storage
-from roadlake.functions.paths import segment
 from roadlake.operators.ranking import last_per_key
-from roadlake.sinks.tables import staging_folder
+from roadlake.sinks.tables import partition_names, staging_folder
 
-# An upsert table is written out in full whenever it has grown to this many folders.
-COMPACT_AFTER = 16
+# Every this many batches an upsert table is written out in full. Existing tables rely on the value.
+FULL_EVERY = 16
 
 
-class _BatchFolders:
-    """A table's folders, named ``<batch>-rows``, or ``<batch>-full`` if one holds all rows."""
-
+class _BatchTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self._spark, self._path, self._schema = spark, path, schema
+        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._spark, self._path = spark, path
+        self._schema = StructType([*columns, StructField("batch", LongType())])
 
-    def _names(self, before: int | None = None) -> list[str]:
-        names = storage.child_names(self._spark, self._path)
-        names = [name for name in names if before is None or _batch_of(name) < before]
-        last_full = max((name for name in names if name.endswith("-full")), default="")
-        return [name for name in names if name >= last_full]
+    def _folder(self, batch_id: int) -> str:
+        return f"{self._path}/batch={batch_id}"
 
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        paths = [f"{self._path}/{name}" for name in names]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        folders = list(folders)
+        options = {"basePath": self._path} if folders else {}
+        return self._spark.read.schema(self._schema).options(**options).parquet(*folders)
 
-    def _store(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        if batch_id in map(_batch_of, self._names()):
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        if storage.exists(self._spark, self._folder(batch_id)):
             # A stateful query commits its state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
             return
         staged = staging_folder(self._path)
         rows.write.parquet(staged)
-        storage.move(self._spark, staged, f"{self._path}/{batch_id:012d}-{kind}")
+        storage.move(self._spark, staged, self._folder(batch_id))
 
 
-class AppendTable(_BatchFolders):
-    """The rows of all batches."""
+class AppendTable(_BatchTable):
+    """The rows of all batches. Any reader of partitioned Parquet tables can read it."""
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows, unless they are there already."""
-        self._store(rows, batch_id, "rows")
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's rows, unless they are there already, and return them as they are stored."""
+        self._store(rows, batch_id)
+        return self._scan([self._folder(batch_id)]).drop("batch")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or the table as the batch ``before`` found it."""
-        return self._scan(self._names(before))
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch added."""
-        return self._scan([name for name in self._names() if _batch_of(name) == batch_id])
+        has_rows = before != 0 and storage.exists(self._spark, self._path)
+        rows = self._scan([self._path] if has_rows else [])
+        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 
-class UpsertTable(_BatchFolders):
-    """The latest row of each key. A batch writes only the rows that it changes."""
+class UpsertTable(_BatchTable):
+    """The latest row of each key. Most batches write only the rows that they change."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        compact_after: int = COMPACT_AFTER,
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
     ):
         super().__init__(spark, path, schema)
-        self._keys, self._compact_after = list(keys), compact_after
+        self._keys = list(keys)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Replace or insert the rows of ``changes``, which has each key once."""
-        if len(self._names(batch_id)) < self._compact_after:
-            self._store(changes, batch_id, "rows")
-            return
-        earlier = self.read(batch_id).withColumn("_version", F.lit(0))
-        merged = changes.withColumn("_version", F.lit(1)).unionByName(earlier)
-        self._store(self._latest(merged), batch_id, "full")
+        """Replace or insert ``changes``, which has each key once. No batch may skip this call."""
+        if batch_id > 0 and batch_id % FULL_EVERY == 0:
+            newest = changes.withColumn("batch", F.lit(batch_id))
+            changes = self._latest(newest.unionByName(self._versions(batch_id)))
+        self._store(changes, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or the table as the batch ``before`` found it."""
-        names = self._names(before)
-        rows = self._scan(names)
-        if len(names) <= 1:
-            return rows
-        return self._latest(rows.withColumn("_version", segment(F.col("_metadata.file_path"), -2)))
+        if before is None:
+            names = partition_names(self._spark, self._path)
+            before = max((int(name.partition("=")[2]) + 1 for name in names), default=0)
+        versions = self._versions(before)
+        return self._latest(versions) if len(_since_full(before)) > 1 else versions.drop("batch")
+
+    def _versions(self, before: int) -> DataFrame:
+        return self._scan(map(self._folder, _since_full(before)))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return last_per_key(versions, self._keys, ["_version"]).drop("_version")
+        return last_per_key(versions, self._keys, ["batch"]).drop("batch")
 
 
-def _batch_of(folder_name: str) -> int:
-    return int(folder_name.partition("-")[0])
+def _since_full(before: int) -> range:
+    """The batches before a given one, starting with the last that was written in full."""
+    return range(max(before - 1, 0) // FULL_EVERY * FULL_EVERY, before)

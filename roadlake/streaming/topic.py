@@ -102,6 +102,9 @@ def deduplicate_alerts(messages: DataFrame, folder: str, every: str | None = Non
 
     def store(batch: DataFrame, batch_id: int) -> None:
         once = batch.groupBy("event_us", *shown).agg(F.min("message_id").alias("message_id"))
+        if batch_id == 0:
+            table.append(once, batch_id)
+            return
         with cached(once):
             first, last = once.agg(F.min("event_us"), F.max("event_us")).first()
             known = table.read(before=batch_id).where(F.col("event_us").between(first, last))

@@ -7,8 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from roadlake.plans.accidents import summaries
 from roadlake.plans.definitions import with_relations
-from tests.support import assert_same_rows, run_sql
+from roadlake.plans.models import forecast
+from tests.support import assert_same_rows, rows_of, run_sql, table_rows, write_tables
 
 CHECKS = {}
 
@@ -250,3 +252,36 @@ def department_accident_centres(rows, data_dir, realistic):
 @pytest.mark.parametrize("name", CHECKS)
 def test_query_keeps_its_promise(answers, name, data_dir, sample_dir):
     CHECKS[name](answers[name, data_dir].result(), data_dir, realistic=data_dir == sample_dir)
+
+
+def test_frequent_addresses_stand_out_from_more_rare_ones_than_a_sketch_holds(
+    spark, tmp_path, as_if_large
+):
+    addresses = [f"rare {number}" for number in range(280_000)]
+    addresses += [f"street {count}" for count in range(60, 260) for _ in range(count)]
+    blank = [None] * 6
+    accidents = [
+        (number, *blank, "75056", *blank[:3], address, None, None)
+        for number, address in enumerate(addresses)
+    ]
+    folder = write_tables(tmp_path, accidents=accidents)
+    found = rows_of(summaries.frequent_accident_addresses(spark, folder))
+    frequent_accident_addresses(found, folder, realistic=False)
+
+
+def test_a_forecast_knows_nothing_of_its_own_day_or_later(spark, awkward_dir, tmp_path):
+    stations = table_rows(awkward_dir, "fuel_stations")
+    day = sorted({row["snapshot_day"] for row in stations})[-4]
+    for row in stations:
+        for entry in filter(None, row["prix"] or []):
+            if row["snapshot_day"] >= day and entry["valeur"] == "1.85":
+                entry["valeur"] = "1.95"
+    changed = write_tables(tmp_path, fuel_stations=[tuple(row.values()) for row in stations])
+
+    def forecasts_until_then(folder):
+        rows = rows_of(forecast.fuel_price_forecast(spark, folder))
+        return [row for row in rows if row["snapshot_day"] <= day]
+
+    before, after = forecasts_until_then(awkward_dir), forecasts_until_then(changed)
+    assert {row["actual_price"] for row in before} != {row["actual_price"] for row in after}
+    assert_same_rows(without(after, "actual_price"), without(before, "actual_price"))

@@ -96,14 +96,16 @@ def test_a_repeated_batch_is_appended_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path / "table"), PAIRS)
     assert table.read().isEmpty()
     for batch_id in (0, 1, 1):
-        table.append(frame(spark, PAIRS, [("a", batch_id)]), batch_id)
+        added = table.append(frame(spark, PAIRS, [("a", batch_id)]), batch_id)
+        assert tuples(added) == [("a", batch_id)]
     assert tuples(table.read()) == [("a", 0), ("a", 1)]
     assert tuples(table.read(before=1)) == [("a", 0)]
-    assert tuples(table.read_batch(1)) == [("a", 1)]
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 2
 
 
-def test_upserts_survive_compaction_and_repeats(spark, tmp_path):
-    table, expected = UpsertTable(spark, str(tmp_path / "table"), PAIRS, ["key"], 2), {}
+def test_upserts_survive_compaction_and_repeats(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadlake.streaming.tables.FULL_EVERY", 2)
+    table, expected = UpsertTable(spark, str(tmp_path / "table"), PAIRS, ["key"]), {}
     for batch_id, key in enumerate(["a", None, "b", None, "a"]):
         for _ in range(2):
             table.upsert(frame(spark, PAIRS, [(key, batch_id)]), batch_id)

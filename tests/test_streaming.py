@@ -1,5 +1,6 @@
 """Streaming jobs give the same result in several batches, with stops between them, as in one."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -108,7 +109,7 @@ def test_refused_input_is_set_aside_once(spark, runs, awkward_dir):
         (message,) for message, sent, came in alerts if not sent <= came <= sent + timedelta(0, 600)
     ]
 
-    assert tuples(set_aside("fuel_snapshot_stream", "quarantine/*"), "file_id", "reason") == [
+    assert tuples(set_aside("fuel_snapshot_stream", "quarantine"), "file_id", "reason") == [
         (file["file_id"], file["status"])
         for file in brute_force.QUERIES["fuel_file_audit"](awkward_dir)
         if file["status"] != "ok" and brute_force.DATED.fullmatch(file["folder"])
@@ -132,6 +133,24 @@ def test_a_late_alert_withdraws_a_warning_and_another_restores_it(spark, tmp_pat
     assert warnings_after(3, (99, 0)) == [(1, 4), (3, 5)]
 
 
+def test_a_backlog_is_taken_whole_in_several_batches(spark, awkward_dir, tmp_path):
+    rows = pq.read_table(f"{awkward_dir}/alert_messages.parquet")
+    for number, part in enumerate((rows[:200], rows[200:])):
+        deliver(part, tmp_path, "alert_messages", number)
+    # The second file is dated long before the first, as after a restore from a backup.
+    os.utime(tmp_path / "alert_messages.parquet" / "1.parquet", (1e9, 1e9))
+
+    def ingest():
+        messages = stream_table(spark, str(tmp_path), "alert_messages", batch_bytes=1)
+        return topic.ingest_alerts(messages, str(tmp_path / "job")).finish().count()
+
+    assert ingest() == len(rows)
+    assert len(list(tmp_path.glob("job/alerts/batch=*"))) == 2
+    deliver(rows[:5], tmp_path, "alert_messages", 2)
+    os.utime(tmp_path / "alert_messages.parquet" / "2.parquet", (1e9, 1e9))
+    assert ingest() == len(rows) + 5
+
+
 def test_a_running_job_can_be_read_while_it_waits(spark, awkward_dir, tmp_path):
     messages = stream_table(spark, awkward_dir, "alert_messages")
     job = cities.city_state(messages, str(tmp_path), every="1 second")
