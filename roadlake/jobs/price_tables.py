@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlake import storage
@@ -18,20 +18,21 @@ from roadlake.sources.price_feed import parse_files, price_records
 from roadlake.views.prices import price_entries, quote_history, quotes
 
 RECORDS_SCHEMA = (
-    "file_id bigint, station string, department string, fuel string, price double, folder string"
+    "file_id bigint, folder string, station string, department string, fuel string, price double"
 )
 
 
 def load_price_records(files: DataFrame, table: str, load_log: str) -> None:
     """Store the price records of XML files, replacing the partitions of the files' folders only.
 
-    The table ``load_log``, partitioned alike, gets the ``status`` of each file.
+    The partition column is ``snapshot``. The table ``load_log`` gets the ``status`` of each file.
     """
     spark = files.sparkSession
     parsed = parse_files(files).select("file_id", "folder", "status", "records")
 
-    def write_by_folder(rows: DataFrame, folder: str) -> None:
-        rows.hint("rebalance", "folder").write.partitionBy("folder").parquet(folder)
+    def write_by_folder(rows: DataFrame, path: str) -> None:
+        keyed = rows.withColumn("snapshot", _partition_key(F.col("folder")))
+        keyed.hint("rebalance", "snapshot").write.partitionBy("snapshot").parquet(path)
 
     with (
         cached(parsed, fill=True),
@@ -52,10 +53,13 @@ def load_price_records(files: DataFrame, table: str, load_log: str) -> None:
 def read_price_records(spark: SparkSession, table: str) -> DataFrame:
     """The stored price records; none before the first folder is loaded."""
     stored = stored_path(spark, table)
-    records = spark.read.schema(RECORDS_SCHEMA).parquet(*([stored] if stored else []))
-    # An empty partition value reads back as null.
-    named = records.fillna({"folder": ""})
-    return named.select("file_id", "folder", "station", "department", "fuel", "price")
+    reader = spark.read.schema(f"{RECORDS_SCHEMA}, snapshot string")
+    return reader.parquet(*([stored] if stored else []))
+
+
+def _partition_key(folder: Column) -> Column:
+    """The folder's name, or a digest of a name that not every file system could hold."""
+    return F.when(folder.rlike(r"\A[0-9a-z][0-9a-z_.-]{0,31}\z"), folder).otherwise(F.sha1(folder))
 
 
 def upsert_current_prices(stations: DataFrame, table: str) -> DataFrame:

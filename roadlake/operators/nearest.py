@@ -81,18 +81,22 @@ def _cell(width: float | Column, prefix: str) -> list[Column]:
     return [F.floor(F.col(f"_site_{axis}") / width).alias(f"{prefix}_{axis}") for axis in AXES]
 
 
-def _length(offsets: Sequence[Column]) -> Column:
-    x, y, z = offsets
-    return F.sqrt(x * x + y * y + z * z)
+def _length(offset: str) -> Column:
+    """The length of the vector that has the SQL ``offset`` along each axis ``{0}``."""
+    squares = [f"pow({offset.format(axis)}, 2)" for axis in AXES]
+    return F.expr(f"sqrt({' + '.join(squares)})")
 
 
 def _distance_to(prefix: str) -> Column:
-    return _length([F.col(f"{prefix}_{axis}") - F.col(f"_point_{axis}") for axis in AXES])
+    return _length(prefix + "_{0} - _point_{0}")
 
 
 def _distance_to_box() -> Column:
-    sides = zip(_names("_point"), _names("_low"), _names("_high"))
-    return _length([F.least(F.greatest(at, low), high) - F.col(at) for at, low, high in sides])
+    return _length("least(greatest(_point_{0}, _low_{0}), _high_{0}) - _point_{0}")
+
+
+def _distance_to_far_corner() -> Column:
+    return _length("greatest(_point_{0} - _low_{0}, _high_{0} - _point_{0})")
 
 
 def _depth_needed(
@@ -115,8 +119,9 @@ def _depth_needed(
 def _summarise_children(
     sites: DataFrame, keys: Sequence[str], width: float, child_width: float
 ) -> DataFrame:
-    """Box and witness of every occupied cell of the next level, with the cell that holds it."""
+    """Size, box and witness of every occupied cell of the next level, with the cell that holds it."""
     return sites.groupBy(*keys, *_cell(width, "_cell"), *_cell(child_width, "_child")).agg(
+        F.count("*").alias("_sites"),
         *[F.min(f"_site_{axis}").alias(f"_low_{axis}") for axis in AXES],
         *[F.max(f"_site_{axis}").alias(f"_high_{axis}") for axis in AXES],
         *[F.min_by(f"_site_{axis}", "site_id").alias(f"_witness_{axis}") for axis in AXES],
@@ -124,20 +129,33 @@ def _summarise_children(
 
 
 def _keep_promising(pairs: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """Tighten each point's limit by the witnesses and step into the cells still within it."""
-    nearest_first = (
-        Window.partitionBy("point_id", *keys)
-        .orderBy("_to_witness")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    proven = F.nth_value("_to_witness", count).over(nearest_first) + SLACK_KM
+    """Tighten each point's limit by what its cells prove, and step into those still within it."""
+    measures = {
+        "_to_box": _distance_to_box(),
+        "_to_witness": _distance_to("_witness"),
+        "_to_enough": F.when(F.col("_sites") >= count, _distance_to_far_corner()),
+    }
     within_limit = F.col("_to_box") <= F.col("_limit")
     return (
-        pairs.withColumns({"_to_box": _distance_to_box(), "_to_witness": _distance_to("_witness")})
-        .drop(*_names("_cell"), *_names("_low"), *_names("_high"), *_names("_witness"))
+        pairs.withColumns(measures)
+        .drop("_sites", *_names("_cell"), *_names("_low"), *_names("_high"), *_names("_witness"))
         .where(within_limit)
-        .withColumn("_limit", F.least(F.col("_limit"), proven))
+        .withColumn("_limit", F.least(F.col("_limit"), _proven_reach(keys, count) + SLACK_KM))
         .where(within_limit)
-        .drop("_to_box", "_to_witness")
+        .drop(*measures)
         .withColumnsRenamed(dict(zip(_names("_child"), _names("_cell"))))
     )
+
+
+def _proven_reach(keys: Sequence[str], count: int) -> Column:
+    """A distance that takes in ``count`` witnesses, or the whole of a cell with that many sites."""
+    cells = Window.partitionBy("point_id", *keys)
+    if count == 1:
+        return F.min("_to_witness").over(cells)
+    nearest_first = cells.orderBy("_to_witness").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    return F.least(
+        F.nth_value("_to_witness", count).over(nearest_first),
+        F.min("_to_enough").over(nearest_first),
+    )

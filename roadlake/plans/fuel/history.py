@@ -105,7 +105,7 @@ def fuel_outage_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _comparisons(stations: DataFrame) -> DataFrame:
-    """Each pair of successive snapshot days, listed under both of its days."""
+    """Each pair of successive snapshot days, under both of its days. The calendar bounds them."""
     return (
         stations.select(F.col("snapshot_day").alias("new_day"))
         .distinct()

@@ -80,7 +80,7 @@ def fuel_price_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     zone, files = scratch_folder(spark, "prices"), read_for_parsing(spark, data_dir, "fuel_files")
     load_price_records(files, f"{zone}/price_records", f"{zone}/loaded_files")
-    return read_price_records(spark, f"{zone}/price_records")
+    return read_price_records(spark, f"{zone}/price_records").drop("snapshot")
 
 
 def land_fuel_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

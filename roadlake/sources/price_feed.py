@@ -57,7 +57,7 @@ def parse_files(files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        _with_listed_stations(files, piece_chars)
+        with_computed(files, listed=_listed_stations(text, piece_chars))
         .withColumn("usable", usable)
         .withColumn("entries", F.flatten(F.transform("usable", _price_entries)))
         .transform(with_computed, records=F.filter("entries", lambda entry: entry["valeur"] != ""))
@@ -101,18 +101,21 @@ def rejected_files(parsed: DataFrame, *kept: str) -> DataFrame:
     return parsed.where(F.col("status") != "ok").select(*kept, F.col("status").alias("reason"))
 
 
-def _with_listed_stations(files: DataFrame, piece_chars: int) -> DataFrame:
-    """Add ``listed``, the stations under the root; null unless the file is well-formed.
+def _listed_stations(text: Column, piece_chars: int) -> Column:
+    """The stations under a file's root; null unless the file is well-formed.
 
     A piece that is well-formed proves that the cut after it lay between two children of the root.
     Where a piece before the last is not, the cut may be to blame, and the file is read uncut.
     """
-    text = F.col("xml_text")
-    before_last = F.slice("pieces", 1, F.size("pieces") - 1)
-    in_doubt = F.exists(before_last, lambda stations: stations.isNull())
-    per_piece = F.when(in_doubt, _stations_of_each(F.array(text))).otherwise(F.col("pieces"))
-    read = with_computed(files, pieces=_stations_of_each(_cut_up(text, piece_chars)))
-    return read.select(*files.columns, F.flatten(per_piece).alias("listed"))
+
+    def read_unless_settled(pieces: Column, texts: Column) -> Column:
+        before_last = F.slice(pieces, 1, F.array_size(pieces) - 1)
+        settled = F.forall(before_last, lambda stations: stations.isNotNull())
+        return F.when(settled, pieces).otherwise(_stations_of_each(texts))
+
+    attempts = F.array(_cut_up(text, piece_chars), F.array(text))
+    unread = F.lit(None).cast(f"array<array<struct<{STATION_SCHEMA}>>>")
+    return F.flatten(F.aggregate(attempts, unread, read_unless_settled))
 
 
 def _cut_up(text: Column, piece_chars: int) -> Column:

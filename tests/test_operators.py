@@ -130,7 +130,8 @@ def haversine_km(one, other):
     return 2 * EARTH_RADIUS_KM * math.asin(math.sqrt(share))
 
 
-def test_nearest_sites_are_exact_without_pairing_a_whole_city(spark):
+@pytest.mark.parametrize("wanted", [1, 3])
+def test_nearest_sites_are_exact_without_pairing_a_whole_city(spark, wanted):
     random = Random(7)
 
     def scattered(count):
@@ -144,7 +145,7 @@ def test_nearest_sites_are_exact_without_pairing_a_whole_city(spark):
     pairs = nearby_sites(
         frame(spark, "point_id bigint, lat double, lon double", points),
         frame(spark, "site_id bigint, lat double, lon double", sites),
-        count=3,
+        count=wanted,
         radius_km=10,
         sites_per_cell=8,
     )
@@ -152,7 +153,8 @@ def test_nearest_sites_are_exact_without_pairing_a_whole_city(spark):
     found = grouped((point, site) for point, _, site in pairs)
     for point, *position in points:
         by_distance = sorted((haversine_km(position, place), site) for site, *place in sites)
-        assert found.get(point, [])[:3] == [site for km, site in by_distance[:3] if km <= 10]
+        nearest = [site for km, site in by_distance[:wanted] if km <= 10]
+        assert found.get(point, [])[:wanted] == nearest
     assert max(map(len, found.values())) < 40
 
 

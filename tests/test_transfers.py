@@ -117,16 +117,17 @@ def test_an_upload_can_skip_what_the_bucket_has(spark, tmp_path):
 
 
 def test_reloading_a_folder_replaces_only_its_price_records(spark, tmp_path):
-    table = str(tmp_path / "records")
+    table, odd = str(tmp_path / "records"), "é/=" * 99
 
-    def load(**prices):
-        rows = [(1, f"{name}/=", NOON, price_file(("75", price))) for name, price in prices.items()]
+    def load(prices):
+        rows = [(1, name, NOON, price_file(("75", price))) for name, price in prices.items()]
         files = frame(spark, "fuel_files", rows)
         price_tables.load_price_records(files, table, str(tmp_path / "log"))
         return dict(tuples(price_tables.read_price_records(spark, table), "folder", "price"))
 
-    assert load(a="1", b="2", c="3") == {"a/=": 1, "b/=": 2, "c/=": 3}
-    assert load(b="4", c="abc") == {"a/=": 1, "b/=": 4}
+    assert load({"2024-01-02": "1", odd: "2", "": "3"}) == {"2024-01-02": 1, odd: 2, "": 3}
+    assert load({odd: "4", "": "abc"}) == {"2024-01-02": 1, odd: 4}
+    assert (tmp_path / "records" / "snapshot=2024-01-02").is_dir()
 
 
 def test_a_replayed_old_price_never_wins_in_any_order_of_snapshots(spark, tmp_path):
