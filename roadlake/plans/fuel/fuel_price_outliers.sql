@@ -1,5 +1,5 @@
 WITH centred AS (
-    SELECT *, price::VARCHAR::DECIMAL(30, 12) AS exact,
+    SELECT *, least(price, 1e15)::VARCHAR::DECIMAL(30, 12) AS exact,
            median(exact) OVER (PARTITION BY snapshot_day, fuel) AS middle
     FROM station_quotes
 ), spread AS (

@@ -23,6 +23,7 @@ SETTINGS = {
     # Let streams and cached plans, which run in copies of the session, reuse its compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -100,9 +100,9 @@ def approx_price_quantiles(rows, data_dir, realistic):
 @check
 def frequent_accident_addresses(rows, data_dir, realistic):
     statement = """
-        SELECT com, lower(trim(adr, ' ')) AS address FROM accident_facts
+        SELECT com, trim(adr, ' ') AS address FROM accident_facts
         WHERE com IS NOT NULL AND address <> ''"""
-    counts = Counter(tuple(row.values()) for row in exact(statement, data_dir))
+    counts = Counter((row["com"], row["address"].lower()) for row in exact(statement, data_dir))
     found = {(row["commune"], row["address"]): row["approx_accidents"] for row in rows}
     slack = counts.total() / 4000
     assert len(found) == len(rows)
