@@ -1,4 +1,4 @@
-"""The command line: one command for each job, for a scheduler or a person to call.
+"""The jobs of the lake, for a scheduler or a person to call.
 
 A command ends with status 0 only if its job did all of its work.
 """
@@ -11,205 +11,99 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from roadlake import storage
-from roadlake.errors import LakeError, MissingInput
-from roadlake.functions.codes import DEFAULT_YEAR
-from roadlake.jobs import combining, downloads, formatting, indexing, landing, sensors, upload
-from roadlake.jobs.refresh import refresh_lake
-from roadlake.layout import FUEL_FOLDER, Lake
+from roadlake.commands import COMMANDS, STREAMS
+from roadlake.errors import LakeError
+from roadlake.layout import Lake
 from roadlake.plans.definitions import named_queries
 from roadlake.session import build_session
-from roadlake.sinks.tables import replace_table
-from roadlake.sources.alerts import read_topic
 from roadlake.sources.database import ExternalTable
-from roadlake.sources.file_tree import read_tree
-from roadlake.sources.tables import read_table, stream_table
-from roadlake.streaming import cities, departments, sequences, topic
 
 log = logging.getLogger(__name__)
 
-# Each streaming job, and the tables that it takes.
-STREAMS = {
-    "ingest": (topic.ingest_alerts, ["alert_messages"]),
-    "deduplicate": (topic.deduplicate_alerts, ["alert_messages"]),
-    "hourly-counts": (cities.hourly_counts, ["alert_messages"]),
-    "surges": (cities.surges, ["alert_messages"]),
-    "city-state": (cities.city_state, ["alert_messages"]),
-    "closed-windows": (cities.closed_windows, ["alert_messages"]),
-    "incidents": (cities.incidents, ["alert_messages"]),
-    "department-days": (cities.department_days, ["alert_messages", "fuel_stations"]),
-    "escalations": (sequences.escalations, ["alert_messages"]),
-    "follow-ups": (sequences.follow_ups, ["alert_messages"]),
-    "snapshot-means": (departments.snapshot_means, ["fuel_files"]),
-    "risk-categories": (departments.risk_categories, ["accidents", "vehicles"]),
-}
 
-Arguments = argparse.Namespace
+def _settings(path: str) -> dict:
+    """Settings come from a file, so that no password shows in the list of processes."""
+    try:
+        return json.loads(Path(path).read_text("utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"cannot read {path}: {error}") from error
+
+
+def _database(path: str) -> ExternalTable:
+    options = _settings(path)
+    return ExternalTable(options.pop("format", "jdbc"), options)
+
+
+# How each parameter of a command is read. One that has a default becomes an option.
+ARGUMENTS = {
+    "lake": {"type": Lake, "help": "root folder or URI of the lake"},
+    "tables": {"help": "folder of the raw Parquet tables"},
+    "folder": {"help": "folder for the job's tables and checkpoints; reuse it to resume"},
+    "url": {"help": "address to fetch"},
+    "schemes": {"nargs": "+", "help": "schemes that addresses may have"},
+    "year": {"type": int, "help": "year of the accident files"},
+    "day": {"type": datetime.date.fromisoformat, "help": "snapshot day (default: today)"},
+    "snapshot": {"help": "snapshot folder to format (default: the latest dated one)"},
+    "bucket": {"help": "folder or URI to copy to"},
+    "store": {"type": _settings, "help": "JSON file with the bucket's endpoint and credentials"},
+    "changed_only": {"action": "store_true", "help": "skip the files that the bucket has"},
+    "database": {"type": _database, "help": "JSON file with Spark's options for the table"},
+    "job": {"choices": STREAMS},
+    "kafka": {"type": _settings, "help": "JSON file with the options of the Kafka connector"},
+    "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
+    "batch_bytes": {"type": int, "help": "take files of about this total size per batch"},
+    "name": {"help": "a name that the command 'queries' lists"},
+    "output": {"help": "Parquet table to replace by the result"},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command that ``argv`` names, show the start of its result and return the status."""
-    arguments = build_parser().parse_args(argv)
-    if arguments.command == "queries":
-        for name, query in sorted(named_queries().items()):
-            print(f"{name}: {_summary(query)}")
+    arguments = vars(build_parser().parse_args(argv))
+    name = arguments.pop("command")
+    if name == "queries":
+        for query_name, query in sorted(named_queries().items()):
+            print(f"{query_name}: {_summary(query)}")
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("roadlake").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"roadlake {arguments.command}")
+    command, shown_rows = arguments.pop("run"), arguments.pop("show")
+    spark = SparkSession.getActiveSession() or build_session(f"roadlake {name}")
     try:
-        result = arguments.run(spark, arguments)
+        result = command(spark, **arguments)
     except LakeError as error:
-        log.error("%s failed: %s", arguments.command, error)
+        log.error("%s failed: %s", name, error)
         return 1
     if result is not None:
-        result.show(arguments.show, truncate=False)
+        result.show(shown_rows, truncate=False)
     return 0
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="roadlake", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    settings = {"type": _json_file, "metavar": "FILE"}
-    known = {
-        "lake": {"type": Lake, "help": "root folder or URI of the lake"},
-        "tables": {"help": "folder of the raw Parquet tables"},
-        "folder": {"help": "folder for the job's tables and checkpoints; reuse it to resume"},
-        "url": {"help": "address to fetch"},
-        "bucket": {"help": "folder or URI to copy to"},
-        "job": {"choices": STREAMS},
-        "name": {"help": "a name that the command 'queries' lists"},
-        "source": {**settings, "help": "JSON file with the source's Spark options"},
-        "--year": {"type": int, "default": DEFAULT_YEAR, "help": "year of the accident files"},
-        "--day": {"type": datetime.date.fromisoformat, "help": "snapshot day (default: today)"},
-        "--snapshot": {"help": "snapshot folder to format (default: the latest dated one)"},
-        "--schemes": {"nargs": "+", "default": downloads.WEB_SCHEMES, "help": "allowed in URLs"},
-        "--store": {**settings, "help": "JSON file with the bucket's endpoint and credentials"},
-        "--changed-only": {"action": "store_true", "help": "skip files that the bucket has"},
-        "--kafka": {**settings, "help": "JSON file with the options of the Kafka connector"},
-        "--tables": {"help": "folder of the Parquet tables that do not come from Kafka"},
-        "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
-        "--batch-bytes": {"type": int, "help": "take files of about this total size per batch"},
-        "--output": {"help": "Parquet table to replace by the result"},
-        "--show": {"type": int, "default": combining.PREVIEW_ROWS, "help": "rows to print"},
-    }
-
-    def add(command: str, run: Callable, *names: str) -> None:
-        child = commands.add_parser(command, help=_summary(run), description=_summary(run))
-        child.set_defaults(run=run)
-        for name in (*names, "--show"):
-            child.add_argument(name, **known[name])
-
-    add("land-accidents", _land_accidents, "lake", "url", "--year", "--schemes")
-    add("land-prices", _land_prices, "lake", "url", "--day", "--schemes")
-    add("unpack", _unpack, "lake")
-    add("extract", _extract, "lake", "source")
-    add("format", _format, "lake", "--year", "--snapshot")
-    add("combine", _combine, "lake")
-    add("index", _index, "lake")
-    add("refresh", _refresh, "lake", "--year")
-    add("upload", _upload, "lake", "bucket", "--store", "--changed-only")
-    add("publish", _publish, "tables", "folder", "--kafka", "--every")
-    add("stream", _stream, "job", "folder", "--tables", "--kafka", "--every", "--batch-bytes")
-    add("query", _query, "name", "tables", "--output")
-    commands.add_parser("queries", help="List the named queries.")
+    children = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for command in COMMANDS:
+        summary = _summary(command)
+        child = children.add_parser(_dashed(command.__name__), help=summary, description=summary)
+        child.set_defaults(run=command)
+        _, *parameters = inspect.signature(command).parameters.values()
+        for parameter in parameters:
+            name, default = parameter.name, parameter.default
+            if default is parameter.empty:
+                child.add_argument(name, **ARGUMENTS[name])
+            else:
+                child.add_argument(f"--{_dashed(name)}", default=default, **ARGUMENTS[name])
+        child.add_argument("--show", type=int, default=10, help="rows of the result to print")
+    children.add_parser("queries", help="List the named queries.")
     return parser
 
 
-def _land_accidents(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Fetch the four accident files that a catalogue entry lists for a year."""
-    return downloads.land_accident_year(spark, given.lake, given.url, given.year, given.schemes)
-
-
-def _land_prices(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Fetch the price feed's archive and unpack it in a dated folder."""
-    day = given.day or datetime.date.today()
-    return downloads.land_price_snapshot(spark, given.lake, given.url, day, given.schemes)
-
-
-def _unpack(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Unpack every fuel archive of the raw zone where it lies."""
-    files = read_tree(spark, storage.file_store(spark, given.lake.raw), FUEL_FOLDER)
-    return landing.unpack_fuel_archives(files, given.lake.raw, given.lake.landing)
-
-
-def _extract(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Copy the sensor table of the source database to the raw zone as CSV."""
-    options = dict(given.source)
-    source = ExternalTable(options.pop("format", "jdbc"), options)
-    return sensors.extract(spark, source, given.lake.raw)
-
-
-def _format(spark: SparkSession, given: Arguments) -> None:
-    """Build the formatted accident and fuel tables from the raw zone."""
-    lake = given.lake
-    formatting.format_raw_zone(spark, lake.raw, lake.formatted, given.year, given.snapshot)
-
-
-def _combine(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Build the usage outputs: accidents beside the mean fuel price per department."""
-    return combining.combine_departments(spark, given.lake.formatted, given.lake.usage)
-
-
-def _index(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Rebuild the search documents from the usage output."""
-    return indexing.index_risk_documents(spark, given.lake.usage, given.lake.risk_index)
-
-
-def _refresh(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Unpack, format, combine and index a raw zone of deliveries, going on after a stop."""
-    return refresh_lake(spark, given.lake.root, given.year)
-
-
-def _upload(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Copy every file of the raw zone to a bucket."""
-    raw = storage.file_store(spark, given.lake.raw)
-    bucket = storage.file_store(spark, given.bucket, given.store)
-    report = f"{given.lake.landing}/uploads"
-    return upload.upload_tree(spark, raw, bucket, report, given.changed_only)
-
-
-def _publish(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Publish the waiting accident reports to the alert topic."""
-    reports = stream_table(spark, given.tables, "alert_outbox")
-    return topic.publish_alerts(reports, given.folder, given.every, given.kafka).finish()
-
-
-def _stream(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Run a streaming job on what has arrived since its last run, or keep it running."""
-
-    def source(name: str) -> DataFrame:
-        if name == "alert_messages" and given.kafka:
-            return read_topic(spark, given.kafka)
-        if given.tables is None:
-            raise MissingInput(f"the job reads {name}; give its folder with --tables")
-        if name == "fuel_stations":
-            return read_table(spark, given.tables, name)
-        return stream_table(spark, given.tables, name, given.batch_bytes)
-
-    job, tables = STREAMS[given.job]
-    return job(*map(source, tables), given.folder, given.every).finish()
-
-
-def _query(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Run a named query over a folder of raw tables."""
-    query = named_queries().get(given.name)
-    if query is None:
-        raise LakeError(f"there is no query named {given.name}")
-    result = query(spark, given.tables)
-    return replace_table(result, given.output) if given.output else result
-
-
-def _json_file(path: str) -> dict:
-    """Settings come from a file, so that no password shows in the list of processes."""
-    try:
-        return json.loads(Path(path).read_text("utf-8"))
-    except (OSError, ValueError) as error:
-        raise argparse.ArgumentTypeError(f"cannot read {path}: {error}") from error
+def _dashed(name: str) -> str:
+    return name.replace("_", "-")
 
 
 def _summary(function: Callable) -> str:

@@ -9,5 +9,9 @@ class MissingInput(LakeError):
     """A table, file or column that a job needs is absent."""
 
 
+class NoRecords(LakeError):
+    """The input has nothing usable, so the earlier table was kept rather than emptied."""
+
+
 class TransferFailed(LakeError):
     """Files or documents did not reach their destination."""

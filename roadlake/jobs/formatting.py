@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.errors import LakeError
+from roadlake.errors import LakeError, NoRecords
 from roadlake.functions.codes import DEFAULT_YEAR, TWO_WHEELER_CODES
 from roadlake.layout import ACCIDENTS_CLEAN, CLEAN_NAMES, FUEL_CLEAN, quarantine
 from roadlake.session import cached, side_by_side
@@ -46,7 +46,7 @@ class FormattedFuel:
     rejected_files: int
 
 
-class NoPriceRecords(LakeError):
+class NoPriceRecords(NoRecords):
     """The snapshot has no usable price, so the earlier fuel table was kept."""
 
     def __init__(self, rejected_files: int):

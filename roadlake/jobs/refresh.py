@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake import storage
+from roadlake.errors import NoRecords
 from roadlake.functions.codes import DEFAULT_YEAR
 from roadlake.functions.paths import matches, segment
 from roadlake.jobs.combining import combine_departments
@@ -83,7 +84,7 @@ def refresh_lake(
     """
     lake = Lake(root)
     if files is None:
-        files = read_tree(spark, storage.file_store(spark, lake.raw))
+        files = _read_raw_zone(spark, lake)
     run = RunLog(spark, f"{root}/runs", f"{year}-{_fingerprint(files)}")
 
     def prices() -> None:
@@ -103,6 +104,13 @@ def refresh_lake(
     return usage.join(risks, "department")
 
 
+def _read_raw_zone(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The lake's files. Those right in a year's or a day's folder count as the delivery ``.``."""
+    in_delivery = F.regexp_replace("file_path", r"\A([^/]+/[^/]+)/([^/]+)\z", "$1/./$2")
+    files = read_tree(spark, storage.file_store(spark, lake.raw))
+    return files.withColumn("file_path", in_delivery)
+
+
 def _fingerprint(files: DataFrame) -> str:
     """Changes when a file is added, removed or modified. No file's content is read for it."""
     identity = F.xxhash64("file_path", "modified_at")
@@ -129,7 +137,10 @@ def _format_deliveries(files: DataFrame, year: int, lake: Lake) -> None:
         # A line with an unreadable code still is an accident; the code becomes null.
         usable = F.col("status").isin("ok", "bad_cell")
         tables = f"{lake.unpacked}/{name}", quarantine(lake.formatted, name)
-        return replace_split(lines, usable, *tables)[0]
+        kept, _ = replace_split(lines, usable, *tables)
+        if kept.isEmpty():
+            raise NoRecords(f"no usable {name} were delivered for {year}")
+        return kept
 
     accidents, vehicles = side_by_side(
         files.sparkSession,

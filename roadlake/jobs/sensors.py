@@ -9,7 +9,7 @@ from roadlake.functions.cells import non_empty
 from roadlake.layout import SENSOR_EXTRACT
 from roadlake.operators.ranking import last_per_key
 from roadlake.session import cached, materialize, side_by_side
-from roadlake.sinks.tables import read_stored, replace_table, replacing
+from roadlake.sinks.tables import read_stored, replace_table, replacing, stored_path
 from roadlake.sources.database import ExternalTable
 from roadlake.sources.delimited import CSV_OPTIONS
 from roadlake.sources.deliveries import DELIVERY_ORDER, bad_lines, good_lines, sensor_lines
@@ -76,8 +76,9 @@ def apply_changes(copy: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def synchronise(spark: SparkSession, source: ExternalTable, copy: str) -> DataFrame:
-    """Bring the stored copy level with the source, and return the changes that this took."""
-    stored = read_stored(spark, copy, SCHEMA)
-    changes = materialize(find_changes(stored, read_source(spark, source)))
+    """Bring the stored copy, or a new one, level with the source, and return the changes."""
+    current = read_source(spark, source)
+    stored = read_stored(spark, copy, SCHEMA) if stored_path(spark, copy) else current.limit(0)
+    changes = materialize(find_changes(stored, current))
     replace_table(apply_changes(stored, changes), copy)
     return changes

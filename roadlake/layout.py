@@ -13,7 +13,8 @@ ACCIDENT_SEPARATOR = ";"
 FUEL_FOLDER = "gouv_fuel"
 FUEL_ARCHIVE = "data.zip"
 PRICE_FILE = "PrixCarburants_instantane.xml"
-SENSOR_DELIVERIES = "sensors/*/sensor_data.csv"
+SENSOR_FOLDER = "sensors"
+SENSOR_DELIVERIES = f"{SENSOR_FOLDER}/*/sensor_data.csv"
 SENSOR_EXTRACT = "sensor_data"
 
 # Tables of the formatted zone.
@@ -82,3 +83,8 @@ class Lake:
     def risk_index(self) -> str:
         """The bulk files of the search index on departments."""
         return f"{self.root}/search/{RISK_INDEX}"
+
+    @property
+    def accident_index(self) -> str:
+        """The bulk files of the search index on single accidents."""
+        return f"{self.root}/search/accidents"

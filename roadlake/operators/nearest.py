@@ -119,7 +119,7 @@ def _depth_needed(
 def _summarise_children(
     sites: DataFrame, keys: Sequence[str], width: float, child_width: float
 ) -> DataFrame:
-    """Size, box and witness of every occupied cell of the next level, with the cell that holds it."""
+    """Size, box and witness of every occupied cell of the next level, with its parent cell."""
     return sites.groupBy(*keys, *_cell(width, "_cell"), *_cell(child_width, "_child")).agg(
         F.count("*").alias("_sites"),
         *[F.min(f"_site_{axis}").alias(f"_low_{axis}") for axis in AXES],

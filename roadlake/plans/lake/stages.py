@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlake.errors import NoRecords
 from roadlake.functions.means import shown_price
 from roadlake.jobs import combining, formatting, indexing
 from roadlake.jobs.refresh import refresh_lake
@@ -21,16 +22,16 @@ from roadlake.views.departments import accident_totals_from_raw, fuel_means
 log = logging.getLogger(__name__)
 
 
-def _empty_without_prices(schema: str) -> Callable:
-    """Let a query answer with no departments, and log the failure, where its job finds no price."""
+def _empty_without_records(schema: str) -> Callable:
+    """Let a query answer with no departments, and log the failure, where its job has no input."""
 
     def decorate(query: Callable) -> Callable:
         @wraps(query)
         def answer(spark: SparkSession, data_dir: str) -> DataFrame:
             try:
                 return query(spark, data_dir)
-            except formatting.NoPriceRecords as failure:
-                log.error("the fuel table was not written: %s", failure)
+            except NoRecords as failure:
+                log.error("a formatted table was not written: %s", failure)
                 return spark.createDataFrame([], schema)
 
         return answer
@@ -38,7 +39,7 @@ def _empty_without_prices(schema: str) -> Callable:
     return decorate
 
 
-@_empty_without_prices(SCHEMAS[FUEL_CLEAN])
+@_empty_without_records(SCHEMAS[FUEL_CLEAN])
 def format_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formatted fuel table: the mean price per department in the latest XML snapshot.
 
@@ -58,7 +59,7 @@ def format_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
         outcomes = formatting.format_raw_zone(spark, data_dir, _new_lake(spark).formatted)
     except formatting.FormatFailed as failure:
         outcomes = failure.outcomes
-        if not all(isinstance(each.error, formatting.NoPriceRecords | None) for each in outcomes):
+        if not all(isinstance(each.error, NoRecords | None) for each in outcomes):
             raise
     columns = ("dataset", "status", "source_records", "rows_written", "rejected_files")
     return spark.createDataFrame(
@@ -66,7 +67,7 @@ def format_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@_empty_without_prices(SCHEMAS[FINAL_OUTPUT])
+@_empty_without_records(SCHEMAS[FINAL_OUTPUT])
 def combine_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage table: two-wheeler accidents, mean weather code and fuel price per department.
 
@@ -77,7 +78,7 @@ def combine_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return combining.combine_departments(spark, lake.formatted, lake.usage)
 
 
-@_empty_without_prices(SCHEMAS[RISK_INDEX])
+@_empty_without_records(SCHEMAS[RISK_INDEX])
 def index_risk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search index's documents: one per department, with its risk category.
 
@@ -88,7 +89,7 @@ def index_risk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexing.index_risk_documents(spark, lake.usage, lake.risk_index)
 
 
-@_empty_without_prices(f"{SCHEMAS[FINAL_OUTPUT]}, risk_category string")
+@_empty_without_records(f"{SCHEMAS[FINAL_OUTPUT]}, risk_category string")
 def lake_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage rows and risk categories after a whole refresh from the landed bytes.
 
@@ -131,8 +132,7 @@ def accident_search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     time.
     """
     tables = read_tables(spark, data_dir, "accidents", "vehicles", "road_users", "road_places")
-    index = f"{scratch_folder(spark, 'search')}/accidents"
-    return indexing.index_accident_documents(*tables, index)
+    return indexing.index_accident_documents(*tables, _new_lake(spark).accident_index)
 
 
 def _new_lake(spark: SparkSession) -> Lake:

@@ -17,7 +17,7 @@ TARGETS = {
     "usager": USERS_FILE,
 }
 
-RESOURCES_SCHEMA = "array<struct<title: string, url: string, format: string>>"
+RESOURCE_SCHEMA = "title string, url string, format string"
 HTTP_OK = 200
 
 
@@ -41,11 +41,12 @@ def parse_answers(answers: DataFrame, year: int) -> DataFrame:
     problem = F.when(F.col("http_status") != HTTP_OK, "http_error").when(
         ~is_object(body, parsed), "malformed"
     )
-    # Read as a variant first, an element of the wrong shape spoils only itself and not the list.
-    listed = F.when(F.col("problem").isNull(), parsed["resources"].try_cast(RESOURCES_SCHEMA))
-    normalised = F.transform(F.coalesce(listed, F.array()), _normalised)
+    # Elements are parsed one by one, so that one of the wrong shape spoils only itself.
+    listed = F.coalesce(F.when(F.col("problem").isNull(), parsed["resources"]), F.array())
+    resources = F.transform(listed, lambda element: F.from_json(element, RESOURCE_SCHEMA))
+    normalised = F.transform(resources, _normalised)
     return (
-        with_computed(answers, parsed=parse_object(body, "resources variant"))
+        with_computed(answers, parsed=parse_object(body, "resources array<string>"))
         .withColumn("problem", problem)
         .transform(with_computed, resources=F.transform(normalised, partial(_classified, year)))
         .drop("parsed")

@@ -43,8 +43,8 @@ def test_from_the_publishers_to_the_index_and_the_bucket(tmp_path, awkward_dir):
     local = ("--schemes", "file")
     assert run("land-accidents", lake, (site / "entry").as_uri(), *local) == 0
     assert run("land-prices", lake, (site / "feed").as_uri(), "--day", "2024-01-02", *local) == 0
-    assert run("extract", lake, tmp_path / "source.json") == 0
-    for stage in ("format", "combine", "index"):
+    assert run("extract-sensors", lake, tmp_path / "source.json") == 0
+    for stage in ("format-tables", "combine", "index"):
         assert run(stage, lake) == 0
     assert json_lines(lake / "search" / "department_risk" / "bulk")[1:] == [DOCUMENT]
 
@@ -54,21 +54,45 @@ def test_from_the_publishers_to_the_index_and_the_bucket(tmp_path, awkward_dir):
     assert {"gouv_accidents/2023/usagers.csv", "gouv_fuel/2024-01-02/data.zip"} <= set(objects)
 
 
-def test_a_folder_of_deliveries_is_refreshed_and_unpacked(tmp_path):
+def test_a_folder_of_deliveries_is_refreshed_and_unpacked(spark, tmp_path):
     deliveries = {
         "gouv_accidents/2023/lot-1/caracteristiques.csv": CHARACTERISTICS,
-        "gouv_accidents/2023/lot-2/vehicules.csv": VEHICLES,
+        "gouv_accidents/2023/vehicules.csv": VEHICLES,
         "gouv_fuel/2024-01-02/lot-1/data.zip": ARCHIVE,
     }
     write_files(tmp_path / "raw", deliveries)
     assert run("refresh", tmp_path) == 0
     assert json_lines(tmp_path / "search" / "department_risk" / "bulk")[1:] == [DOCUMENT]
+    assert run("refresh", tmp_path, "--year", 2019) == 1
+    assert spark.read.parquet(str(tmp_path / "formatted" / "accidents_clean")).count() == 602
     assert run("unpack", tmp_path) == 0
     assert f"gouv_fuel/2024-01-02/lot-1/{PRICE_FILE}" in files_below(tmp_path / "raw")
 
 
+def test_the_tables_beside_the_chain_are_kept_up(spark, tmp_path, awkward_dir):
+    lake, database = tmp_path / "lake", tmp_path / "database.json"
+    files = {
+        "database.json": json.dumps({"format": "parquet", "path": str(tmp_path / "readings")}),
+        "lake/raw/sensors/lot/sensor_data.csv": "id,location,value\n1,a,42\n2,b,10",
+        "lake/raw/gouv_accidents/2023/lot/caracteristiques.csv": "Num_Acc;dep\n1;13\n9999;75",
+    }
+    write_files(tmp_path, files)
+    for command in ("load-sensors", "sync-sensors"):
+        assert run(command, lake, database) == 0
+    for command in ("merge-corrections", "validate-accidents", "index-accidents", "merge-prices"):
+        assert run(command, lake, awkward_dir) == 0
+
+    def count(table):
+        return spark.read.parquet(str(lake / "formatted" / table)).count()
+
+    assert count("sensors") == 2
+    accidents = count("accidents_valid") + count("quarantine/accidents")
+    assert count("accidents_corrected") == accidents + 1
+    assert count("current_prices") and json_lines(lake / "search" / "accidents" / "bulk")
+
+
 def test_a_failed_job_ends_with_a_failure_status(tmp_path, caplog):
-    assert run("format", tmp_path) == 1
+    assert run("format-tables", tmp_path) == 1
     assert run("combine", tmp_path) == 1
     assert run("refresh", tmp_path) == 1
     assert run("stream", "surges", tmp_path) == 1

@@ -147,10 +147,10 @@ def test_resources_are_classified_by_their_first_keyword(spark, tmp_path):
         {"title": "véhicules", "url": "u/usagers-2023.csv"},
         {"title": "lieux 2022", "url": "u/VEH.CSV", "format": None},
     ]
-    write_files(tmp_path, {"roads.json": json.dumps({"resources": resources}, indent=1)})
-    (answer,) = catalogue.parse_answers(
-        catalogue.read_answer_files(spark, str(tmp_path)), 2023
-    ).collect()
+    body = json.dumps({"resources": resources}, indent=1)
+    write_files(tmp_path, {"roads.json": body.replace('"CSV"', '"CSV", "format": "CSV"')})
+    answers = catalogue.read_answer_files(spark, str(tmp_path))
+    (answer,) = catalogue.parse_answers(answers, 2023).collect()
     assert (answer.dataset, answer.problem) == ("roads", None)
     assert [(each.is_year, each.is_csv, each.target) for each in answer.resources] == [
         (True, True, "caracteristiques.csv"),
