@@ -5,6 +5,8 @@ Only direct children count. A file is accepted or rejected whole: half of a cut-
 tilt the department means unnoticed.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,22 @@ _FILE_SCHEMA = f"pdv array<struct<{STATION_SCHEMA}>>, {_END_MARK} string, _corru
 # What may stand before and after the root: white space, comments and processing instructions.
 _OUTSIDE_ROOT = r"(?:[ \t\r\n]++|<!--(?:[^-]++|-(?!-))*+-->|<\?(?!xml\s)(?>.*?\?>))*+"
 
+_PRICE_ENTRIES = """
+    flatten(transform(usable, station -> transform(
+        coalesce(station.prix, array()),
+        price -> struct(
+            station._id AS station, station._cp AS cp, price._nom AS fuel, price._valeur AS valeur
+        )
+    )))"""
+
+_STATUS = """
+    CASE
+        WHEN xml_text IS NULL OR xml_text = '' THEN 'empty'
+        WHEN listed IS NULL THEN 'malformed'
+        WHEN bad_prices > 0 THEN 'bad_price'
+        ELSE 'ok'
+    END"""
+
 
 def latest_folder(files: DataFrame, before: str | None = None) -> str | None:
     """The greatest ``folder`` name that is a date, or the greatest such name ``before`` another.
@@ -46,30 +64,21 @@ def parse_files(files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
     ``records`` lists the filled prices of the stations that have a usable postal code. It is null,
     like the counts of stations and prices beside it, where the file could not be read.
     """
-    text = F.col("xml_text")
-    usable = F.filter("listed", lambda station: F.length(station["_cp"]) >= 2)
     bad = F.filter("records", lambda entry: ~is_plain_decimal(entry["valeur"]))
-    filled = F.array_size("records")
-    status = (
-        F.when(text.isNull() | (text == ""), "empty")
-        .when(F.col("stations").isNull(), "malformed")
-        .when(F.col("bad_prices") > 0, "bad_price")
-        .otherwise("ok")
-    )
     return (
-        with_computed(files, listed=_listed_stations(text, piece_chars))
-        .withColumn("usable", usable)
-        .withColumn("entries", F.flatten(F.transform("usable", _price_entries)))
-        .transform(with_computed, records=F.filter("entries", lambda entry: entry["valeur"] != ""))
-        .withColumns({"stations": F.array_size("listed"), "bad_prices": F.array_size(bad)})
-        .select(
+        with_computed(files, listed=_listed_stations(piece_chars))
+        .selectExpr("*", "filter(listed, station -> length(station._cp) >= 2) AS usable")
+        .selectExpr("*", f"{_PRICE_ENTRIES} AS entries")
+        .transform(with_computed, records=F.expr("filter(entries, entry -> entry.valeur != '')"))
+        .withColumn("bad_prices", F.array_size(bad))
+        .selectExpr(
             *files.columns,
-            status.alias("status"),
+            f"{_STATUS} AS status",
             "records",
-            "stations",
-            (F.col("stations") - F.array_size("usable")).alias("skipped_stations"),
-            (F.array_size("entries") - filled).alias("blank_prices"),
-            (filled - F.col("bad_prices")).alias("good_prices"),
+            "array_size(listed) AS stations",
+            "array_size(listed) - array_size(usable) AS skipped_stations",
+            "array_size(entries) - array_size(records) AS blank_prices",
+            "array_size(records) - bad_prices AS good_prices",
             "bad_prices",
         )
     )
@@ -101,8 +110,9 @@ def rejected_files(parsed: DataFrame, *kept: str) -> DataFrame:
     return parsed.where(F.col("status") != "ok").select(*kept, F.col("status").alias("reason"))
 
 
-def _listed_stations(text: Column, piece_chars: int) -> Column:
-    """The stations under a file's root; null unless the file is well-formed.
+@cache
+def _listed_stations(piece_chars: int) -> Column:
+    """The stations under the root of ``xml_text``; null unless the file is well-formed.
 
     A piece that is well-formed proves that the cut after it lay between two children of the root.
     Where a piece before the last is not, the cut may be to blame, and the file is read uncut.
@@ -113,6 +123,7 @@ def _listed_stations(text: Column, piece_chars: int) -> Column:
         settled = F.forall(before_last, lambda stations: stations.isNotNull())
         return F.when(settled, pieces).otherwise(_stations_of_each(texts))
 
+    text = F.col("xml_text")
     attempts = F.array(_cut_up(text, piece_chars), F.array(text))
     unread = F.lit(None).cast(f"array<array<struct<{STATION_SCHEMA}>>>")
     return F.flatten(F.aggregate(attempts, unread, read_unless_settled))
@@ -137,18 +148,6 @@ def _stations_of_each(texts: Column) -> Column:
     return F.transform(documents, stations)
 
 
-def _price_entries(station: Column) -> Column:
-    return F.transform(
-        F.coalesce(station["prix"], F.array()),
-        lambda price: F.struct(
-            station["_id"].alias("station"),
-            station["_cp"].alias("cp"),
-            price["_nom"].alias("fuel"),
-            price["_valeur"].alias("valeur"),
-        ),
-    )
-
-
 def _mark_end(text: Column) -> Column:
     """Put a marker element before the tag that ends the text.
 
