@@ -42,6 +42,6 @@ def is_string(text: Column, parsed: Column, name: str) -> Column:
 def _is_sole_object(text: Column) -> Column:
     """Read as the start of a list, a sole object leaves the second place to its own checksum."""
     checksum = F.crc32(text)
-    listed = F.concat(F.lit("["), text, F.lit(',{"_checksum":'), checksum, F.lit("}]"))
-    pair = F.from_json(listed, "array<struct<_checksum bigint>>", _STANDARD_JSON)
-    return text.rlike(r"\A\s*\{") & (F.get(pair, 1)["_checksum"] == checksum)
+    listed = F.concat(F.lit("["), text, F.lit(',{"_crc":'), checksum, F.lit("}]"))
+    pair = F.from_json(listed, "array<struct<_crc bigint>>", _STANDARD_JSON)
+    return text.rlike(r"\A\s*\{") & (F.get(pair, 1)["_crc"] == checksum)

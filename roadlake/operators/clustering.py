@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.operators.joins import attach
-from roadlake.session import materialize, spread
+from roadlake.session import materialize, scratch_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def cluster_points(points: DataFrame, keys: Sequence[str], clusters: int) -> Dat
 
     def refined(model: DataFrame) -> DataFrame:
         step = _cluster_means(with_points(model), clusters)
-        return materialize(_next_model(model, step, clusters))
+        return scratch_table(_next_model(model, step, clusters))
 
     model = refined(materialize(_starting_model(with_points(boxes), clusters)))
     for _ in range(MAX_STEPS):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.operators.joins import attach
-from roadlake.session import materialize
+from roadlake.session import materialize, scratch_table
 
 LINKS_PER_TASK = 250_000
 
@@ -44,7 +44,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     labels, and the smaller graph so formed is solved in the same way. Each link is listed from
     both ends, so a node meets its neighbours and long chains halve with every contraction.
     """
-    links = materialize(links.select("left", "right").where(F.col("left") != F.col("right")))
+    links = scratch_table(links.select("left", "right").where(F.col("left") != F.col("right")))
     tasks = max(1, math.ceil(2 * links.count() / links_per_task))
     contracted = (
         links.union(links.select("right", "left"))

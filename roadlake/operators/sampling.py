@@ -2,24 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlake.operators.joins import with_group_total
-from roadlake.operators.ordered import total, with_preceding
+from roadlake.operators.joins import attach
+from roadlake.session import materialize
 
+# A stratum is cut into 2**12 buckets by the leading bits of its rows' hashes.
+BUCKET_BITS = 12
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], key: str, one_in: int) -> DataFrame:
+
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], key: str, one_in: int, bucket_bits: int = BUCKET_BITS
+) -> DataFrame:
     """Exactly one in ``one_in`` rows of each stratum, rounded up, each with its ``weight``.
 
     Rows are drawn in the order of their unique key's hash, so a rerun draws the same ones, whatever
-    the order or partitioning of the input.
+    the order or partitioning of the input. No stratum is sorted: counts tell how many rows each
+    bucket must give, and only the buckets that give any are ranked, each on its own.
     """
-    one = F.lit(1)
-    ranked = with_preceding(rows, strata, [F.xxhash64(key), key], _place=total(one))
-    drawn = F.ceil(F.col("_size") / one_in)
+    lot, bucket = F.xxhash64(key), ["_stratum", "_bucket"]
+    placing = {"_stratum": F.struct(*strata), "_bucket": F.shiftright(lot, 64 - bucket_bits)}
+    bucketed = materialize(rows).withColumns(placing)
+
+    stratum = Window.partitionBy("_stratum")
+    size = F.sum("count").over(stratum)
+    drawn = F.ceil(size / one_in)
+    in_earlier_buckets = F.sum("count").over(stratum.orderBy("_bucket")) - F.col("count")
+    quotas = materialize(
+        bucketed.groupBy(*bucket)
+        .count()
+        .withColumns({"_quota": drawn - in_earlier_buckets, "weight": size / drawn})
+        .where(F.col("_quota") > 0)
+        .drop("count")
+    )
     return (
-        with_group_total(ranked, strata, one, "_size")
-        .where(F.col("_place") < drawn)
-        .select(*rows.columns, (F.col("_size") / drawn).alias("weight"))
+        attach(bucketed, quotas, bucket, lookup_rows=quotas.count())
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*bucket).orderBy(lot, key)))
+        .where(F.col("_place") <= F.col("_quota"))
+        .select(*rows.columns, "weight")
     )

@@ -73,6 +73,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for what a loop carries from step to step.
+
+    A checkpoint inherits its plan's estimate of size, which the joins of a loop multiply at every
+    step until it means nothing. A written table has its true size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
     """Keep ``rows`` in the cache while several actions read them.

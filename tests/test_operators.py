@@ -1,6 +1,7 @@
 """The operators against plain versions, with their groups really cut over several partitions."""
 
 import math
+import re
 from collections import Counter
 from random import Random
 
@@ -107,10 +108,15 @@ def test_gaps_are_filled_with_zeros(spark):
     assert tuples(filled) == [(None, 1, 4), (None, 2, 0), ("a", 1, 0), ("a", 2, 7)]
 
 
-def test_a_sample_does_not_depend_on_the_order_of_rows(readings):
+@pytest.mark.parametrize("bucket_bits", [1, 5, 12])
+def test_a_sample_is_the_least_hashes_whatever_the_order_of_rows(readings, bucket_bits):
+    lots = tuples(readings.withColumn("lot", F.xxhash64("step")), "lot", "key", "step")
+    strata = grouped((key, step) for _, key, step in lots)
     shuffled = readings.orderBy(F.desc("value")).repartition(3)
-    first, second = (stratified_sample(rows, ["key"], "step", 10) for rows in (readings, shuffled))
-    assert_same_rows(first, second)
+    sample = stratified_sample(shuffled, ["key"], "step", 10, bucket_bits)
+    assert grouped(tuples(sample, "key", "step")) == {
+        key: sorted(steps[: math.ceil(len(steps) / 10)]) for key, steps in strata.items()
+    }
 
 
 def test_components_cross_the_borders_of_tasks(spark):
@@ -171,6 +177,14 @@ def test_clusters_find_separate_clouds_and_never_outnumber_the_points(spark):
     assert set(found[None]) == {(1.0, 1), (2.0, 2)}
 
 
+def test_size_estimates_do_not_grow_with_the_steps_of_clustering(spark, monkeypatch, capsys):
+    monkeypatch.setattr("roadlake.operators.clustering.MAX_STEPS", 4)
+    monkeypatch.setattr("roadlake.operators.clustering.SETTLED_SHARE", 2)
+    points = spark.range(50).select(F.rand(1).alias("x"), F.rand(2).alias("y"))
+    cluster_points(points, [], 3).explain("cost")
+    assert not re.search(r"sizeInBytes=[0-9.]+E\+", capsys.readouterr().out)
+
+
 def test_levels_are_not_moved_by_a_unit_that_joins(spark):
     rows = [("g", 1, 1, 1.0), ("g", 1, 2, 1.0), ("g", 2, 2, 4.0), ("g", 3, 9, 7.0)]
     levels = period_levels(frame(spark, "group string, unit int, period int, value double", rows))
