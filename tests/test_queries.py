@@ -1,5 +1,8 @@
 """Every query with one right answer, against its SQL or its plain Python version."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from roadlake.plans.definitions import duckdb_sql, named_queries
@@ -22,3 +25,8 @@ def test_query_agrees_with_plain_python(answers, name, data_dir):
 
 def test_no_query_goes_unchecked():
     assert set(QUERIES) == {*STATEMENTS, *brute_force.QUERIES, *test_estimates.CHECKS}
+
+
+def test_no_query_goes_undocumented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert set(re.findall(r"(?m)^\| `(\w+)`", guide)) == set(QUERIES)

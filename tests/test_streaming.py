@@ -71,7 +71,9 @@ def run_in_batches(spark, name: str, data_dir: str, root: Path):
 @pytest.fixture(scope="module")
 def runs(spark, awkward_dir, tmp_path_factory):
     """Each job's result and folder after its last batch, as a future."""
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        # The third batch then writes the upsert tables in full.
+        patch.setattr("roadlake.streaming.tables.FULL_EVERY", 2)
         folders = {name: tmp_path_factory.mktemp(name) for name in JOBS}
         yield {
             name: pool.submit(run_in_batches, spark, name, awkward_dir, folder)
