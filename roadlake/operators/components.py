@@ -12,6 +12,7 @@ from roadlake.operators.joins import attach
 from roadlake.session import materialize, scratch_table
 
 LINKS_PER_TASK = 250_000
+LABELS = "node bigint, component bigint"
 
 
 def least_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -45,16 +46,15 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     both ends, so a node meets its neighbours and long chains halve with every contraction.
     """
     links = scratch_table(links.select("left", "right").where(F.col("left") != F.col("right")))
-    tasks = max(1, math.ceil(2 * links.count() / links_per_task))
-    contracted = (
+    tasks = math.ceil(2 * links.count() / links_per_task)
+    if tasks <= 1:
+        return links.coalesce(1).mapInArrow(_contract, LABELS)
+
+    contracted = materialize(
         links.union(links.select("right", "left"))
         .repartitionByRange(tasks, "left", "right")
-        .mapInArrow(_contract, "node bigint, component bigint")
+        .mapInArrow(_contract, LABELS)
     )
-    if tasks == 1:
-        return contracted
-
-    contracted = materialize(contracted)
     labels = contracted.groupBy("node").agg(F.min("component").alias("label"))
     between_labels = (
         attach(contracted, labels, ["node"])
