@@ -8,8 +8,18 @@ from pyspark.sql import functions as F
 
 from roadlake.llm.decontamination import contamination
 from roadlake.llm.exact_repeats import remove_exact_repeats
+from roadlake.llm.jaccard import jaccard_join
+from roadlake.llm.packing import cut_pieces, pack_pieces
+from roadlake.llm.passages import remove_repeated_passages
+from roadlake.llm.quality import fit_quality, held_out, score_quality
 from roadlake.llm.secret_scan import CERTAIN_KINDS, scan_secrets
 from roadlake.llm.tables import read_corpus
+from roadlake.llm.token_counts import count_tokens
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without its passages of 50 words or more that nearly repeat an earlier one."""
+    return remove_repeated_passages(read_corpus(spark, data_dir))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +68,32 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         F.size("near_item_ids").cast("long").alias("n_near_items"),
     )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document sits in sequences of 2,048 tokens."""
+    return pack_pieces(cut_pieces(read_corpus(spark, data_dir), capacity=2048), capacity=2048)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that share 85% of their four-word shingles, directly or in a chain."""
+    return jaccard_join(read_corpus(spark, data_dir), shingle_words=4, threshold=0.85)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens each document has under a unigram model of the default vocabulary."""
+    return count_tokens(read_corpus(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of the held-out ones."""
+    docs = read_corpus(spark, data_dir)
+    field = fit_quality(docs, read_corpus(spark, data_dir, "labels").where(~held_out()))
+    return score_quality(docs, field).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        F.size("lines").alias("n_lines"),
+        F.size(F.filter("lines", lambda good: good < 0.5)).alias("n_bad_lines"),
+    )

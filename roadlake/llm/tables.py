@@ -10,7 +10,13 @@ from roadlake.operators.joins import attach
 from roadlake.session import scratch_folder
 from roadlake.sources.tables import table_path
 
-DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+DOCUMENT_COLUMNS = {
+    "doc_id": "bigint",
+    "text": "string",
+    "lang": "string",
+    "source": "string",
+    "n_chars": "bigint",
+}
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -23,6 +29,15 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def as_documents(docs: DataFrame) -> DataFrame:
+    """Exactly the columns of the ``documents`` table; those that are missing are null."""
+    columns = [
+        (F.col(name) if name in docs.columns else F.lit(None)).cast(kind).alias(name)
+        for name, kind in DOCUMENT_COLUMNS.items()
+    ]
+    return docs.select(*columns)
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Just ``doc_id``, as a long, and ``text``, which is never null."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))

@@ -47,6 +47,15 @@ def texts_of(column: pa.Array | pa.ChunkedArray) -> Texts:
     return Texts(np.append(data, np.full(8, ord("\n"), np.uint8)), bounds[:-1], bounds[1:] - 1)
 
 
+def split_lines(texts: Texts) -> tuple[Texts, np.ndarray]:
+    """The lines that are not empty, as texts over the same bytes, and how many each text has."""
+    ends = np.flatnonzero(texts.data == ord("\n"))
+    starts = np.append(0, ends[:-1] + 1)
+    starts, ends = starts[ends > starts], ends[ends > starts]
+    counts = np.diff(np.searchsorted(starts, texts.starts), append=len(starts))
+    return Texts(texts.data, starts, ends), counts
+
+
 def split_words(texts: Texts) -> Words:
     """The runs between ASCII white space. Their hashes take A to Z as a to z."""
     raw = texts.data.tobytes()
