@@ -57,7 +57,7 @@ def _repeats(hashes: np.ndarray, scopes: np.ndarray) -> np.ndarray:
 
 
 def line_features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features and the characters of each line with a word, and how many lines a text has."""
+    """The own features and the length of each line with a word, and how many lines a text has."""
     lines, counts = split_lines(texts)
     words, rows = split_words(lines), owners(counts)
     worded = np.flatnonzero(words.counts)
@@ -89,12 +89,15 @@ def line_features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ]
     )
     own *= (n_chars / (n_chars + TELLING_CHARS))[:, None]
+    return own, n_chars, np.bincount(rows, minlength=len(counts))
 
-    adjacent = (rows[1:] == rows[:-1])[:, None]
+
+def with_neighbours(own: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A constant, each line's own features, and those of the lines beside it in its chain."""
+    adjacent = (np.diff(owners(lengths)) == 0)[:, None]
     before, after = np.zeros_like(own), np.zeros_like(own)
     before[1:], after[:-1] = own[:-1] * adjacent, own[1:] * adjacent
-    features = np.column_stack([np.ones(len(rows)), own, before, after])
-    return features, n_chars, np.bincount(rows, minlength=len(counts))
+    return np.column_stack([np.ones(len(own)), own, before, after])
 
 
 def _chains(docs: pa.Table, chain_lines: int) -> dict:
@@ -106,7 +109,7 @@ def _chains(docs: pa.Table, chain_lines: int) -> dict:
     return {
         "lot": mix((docs["lot"].to_numpy()[rows] ^ number).view(np.uint64)).view(np.int64),
         "label": docs["label"].take(rows),
-        "features": blobs(features.astype(np.float32).ravel(), lengths * N_FEATURES),
+        "features": blobs(features.astype(np.float32).ravel(), lengths * OWN_FEATURES),
     }
 
 
@@ -143,10 +146,11 @@ def fit_quality(
     chains = chains.distinct().orderBy("lot").limit(max_chains).toArrow().sort_by("lot")
 
     features, sizes = unblob(chains["features"], np.float32)
-    lengths = sizes // N_FEATURES
+    lengths = sizes // OWN_FEATURES
+    spliced = np.add.reduceat(lengths, np.arange(0, len(lengths), 2))
     return fit_field(
-        features.reshape(-1, N_FEATURES).astype(float),
-        np.add.reduceat(lengths, np.arange(0, len(lengths), 2)),
+        with_neighbours(features.reshape(-1, OWN_FEATURES), spliced),
+        spliced,
         np.repeat(chains["label"].to_numpy(), lengths),
         ChainField(PRIOR_ODDS * np.eye(N_FEATURES)[0], np.zeros((2, 2))),
         ridge,
@@ -163,7 +167,7 @@ def rate(text: Column, field: ChainField) -> Column:
         rated = []
         for batch in sized_batches([pa.record_batch({"text": texts})], SCORED_BYTES):
             features, n_chars, counts = line_features(texts_of(batch["text"]))
-            good, rows = field.marginals(features, counts), owners(counts)
+            good, rows = field.marginals(with_neighbours(features, counts), counts), owners(counts)
             sums = [np.bincount(rows, weights, len(counts)) for weights in (good * n_chars, n_chars)]
             fields = [sums[0] / np.maximum(sums[1], 1), lists(good, counts)]
             rated.append(pa.StructArray.from_arrays(fields, ["score", "lines"]))
