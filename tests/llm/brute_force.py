@@ -101,7 +101,7 @@ def shingle_set(words: tuple[str, ...], width: int) -> frozenset:
     return frozenset(words[start : start + width] for start in starts)
 
 
-def jaccard_components(docs: list[tuple], width: int, percent: int) -> list[dict]:
+def jaccard_components(docs: list[tuple], width: int, percent: int, count_links: bool) -> list[dict]:
     sets = [shingle_set(spaced_words(text), width) for _, text in docs]
     ids = [doc_id for doc_id, _ in docs]
     parent, links = {doc_id: doc_id for doc_id in ids}, Counter()
@@ -120,7 +120,8 @@ def jaccard_components(docs: list[tuple], width: int, percent: int) -> list[dict
                 low, high = sorted([root(ids[one]), root(ids[other])])
                 parent[high] = low
     return [
-        {"doc_id": doc_id, "n_shingles": len(sets[n]), "component_id": root(doc_id), "n_links": links[n]}
+        {"doc_id": doc_id, "n_shingles": len(sets[n]), "component_id": root(doc_id)}
+        | ({"n_links": links[n]} if count_links else {})
         for n, doc_id in enumerate(ids)
     ]
 

@@ -1,9 +1,21 @@
 """Every query agrees with its brute-force version on sample, odd and empty tables."""
 
+import zlib
+
+from tokenizers import Tokenizer
+
 from roadlake.llm import queries
 from tests.llm import brute_force
-from tests.llm.corpus import pairs
-from tests.support import assert_same_rows
+from tests.llm.corpus import pairs, tokenizer_file
+from tests.llm.test_packing import assert_gapless
+from tests.llm.test_passages import assert_sound_and_complete
+from tests.llm.test_token_counts import unigram_counts
+from tests.support import assert_same_rows, rows_of
+
+
+def test_repeated_passages(spark, corpus_dir):
+    found = rows_of(queries.repeated_passages(spark, corpus_dir))
+    assert_sound_and_complete(found, pairs(corpus_dir))
 
 
 def test_secret_spans(spark, corpus_dir):
@@ -16,7 +28,36 @@ def test_exact_repeats(spark, corpus_dir):
     assert_same_rows(found, brute_force.exact_repeats(pairs(corpus_dir)))
 
 
+def test_packed_pieces(spark, corpus_dir):
+    found = rows_of(queries.packed_pieces(spark, corpus_dir))
+    expected = brute_force.pieces(pairs(corpus_dir), Tokenizer.from_file(tokenizer_file()), 2048)
+    n_sequences = assert_gapless(found, 2048)
+    assert n_sequences <= 1.02 * sum(row["length"] for row in found) / 2048 + 1
+    seats = "sequence_id", "offset"
+    assert_same_rows([{k: v for k, v in row.items() if k not in seats} for row in found], expected)
+
+
 def test_benchmark_overlap(spark, corpus_dir):
     found = queries.benchmark_overlap(spark, corpus_dir).drop("n_near_items")
     expected = brute_force.benchmark_overlap(pairs(corpus_dir), pairs(corpus_dir, "benchmark"))
     assert_same_rows(found, expected)
+
+
+def test_near_duplicate_groups(spark, corpus_dir):
+    expected = brute_force.jaccard_components(pairs(corpus_dir), 4, 85, count_links=False)
+    assert_same_rows(queries.near_duplicate_groups(spark, corpus_dir), expected)
+
+
+def test_token_counts(spark, corpus_dir):
+    found = queries.token_counts(spark, corpus_dir)
+    assert_same_rows(found, unigram_counts(pairs(corpus_dir)))
+
+
+def test_quality_scores(spark, corpus_dir):
+    found = rows_of(queries.quality_scores(spark, corpus_dir))
+    ids = [doc_id for doc_id, _ in pairs(corpus_dir)]
+    assert sorted((row["doc_id"] for row in found), key=str) == sorted(ids, key=str)
+    for row in found:
+        kept_back = row["doc_id"] is not None and zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2
+        assert row["held_out"] == kept_back
+        assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7)
