@@ -13,5 +13,9 @@ class NoRecords(LakeError):
     """The input has nothing usable, so the earlier table was kept rather than emptied."""
 
 
+class NotSettled(LakeError):
+    """An iterative fit ran out of steps, so it has no result to give."""
+
+
 class TransferFailed(LakeError):
     """Files or documents did not reach their destination."""

@@ -5,7 +5,6 @@ Here each group is first summed up on a grid of fixed size, small enough to try
 The best start is then refined over all points by ordinary aggregations.
 """
 
-import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,14 +12,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlake.errors import NotSettled
 from roadlake.operators.joins import attach
 from roadlake.session import materialize, scratch_table, spread
 
-log = logging.getLogger(__name__)
-
 GRID_CELLS = 96
 STARTS = 8
-MAX_STEPS = 60
+STEPS_PER_START = 60
+MAX_STEPS = 1000
 SETTLED_SHARE = 0.99
 
 
@@ -29,7 +28,8 @@ def cluster_points(points: DataFrame, keys: Sequence[str], clusters: int) -> Dat
 
     A group gets fewer than ``clusters`` only if it has fewer distinct points. Adds ``centre_x`` and
     ``centre_y``, the mean of the row's cluster, and ``cluster``, its number from 1 in the order of
-    the means. Refining ends once 99% of all points lie nearest their own mean.
+    the means. Refining ends once 99% of all points lie nearest their own mean; if ``MAX_STEPS`` do
+    not get there, ``NotSettled`` is raised.
     """
     columns = points.columns
     points = materialize(points.withColumn("_group", F.struct(F.lit(0), *keys)))
@@ -54,7 +54,7 @@ def cluster_points(points: DataFrame, keys: Sequence[str], clusters: int) -> Dat
         if _has_settled(model):
             break
     else:
-        log.warning("clusters were still moving after %d steps", MAX_STEPS)
+        raise NotSettled(f"the clusters were still moving after {MAX_STEPS} steps")
 
     # The last step has only confirmed the one before it, whose clusters and means are returned.
     return (
@@ -82,7 +82,7 @@ def best_centres(cells: np.ndarray, weights: np.ndarray, clusters: int) -> np.nd
         while len(centres) < clusters and odds.sum() > 0:
             centres = np.vstack([centres, cells[random.choice(len(cells), p=odds / odds.sum())]])
             odds = weights * squared_distances(centres).min(axis=1)
-        for _ in range(MAX_STEPS):
+        for _ in range(STEPS_PER_START):
             owner = squared_distances(centres).argmin(axis=1)
             mass = np.bincount(owner, weights)
             sums = np.column_stack([np.bincount(owner, weights * axis) for axis in cells.T])

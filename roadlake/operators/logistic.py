@@ -11,10 +11,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_STEPS = 30
+from roadlake.errors import NotSettled
+
+MAX_STEPS = 200
 STEP_TOLERANCE = 1e-8
 MAX_CONDITION = 1e12
 
+# Separated classes show as steps that stay this large although they gain next to no likelihood.
+RUNAWAY_STEP, NO_GAIN = 1e-3, 1e-10
+
 
 class LogisticFit(NamedTuple):
     """Maximum-likelihood estimates, in the order of the inputs."""
@@ -28,7 +33,8 @@ def fit_logistic(
 ) -> LogisticFit | None:
     """Fit the log odds of success as a linear function of ``inputs``; None without a unique fit.
 
-    Each step is one aggregation of ``cells`` to a single row, so they should be materialized.
+    Each step is one aggregation of ``cells`` to a single row, so they should be materialized. A
+    step that lowers the likelihood is halved. Raises ``NotSettled`` after ``MAX_STEPS``.
     """
     size = len(inputs)
     upper = np.triu_indices(size)
@@ -43,25 +49,34 @@ def fit_logistic(
     terms = {
         "residual": F.col("successes") * miss - (F.col("trials") - F.col("successes")) * hit,
         "weight": F.col("trials") * hit * miss,
+        "loss": F.col("trials") * (F.greatest(log_odds, F.lit(0)) + F.log1p(F.exp(-F.abs(log_odds))))
+        - F.col("successes") * log_odds,
     }
     sums = [
+        F.sum("loss"),
         F.array(*[F.sum(F.col("residual") * value) for value in x]),
         F.array(*[F.sum(F.col("weight") * x[row] * x[column]) for row, column in zip(*upper)]),
     ]
 
-    beta, information = np.zeros(size), np.zeros((size, size))
+    beta, step, information, least = np.zeros(size), np.zeros(size), np.zeros((size, size)), np.inf
     for _ in range(MAX_STEPS):
-        current = design.withColumn("beta", F.lit(beta.tolist())).withColumns(terms)
-        score, curvature = (np.array(part, dtype=float) for part in current.agg(*sums).first())
+        trial = design.withColumn("beta", F.lit((beta + step).tolist())).withColumns(terms)
+        loss, score, curvature = (np.array(part, dtype=float) for part in trial.agg(*sums).first())
+        # The margin allows for the rounding of a long sum.
+        if loss > least + 1e-9 * (1 + least):
+            step = step / 2
+            continue
         information[upper] = information.T[upper] = curvature
         if not _is_invertible(information):
             return None
         covariance = np.linalg.inv(information)
-        step = covariance @ score
-        beta = beta + step
-        if np.abs(step).max() < STEP_TOLERANCE * max(1.0, np.abs(beta).max()):
-            return LogisticFit(beta, np.sqrt(np.diag(covariance)))
-    return None
+        beta, step, least = beta + step, covariance @ score, loss
+        stride = np.abs(step).max() / max(1.0, np.abs(beta).max())
+        if stride < STEP_TOLERANCE:
+            return LogisticFit(beta + step, np.sqrt(np.diag(covariance)))
+        if stride > RUNAWAY_STEP and score @ step < NO_GAIN:
+            return None
+    raise NotSettled(f"the fit was still moving after {MAX_STEPS} steps")
 
 
 def _is_invertible(information: np.ndarray) -> bool:

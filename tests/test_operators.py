@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from roadlake.errors import NotSettled
 from roadlake.functions.geo import EARTH_RADIUS_KM
 from roadlake.operators import ordered, quantiles
 from roadlake.operators.clustering import cluster_points
@@ -178,8 +179,8 @@ def test_clusters_find_separate_clouds_and_never_outnumber_the_points(spark):
 
 
 def test_size_estimates_do_not_grow_with_the_steps_of_clustering(spark, monkeypatch, capsys):
-    monkeypatch.setattr("roadlake.operators.clustering.MAX_STEPS", 4)
-    monkeypatch.setattr("roadlake.operators.clustering.SETTLED_SHARE", 2)
+    verdicts = iter([False] * 3 + [True])
+    monkeypatch.setattr("roadlake.operators.clustering._has_settled", lambda _: next(verdicts))
     points = spark.range(50).select(F.rand(1).alias("x"), F.rand(2).alias("y"))
     cluster_points(points, [], 3).explain("cost")
     assert not re.search(r"sizeInBytes=[0-9.]+E\+", capsys.readouterr().out)
@@ -207,3 +208,21 @@ def test_logistic_fit_of_a_two_by_two_table_has_the_textbook_answer(spark):
 def test_logistic_fit_refuses_separated_classes_and_collinear_inputs(spark):
     assert fit(spark, [(0, 40, 10), (1, 50, 50)], F.col("x")) is None
     assert fit(spark, [(0, 40, 10), (1, 50, 30)], F.col("x"), 1 - F.col("x")) is None
+
+
+def test_logistic_fit_recovers_from_a_step_that_overshoots(spark):
+    cells = [(0, 50, 1), (1, 50, 49), (100, 5, 0), (-1, 10, 0), (2, 1000, 999)]
+    x, trials, successes = np.array(cells, float).T
+    intercept, slope = fit(spark, cells, F.col("x")).coefficients
+    residuals = successes - trials / (1 + np.exp(-intercept - slope * x))
+    assert [residuals.sum(), residuals @ x] == pytest.approx([0, 0], abs=1e-6)
+
+
+def test_running_out_of_steps_is_an_error_and_no_answer(spark, monkeypatch):
+    monkeypatch.setattr("roadlake.operators.logistic.MAX_STEPS", 2)
+    with pytest.raises(NotSettled):
+        fit(spark, [(0, 40, 10), (1, 50, 30)], F.col("x"))
+    monkeypatch.setattr("roadlake.operators.clustering.MAX_STEPS", 1)
+    monkeypatch.setattr("roadlake.operators.clustering.SETTLED_SHARE", 2)
+    with pytest.raises(NotSettled):
+        cluster_points(spark.range(50).select(F.rand(1).alias("x"), F.rand(2).alias("y")), [], 3)
