@@ -50,10 +50,14 @@ ARGUMENTS = {
     "store": {"type": _settings, "help": "JSON file with the bucket's endpoint and credentials"},
     "changed_only": {"action": "store_true", "help": "skip the files that the bucket has"},
     "database": {"type": _database, "help": "JSON file with Spark's options for the table"},
+    "destination": {"type": _database, "help": "JSON file with the Spark format and its options"},
+    "bulk_bytes": {"type": int, "help": "largest size of a bulk file"},
     "job": {"choices": STREAMS},
     "kafka": {"type": _settings, "help": "JSON file with the options of the Kafka connector"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "batch_bytes": {"type": int, "help": "take files of about this total size per batch"},
+    "topic_partitions": {"type": int, "help": "partitions to hear from before a window closes"},
+    "alerts_per_file": {"type": int, "help": "most alerts in a file"},
     "name": {"help": "a name that the command 'queries' lists"},
     "output": {"help": "Parquet table to replace by the result"},
 }

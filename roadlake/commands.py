@@ -12,25 +12,38 @@ from roadlake.errors import LakeError, MissingInput
 from roadlake.functions.codes import DEFAULT_YEAR
 from roadlake.jobs import (
     accident_tables,
+    alert_history,
     combining,
     downloads,
     formatting,
     indexing,
     landing,
     price_tables,
+    road_users,
     sensors,
+    stations,
 )
 from roadlake.jobs.refresh import refresh_lake
 from roadlake.jobs.upload import upload_tree
-from roadlake.layout import ACCIDENT_FOLDER, FUEL_FOLDER, SENSOR_FOLDER, Lake, quarantine
+from roadlake.layout import (
+    ACCIDENT_FOLDER,
+    CHARACTERISTICS_FILE,
+    FUEL_FOLDER,
+    SENSOR_FOLDER,
+    Lake,
+    quarantine,
+)
 from roadlake.plans.definitions import named_queries
+from roadlake.sinks.search import BULK_BYTES
 from roadlake.sinks.tables import replace_table, stored_path
 from roadlake.sources.alerts import read_topic
+from roadlake.sources.archives import ARCHIVE_ENDING
 from roadlake.sources.database import ExternalTable
+from roadlake.sources.deliveries import RawFolder
 from roadlake.sources.file_tree import read_tree
 from roadlake.sources.tables import read_table, read_tables, stream_table
 from roadlake.storage import file_store
-from roadlake.streaming import cities, departments, sequences, topic
+from roadlake.streaming import cities, closing, departments, sequences, topic
 
 # Each streaming job, and the tables that it takes.
 STREAMS = {
@@ -39,7 +52,7 @@ STREAMS = {
     "hourly-counts": (cities.hourly_counts, ["alert_messages"]),
     "surges": (cities.surges, ["alert_messages"]),
     "city-state": (cities.city_state, ["alert_messages"]),
-    "closed-windows": (cities.closed_windows, ["alert_messages"]),
+    "closed-windows": (closing.closed_windows, ["alert_messages"]),
     "incidents": (cities.incidents, ["alert_messages"]),
     "department-days": (cities.department_days, ["alert_messages", "fuel_stations"]),
     "escalations": (sequences.escalations, ["alert_messages"]),
@@ -73,7 +86,8 @@ def land_prices(
 
 def unpack(spark: SparkSession, lake: Lake) -> DataFrame:
     """Unpack every fuel archive of the raw zone where it lies."""
-    return landing.unpack_fuel_archives(_landed(spark, lake, FUEL_FOLDER), lake.raw, lake.landing)
+    archives = _landed(spark, lake, FUEL_FOLDER, ARCHIVE_ENDING)
+    return landing.unpack_fuel_archives(archives, lake.raw, lake.landing, in_place=True)
 
 
 def format_tables(
@@ -83,14 +97,37 @@ def format_tables(
     formatting.format_raw_zone(spark, lake.raw, lake.formatted, year, snapshot)
 
 
+def format_road_users(spark: SparkSession, lake: Lake, year: int | None = None) -> DataFrame:
+    """Build the table of people in accidents, for all landed years or anew for one."""
+    return road_users.format_road_users(RawFolder(spark, lake.raw), lake.formatted, year)
+
+
+def format_stations(spark: SparkSession, lake: Lake, tables: str) -> DataFrame:
+    """Build the directory of fuel stations from all snapshots."""
+    return stations.format_stations(read_table(spark, tables, "fuel_files"), lake.formatted).table
+
+
 def combine(spark: SparkSession, lake: Lake) -> DataFrame:
     """Build the usage outputs: accidents beside the mean fuel price per department."""
     return combining.combine_departments(spark, lake.formatted, lake.usage)
 
 
-def index(spark: SparkSession, lake: Lake) -> DataFrame:
+def index(spark: SparkSession, lake: Lake, destination: ExternalTable | None = None) -> DataFrame:
     """Rebuild the search documents on departments from the usage output."""
-    return indexing.index_risk_documents(spark, lake.usage, lake.risk_index)
+    return indexing.index_risk_documents(spark, lake.usage, lake.risk_index, destination)
+
+
+def deliver(
+    spark: SparkSession,
+    lake: Lake,
+    tables: str,
+    destination: ExternalTable,
+    bulk_bytes: int = BULK_BYTES,
+) -> None:
+    """Rebuild both search indexes and replace them at a search server or any other data source."""
+    inputs = read_tables(spark, tables, "accidents", "vehicles", "road_users", "road_places")
+    documents = indexing.department_documents(spark, lake.usage), indexing.accident_documents(*inputs)
+    indexing.deliver_indexes(*documents, lake.search, destination, bulk_bytes)
 
 
 def refresh(spark: SparkSession, lake: Lake, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -117,7 +154,7 @@ def extract_sensors(spark: SparkSession, lake: Lake, database: ExternalTable) ->
 
 def load_sensors(spark: SparkSession, lake: Lake, database: ExternalTable) -> None:
     """Append the sensor files that were delivered to the raw zone to a database table."""
-    files = _landed(spark, lake, SENSOR_FOLDER)
+    files = _landed(spark, lake, SENSOR_FOLDER, ".csv")
     sensors.append_files(files, database, quarantine(lake.landing, "sensor_lines"))
 
 
@@ -133,7 +170,7 @@ def merge_corrections(
     table = f"{lake.formatted}/accidents_corrected"
     if stored_path(spark, table) is None:
         accident_tables.start_corrected_table(read_table(spark, tables, "accidents"), table)
-    files = _landed(spark, lake, f"{ACCIDENT_FOLDER}/{year}")
+    files = _landed(spark, lake, f"{ACCIDENT_FOLDER}/{year}", CHARACTERISTICS_FILE)
     accident_tables.merge_corrections(files, table, quarantine(lake.formatted, "corrections"), year)
     return accident_tables.read_corrected(spark, table)
 
@@ -179,6 +216,7 @@ def stream(
     kafka: dict | None = None,
     every: str | None = None,
     batch_bytes: int | None = None,
+    topic_partitions: int = 1,
 ) -> DataFrame:
     """Run a streaming job on what has arrived since its last run, or keep it running."""
 
@@ -192,7 +230,15 @@ def stream(
         return stream_table(spark, tables, name, batch_bytes)
 
     start, names = STREAMS[job]
-    return start(*map(source, names), folder, every).finish()
+    options = {"topic_partitions": topic_partitions} if start is closing.closed_windows else {}
+    return start(*map(source, names), folder, every, **options).finish()
+
+
+def compact_alerts(
+    spark: SparkSession, folder: str, alerts_per_file: int = alert_history.ALERTS_PER_FILE
+) -> None:
+    """Merge the batches that the ingest stream has stored into a few files per event day."""
+    alert_history.compact_history(spark, folder, alerts_per_file)
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> DataFrame:
@@ -200,12 +246,12 @@ def query(spark: SparkSession, name: str, tables: str, output: str | None = None
     queries = named_queries()
     if name not in queries:
         raise LakeError(f"there is no query named {name}")
-    result = queries[name](spark, tables)
+    result = getattr(queries[name], "strict", queries[name])(spark, tables)
     return replace_table(result, output) if output else result
 
 
-def _landed(spark: SparkSession, lake: Lake, folder: str) -> DataFrame:
-    return read_tree(spark, file_store(spark, lake.raw), folder)
+def _landed(spark: SparkSession, lake: Lake, folder: str, ending: str) -> DataFrame:
+    return read_tree(spark, file_store(spark, lake.raw), folder, ending)
 
 
 COMMANDS = (
@@ -213,8 +259,11 @@ COMMANDS = (
     land_prices,
     unpack,
     format_tables,
+    format_road_users,
+    format_stations,
     combine,
     index,
+    deliver,
     refresh,
     upload,
     extract_sensors,
@@ -226,5 +275,6 @@ COMMANDS = (
     merge_prices,
     publish,
     stream,
+    compact_alerts,
     query,
 )

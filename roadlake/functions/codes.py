@@ -78,17 +78,24 @@ def postal_department(cp: Column) -> Column:
     return F.when(F.length(cp) >= 2, F.substring(cp, 1, 2))
 
 
+def department_code(dep: Column) -> Column:
+    """A department in its usual spelling, so that ``1`` is ``01``; null if it is blank."""
+    code = non_empty(F.upper(F.trim(dep)))
+    return F.when(code.rlike(r"\A[0-9]\z"), F.lpad(code, 2, "0")).otherwise(code)
+
+
+def full_postal_code(cp: Column) -> Column:
+    """A postal code with its leading zero, if it has lost it."""
+    return F.when(F.length(cp) == 4, F.lpad(cp, 5, "0")).otherwise(cp)
+
+
 def accident_zone(dep: Column) -> Column:
     """An accident's department in the form that postal codes can match; see ``postal_zone``."""
-    code = non_empty(F.upper(F.trim(dep)))
-    return (
-        F.when(code.rlike(r"\A[0-9]\z"), F.lpad(code, 2, "0"))
-        .when(code.isin("2A", "2B"), "20")
-        .otherwise(code)
-    )
+    code = department_code(dep)
+    return F.when(code.isin("2A", "2B"), "20").otherwise(code)
 
 
 def postal_zone(cp: Column) -> Column:
     """A postal code's zone. A lost leading zero is restored; overseas codes keep three digits."""
-    code = F.when(F.length(cp) == 4, F.lpad(cp, 5, "0")).otherwise(cp)
+    code = full_postal_code(cp)
     return F.left(code, F.when(code.startswith("97"), 3).otherwise(2))

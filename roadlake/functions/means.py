@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.cells import EXACT
 
+EXACT_TOTAL = "decimal(38,14)"
+
 
 def exact_mean(text: Column) -> Column:
     """Aggregate plain decimals to the double nearest their true mean.
@@ -18,6 +20,22 @@ def exact_mean(text: Column) -> Column:
     )
 
 
+def exact_total(text: Column) -> Column:
+    """A plain decimal in the type that running totals are kept in; null if it is too large."""
+    return text.try_cast(EXACT).cast(EXACT_TOTAL)
+
+
+def mean_of_total(total: Column, count: Column) -> Column:
+    """What ``exact_mean`` gives for values with that ``exact_total``.
+
+    Plain division would keep 14 decimals and Spark's mean keeps 18, so the rest is divided apart.
+    """
+    count = count.cast("decimal(13,0)")
+    coarse = (total / count).cast("decimal(20,6)")
+    rest = (total.cast("decimal(37,14)") - (coarse * count).cast("decimal(37,14)")).cast("decimal(22,14)")
+    return (coarse + (rest / count).cast("decimal(24,23)")).cast("decimal(32,18)").cast("double")
+
+
 def shown_price(mean: Column) -> Column:
     """A mean price as it is published: rounded half up to three decimals."""
     return F.round(mean, 3)

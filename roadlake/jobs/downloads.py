@@ -16,7 +16,7 @@ from roadlake.jobs.landing import plan_accident_landing, unpack_fuel_archives
 from roadlake.layout import ACCIDENT_FOLDER, CATALOGUE_FOLDER, FUEL_ARCHIVE, FUEL_FOLDER, Lake
 from roadlake.operators.tasks import flat_map_rows
 from roadlake.session import spread
-from roadlake.sinks.tables import replace_table
+from roadlake.sinks.tables import replace_table, staging_folder
 from roadlake.sources.catalogue import read_answer_files
 from roadlake.sources.file_tree import read_tree
 
@@ -37,7 +37,7 @@ def land_accident_year(
 ) -> DataFrame:
     """Land the accident files that a catalogue entry lists for a year, and return the report."""
     answer = f"{CATALOGUE_FOLDER}/{ACCIDENT_FOLDER}.json"
-    _download_one(spark, lake, catalogue_url, answer, "catalogue", schemes)
+    _download_one(spark, catalogue_url, lake.raw, answer, f"{lake.landing}/downloads/catalogue", schemes)
     answers = read_answer_files(spark, f"{lake.raw}/{answer}")
     manifest = plan_accident_landing(answers, lake.landing, year)
     return download_files(manifest, lake.raw, f"{lake.landing}/downloads/accidents", schemes)
@@ -52,16 +52,16 @@ def land_price_snapshot(
 ) -> DataFrame:
     """Land and unpack the feed's archive in the folder of ``day``, and return its members.
 
-    Raises ``TransferFailed`` if what came is no sound archive, such as an error page.
+    The archive enters the raw zone only once it has proved sound. Otherwise, as after an error page,
+    ``TransferFailed`` is raised and the day's earlier archive stays.
     """
-    folder = f"{FUEL_FOLDER}/{day.isoformat()}"
-    archive = f"{folder}/{FUEL_ARCHIVE}"
-    _download_one(spark, lake, feed_url, archive, "prices", schemes)
-    files = read_tree(spark, storage.file_store(spark, lake.raw), folder)
-    landed = files.where(F.col("file_path") == archive)
-    members = unpack_fuel_archives(landed, lake.raw, lake.landing)
+    archive, staged = f"{FUEL_FOLDER}/{day.isoformat()}/{FUEL_ARCHIVE}", staging_folder(lake.raw)
+    _download_one(spark, feed_url, staged, archive, f"{lake.landing}/downloads/prices", schemes)
+    arrived = storage.file_store(spark, staged)
+    members = unpack_fuel_archives(read_tree(spark, arrived), lake.raw, lake.landing, in_place=True)
     if not members.where(F.col("status") == "corrupt").isEmpty():
         raise TransferFailed(f"{archive} is not a sound zip archive")
+    arrived.move(archive, storage.file_store(spark, lake.raw))
     return members
 
 
@@ -96,7 +96,7 @@ def download_files(
 
 
 def _download_one(
-    spark: SparkSession, lake: Lake, url: str, path: str, report: str, schemes: Sequence[str]
+    spark: SparkSession, url: str, folder: str, path: str, report: str, schemes: Sequence[str]
 ) -> None:
     manifest = spark.range(1).select(F.lit(url).alias("url"), F.lit(path).alias("landing_path"))
-    download_files(manifest, lake.raw, f"{lake.landing}/downloads/{report}", schemes)
+    download_files(manifest, folder, report, schemes)

@@ -12,9 +12,10 @@ from roadlake.errors import LakeError, NoRecords
 from roadlake.functions.codes import DEFAULT_YEAR, TWO_WHEELER_CODES
 from roadlake.layout import ACCIDENTS_CLEAN, CLEAN_NAMES, FUEL_CLEAN, quarantine
 from roadlake.session import cached, side_by_side
-from roadlake.sinks.tables import replace_table, replace_tables
+from roadlake.sinks.tables import replace_split, replace_table, replace_tables
+from roadlake.sources.deliveries import Deliveries, characteristics_lines, vehicle_lines
 from roadlake.sources.price_feed import price_records, rejected_files, sort_out
-from roadlake.sources.raw_zone import RawZone, open_raw_zone
+from roadlake.sources.raw_zone import LandedFiles, RawZone, open_raw_zone
 from roadlake.views.accidents import two_wheelers
 from roadlake.views.departments import fuel_means
 
@@ -76,6 +77,28 @@ def format_accidents(accidents: DataFrame, vehicles: DataFrame, formatted: str)
     return replace_table(clean_accidents(accidents, vehicles), f"{formatted}/{ACCIDENTS_CLEAN}")
 
 
+def usable_lines(files: Deliveries, year: int, formatted: str) -> list[DataFrame]:
+    """Store and return a year's usable accident lines and vehicle lines; quarantine the others.
+
+    A line with an unreadable code still is an accident, and the code becomes null. Raises
+    ``NoRecords`` if nothing is left of either kind.
+    """
+
+    def store(read: Callable[[Deliveries, int], DataFrame], name: str) -> DataFrame:
+        usable = F.col("status").isin("ok", "bad_cell")
+        tables = f"{formatted}/{name}", quarantine(formatted, name)
+        kept, _ = replace_split(read(files, year), usable, *tables)
+        if kept.isEmpty():
+            raise NoRecords(f"no usable {name} were delivered for {year}")
+        return kept
+
+    return side_by_side(
+        files.sparkSession,
+        partial(store, characteristics_lines, "accident_lines"),
+        partial(store, vehicle_lines, "vehicle_lines"),
+    )
+
+
 def format_fuel(snapshot: DataFrame, formatted: str) -> FormattedFuel:
     """Replace the formatted fuel table by the means of one snapshot's files.
 
@@ -131,7 +154,10 @@ def _attempt(dataset: str, build: Callable[[], Outcome]) -> Outcome:
 
 
 def _accidents_outcome(zone: RawZone, formatted: str) -> Outcome:
-    accidents, vehicles = zone.accident_files()
+    if isinstance(zone, LandedFiles):
+        accidents, vehicles = usable_lines(zone.deliveries(), zone.year, formatted)
+    else:
+        accidents, vehicles = zone.accident_files()
     source_records = two_wheelers(vehicles).count()
     table = format_accidents(accidents, vehicles, formatted)
     return Outcome(ACCIDENTS_CLEAN, source_records, table.count())

@@ -1,6 +1,6 @@
 """Usage to search: the documents behind the dashboard."""
 
-import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,21 +13,46 @@ from roadlake.functions.codes import (
     vehicle_category,
 )
 from roadlake.layout import FINAL_OUTPUT, FINAL_OUTPUT_JSON, SCHEMAS
-from roadlake.session import materialize
-from roadlake.sinks.search import delete_entry, index_entry, replace_index
+from roadlake.session import materialize, side_by_side
+from roadlake.sinks.search import BULK_BYTES, delete_entry, index_entry, replace_index, write_bulk
 from roadlake.sinks.tables import read_stored, replacing
+from roadlake.sources.database import ExternalTable
 from roadlake.views.accidents import distinct_accidents
 from roadlake.views.departments import risk_documents
 
-log = logging.getLogger(__name__)
+# The dashboard's indexes, and the column that identifies a document in each.
+ID_COLUMNS = {"departments": "department", "accidents": "num_acc"}
 
 
-def index_risk_documents(spark: SparkSession, usage: str, index: str) -> DataFrame:
-    """Rebuild the department index from the usage JSON, and return its documents."""
+def department_documents(spark: SparkSession, usage: str) -> DataFrame:
+    """The search document of each department in the usage JSON."""
     departments = read_stored(spark, f"{usage}/{FINAL_OUTPUT_JSON}", SCHEMAS[FINAL_OUTPUT], "json")
-    documents = replace_index(risk_documents(departments), "department", index)
-    log.info("%s holds %d documents", index, documents.count())
-    return documents
+    return risk_documents(departments)
+
+
+def index_risk_documents(
+    spark: SparkSession, usage: str, index: str, destination: ExternalTable | None = None
+) -> DataFrame:
+    """Rebuild the department index from the usage JSON, and return its documents."""
+    return replace_index(department_documents(spark, usage), "department", index, destination)
+
+
+def deliver_indexes(
+    departments: DataFrame,
+    accidents: DataFrame,
+    search: str,
+    destination: ExternalTable,
+    bulk_bytes: int = BULK_BYTES,
+) -> None:
+    """Rebuild both of the dashboard's indexes, as bulk files in ``search`` and at ``destination``.
+
+    One that fails does not stop the other.
+    """
+    deliveries = [
+        partial(replace_index, documents, id_column, f"{search}/{name}", destination, bulk_bytes)
+        for documents, (name, id_column) in zip((departments, accidents), ID_COLUMNS.items())
+    ]
+    side_by_side(departments.sparkSession, *deliveries)
 
 
 def write_index_changes(departments: DataFrame, folder: str) -> DataFrame:
@@ -53,7 +78,7 @@ def write_index_changes(departments: DataFrame, folder: str) -> DataFrame:
         index_entry(F.col("department"), F.struct(*documents.columns))
     )
     with replacing(departments.sparkSession, folder) as staged:
-        documents.select(entry).write.text(staged)
+        write_bulk(documents.select(entry), staged)
     return changes
 
 

@@ -1,25 +1,37 @@
 """Bringing data into the raw zone."""
 
 import logging
+import re
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake import storage
+from roadlake.errors import TransferFailed
 from roadlake.functions.codes import DEFAULT_YEAR
-from roadlake.functions.paths import segment
+from roadlake.functions.dates import DATED_NAME
 from roadlake.layout import FUEL_FOLDER, quarantine
 from roadlake.operators.ranking import last_per_key
+from roadlake.operators.tasks import flat_map_rows
 from roadlake.session import cached, side_by_side
-from roadlake.sinks.tables import replace_table, replace_tables, replacing_partitions
-from roadlake.sources.archives import unpack_members
+from roadlake.sinks.tables import (
+    read_stored,
+    replace_table,
+    replace_tables,
+    replacing_partitions,
+    stored_partitions,
+    stored_path,
+)
+from roadlake.sources.archives import ARCHIVE_ENDING, MEMBERS_SCHEMA, unpack_members
 from roadlake.sources.catalogue import TARGETS, choice_per_target, parse_answers, wanted_resources
-from roadlake.sources.price_feed import ROOT_TAG, STATION_SCHEMA, STATION_TAG, XML_OPTIONS
+from roadlake.sources.price_feed import ROOT_TAG, STATION_TAG
 
 log = logging.getLogger(__name__)
 
 # An XML file is parsed whole, by one task, so a large day is cut into several.
 STATIONS_PER_FILE = 50_000
+STATION_SCHEMA = "_id string, _cp string, prix array<struct<_nom: string, _valeur: string>>"
 
 
 def plan_accident_landing(answers: DataFrame, zone: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -54,19 +66,48 @@ def _manifest(answers: DataFrame, year: int) -> DataFrame:
     )
 
 
-def unpack_fuel_archives(files: DataFrame, destination: str, zone: str) -> DataFrame:
-    """Unpack every fuel archive among landed files, and return the list of members.
+def unpack_fuel_archives(
+    files: DataFrame, destination: str, zone: str, in_place: bool = False
+) -> DataFrame:
+    """Unpack every fuel archive among landed files, and return the list of their members.
 
-    Members replace earlier ones of the same path below ``destination``. The list is stored in
-    ``zone``, and corrupt archives are copied to its quarantine.
+    A sound archive's members replace its earlier ones below ``destination`` as a set; those that it
+    no longer has are kept in ``zone``, like the list of all members and the corrupt archives. Say
+    ``in_place`` if the archives lie in ``destination`` too. A member that cannot be written stops
+    no other, and ``TransferFailed`` is raised at the end.
     """
-    spark, path = files.sparkSession, F.col("file_path")
-    members = unpack_members(
-        files.where(path.startswith(f"{FUEL_FOLDER}/") & path.endswith(".zip")),
-        destination=storage.file_store(spark, destination),
-        set_aside=storage.file_store(spark, quarantine(zone, "archives")),
-    )
-    return replace_table(members.hint("rebalance"), f"{zone}/manifests/archive_members")
+    spark, path, status = files.sparkSession, F.col("file_path"), F.col("status")
+    store, manifest = storage.file_store(spark, destination), f"{zone}/manifests/archive_members"
+    archives = files.where(path.startswith(f"{FUEL_FOLDER}/") & path.endswith(ARCHIVE_ENDING))
+    set_aside = storage.file_store(spark, quarantine(zone, "archives"))
+    members = unpack_members(archives, store, set_aside, in_place).hint("rebalance")
+    if stored_path(spark, manifest):
+        members = replace_table(members, f"{zone}/manifests/last_unpacked")
+        replaced = f"{zone}/replaced_members/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        _supersede(manifest, members, store, storage.file_store(spark, replaced))
+    else:
+        members = replace_table(members, manifest)
+    if failed := members.where(status == "failed").select("archive_path", "member").take(1):
+        raise TransferFailed(f"some members could not be written, such as {tuple(failed[0])}")
+    return members
+
+
+def _supersede(
+    manifest: str, members: DataFrame, store: storage.FileStore, replaced: storage.FileStore
+) -> None:
+    """Bring the manifest up to date, and move the files that it no longer lists to ``replaced``."""
+    earlier, sound = read_stored(members.sparkSession, manifest, MEMBERS_SCHEMA), "status != 'corrupt'"
+    untouched = earlier.join(members.where(sound), "archive_path", "left_anti").where(sound)
+    current = untouched.unionByName(members)
+    stale = earlier.select("landed_path").dropna().distinct().join(current, "landed_path", "left_anti")
+
+    def move(landed_path: str) -> list[dict]:
+        store.move(landed_path, replaced)
+        return [{"landed_path": landed_path}]
+
+    moved = flat_map_rows(stale, move, "landed_path string").count()
+    log.info("%d members of earlier archives were replaced", moved)
+    replace_table(current, manifest)
 
 
 def land_snapshots(
@@ -84,7 +125,7 @@ def land_snapshots(
         prices.alias("prix"),
     )
     with replacing_partitions(
-        stations.sparkSession, f"{raw}/{FUEL_FOLDER}", lambda name: name.partition("=")[2]
+        stations.sparkSession, f"{raw}/{FUEL_FOLDER}", lambda name: name.partition("=")[2], raw
     ) as staged:
         (
             elements.hint("rebalance", "snapshot_day")
@@ -97,12 +138,9 @@ def land_snapshots(
 
 def read_landed_stations(spark: SparkSession, raw: str) -> DataFrame:
     """The station elements that ``land_snapshots`` wrote, each with its ``folder``."""
-    snapshots = f"{raw}/{FUEL_FOLDER}"
-    if not storage.exists(spark, snapshots):
-        return spark.createDataFrame([], f"{STATION_SCHEMA}, folder string")
-    reader = spark.read.format("xml").schema(STATION_SCHEMA)
-    stations = reader.options(**XML_OPTIONS, rowTag=STATION_TAG, mode="FAILFAST").load(
-        f"{snapshots}/????-??-??", pathGlobFilter="*.xml"
-    )
-    day = segment(F.col("_metadata.file_path"), -2)
-    return stations.withColumn("folder", F.concat(F.lit(f"{FUEL_FOLDER}/"), day))
+    stored = stored_partitions(spark, f"{raw}/{FUEL_FOLDER}", outside=raw)
+    folders = [path for name, path in stored.items() if re.fullmatch(DATED_NAME, name)]
+    options = {"rowTag": STATION_TAG, "ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
+    stations = spark.read.load(folders, "xml", STATION_SCHEMA, pathGlobFilter="*.xml", **options)
+    folder = F.regexp_extract("_metadata.file_path", f".*/({FUEL_FOLDER}/{DATED_NAME})/", 1)
+    return stations.withColumn("folder", folder)

@@ -2,13 +2,15 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlake import storage
 from roadlake.session import cached, side_by_side
 from roadlake.sinks.tables import (
+    partition_key,
     partition_names,
+    read_partitioned,
     read_stored,
     replace_table,
     replacing_partitions,
@@ -31,7 +33,7 @@ def load_price_records(files: DataFrame, table: str, load_log: str) -> None:
     parsed = parse_files(files).select("file_id", "folder", "status", "records")
 
     def write_by_folder(rows: DataFrame, path: str) -> None:
-        keyed = rows.withColumn("snapshot", _partition_key(F.col("folder")))
+        keyed = rows.withColumn("snapshot", partition_key(F.col("folder")))
         keyed.hint("rebalance", "snapshot").write.partitionBy("snapshot").parquet(path)
 
     with (
@@ -52,14 +54,7 @@ def load_price_records(files: DataFrame, table: str, load_log: str) -> None:
 
 def read_price_records(spark: SparkSession, table: str) -> DataFrame:
     """The stored price records; none before the first folder is loaded."""
-    stored = stored_path(spark, table)
-    reader = spark.read.schema(f"{RECORDS_SCHEMA}, snapshot string")
-    return reader.parquet(*([stored] if stored else []))
-
-
-def _partition_key(folder: Column) -> Column:
-    """The folder's name, or a digest of a name that not every file system could hold."""
-    return F.when(folder.rlike(r"\A[0-9a-z][0-9a-z_.-]{0,31}\z"), folder).otherwise(F.sha1(folder))
+    return read_partitioned(spark, table, f"{RECORDS_SCHEMA}, snapshot string")
 
 
 def upsert_current_prices(stations: DataFrame, table: str) -> DataFrame:

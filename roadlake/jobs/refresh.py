@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake import storage
-from roadlake.errors import NoRecords
 from roadlake.functions.codes import DEFAULT_YEAR
 from roadlake.functions.paths import matches, segment
 from roadlake.jobs.combining import combine_departments
-from roadlake.jobs.formatting import format_accidents, format_fuel
+from roadlake.jobs.formatting import format_accidents, format_fuel, usable_lines
 from roadlake.jobs.indexing import index_risk_documents
 from roadlake.layout import (
     FINAL_OUTPUT,
@@ -26,8 +25,8 @@ from roadlake.session import side_by_side
 from roadlake.sinks.search import read_index
 from roadlake.sinks.tables import read_stored, replace_split
 from roadlake.sources.archives import XML_MEMBER_SCHEMA, read_xml_member
-from roadlake.sources.deliveries import characteristics_lines, vehicle_lines
-from roadlake.sources.file_tree import read_tree
+from roadlake.sources.deliveries import RawFolder
+from roadlake.sources.file_tree import list_tree, read_files
 from roadlake.sources.price_feed import latest_folder
 
 log = logging.getLogger(__name__)
@@ -79,20 +78,24 @@ def refresh_lake(
     """Unpack, format, combine and index, and return the usage rows with their risk category.
 
     ``files`` are the landed files in the shape of the ``raw_files`` table; by default they are read
-    from the lake's raw zone. A stage that fails stops the later ones. Called again on the same
+    where they lie in the lake's raw zone. A stage that fails stops the later ones. Called again on the same
     files, the refresh goes on from that stage.
     """
     lake = Lake(root)
-    if files is None:
-        files = _read_raw_zone(spark, lake)
-    run = RunLog(spark, f"{root}/runs", f"{year}-{_fingerprint(files)}")
+    store = storage.file_store(spark, lake.raw) if files is None else None
+    listing = list_tree(spark, store) if store else files
+    deliveries = RawFolder(spark, lake.raw) if store else files
+    run = RunLog(spark, f"{root}/runs", f"{year}-{_fingerprint(listing)}")
 
     def prices() -> None:
-        run.perform("unpack", lambda: _unpack(files, lake))
+        run.perform("unpack", lambda: _unpack(listing, store, lake))
         run.perform("format_fuel", lambda: _format_unpacked(spark, lake))
 
+    def format_deliveries() -> None:
+        format_accidents(*usable_lines(deliveries, year, lake.formatted), lake.formatted)
+
     def accidents() -> None:
-        run.perform("format_accidents", lambda: _format_deliveries(files, year, lake))
+        run.perform("format_accidents", format_deliveries)
 
     side_by_side(spark, prices, accidents)
     run.perform("combine", lambda: combine_departments(spark, lake.formatted, lake.usage))
@@ -104,13 +107,6 @@ def refresh_lake(
     return usage.join(risks, "department")
 
 
-def _read_raw_zone(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The lake's files. Those right in a year's or a day's folder count as the delivery ``.``."""
-    in_delivery = F.regexp_replace("file_path", r"\A([^/]+/[^/]+)/([^/]+)\z", "$1/./$2")
-    files = read_tree(spark, storage.file_store(spark, lake.raw))
-    return files.withColumn("file_path", in_delivery)
-
-
 def _fingerprint(files: DataFrame) -> str:
     """Changes when a file is added, removed or modified. No file's content is read for it."""
     identity = F.xxhash64("file_path", "modified_at")
@@ -118,11 +114,15 @@ def _fingerprint(files: DataFrame) -> str:
     return f"{count}-{(checksum or 0) % 2**64:016x}"
 
 
-def _unpack(files: DataFrame, lake: Lake) -> None:
+def _unpack(files: DataFrame, store: storage.FileStore | None, lake: Lake) -> None:
+    """Store the latest snapshot's price files. In a ``store``, an archive needs no delivery folder."""
     path = F.col("file_path")
-    archives = files.where(matches(path, f"{FUEL_FOLDER}/*/*/{FUEL_ARCHIVE}"))
-    archives = archives.withColumn("folder", segment(path, 2))
+    is_archive = matches(path, f"{FUEL_FOLDER}/*/*/{FUEL_ARCHIVE}")
+    if store:
+        is_archive |= matches(path, f"{FUEL_FOLDER}/*/{FUEL_ARCHIVE}")
+    archives = files.where(is_archive).withColumn("folder", segment(path, 2))
     latest = archives.where(F.col("folder") == latest_folder(archives))
+    latest = read_files(latest, store) if store else latest
     tables = f"{lake.unpacked}/price_files", quarantine(lake.formatted, "fuel_archives")
     replace_split(read_xml_member(latest, PRICE_FILE), F.col("problem").isNull(), *tables)
 
@@ -130,21 +130,3 @@ def _unpack(files: DataFrame, lake: Lake) -> None:
 def _format_unpacked(spark: SparkSession, lake: Lake) -> None:
     unpacked = read_stored(spark, f"{lake.unpacked}/price_files", XML_MEMBER_SCHEMA)
     format_fuel(unpacked.drop("problem"), lake.formatted)
-
-
-def _format_deliveries(files: DataFrame, year: int, lake: Lake) -> None:
-    def usable_lines(lines: DataFrame, name: str) -> DataFrame:
-        # A line with an unreadable code still is an accident; the code becomes null.
-        usable = F.col("status").isin("ok", "bad_cell")
-        tables = f"{lake.unpacked}/{name}", quarantine(lake.formatted, name)
-        kept, _ = replace_split(lines, usable, *tables)
-        if kept.isEmpty():
-            raise NoRecords(f"no usable {name} were delivered for {year}")
-        return kept
-
-    accidents, vehicles = side_by_side(
-        files.sparkSession,
-        lambda: usable_lines(characteristics_lines(files, year), "accident_lines"),
-        lambda: usable_lines(vehicle_lines(files, year), "vehicle_lines"),
-    )
-    format_accidents(accidents, vehicles, lake.formatted)

@@ -18,6 +18,9 @@ from roadlake.sources.tables import SCHEMAS
 SCHEMA = SCHEMAS["sensors"]
 COLUMNS = ("id", "location", "value")
 
+# A file whose cells may span lines is read by one task, so an extract is cut into many.
+ROWS_PER_FILE = 2_000_000
+
 
 def read_source(spark: SparkSession, source: ExternalTable) -> DataFrame:
     """The source table, with an empty location as null: a CSV extract cannot tell them apart."""
@@ -25,12 +28,15 @@ def read_source(spark: SparkSession, source: ExternalTable) -> DataFrame:
     return readings.withColumn("location", non_empty(F.col("location")))
 
 
-def extract(spark: SparkSession, source: ExternalTable, raw: str) -> DataFrame:
+def extract(
+    spark: SparkSession, source: ExternalTable, raw: str, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
     """Replace the raw zone's CSV extract by the whole source table, and return what it holds."""
     target = f"{raw}/{SENSOR_EXTRACT}"
     options = {**CSV_OPTIONS, "lineSep": "\n"}
-    with replacing(spark, target) as staged:
-        read_source(spark, source).write.options(**options).csv(staged)
+    with replacing(spark, target, outside=raw) as staged:
+        writer = read_source(spark, source).write
+        writer.options(**options, maxRecordsPerFile=rows_per_file).csv(staged)
     return spark.read.options(**options, multiLine=True, mode="FAILFAST").csv(target, SCHEMA)
 
 

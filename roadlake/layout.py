@@ -20,6 +20,8 @@ SENSOR_EXTRACT = "sensor_data"
 # Tables of the formatted zone.
 ACCIDENTS_CLEAN = "accidents_clean"
 FUEL_CLEAN = "fuel_clean"
+ROAD_USERS = "road_users"
+STATION_DIRECTORY = "station_directory"
 
 # The formatted zone's name for each column of the characteristics file that it keeps.
 CLEAN_NAMES = {"dep": "department", "mois": "month", "lum": "lighting", "atm": "weather"}
@@ -66,7 +68,7 @@ class Lake:
 
     @property
     def unpacked(self) -> str:
-        """The lines and archive members that a refresh takes out of delivered files."""
+        """The archive members that a refresh takes out of delivered files."""
         return f"{self.root}/unpacked"
 
     @property
@@ -79,12 +81,17 @@ class Lake:
         """Results for analysts and dashboards."""
         return f"{self.root}/usage"
 
+    @property
+    def search(self) -> str:
+        """Search indexes, as bulk files."""
+        return f"{self.root}/search"
+
     @property
     def risk_index(self) -> str:
         """The bulk files of the search index on departments."""
-        return f"{self.root}/search/{RISK_INDEX}"
+        return f"{self.search}/{RISK_INDEX}"
 
     @property
     def accident_index(self) -> str:
         """The bulk files of the search index on single accidents."""
-        return f"{self.root}/search/accidents"
+        return f"{self.search}/accidents"

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from functools import partial, wraps
+from functools import partial, reduce, wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,20 +10,31 @@ from pyspark.sql import functions as F
 
 from roadlake.errors import NoRecords
 from roadlake.functions.means import shown_price
-from roadlake.jobs import combining, formatting, indexing
+from roadlake.jobs import combining, formatting, indexing, road_users, stations
 from roadlake.jobs.refresh import refresh_lake
 from roadlake.layout import FINAL_OUTPUT, FUEL_CLEAN, RISK_INDEX, SCHEMAS, Lake
 from roadlake.session import scratch_folder, side_by_side
+from roadlake.sinks.search import read_bulk_lines
+from roadlake.sources.database import parquet_table
 from roadlake.sources.price_feed import latest_folder, parse_files, price_records
 from roadlake.sources.raw_zone import RawTables
 from roadlake.sources.tables import read_for_parsing, read_table, read_tables
-from roadlake.views.departments import accident_totals_from_raw, fuel_means
+from roadlake.views.departments import (
+    accident_totals_from_raw,
+    combined,
+    fuel_means,
+    risk_documents,
+    with_shown_price,
+)
 
 log = logging.getLogger(__name__)
 
 
 def _empty_without_records(schema: str) -> Callable:
-    """Let a query answer with no departments, and log the failure, where its job has no input."""
+    """Let a query answer with no departments, and log the failure, where its job has no input.
+
+    Whoever stores the answer must not take that for a result, and calls ``strict`` instead.
+    """
 
     def decorate(query: Callable) -> Callable:
         @wraps(query)
@@ -34,6 +45,7 @@ def _empty_without_records(schema: str) -> Callable:
                 log.error("a formatted table was not written: %s", failure)
                 return spark.createDataFrame([], schema)
 
+        answer.strict = query
         return answer
 
     return decorate
@@ -135,6 +147,53 @@ def accident_search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexing.index_accident_documents(*tables, _new_lake(spark).accident_index)
 
 
+def deliver_search_indexes(spark: SparkSession, data_dir: str, bulk_bytes: int = 1_000_000) -> DataFrame:
+    """Each document of the dashboard's two indexes, with the bulk file that it was delivered in.
+
+    A file is small enough to be sent as one request. A Parquet folder per index stands for the
+    search server, and holds the same documents.
+    """
+    lake = _new_lake(spark)
+    tables = read_tables(spark, data_dir, "accidents", "vehicles", "road_users", "road_places")
+    prices = fuel_means(price_records(parse_files(RawTables(spark, data_dir).price_files())))
+    usage = with_shown_price(combined(accident_totals_from_raw(*tables[:2]), prices))
+    documents = risk_documents(usage), indexing.accident_documents(*tables)
+    server = parquet_table(f"{lake.root}/server/{{index}}")
+    indexing.deliver_indexes(*documents, lake.search, server, bulk_bytes)
+
+    fields = F.from_json("document", "department string, num_acc string")
+    delivered = [
+        read_bulk_lines(spark, f"{lake.search}/{name}").select(
+            F.lit(name).alias("index_name"),
+            fields[id_column].alias("document_id"),
+            fields["department"].alias("department"),
+            "bulk_file",
+            "document",
+        )
+        for name, id_column in indexing.ID_COLUMNS.items()
+    ]
+    return reduce(DataFrame.union, delivered)
+
+
+def format_road_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formatted table of people in accidents, with their vehicle, accident and speed limit.
+
+    A year's deliveries are pooled, and of several lines with one key the last delivered counts.
+    Years never mix, and a missing vehicle or accident drops nobody.
+    """
+    files = read_for_parsing(spark, data_dir, "raw_files")
+    return road_users.format_road_users(files, _new_lake(spark).formatted)
+
+
+def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station of the dated snapshots, with its latest address, position and services.
+
+    Its first and last folder tell when it was listed; one that has vanished stays.
+    """
+    files = read_for_parsing(spark, data_dir, "fuel_files")
+    return stations.format_stations(files, _new_lake(spark).formatted).table
+
+
 def _new_lake(spark: SparkSession) -> Lake:
     return Lake(scratch_folder(spark, "lake"))
 

@@ -3,11 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadlake.jobs.alert_history import BY_BATCH, compact_history, read_history
 from roadlake.session import scratch_folder
-from roadlake.sources.alerts import decode_published
+from roadlake.sources.alerts import decode_published, valid_alerts
 from roadlake.sources.tables import read_for_parsing, read_table, stream_table
-from roadlake.streaming import cities, departments, sequences, topic
+from roadlake.streaming import cities, closing, departments, sequences, topic
 from roadlake.streaming.runner import LiveJob
 
 
@@ -29,6 +31,20 @@ def alert_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("message_id", "status", "event_time", "city", "alert", "severity")
 
 
+def compact_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert with its day and file, after the stored history was merged into files per day.
+
+    The history is first stored as the stream leaves it, here with a batch per topic partition, so
+    that each batch mixes all days. Late and resent alerts all stay.
+    """
+    folder = scratch_folder(spark, "history")
+    alerts = valid_alerts(read_for_parsing(spark, data_dir, "alert_messages"))
+    batches = alerts.withColumn("batch", F.col("topic_partition"))
+    batches.write.partitionBy("batch").parquet(f"{folder}/{BY_BATCH}")
+    compact_history(spark, folder)
+    return read_history(spark, folder).drop("topic_partition", "received_at", "batch")
+
+
 def alert_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct alert once, with the id of a message that carried it.
 
@@ -70,7 +86,7 @@ def alert_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     They suit readers that cannot take a row back. A window is final once an alert from ten minutes
     after its end has come.
     """
-    return _run(cities.closed_windows, _messages(spark, data_dir))
+    return _run(closing.closed_windows, _messages(spark, data_dir))
 
 
 def alert_incident_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

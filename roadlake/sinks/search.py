@@ -1,21 +1,32 @@
 """Search indexes as folders of bulk files, in the format of Elasticsearch and OpenSearch.
 
 An index folder holds ``mapping.json`` and, in ``bulk/``, JSON lines that alternate between an
-action and its document. Every document has an id, so loading a file twice changes nothing.
+action and its document. Every document has an id, so loading a file twice changes nothing. The
+same documents can also go to any Spark data source, such as a search server's connector.
 """
 
 import json
+import logging
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from roadlake import storage
-from roadlake.errors import MissingInput
+from roadlake.errors import MissingInput, TransferFailed
+from roadlake.session import cached
 from roadlake.sinks.tables import replacing, stored_path
+from roadlake.sources.database import ExternalTable
+
+log = logging.getLogger(__name__)
 
 MAPPING_FILE, BULK_FOLDER = "mapping.json", "bulk"
 
+# A bulk file is sent as one request, which a search server holds in memory.
+BULK_BYTES = 10_000_000
+
 # Search field types by Spark type.
 FIELD_TYPES = {
     "string": "keyword",
@@ -49,15 +60,50 @@ def delete_entry(document_id: Column) -> Column:
     return _action("delete", document_id)
 
 
-def replace_index(documents: DataFrame, id_column: str, folder: str) -> DataFrame:
-    """Replace an index by ``documents`` and their mapping, and return what it now holds."""
-    spark = documents.sparkSession
+def write_bulk(entries: DataFrame, folder: str, bulk_bytes: int = BULK_BYTES) -> int:
+    """Write a column of entries to files of at most ``bulk_bytes``, and return their number.
+
+    Entries are written by classes of size, each with as many to a file as its largest allows. So
+    nothing is shuffled, and an entry that is too large lies alone.
+    """
+    size = F.octet_length("entry") + 1
+    sized = entries.toDF("entry").withColumn("size_class", F.floor(F.log(4.0, size)))
+    storage.make_folder(entries.sparkSession, folder)
+    with cached(sized):
+        classes = sized.groupBy("size_class").agg(F.max(size), F.count("*")).collect()
+        for size_class, largest, _ in classes:
+            writer = sized.where(F.col("size_class") == size_class).select("entry").write
+            writer.mode("append").option("maxRecordsPerFile", max(1, bulk_bytes // largest)).text(folder)
+    return sum(count for *_, count in classes)
+
+
+def replace_index(
+    documents: DataFrame,
+    id_column: str,
+    folder: str,
+    destination: ExternalTable | None = None,
+    bulk_bytes: int = BULK_BYTES,
+) -> DataFrame:
+    """Replace an index by ``documents`` and their mapping, and return what it now holds.
+
+    They then replace those at ``destination`` too, or ``TransferFailed`` is raised. In its options,
+    ``{index}`` stands for the name of the folder and ``{id}`` for that of the id column.
+    """
+    spark, name = documents.sparkSession, folder.rpartition("/")[2]
     mapping = {"mappings": field_mapping(documents.schema)}
     entries = documents.select(index_entry(F.col(id_column), F.struct(*documents.columns)))
     with replacing(spark, folder) as staged:
-        entries.write.text(f"{staged}/{BULK_FOLDER}")
+        count = write_bulk(entries, f"{staged}/{BULK_FOLDER}", bulk_bytes)
         storage.write_text(spark, f"{staged}/{MAPPING_FILE}", json.dumps(mapping, indent=2))
-    return read_index(spark, folder, documents.schema)
+    log.info("%s holds %d documents", folder, count)
+
+    stored = read_index(spark, folder, documents.schema)
+    if destination:
+        try:
+            destination.filled_in(index=name, id=id_column).replace(stored)
+        except (PySparkException, Py4JJavaError) as error:
+            raise TransferFailed(f"the index {name} did not reach {destination.format}") from error
+    return stored
 
 
 def index_path(spark: SparkSession, folder: str) -> str:
@@ -70,9 +116,16 @@ def index_path(spark: SparkSession, folder: str) -> str:
 
 def read_index(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The documents of an index."""
+    fields = F.from_json("document", schema, {"mode": "FAILFAST"})
+    return read_bulk_lines(spark, folder).select(F.inline(F.array(fields)))
+
+
+def read_bulk_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``document`` of an index as its JSON line, with the ``bulk_file`` that holds it."""
     lines = spark.read.text(f"{index_path(spark, folder)}/{BULK_FOLDER}")
-    documents = lines.where(~F.col("value").startswith('{"index":{"_id":'))
-    return documents.select(F.inline(F.array(F.from_json("value", schema, {"mode": "FAILFAST"}))))
+    return lines.where(~F.col("value").startswith('{"index":{"_id":')).select(
+        F.col("_metadata.file_path").alias("bulk_file"), F.col("value").alias("document")
+    )
 
 
 def _action(name: str, document_id: Column) -> Column:

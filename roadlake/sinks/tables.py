@@ -2,7 +2,8 @@
 
 Spark's ``overwrite`` mode deletes the old table before the job has produced a row. Here the new
 version is written beside it and renamed into place once it is complete, so a job may also read
-the table that it replaces. Earlier versions are kept in ``_versions/<table>/`` next to the table.
+the table that it replaces. Earlier versions are kept in ``_versions/<table>/`` next to the table, or
+next to a folder above it that the caller wants them ``outside`` of.
 """
 
 import posixpath
@@ -10,9 +11,10 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadlake import storage
@@ -20,20 +22,29 @@ from roadlake.errors import MissingInput
 from roadlake.session import side_by_side
 
 
-def staging_folder(target: str) -> str:
+def staging_folder(target: str, outside: str | None = None) -> str:
     """A new folder from which ``target`` can be reached by a rename."""
-    return _version_path(target, f"staged-{uuid.uuid4().hex}")
+    return f"{_versions(target, outside)}/staged-{uuid.uuid4().hex}"
 
 
-def stored_path(spark: SparkSession, target: str) -> str | None:
+def stored_path(spark: SparkSession, target: str, outside: str | None = None) -> str | None:
     """Where the current version of ``target`` lies, or None if there is none.
 
     That is ``target`` itself, unless a writer stopped between its two renames.
     """
-    places = (target, _version_path(target, "outgoing"))
+    places = (target, f"{_versions(target, outside)}/outgoing")
     return next((path for path in places if storage.exists(spark, path)), None)
 
 
+def stored_partitions(spark: SparkSession, table: str, outside: str | None = None) -> dict[str, str]:
+    """The ``stored_path`` of each folder of a table whose folders are replaced one by one."""
+    found = {name: f"{table}/{name}" for name in storage.child_names(spark, table)}
+    for name in storage.child_names(spark, _versions(table, outside)):
+        if name not in found and (path := stored_path(spark, f"{table}/{name}", outside or table)):
+            found[name] = path
+    return found
+
+
 def read_stored(
     spark: SparkSession, target: str, schema: StructType | str, file_format: str = "parquet"
 ) -> DataFrame:
@@ -44,36 +55,69 @@ def read_stored(
     return spark.read.format(file_format).schema(schema).option("mode", "FAILFAST").load(path)
 
 
-def publish(spark: SparkSession, staged: str, target: str) -> None:
+def read_partitioned(
+    spark: SparkSession, table: str, schema: str, file_column: str | None = None
+) -> DataFrame:
+    """The current version of each partition of a Parquet table; no rows if there is none.
+
+    The partition column comes last in ``schema``. A ``file_column`` is added to name each row's file.
+    """
+    *_, partition = StructType.fromDDL(schema)
+    named = [F.col("_metadata.file_path").alias(file_column)] if file_column else []
+
+    def scan(*folders: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(*folders).select("*", *named)
+
+    scans = [scan(table) if storage.exists(spark, table) else scan()]
+    for name, path in stored_partitions(spark, table).items():
+        if path != f"{table}/{name}":
+            value = F.lit(name.partition("=")[2]).cast(partition.dataType)
+            scans.append(scan(path).withColumn(partition.name, value))
+    return reduce(DataFrame.union, scans)
+
+
+def publish(spark: SparkSession, staged: str, target: str, outside: str | None = None) -> None:
     """Make a finished folder the current version of ``target``."""
-    outgoing = _version_path(target, "outgoing")
+    outgoing = f"{_versions(target, outside)}/outgoing"
     if storage.exists(spark, target):
-        _retire(spark, outgoing, target)
+        retire(spark, outgoing, target, outside)
         storage.move(spark, target, outgoing)
     storage.move(spark, staged, target)
-    _retire(spark, outgoing, target)
+    retire(spark, outgoing, target, outside)
+
+
+def retire(spark: SparkSession, folder: str, table: str, outside: str | None = None) -> None:
+    """Keep a folder that has been superseded, if it exists, among the table's earlier versions."""
+    if storage.exists(spark, folder):
+        name = f"retired-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        storage.move(spark, folder, f"{_versions(table, outside)}/{name}")
 
 
 @contextmanager
-def replacing(spark: SparkSession, target: str) -> Iterator[str]:
+def replacing(spark: SparkSession, target: str, outside: str | None = None) -> Iterator[str]:
     """Give a folder to write to, which replaces ``target`` if the block ends without an error."""
-    staged = staging_folder(target)
+    staged = staging_folder(target, outside)
     yield staged
-    publish(spark, staged, target)
+    publish(spark, staged, target, outside)
 
 
 @contextmanager
 def replacing_partitions(
-    spark: SparkSession, target: str, rename: Callable[[str], str] = str
+    spark: SparkSession, target: str, rename: Callable[[str], str] = str, outside: str | None = None
 ) -> Iterator[str]:
     """Give a folder for a partitioned write that replaces only the partitions that it holds.
 
     ``rename`` turns Spark's ``column=value`` into the name of the folder below ``target``.
     """
-    staged = staging_folder(target)
+    staged = staging_folder(target, outside)
     yield staged
     for name in partition_names(spark, staged):
-        publish(spark, f"{staged}/{name}", f"{target}/{rename(name)}")
+        publish(spark, f"{staged}/{name}", f"{target}/{rename(name)}", outside or target)
+
+
+def partition_key(name: Column) -> Column:
+    """A name, or a digest of one that not every file system could hold."""
+    return F.when(name.rlike(r"\A[0-9a-z][0-9a-z_.-]{0,31}\z"), name).otherwise(F.sha1(name))
 
 
 def partition_names(spark: SparkSession, table: str) -> list[str]:
@@ -111,12 +155,6 @@ def replace_split(rows: DataFrame, accepted: Column, table: str, set_aside: str)
     return [read_stored(spark, target, rows.schema) for target in (table, set_aside)]
 
 
-def _version_path(target: str, name: str) -> str:
-    parent, table = posixpath.split(target.rstrip("/"))
-    return posixpath.join(parent, "_versions", table, name)
-
-
-def _retire(spark: SparkSession, outgoing: str, target: str) -> None:
-    if storage.exists(spark, outgoing):
-        name = f"retired-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-        storage.move(spark, outgoing, _version_path(target, name))
+def _versions(target: str, outside: str | None) -> str:
+    parent = posixpath.dirname((outside or target).rstrip("/"))
+    return posixpath.join(parent, "_versions", target.removeprefix(parent).strip("/"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from roadlake.operators.tasks import flat_map_rows
 from roadlake.storage import Digest, FileStore, digest, stays_inside
 
+ARCHIVE_ENDING = ".zip"
 MEMBERS_SCHEMA = (
     "archive_path string, member string, status string, landed_path string, size_bytes bigint,"
     " sha256 string"
@@ -42,12 +43,15 @@ _BAD_NAME = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
 _DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*?\sencoding\s*=\s*["']([\w.-]+)["']""")
 
 
-def unpack_members(archives: DataFrame, destination: FileStore, set_aside: FileStore) -> DataFrame:
+def unpack_members(
+    archives: DataFrame, destination: FileStore, set_aside: FileStore, in_place: bool = False
+) -> DataFrame:
     """Write each member next to where its archive lies, and return a row for it.
 
-    A member is ``unsafe``, and not written, if its name leads elsewhere or cannot be a file's. A
-    corrupt archive is copied to ``set_aside`` and gives one row. The files are written when the
-    result is computed, and writing them again does no harm.
+    A member is ``unsafe`` if its name leads elsewhere. It has ``failed`` if no file can have that
+    name or if, ``in_place``, it would take the name of an archive. Neither is written. A corrupt
+    archive is copied to ``set_aside`` and gives one row. The files are written when the result is
+    computed, and writing them again does no harm.
     """
 
     def unpack(file_path: str, file_bytes: bytes) -> Iterator[dict]:
@@ -61,13 +65,14 @@ def unpack_members(archives: DataFrame, destination: FileStore, set_aside: FileS
             if name.endswith("/"):
                 continue
             landed_path = f"{posixpath.dirname(file_path)}/{name}"
+            safe = stays_inside(name) and stays_inside(landed_path)
+            free = name and not (in_place and posixpath.normpath(name).endswith(ARCHIVE_ENDING))
             with archive.open(name) as member:
-                safe = name and stays_inside(name) and stays_inside(landed_path)
-                content = _put_if_nameable(destination, landed_path, member) if safe else None
+                content = _put_if_nameable(destination, landed_path, member) if safe and free else None
             outcome = {"status": "extracted", "landed_path": landed_path}
             if content is None:
                 with archive.open(name) as member:
-                    outcome, content = {"status": "unsafe"}, digest(member)
+                    outcome, content = {"status": "failed" if safe else "unsafe"}, digest(member)
             yield {"archive_path": file_path, "member": name, **outcome, **content._asdict()}
 
     return flat_map_rows(archives.select("file_path", "file_bytes"), unpack, MEMBERS_SCHEMA)

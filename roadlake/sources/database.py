@@ -1,4 +1,4 @@
-"""Tables of a source system, read with the caller's connection settings."""
+"""Tables of another system, read and written with the caller's connection settings."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -45,6 +45,17 @@ class ExternalTable:
         """Add rows, creating the table if it is absent."""
         rows.write.format(self.format).options(**self.options).mode("append").save()
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` all that the table holds."""
+        rows.write.format(self.format).options(**self.options).mode("overwrite").save()
+
+    def filled_in(self, **names: str) -> "ExternalTable":
+        """The same kind of table, with each ``{name}`` in its options replaced."""
+        options = {key: str(value) for key, value in self.options.items()}
+        for name, text in names.items():
+            options = {key: value.replace(f"{{{name}}}", text) for key, value in options.items()}
+        return ExternalTable(self.format, options)
+
     def _key_ranges(self, spark: SparkSession, key: str, connections: int) -> dict:
         """Options that split the read. The database itself finds the bounds, from its index."""
         options = dict(self.options)

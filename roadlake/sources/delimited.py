@@ -1,18 +1,26 @@
 """CSV files, with columns bound by header name and never by position.
 
-``read_csv`` is for large files that share one header. ``named_records`` is for deliveries held as
-bytes, where every file may order its columns differently and a record's position and number of
-cells matter. Spark's CSV reader exposes neither.
+Every delivered file may order its columns differently, and a record's number of cells matters,
+which Spark's CSV reader does not expose. ``scan_records`` reads such files where they lie, split over
+many tasks; ``split_records`` reads those that a table holds as bytes. Both give the same cells.
+``read_csv`` is for exports, whose files share one header and have no bad lines.
 """
 
-from collections.abc import Mapping, Sequence
+import io
+import re
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlake import storage
 from roadlake.errors import MissingInput
 from roadlake.functions.cells import non_empty
 from roadlake.functions.evaluation import with_computed
+from roadlake.operators.joins import attach
+from roadlake.operators.ordered import POSITION_MASK
+from roadlake.operators.tasks import flat_map_rows
+from roadlake.session import materialize
 
 # Standard CSV for Spark's reader and writer: quotes are doubled, and spaces belong to the cell.
 CSV_OPTIONS = {
@@ -41,6 +49,51 @@ def read_csv(
     return rows.select(*[F.col(name).alias(name) for name in columns])
 
 
+def scan_records(
+    spark: SparkSession, root: str, patterns: Sequence[str], separator: str, needed: Sequence[str] = ()
+) -> DataFrame:
+    """The data records of ``split_records`` for the files below ``root`` that match a pattern.
+
+    Only each file's header is read apart. ``position`` rises through a file, but with gaps, since
+    no task knows how many lines precede its split. Raises ``MissingInput`` if no file has one of
+    the ``needed`` columns.
+    """
+    root = storage.qualified(spark, root)
+    store = storage.file_store(spark, root)
+    globs = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", root) + f"/{pattern}" for pattern in patterns]
+    globs = [glob for glob in globs if storage.has_match(spark, glob)]
+
+    def first_line(uri: str, file_path: str) -> Iterator[dict]:
+        with io.TextIOWrapper(store.open(file_path), "utf-8-sig", "replace") as lines:
+            line = next((line.rstrip("\n") for line in lines if line.strip()), "")
+        yield {"uri": uri, "file_path": file_path, "line": line}
+
+    uri = F.col("_metadata.file_path").alias("uri")
+    files = spark.read.format("binaryFile").load(globs)
+    files = files.select(uri, F.substr("path", F.lit(len(root) + 2)).alias("file_path"))
+    headers = flat_map_rows(files, first_line, "uri string, file_path string, line string")
+    headers = materialize(headers.withColumn("header", _column_names(F.col("line"), separator)))
+    has_each = [F.bool_or(F.array_contains("header", name)) for name in needed]
+    n_files, *found = headers.agg(F.count("*"), *has_each).first()
+    if missing := [name for name, present in zip(needed, found) if not present]:
+        raise MissingInput(f"no file {root}/{patterns[0]} has the columns {', '.join(missing)}")
+
+    # With no quotes and a separator that is no character, the reader gives each line but the header.
+    lines = spark.read.csv(globs, "text string", header=True, sep="\uffff", quote="")
+    split = F.shiftleft(F.shiftright("_metadata.file_block_start", 10), POSITION_MASK.bit_length())
+    lines = lines.select(
+        uri,
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        (split + F.monotonically_increasing_id().bitwiseAND(POSITION_MASK) + 1).alias("position"),
+        "text",
+    )
+    return (
+        attach(lines, headers.drop("line"), ["uri"], lookup_rows=n_files)
+        .drop("uri")
+        .transform(with_computed, cells=_split_cells(F.col("text"), separator))
+    )
+
+
 def split_records(files: DataFrame, separator: str, multiline: bool = False) -> DataFrame:
     """One row per non-empty record of each UTF-8 file in ``file_bytes``.
 
@@ -55,12 +108,9 @@ def split_records(files: DataFrame, separator: str, multiline: bool = False) ->
         records = F.regexp_extract_all(content, F.lit(record))
     else:
         records = F.split(content, r"\r?\n")
-    header = F.transform(
-        _split_cells(F.get("records", 0), separator), lambda name: F.lower(unquoted(name))
-    )
     return (
         with_computed(files, records=records)
-        .transform(with_computed, header=header)
+        .transform(with_computed, header=_column_names(F.get("records", 0), separator))
         .select("*", F.posexplode("records").alias("position", "text"))
         .drop("file_bytes", "records")
         .where(F.col("text") != "")
@@ -71,15 +121,19 @@ def split_records(files: DataFrame, separator: str, multiline: bool = False) ->
 def named_records(
     files: DataFrame, separator: str, columns: Mapping[str, Sequence[str]], multiline: bool = False
 ) -> DataFrame:
-    """The data records of ``split_records``, with ``fits_header`` and the cells that are asked for.
+    """``named_cells`` of the files in ``file_bytes``."""
+    return named_cells(split_records(files, separator, multiline), columns)
+
+
+def named_cells(records: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The data records, with ``fits_header`` and the cells that are asked for.
 
     ``columns`` gives each cell's lower-cased header names, of which the first that a file has
     counts. A cell is null if it is empty or the file lacks the column.
     """
     picked = {column: _cell_under(names) for column, names in columns.items()}
     return (
-        split_records(files, separator, multiline)
-        .where(F.col("position") > 0)
+        records.where(F.col("position") > 0)
         .withColumns({"fits_header": fits_header(), **picked})
         .drop("header", "cells")
         .transform(with_computed, **{name: non_empty(unquoted(F.col(name))) for name in columns})
@@ -97,6 +151,10 @@ def unquoted(text: Column) -> Column:
     return F.when(text.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
 
 
+def _column_names(header: Column, separator: str) -> Column:
+    return F.transform(_split_cells(header, separator), lambda name: F.lower(unquoted(name)))
+
+
 def _cell_under(names: Sequence[str]) -> Column:
     place = F.coalesce(*[F.nullifzero(F.array_position("header", name)) for name in names])
     return F.try_element_at("cells", place.cast("int"))

@@ -1,10 +1,13 @@
-"""Typed lines of the CSV deliveries in a table of landed files.
+"""Typed lines of the CSV deliveries, in a raw zone's folders or in a table of landed files.
 
 Every line comes back, with its file and position. Its ``status`` is ``ok`` or tells why it cannot
 be used, in which case the line also keeps its ``text``.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.functions.cells import empty_or_integer, integer
@@ -16,7 +19,7 @@ from roadlake.layout import (
     SENSOR_DELIVERIES,
     VEHICLES_FILE,
 )
-from roadlake.sources.delimited import named_records
+from roadlake.sources.delimited import named_cells, named_records, scan_records, split_records
 
 LINE_COLUMNS = ("file_path", "modified_at", "position", "text", "status")
 
@@ -28,25 +31,50 @@ KEY_NAME = "num_acc"
 FORMER_KEY_NAME, FORMER_KEY_YEAR = "accident_id", 2022
 
 
-def characteristics_lines(files: DataFrame, year: int | None = None) -> DataFrame:
+class RawFolder(NamedTuple):
+    """A raw zone whose files are scanned where they lie, so that one may be of any size.
+
+    A year's files lie right in its folder, or in delivery folders inside it.
+    """
+
+    sparkSession: SparkSession
+    path: str
+
+
+Deliveries = DataFrame | RawFolder
+
+
+def characteristics_lines(files: Deliveries, year: int | None = None) -> DataFrame:
     """Lines of the accident characteristics of one year, or of all years.
 
     A ``bad_cell`` line has a sound key and null in the cells that are no integers.
     """
     codes = ("mois", "lum", "atm")
-    lines = _accident_records(files, year, CHARACTERISTICS_FILE, "dep", *codes)
+    lines = _accident_records(files, year, CHARACTERISTICS_FILE, ["dep", *codes], needed=True)
     mois, lum, atm = (empty_or_integer(F.col(name)) for name in codes)
     return _with_status(lines, "num_acc", mois & lum & atm).select(
         *LINE_COLUMNS, "num_acc", "dep", *[integer(F.col(name)).alias(name) for name in codes]
     )
 
 
-def vehicle_lines(files: DataFrame, year: int | None = None) -> DataFrame:
+def vehicle_lines(files: Deliveries, year: int | None = None) -> DataFrame:
     """Lines of the vehicle files of one year, or of all years."""
-    lines = _accident_records(files, year, VEHICLES_FILE, "catv")
+    lines = _accident_records(files, year, VEHICLES_FILE, ["catv"], needed=True)
     return _with_status(lines, "num_acc", F.lit(True)).select(*LINE_COLUMNS, "num_acc", "catv")
 
 
+def keyed_lines(files: Deliveries, year: int | None, name: str, key: str, *cells: str) -> DataFrame:
+    """Lines of any accident file, whose ``num_acc`` and ``key`` are numbers and ``cells`` text."""
+    own_key = [key] if key != "num_acc" else []
+    return (
+        _accident_records(files, year, name, [*own_key, *cells])
+        .withColumns({column: integer(F.col(column), "bigint") for column in own_key})
+        .withColumn("both_keys", F.when(F.col("num_acc").isNotNull(), F.col(key)))
+        .transform(_with_status, "both_keys", F.lit(True))
+        .select(*LINE_COLUMNS, "num_acc", *own_key, *cells)
+    )
+
+
 def sensor_lines(files: DataFrame) -> DataFrame:
     """Records of the sensor extracts, whose quoted cells may span several lines."""
     extracts = files.where(matches(F.col("file_path"), SENSOR_DELIVERIES))
@@ -74,12 +102,19 @@ def good_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_good()).drop("status", "text")
 
 
-def _accident_records(files: DataFrame, year: int | None, name: str, *columns: str) -> DataFrame:
-    chosen = files.where(matches(F.col("file_path"), f"{ACCIDENT_FOLDER}/{year or '*'}/*/{name}"))
+def _accident_records(
+    files: Deliveries, year: int | None, name: str, columns: Sequence[str], needed: bool = False
+) -> DataFrame:
+    folder = f"{ACCIDENT_FOLDER}/{year or '*'}"
+    if isinstance(files, RawFolder):
+        patterns = [f"{folder}/{name}", f"{folder}/*/{name}"]
+        records = scan_records(*files, patterns, ACCIDENT_SEPARATOR, columns if needed else ())
+    else:
+        chosen = files.where(matches(F.col("file_path"), f"{folder}/*/{name}"))
+        records = split_records(chosen, ACCIDENT_SEPARATOR)
     key_names = [KEY_NAME, FORMER_KEY_NAME] if year in (None, FORMER_KEY_YEAR) else [KEY_NAME]
     names = {"num_acc": key_names, **{column: [column] for column in columns}}
-    records = named_records(chosen, ACCIDENT_SEPARATOR, names)
-    return records.withColumn("num_acc", integer(F.col("num_acc"), "bigint"))
+    return named_cells(records, names).withColumn("num_acc", integer(F.col("num_acc"), "bigint"))
 
 
 def _with_status(records: DataFrame, key: str, cells_fit: Column) -> DataFrame:

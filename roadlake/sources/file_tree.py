@@ -5,6 +5,7 @@ underscore. An inventory or a backup needs them all, so tasks list the tree, a l
 """
 
 from collections.abc import Iterator
+from datetime import datetime
 from functools import reduce
 
 from pyarrow.fs import FileType
@@ -43,16 +44,18 @@ def list_tree(spark: SparkSession, store: FileStore, folder: str = "") -> DataFr
     return reduce(DataFrame.union, levels)
 
 
-def read_tree(spark: SparkSession, store: FileStore, folder: str = "") -> DataFrame:
-    """The tree in the shape of the ``raw_files`` table.
+def read_files(listing: DataFrame, store: FileStore) -> DataFrame:
+    """Listed files in the shape of the ``raw_files`` table. Filter the listing first."""
 
-    A file is read only if its ``file_bytes`` are used and it passes the filters on its path.
-    """
-
-    @F.udf("binary", useArrow=False)
-    def content(file_path: str) -> bytes:
+    def read(file_path: str, modified_at: datetime) -> Iterator[dict]:
         with store.open(file_path) as stream:
-            return stream.read()
+            yield {"file_path": file_path, "modified_at": modified_at, "file_bytes": stream.read()}
+
+    schema = "file_path string, modified_at timestamp, file_bytes binary"
+    return flat_map_rows(listing.select("file_path", "modified_at"), read, schema, batch_rows=1)
+
 
+def read_tree(spark: SparkSession, store: FileStore, folder: str = "", ending: str = "") -> DataFrame:
+    """``read_files`` for the files below a folder whose names have an ``ending``."""
     listing = list_tree(spark, store, folder)
-    return listing.select("file_path", "modified_at", content("file_path").alias("file_bytes"))
+    return read_files(listing.where(F.col("file_path").endswith(ending)), store)

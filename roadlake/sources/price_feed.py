@@ -5,45 +5,52 @@ Only direct children count. A file is accepted or rejected whole: half of a cut-
 tilt the department means unnoticed.
 """
 
-from functools import cache
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.functions.cells import is_plain_decimal
+from roadlake.functions.cells import PLAIN_DECIMAL
 from roadlake.functions.codes import postal_department
 from roadlake.functions.dates import is_dated
-from roadlake.functions.evaluation import with_computed
+from roadlake.sources.xml_text import PIECE_CHARS, children
 
 ROOT_TAG, STATION_TAG = "pdv_liste", "pdv"
-STATION_SCHEMA = "_id string, _cp string, prix array<struct<_nom: string, _valeur: string>>"
-XML_OPTIONS = {"ignoreSurroundingSpaces": "false"}
 
-# The time that ``from_xml`` takes grows with the square of the number of stations in a text, so a
-# large file is read in pieces of about this many characters.
-PIECE_CHARS = 200_000
+_PRICED = "`@id` string, `@cp` string, prix array<struct<`@nom` string, `@valeur` string>>"
 
-_END_MARK = "read_to_the_end"
-_FILE_SCHEMA = f"pdv array<struct<{STATION_SCHEMA}>>, {_END_MARK} string, _corrupt_record string"
+_TEXTS = "array<struct<`#text` array<string>>>"
+_DESCRIBED = (
+    "`@id` string, `@cp` string, `@latitude` string, `@longitude` string,"
+    f" adresse {_TEXTS}, ville {_TEXTS}, services array<struct<service {_TEXTS}>>"
+)
 
-# What may stand before and after the root: white space, comments and processing instructions.
-_OUTSIDE_ROOT = r"(?:[ \t\r\n]++|<!--(?:[^-]++|-(?!-))*+-->|<\?(?!xml\s)(?>.*?\?>))*+"
+_USABLE = "filter(listed, station -> length(station.`@cp`) >= 2)"
 
-_PRICE_ENTRIES = """
-    flatten(transform(usable, station -> transform(
+_PRICE_ENTRIES = f"""
+    flatten(transform({_USABLE}, station -> transform(
         coalesce(station.prix, array()),
         price -> struct(
-            station._id AS station, station._cp AS cp, price._nom AS fuel, price._valeur AS valeur
+            station.`@id` AS station, station.`@cp` AS cp,
+            price.`@nom` AS fuel, price.`@valeur` AS valeur
         )
     )))"""
 
-_STATUS = """
-    CASE
-        WHEN xml_text IS NULL OR xml_text = '' THEN 'empty'
-        WHEN listed IS NULL THEN 'malformed'
-        WHEN bad_prices > 0 THEN 'bad_price'
-        ELSE 'ok'
-    END"""
+_BAD_PRICES = f"array_size(filter(records, entry -> entry.valeur NOT RLIKE r'{PLAIN_DECIMAL}'))"
+
+_UNREADABLE = (
+    "WHEN xml_text IS NULL OR xml_text = '' THEN 'empty' WHEN listed IS NULL THEN 'malformed'"
+)
+
+_LISTINGS = """
+    transform(listed, station -> struct(
+        station.`@id` AS id, station.`@cp` AS cp,
+        station.`@latitude` AS latitude, station.`@longitude` AS longitude,
+        array_join(get(station.adresse, 0).`#text`, '') AS address,
+        array_join(get(station.ville, 0).`#text`, '') AS town,
+        transform(
+            flatten(filter(coalesce(station.services.service, array()), some -> some IS NOT NULL)),
+            service -> array_join(service.`#text`, '')
+        ) AS services
+    ))"""
 
 
 def latest_folder(files: DataFrame, before: str | None = None) -> str | None:
@@ -64,26 +71,37 @@ def parse_files(files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
     ``records`` lists the filled prices of the stations that have a usable postal code. It is null,
     like the counts of stations and prices beside it, where the file could not be read.
     """
-    bad = F.filter("records", lambda entry: ~is_plain_decimal(entry["valeur"]))
+    # As in ``with_computed``, a generator keeps the records from being built once for each use.
+    records = f"explode(array(filter({_PRICE_ENTRIES}, entry -> entry.valeur != ''))) AS records"
     return (
-        with_computed(files, listed=_listed_stations(piece_chars))
-        .selectExpr("*", "filter(listed, station -> length(station._cp) >= 2) AS usable")
-        .selectExpr("*", f"{_PRICE_ENTRIES} AS entries")
-        .transform(with_computed, records=F.expr("filter(entries, entry -> entry.valeur != '')"))
-        .withColumn("bad_prices", F.array_size(bad))
+        _with_stations(files, _PRICED, piece_chars)
+        .selectExpr("*", records)
         .selectExpr(
             *files.columns,
-            f"{_STATUS} AS status",
+            f"CASE {_UNREADABLE} WHEN {_BAD_PRICES} > 0 THEN 'bad_price' ELSE 'ok' END AS status",
             "records",
             "array_size(listed) AS stations",
-            "array_size(listed) - array_size(usable) AS skipped_stations",
-            "array_size(entries) - array_size(records) AS blank_prices",
-            "array_size(records) - bad_prices AS good_prices",
-            "bad_prices",
+            f"array_size(listed) - array_size({_USABLE}) AS skipped_stations",
+            f"array_size({_PRICE_ENTRIES}) - array_size(records) AS blank_prices",
+            f"array_size(records) - {_BAD_PRICES} AS good_prices",
+            f"{_BAD_PRICES} AS bad_prices",
         )
     )
 
 
+def parse_listings(files: DataFrame) -> DataFrame:
+    """Add ``status`` and the ``listings``: each station's attributes and texts as they are written.
+
+    Only a file that is ``empty`` or ``malformed`` keeps its text, for quarantine.
+    """
+    return _with_stations(files, _DESCRIBED, PIECE_CHARS).selectExpr(
+        *[name for name in files.columns if name != "xml_text"],
+        "if(listed IS NULL, xml_text, NULL) AS xml_text",
+        f"CASE {_UNREADABLE} ELSE 'ok' END AS status",
+        f"{_LISTINGS} AS listings",
+    )
+
+
 def sort_out(files: DataFrame) -> DataFrame:
     """What a load needs of ``parse_files``: only a rejected file keeps its text, for quarantine."""
     refused_text = F.when(F.col("status") != "ok", F.col("xml_text"))
@@ -110,58 +128,6 @@ def rejected_files(parsed: DataFrame, *kept: str) -> DataFrame:
     return parsed.where(F.col("status") != "ok").select(*kept, F.col("status").alias("reason"))
 
 
-@cache
-def _listed_stations(piece_chars: int) -> Column:
-    """The stations under the root of ``xml_text``; null unless the file is well-formed.
-
-    A piece that is well-formed proves that the cut after it lay between two children of the root.
-    Where a piece before the last is not, the cut may be to blame, and the file is read uncut.
-    """
-
-    def read_unless_settled(pieces: Column, texts: Column) -> Column:
-        before_last = F.slice(pieces, 1, F.array_size(pieces) - 1)
-        settled = F.forall(before_last, lambda stations: stations.isNotNull())
-        return F.when(settled, pieces).otherwise(_stations_of_each(texts))
-
-    text = F.col("xml_text")
-    attempts = F.array(_cut_up(text, piece_chars), F.array(text))
-    unread = F.lit(None).cast(f"array<array<struct<{STATION_SCHEMA}>>>")
-    return F.flatten(F.aggregate(attempts, unread, read_unless_settled))
-
-
-def _cut_up(text: Column, piece_chars: int) -> Column:
-    """Close and reopen the root before a station now and then. No XML contains a null character."""
-    piece = rf"(?s)\G.{{{piece_chars}}}+.*?(?=<{STATION_TAG}\s)"
-    reopened = F.regexp_replace(text, piece, f"$0</{ROOT_TAG}>\0<{ROOT_TAG}>")
-    divisible = (F.octet_length(text) > piece_chars) & ~text.contains("\0")
-    return F.when(divisible, F.split(reopened, "\0")).otherwise(F.array(text))
-
-
-def _stations_of_each(texts: Column) -> Column:
-    def stations(document: Column) -> Column:
-        readable = document["_corrupt_record"].isNull() & document[_END_MARK].isNotNull()
-        return F.when(readable, F.coalesce(document[STATION_TAG], F.array()))
-
-    documents = F.transform(
-        texts, lambda text: F.from_xml(_mark_end(text), _FILE_SCHEMA, XML_OPTIONS)
-    )
-    return F.transform(documents, stations)
-
-
-def _mark_end(text: Column) -> Column:
-    """Put a marker element before the tag that ends the text.
-
-    Spark's parser stops where the root closes and would accept anything after it, even a second
-    document. It finds the marker among the root's children only if the root closes last. A root
-    that is one empty tag is opened up to take the marker.
-    """
-    mark = f"<{_END_MARK}>yes</{_END_MARK}>"
-    # Nearly every file ends in its closing tag, which is found without a search from the start.
-    tail = F.substring_index(text, "<", -1)
-    place = F.octet_length(text) - F.octet_length(tail)
-    spliced = F.overlay(text.cast("binary"), F.lit(mark.encode()), place, 0).cast("string")
-
-    empty_root = rf"(?s)\A(\x{{FEFF}}?(?:<\?xml\s[^>]*+>)?{_OUTSIDE_ROOT}<([^\s<>/]++)[^<>]*)/>"
-    opened = F.regexp_replace(text, empty_root, "$1></$2>")
-    searched = F.regexp_replace(opened, rf"(?s)\A(.*)(?=</[^<>]++>{_OUTSIDE_ROOT}\z)", f"$1{mark}")
-    return F.when(tail.rlike(r"\A/\w++>[ \t\r\n]*+\z"), spliced).otherwise(searched)
+def _with_stations(files: DataFrame, schema: str, piece_chars: int) -> DataFrame:
+    stations = children("xml_text", ROOT_TAG, STATION_TAG, schema, piece_chars)
+    return files.selectExpr("*", f"explode(array({stations})) AS listed")

@@ -2,7 +2,6 @@
 
 import re
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,27 +17,19 @@ from roadlake.layout import (
     FUEL_FOLDER,
     VEHICLES_FILE,
 )
+from roadlake.sinks.tables import stored_partitions
 from roadlake.sources.archives import read_xml_files
 from roadlake.sources.delimited import read_csv
+from roadlake.sources.deliveries import RawFolder
 from roadlake.sources.file_tree import read_tree
 from roadlake.sources.price_feed import latest_folder
-from roadlake.sources.tables import read_for_parsing, read_table
-
-
-class RawZone(Protocol):
-    """What the format stage needs of a raw zone."""
-
-    def accident_files(self) -> tuple[DataFrame, DataFrame]:
-        """The year's accident characteristics and its vehicles."""
-
-    def price_files(self, snapshot: str | None = None) -> DataFrame:
-        """The files of a snapshot folder, by default the latest dated one, with ``xml_text``."""
+from roadlake.sources.tables import read_table, spread_for_parsing, table_path
 
 
 def read_accident_csv(
     spark: SparkSession, folder: str, **options: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Characteristics and vehicles from a year's two CSV files, each split over many tasks.
+    """Characteristics and vehicles from CSV exports of the two tables.
 
     Department and category stay text, since ``01`` and ``2A`` are codes and not numbers.
     """
@@ -60,20 +51,20 @@ class LandedFiles:
     folder: str
     year: int
 
-    def accident_files(self) -> tuple[DataFrame, DataFrame]:
-        """The year's accident characteristics and its vehicles."""
-        return read_accident_csv(self.spark, f"{self.folder}/{ACCIDENT_FOLDER}/{self.year}")
+    def deliveries(self) -> RawFolder:
+        """Where the accident files lie."""
+        return RawFolder(self.spark, self.folder)
 
     def price_files(self, snapshot: str | None = None) -> DataFrame:
         """The XML files at any depth below a snapshot folder, by default the latest dated one."""
         snapshots = f"{self.folder}/{FUEL_FOLDER}"
-        names = storage.child_names(self.spark, snapshots)
+        names = stored_partitions(self.spark, snapshots, outside=self.folder)
         dated = [name for name in names if re.fullmatch(DATED_NAME, name)]
         chosen = snapshot or max(dated, default=None)
         if chosen not in names:
             raise MissingInput(f"{snapshots} has no folder {snapshot or 'named after a date'}")
-        files = read_tree(self.spark, storage.file_store(self.spark, snapshots), chosen)
-        return read_xml_files(files.where(F.col("file_path").endswith(".xml")))
+        files = read_tree(self.spark, storage.file_store(self.spark, names[chosen]), ending=".xml")
+        return read_xml_files(files).withColumn("file_path", F.concat(F.lit(f"{chosen}/"), "file_path"))
 
 
 @dataclass(frozen=True)
@@ -90,9 +81,12 @@ class RawTables:
 
     def price_files(self, snapshot: str | None = None) -> DataFrame:
         """The rows of a snapshot folder, by default the latest dated one."""
-        snapshot = snapshot or latest_folder(read_table(self.spark, self.folder, "fuel_files"))
-        files = read_for_parsing(self.spark, self.folder, "fuel_files")
-        return files.where(F.col("folder") == snapshot)
+        table = read_table(self.spark, self.folder, "fuel_files")
+        files = table.where(F.col("folder") == (snapshot or latest_folder(table)))
+        return spread_for_parsing(files, table, table_path(self.folder, "fuel_files"))
+
+
+RawZone = LandedFiles | RawTables
 
 
 def open_raw_zone(spark: SparkSession, folder: str, year: int) -> RawZone:

@@ -33,8 +33,15 @@ SCHEMAS = {
     ),
     "alert_outbox": "report_id bigint, reported_at timestamp, city string, severity int",
     "raw_files": "file_path string, modified_at timestamp, file_bytes binary",
+    "district_counts": (
+        "district_id bigint, an int, dep string, com string, inhabitants int, two_wheelers int"
+    ),
+    "postal_rounds": "round_id bigint, cp string, com string, ville string",
 }
 
+# A scan can give a task to each Parquet row group, which is usually of this size.
+ROW_GROUP_BYTES = 128 << 20
+
 # By default a stream passes over a new file that is dated a week before the newest one it has seen.
 ANY_AGE = "36500d"
 
@@ -72,11 +79,19 @@ def stream_table(
 def read_for_parsing(
     spark: SparkSession, data_dir: str, name: str, streaming: bool = False
 ) -> DataFrame:
-    """A table of documents, spread over all cores if it comes in too few files to occupy them.
-
-    Parsing costs far more than reading, so the shuffle pays. A table of many files is left alone.
-    """
+    """A table of documents, spread over all cores if its scan would not occupy them."""
     table = read_table(spark, data_dir, name)
     rows = stream_table(spark, data_dir, name) if streaming else table
+    return spread_for_parsing(rows, table, table_path(data_dir, name))
+
+
+def spread_for_parsing(rows: DataFrame, table: DataFrame, path: str) -> DataFrame:
+    """Deal out rows of the ``table`` at ``path`` if it has too few and too small files for all cores.
+
+    Parsing costs far more than reading, so the shuffle pays. A larger table is left alone.
+    """
+    spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, table.columns[0]) if len(table.inputFiles()) < cores else rows
+    if len(table.inputFiles()) >= cores or storage.size_bytes(spark, path) >= cores * ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(cores, table.columns[0])

@@ -6,6 +6,7 @@ The functions handle folders and small marker files through the session's Hadoop
 
 import hashlib
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import suppress
@@ -29,6 +30,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything lies at a path with wildcards."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as Spark spells it, with its scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -104,7 +123,8 @@ class FileStore:
     ``endpoint_override``, ``access_key`` and ``secret_key``.
     """
 
-    INCOMING = "_incoming"
+    # The temporary name of a file that is being written.
+    UNFINISHED = r"_incoming/[0-9a-f]{32}\.unfinished"
 
     def __init__(self, uri: str, options: Mapping[str, object] | None = None):
         self.uri = uri.rstrip("/")
@@ -136,7 +156,7 @@ class FileStore:
         system, root = self._connection
         for info in system.get_file_info(arrow_fs.FileSelector(posixpath.join(root, folder))):
             key = posixpath.join(folder, info.base_name)
-            if key != self.INCOMING:
+            if not re.fullmatch(self.UNFINISHED, key):
                 yield key, info
 
     def open(self, key: str) -> BinaryIO:
@@ -153,10 +173,8 @@ class FileStore:
         if not stays_inside(key):
             raise ValueError(f"{key!r} leads out of the store")
         system, root = self._connection
-        partial, target = f"{root}/{self.INCOMING}/{uuid.uuid4().hex}", f"{root}/{key}"
-        if system.type_name not in ("s3", "gcs"):
-            system.create_dir(posixpath.dirname(partial))
-            system.create_dir(posixpath.dirname(target))
+        partial, target = f"{root}/_incoming/{uuid.uuid4().hex}.unfinished", f"{root}/{key}"
+        self._make_parents(partial, target)
         try:
             with system.open_output_stream(partial, compression=None) as sink:
                 written = digest(source, sink)
@@ -169,12 +187,21 @@ class FileStore:
             raise
         return written
 
+    def move(self, key: str, other: "FileStore") -> None:
+        """Move a file, if it is there, to the same key of another store on the same file system."""
+        (system, root), (_, other_root) = self._connection, other._connection
+        if stays_inside(key) and system.get_file_info(f"{root}/{key}").is_file:
+            self._make_parents(f"{other_root}/{key}")
+            system.move(f"{root}/{key}", f"{other_root}/{key}")
+
+    def _make_parents(self, *paths: str) -> None:
+        system, _ = self._connection
+        for path in paths if system.type_name not in ("s3", "gcs") else ():
+            system.create_dir(posixpath.dirname(path))
+
 
 def file_store(
     spark: SparkSession, path: str, options: Mapping[str, object] | None = None
 ) -> FileStore:
     """The store at ``path``. A path without a scheme means what it means to Spark."""
-    if "://" in path:
-        return FileStore(path, options)
-    system, location = _locate(spark, path)
-    return FileStore(system.makeQualified(location).toString(), options)
+    return FileStore(path if "://" in path else qualified(spark, path), options)

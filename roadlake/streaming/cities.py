@@ -1,40 +1,36 @@
 """Live totals of alerts per city.
 
-All are streaming aggregations, which sum up in the map tasks, so a city with a third of the alerts
-costs no more than any other. Where an alert must count however late it is, there is no watermark;
-the state then grows with cities and time, but not with the number of alerts.
+All sum up in the map tasks, so a city with a third of the alerts costs no more than any other. An
+alert counts however late it is, and totals that grow with time are kept by event day.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.cells import folded
-from roadlake.functions.dates import HOUR_US, MINUTE_US, slot_number, utc_date
+from roadlake.functions.dates import DAY_US, HOUR_US, MINUTE_US, slot_number, utc_date
 from roadlake.sources.alerts import SEVERE_FROM, valid_alerts
-from roadlake.streaming.runner import LiveJob, append_to_folder, keep_current
+from roadlake.streaming.runner import LiveJob, keep_current, keep_totals
 from roadlake.views.prices import on_latest_day, price_entries, town_departments, with_department
 
-ON_TIME_MINUTES = 10
 QUIET_MINUTES = 10
 SURGE_MIN_ALERTS, SURGE_FACTOR, BASELINE_HOURS = 5, 3, 24
 
+COUNT_AND_PEAK = {"alerts": F.sum, "max_severity": F.max}
+
 
 def hourly_counts(messages: DataFrame, folder: str, every: str | None = None) -> LiveJob:
     """Count alerts per city and UTC hour of event time; a late alert updates its own hour."""
-    counts = (
-        valid_alerts(messages)
-        .groupBy("city", F.window("event_time", "1 hour"))
-        .agg(*_count_and_peak(), F.count_if(_is_severe()).alias("severe_alerts"))
-        .select(
-            "city",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "alerts",
-            "max_severity",
-            "severe_alerts",
-        )
+    start_us = slot_number(F.col("event_time"), HOUR_US) * HOUR_US
+    alerts = valid_alerts(messages).select(
+        "city",
+        F.timestamp_micros(start_us).alias("window_start"),
+        F.timestamp_micros(start_us + HOUR_US).alias("window_end"),
+        *_one_alert(),
+        _is_severe().cast("long").alias("severe_alerts"),
     )
-    return keep_current(counts, ["city", "window_start"], folder, "city_hours", every)
+    day, totals = slot_number(F.col("window_start"), DAY_US), {**COUNT_AND_PEAK, "severe_alerts": F.sum}
+    return keep_totals(alerts, day, folder, "city_hours", every, **totals)
 
 
 def surges(messages: DataFrame, folder: str, every: str | None = None) -> LiveJob:
@@ -81,32 +77,6 @@ def city_state(messages: DataFrame, folder: str, every: str | None = None) -> Li
     return keep_current(state, ["city"], folder, "city_state", every)
 
 
-def closed_windows(messages: DataFrame, folder: str, every: str | None = None) -> LiveJob:
-    """Append each sliding 15-minute window of a city once, when no on-time alert can still join it.
-
-    An alert is on time if it reaches the broker within ten minutes of its event; others go to
-    ``untimely_alerts`` and never move the watermark. While batches follow the order of arrival, an
-    on-time alert is therefore never behind the watermark.
-    """
-    alerts = valid_alerts(messages)
-    delay_us = F.unix_micros("received_at") - F.unix_micros("event_time")
-    on_time = delay_us.between(0, ON_TIME_MINUTES * MINUTE_US)
-    windows = (
-        alerts.where(on_time)
-        .withWatermark("event_time", f"{ON_TIME_MINUTES} minutes")
-        .groupBy("city", F.window("event_time", "15 minutes", "5 minutes"))
-        .agg(*_count_and_peak(), F.avg("severity").alias("avg_severity"))
-        .withColumn("window_start", F.col("window.start"))
-        .select("city", "window_start", "alerts", "avg_severity", "max_severity")
-    )
-    queries = [
-        append_to_folder(windows, folder, "closed_windows", every),
-        append_to_folder(alerts.where(~on_time), folder, "untimely_alerts", every),
-    ]
-    reader = messages.sparkSession.read.schema(windows.schema)
-    return LiveJob(queries, lambda: reader.parquet(f"{folder}/closed_windows"))
-
-
 def incidents(messages: DataFrame, folder: str, every: str | None = None) -> LiveJob:
     """Group each city's alerts into incidents, which more than ten quiet minutes separate.
 
@@ -114,15 +84,13 @@ def incidents(messages: DataFrame, folder: str, every: str | None = None) -> Liv
     neighbouring slots, so a late alert can merge two incidents without any row being retracted.
     """
     quiet_us = QUIET_MINUTES * MINUTE_US
-    slots = (
-        valid_alerts(messages)
-        .groupBy("city", slot_number(F.col("event_time"), quiet_us).alias("slot"))
-        .agg(
-            F.min("event_time").alias("first_alert"),
-            F.max("event_time").alias("last_alert"),
-            *_count_and_peak(),
-        )
+    alerts = valid_alerts(messages).select(
+        "city",
+        slot_number(F.col("event_time"), quiet_us).alias("slot"),
+        *[F.col("event_time").alias(name) for name in ("first_alert", "last_alert")],
+        *_one_alert(),
     )
+    totals = {"first_alert": F.min, "last_alert": F.max, **COUNT_AND_PEAK}
 
     def join_slots(stored: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("city").orderBy("slot")
@@ -131,16 +99,12 @@ def incidents(messages: DataFrame, folder: str, every: str | None = None) -> Liv
             stored.withColumn("opens", gap_us > quiet_us)
             .withColumn("incident", F.count_if("opens").over(in_time))
             .groupBy("city", "incident")
-            .agg(
-                F.min("first_alert").alias("first_alert"),
-                F.max("last_alert").alias("last_alert"),
-                F.sum("alerts").alias("alerts"),
-                F.max("max_severity").alias("max_severity"),
-            )
+            .agg(*[total(name).alias(name) for name, total in totals.items()])
             .drop("incident")
         )
 
-    return keep_current(slots, ["city", "slot"], folder, "city_slots", every).viewed_as(join_slots)
+    day = slot_number(F.col("first_alert"), DAY_US)
+    return keep_totals(alerts, day, folder, "city_slots", every, **totals).viewed_as(join_slots)
 
 
 def department_days(
@@ -152,7 +116,7 @@ def department_days(
     the join meets a hot city once a day, and a town that gains a station takes its history along.
     """
     keys = {"town": folded(F.col("city")), "alert_day": utc_date(F.col("event_time"))}
-    town_days = valid_alerts(messages).withColumns(keys).groupBy(*keys).agg(*_count_and_peak())
+    alerts = valid_alerts(messages).withColumns(keys).select(*keys, *_one_alert())
 
     def enrich(stored: DataFrame) -> DataFrame:
         prices = (
@@ -167,12 +131,13 @@ def department_days(
             .join(prices, "department", "left")
         )
 
-    return keep_current(town_days, list(keys), folder, "town_days", every).viewed_as(enrich)
+    day = F.unix_date("alert_day")
+    return keep_totals(alerts, day, folder, "town_days", every, **COUNT_AND_PEAK).viewed_as(enrich)
 
 
 def _is_severe() -> Column:
     return F.col("severity") >= SEVERE_FROM
 
 
-def _count_and_peak() -> list[Column]:
-    return [F.count("*").alias("alerts"), F.max("severity").alias("max_severity")]
+def _one_alert() -> list[Column]:
+    return [F.lit(1).cast("long").alias("alerts"), F.col("severity").alias("max_severity")]

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.codes import risk_category
 from roadlake.functions.dates import is_dated
+from roadlake.functions.means import EXACT_TOTAL, exact_total, mean_of_total
 from roadlake.session import cached, side_by_side
 from roadlake.sources.price_feed import price_records, rejected_files, sort_out
 from roadlake.streaming.runner import LiveJob, start
-from roadlake.streaming.tables import AppendTable, UpsertTable
+from roadlake.streaming.tables import AppendTable, LiveTable, latest_per
 from roadlake.views.accidents import two_wheelers
 
 MEANS_SCHEMA = (
     "folder string, department string, price_records bigint, price_total double,"
-    " avg_fuel_price double"
+    f" exact_records bigint, exact_total {EXACT_TOTAL}, avg_fuel_price double"
 )
 LEDGER_SCHEMA = "num_acc bigint, dep string, atm int, copies bigint, machines bigint"
 TOTALS_SCHEMA = (
@@ -24,6 +25,9 @@ TOTALS_SCHEMA = (
     " avg_weather_score double, risk_category string"
 )
 
+# The ledger keeps runs of this many accident numbers together, in a bounded number of parts.
+LEDGER_RUN, LEDGER_PARTS = 65_536, 1024
+
 
 def snapshot_means(files: DataFrame, folder: str, every: str | None = None) -> LiveJob:
     """Keep the mean price per dated snapshot and department as XML files land, also days late.
@@ -34,25 +38,32 @@ def snapshot_means(files: DataFrame, folder: str, every: str | None = None) -> L
     parsed = sort_out(files.where(is_dated(F.col("folder"))))
     rejected_schema = rejected_files(parsed, *files.columns).schema
     quarantine = AppendTable(spark, f"{folder}/quarantine", rejected_schema)
-    means = UpsertTable(spark, f"{folder}/snapshot_means", MEANS_SCHEMA, keys)
+    means = LiveTable(spark, f"{folder}/snapshot_means", MEANS_SCHEMA, merge=latest_per(*keys))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch, fill=True):
+            exact, records = exact_total(F.col("valeur")), F.col("price_records")
             additions = price_records(batch, "folder").select(
-                *keys, F.lit(1).alias("price_records"), F.col("price").alias("price_total")
-            )
-            changes = _add_to(means.read(before=batch_id), additions, keys).withColumn(
-                "avg_fuel_price", F.col("price_total") / F.col("price_records")
+                *keys,
+                F.lit(1).alias("price_records"),
+                F.col("price").alias("price_total"),
+                exact.isNotNull().cast("int").alias("exact_records"),
+                exact.alias("exact_total"),
             )
+            mean = F.when(
+                F.col("exact_records") == records, mean_of_total(F.col("exact_total"), records)
+            ).otherwise(F.col("price_total") / records)
+            sums = _add_to(means.read(before=batch_id), additions, keys)
+            changes = sums.withColumn("avg_fuel_price", mean)
             rejected = rejected_files(batch, *files.columns).hint("rebalance")
             side_by_side(
                 batch.sparkSession,
-                partial(means.upsert, changes, batch_id),
+                partial(means.add, changes, batch_id),
                 partial(quarantine.append, rejected, batch_id),
             )
 
     query = start(parsed.writeStream.foreachBatch(store), folder, "snapshot_means", every)
-    return LiveJob([query], lambda: means.read().drop("price_total"))
+    return LiveJob([query], lambda: means.read().select(*keys, "price_records", "avg_fuel_price"))
 
 
 def risk_categories(
@@ -68,22 +79,24 @@ def risk_categories(
     lines = accidents.select("num_acc", "dep", "atm", one.alias("copies")).unionByName(
         two_wheelers(vehicles).select("num_acc", one.alias("machines")), allowMissingColumns=True
     )
-    ledger = AppendTable(spark, f"{folder}/ledger", LEDGER_SCHEMA)
-    totals = UpsertTable(spark, f"{folder}/department_totals", TOTALS_SCHEMA, ["department"])
+    run = F.pmod(F.floor(F.col("num_acc") / LEDGER_RUN), F.lit(LEDGER_PARTS))
+    ledger = LiveTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, run)
+    latest = latest_per("department")
+    totals = LiveTable(spark, f"{folder}/department_totals", TOTALS_SCHEMA, merge=latest)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         counted = batch.groupBy("num_acc", "dep", "atm").agg(
             F.count("copies").alias("copies"), F.count("machines").alias("machines")
         )
-        arrived = ledger.append(counted, batch_id)
-        additions = _new_pairs(ledger.read(before=batch_id), arrived)
+        arrived = ledger.add(counted, batch_id)
+        additions = _new_pairs(ledger.read(batch_id, around=arrived), arrived)
         changes = _add_to(totals.read(before=batch_id), additions, ["department"]).withColumns(
             {
                 "avg_weather_score": F.try_divide("weather_total", "weather_pairs"),
                 "risk_category": risk_category(F.col("total_accidents")),
             }
         )
-        totals.upsert(changes, batch_id)
+        totals.add(changes, batch_id)
 
     query = start(lines.writeStream.foreachBatch(store), folder, "department_totals", every)
     return LiveJob([query], lambda: totals.read().drop("weather_total", "weather_pairs"))
@@ -91,7 +104,7 @@ def risk_categories(
 
 def _new_pairs(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """Per accident, the pairs that the ``arrived`` ledger rows add to the ``earlier`` ones."""
-    # Accident numbers grow with time, so their span lets the scan skip most of the ledger.
+    # Accident numbers grow with time, so their span lets the scan skip most of a part.
     in_span = F.col("num_acc").between(*arrived.agg(F.min("num_acc"), F.max("num_acc")).first())
     touched = earlier.where(in_span).join(arrived, "num_acc", "left_semi")
     copies, machines, old = F.col("copies"), F.col("machines"), F.col("old")

@@ -1,20 +1,22 @@
 """Starting streaming queries and waiting for them."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from roadlake.streaming.tables import UpsertTable
+from roadlake.streaming.tables import LiveTable, latest_per, totals_per
 
 
 @dataclass(frozen=True)
 class LiveJob:
-    """Running queries, and a way to read their result so far."""
+    """Running queries, a way to read their result so far, and any work for after their end."""
 
     queries: Sequence[StreamingQuery]
     read: Callable[[], DataFrame]
+    conclude: Callable[[], None] | None = None
 
     def finish(self) -> DataFrame:
         """Wait until the queries end and return the result. If one fails, all are stopped."""
@@ -24,6 +26,8 @@ class LiveJob:
                 running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
+        if self.conclude:
+            self.conclude()
         return self.read()
 
     def stop(self) -> None:
@@ -33,7 +37,7 @@ class LiveJob:
 
     def viewed_as(self, view: Callable[[DataFrame], DataFrame]) -> "LiveJob":
         """The same job, whose result is read through ``view``."""
-        return LiveJob(self.queries, lambda: view(self.read()))
+        return replace(self, read=lambda: view(self.read()))
 
 
 def start(writer: DataStreamWriter, folder: str, name: str, every: str | None) -> StreamingQuery:
@@ -52,6 +56,29 @@ def keep_current(
     totals: DataFrame, keys: Sequence[str], folder: str, name: str, every: str | None
 ) -> LiveJob:
     """Upsert the changed rows of a streaming aggregation into the table ``folder/name``."""
-    table = UpsertTable(totals.sparkSession, f"{folder}/{name}", totals.schema, keys)
-    writer = totals.writeStream.outputMode("update").foreachBatch(table.upsert)
+    path = f"{folder}/{name}"
+    table = LiveTable(totals.sparkSession, path, totals.schema, merge=latest_per(*keys))
+    writer = totals.writeStream.outputMode("update").foreachBatch(table.add)
     return LiveJob([start(writer, folder, name, every)], table.read)
+
+
+def keep_totals(
+    rows: DataFrame,
+    day: Column,
+    folder: str,
+    name: str,
+    every: str | None,
+    **totals: Callable[[str], Column],
+) -> LiveJob:
+    """Keep ``totals`` of some columns, grouped by the others, in the table ``folder/name``.
+
+    There is no state and no watermark: each batch adds its own partial totals to the days that it
+    touches, however late that is. An aggregate must keep the type of its column.
+    """
+    merge = totals_per([column for column in rows.columns if column not in totals], **totals)
+    table = LiveTable(rows.sparkSession, f"{folder}/{name}", rows.schema, day, merge)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.add(merge(batch.withColumn("batch", F.lit(batch_id))), batch_id)
+
+    return LiveJob([start(rows.writeStream.foreachBatch(store), folder, name, every)], table.read)

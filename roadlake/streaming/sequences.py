@@ -1,8 +1,8 @@
 """Live tables of patterns in the order of a city's alerts.
 
 An alert that comes days late can create or undo a pattern, so no row is ever final and a state
-store would have to hold the whole history. The history is a table instead. A pattern spans a few
-minutes at most, so each batch revises only the time slots around its own alerts.
+store would have to hold the whole history. The history is a table by event day instead. A pattern
+spans a few minutes at most, so each batch revises only the time slots around its own alerts.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.functions.dates import slot_number
+from roadlake.functions.dates import DAY_US, slot_number
 from roadlake.operators.joins import attach
 from roadlake.operators.ranking import last_per_key
 from roadlake.sources.alerts import valid_alerts
 from roadlake.streaming.runner import LiveJob, start
-from roadlake.streaming.tables import AppendTable, UpsertTable
+from roadlake.streaming.tables import LiveTable, latest_per
 from roadlake.views.alerts import ESCALATION_US, FOLLOW_UP_US, count_follow_ups, find_escalations
 
 
@@ -76,18 +76,20 @@ def keep_pattern(pattern: Pattern, messages: DataFrame, folder: str, every: str
     spark = messages.sparkSession
     slot = slot_number(F.col("event_time"), pattern.reach_us).alias("slot")
     alerts = valid_alerts(messages).select("message_id", "city", "event_time", "severity", slot)
-    history = AppendTable(spark, f"{folder}/alert_history", alerts.schema)
-    stored_schema = f"{pattern.schema}, slot bigint, holds boolean"
-    findings = UpsertTable(spark, f"{folder}/{pattern.name}", stored_schema, pattern.keys)
+    day = F.floor(F.col("slot") / (DAY_US // pattern.reach_us))
+    history = LiveTable(spark, f"{folder}/alert_history", alerts.schema, day)
+    schema = f"{pattern.schema}, slot bigint, holds boolean"
+    findings = LiveTable(spark, f"{folder}/{pattern.name}", schema, day, latest_per(*pattern.keys))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = history.append(batch, batch_id)
+        arrived = history.add(batch, batch_id)
         if batch_id == 0:
             changes = pattern.find_slotted(arrived)
         else:
-            earlier, found = history.read(before=batch_id), findings.read(before=batch_id)
+            around = _slots_around(arrived, 1)
+            earlier, found = history.read(batch_id, around), findings.read(batch_id, around)
             changes = _revise(pattern, arrived, earlier, found.where("holds"))
-        findings.upsert(changes, batch_id)
+        findings.add(changes, batch_id)
 
     query = start(alerts.writeStream.foreachBatch(store), folder, pattern.name, every)
     return LiveJob([query], lambda: findings.read().where("holds").drop("slot", "holds"))
@@ -102,14 +104,17 @@ def _revise(
     slot or the one before, and these in turn depend on nothing beyond the slot after it.
     """
     first, last = arrived.agg(F.min("slot") - 1, F.max("slot") + 1).first()
-    touched = arrived.select("city", "slot").distinct()
 
     def near(rows: DataFrame, slots_after: int) -> DataFrame:
-        around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + slots_after))
-        slots = touched.withColumn("slot", around)
         in_span = rows.where(F.col("slot").between(first, last))
-        return attach(in_span, slots, ["city", "slot"], "left_semi")
+        return attach(in_span, _slots_around(arrived, slots_after), ["city", "slot"], "left_semi")
 
     current = near(pattern.find_slotted(near(earlier, 1).unionByName(arrived)), 0)
     withdrawn = near(found, 0).withColumn("holds", F.lit(False))
     return last_per_key(current.unionByName(withdrawn), pattern.keys, ["holds"])
+
+
+def _slots_around(alerts: DataFrame, slots_after: int) -> DataFrame:
+    """Each alert's city with its slot, the one before it and some after it."""
+    around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + slots_after))
+    return alerts.select("city", "slot").distinct().withColumn("slot", around)

@@ -1,94 +1,131 @@
 """Parquet tables that micro-batches write to.
 
-Spark repeats the last micro-batch after a restart. Each batch therefore has a partition of its own,
-``batch=<id>``, which appears by a rename once it is complete. A batch that finds its partition
-writes nothing.
+Spark repeats the last micro-batch after a restart. A batch's rows therefore lie in folders named
+after it, which appear by a rename once they are complete. A batch that finds its folder leaves it.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from roadlake import storage
 from roadlake.operators.ranking import last_per_key
-from roadlake.sinks.tables import partition_names, staging_folder
+from roadlake.sinks.tables import partition_names, retire, staging_folder
 
-# Every this many batches an upsert table is written out in full. Existing tables rely on the value.
-FULL_EVERY = 16
+# A part of a live table is merged once it has this many folders.
+MERGE_AT = 16
 
 
-class _BatchTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._spark, self._path = spark, path
-        self._schema = StructType([*columns, StructField("batch", LongType())])
+def _with_batch(schema: StructType | str) -> StructType:
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return StructType([*columns, StructField("batch", LongType())])
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self._path}/batch={batch_id}"
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        folders = list(folders)
-        options = {"basePath": self._path} if folders else {}
-        return self._spark.read.schema(self._schema).options(**options).parquet(*folders)
-
-    def _store(self, rows: DataFrame, batch_id: int) -> None:
-        if storage.exists(self._spark, self._folder(batch_id)):
-            # A stateful query commits its state only when the batch is computed.
-            rows.write.format("noop").mode("append").save()
-            return
-        staged = staging_folder(self._path)
-        rows.write.parquet(staged)
-        storage.move(self._spark, staged, self._folder(batch_id))
+class AppendTable:
+    """The rows of all batches, as ``batch=<id>``, for any reader of partitioned Parquet tables."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self._spark, self._path, self._schema = spark, path, _with_batch(schema)
 
-class AppendTable(_BatchTable):
-    """The rows of all batches. Any reader of partitioned Parquet tables can read it."""
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows, unless they are there already."""
+        folder, staged = f"{self._path}/batch={batch_id}", staging_folder(self._path)
+        if not storage.exists(self._spark, folder):
+            rows.write.parquet(staged)
+            storage.move(self._spark, staged, folder)
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's rows, unless they are there already, and return them as they are stored."""
-        self._store(rows, batch_id)
-        return self._scan([self._folder(batch_id)]).drop("batch")
+    def read(self) -> DataFrame:
+        """The table."""
+        folders = [self._path] if storage.exists(self._spark, self._path) else []
+        return self._spark.read.schema(self._schema).parquet(*folders).drop("batch")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table, or the table as the batch ``before`` found it."""
-        has_rows = before != 0 and storage.exists(self._spark, self._path)
-        rows = self._scan([self._path] if has_rows else [])
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
+class LiveTable:
+    """A stream's memory, divided into parts such as event days, so a batch costs what it touches.
 
-class UpsertTable(_BatchTable):
-    """The latest row of each key. Most batches write only the rows that they change."""
+    ``part`` numbers a row's part. A part's folder holds ``batch-<id>`` for its recent batches and
+    ``merged-<id>`` for all up to that one. ``merge`` reduces the rows of several batches, with
+    their ``batch``, to what is worth keeping; without it all rows are.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        part: Column | None = None,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
     ):
-        super().__init__(spark, path, schema)
-        self._keys = list(keys)
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Replace or insert ``changes``, which has each key once. No batch may skip this call."""
-        if batch_id > 0 and batch_id % FULL_EVERY == 0:
-            newest = changes.withColumn("batch", F.lit(batch_id))
-            changes = self._latest(newest.unionByName(self._versions(batch_id)))
-        self._store(changes, batch_id)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table, or the table as the batch ``before`` found it."""
-        if before is None:
+        self._spark, self._path, self._schema = spark, path, _with_batch(schema)
+        self._part, self._merge = part, merge or (lambda rows: rows)
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's rows, unless they are there already, and return them as they are stored."""
+        staged = staging_folder(self._path)
+        part = F.lit(0) if self._part is None else self._part
+        rows = rows.withColumns({"batch": F.lit(batch_id).cast("long"), "part": part})
+        rows = rows if self._part is None else rows.hint("rebalance", "part")
+        rows.write.partitionBy("part").parquet(staged)
+
+        added = []
+        for name in partition_names(self._spark, staged):
+            if batch_id > 0:
+                self._tidy(name, batch_id)
+            added.append(f"{self._path}/{name}/batch-{batch_id}")
+            if not storage.exists(self._spark, added[-1]):
+                storage.move(self._spark, f"{staged}/{name}", added[-1])
+        return self._scan(added).drop("batch")
+
+    def read(self, before: int | None = None, around: DataFrame | None = None) -> DataFrame:
+        """The table as the batch ``before`` found it, or only the parts that rows ``around`` have."""
+        if before == 0:
+            names = []
+        elif around is None:
             names = partition_names(self._spark, self._path)
-            before = max((int(name.partition("=")[2]) + 1 for name in names), default=0)
-        versions = self._versions(before)
-        return self._latest(versions) if len(_since_full(before)) > 1 else versions.drop("batch")
+        else:
+            names = [f"part={part}" for (part,) in around.select(self._part).distinct().collect()]
+        parts = [self._current(name, before) for name in names]
+        rows = self._scan(folder for folders in parts for folder in folders)
+        return (self._merge(rows) if any(folders[1:] for folders in parts) else rows).drop("batch")
+
+    def _folders(self, name: str, before: int | None) -> list[tuple[int, bool, str]]:
+        """A part's folders from the oldest, each with its batch and whether it is a merged one."""
+        found = []
+        for child in storage.child_names(self._spark, f"{self._path}/{name}"):
+            kind, _, batch_id = child.partition("-")
+            if before is None or int(batch_id) < before:
+                found.append((int(batch_id), kind == "merged", f"{self._path}/{name}/{child}"))
+        return sorted(found)
+
+    def _current(self, name: str, before: int | None) -> list[str]:
+        folders = self._folders(name, before)
+        first = max((place for place, (_, merged, _) in enumerate(folders) if merged), default=0)
+        return [folder for *_, folder in folders[first:]]
+
+    def _tidy(self, name: str, batch_id: int) -> None:
+        """Merge a part's earlier batches, which will not be repeated, if they have become many."""
+        current, staged = self._current(name, batch_id), staging_folder(self._path)
+        if len(current) >= MERGE_AT:
+            replaced = self._folders(name, batch_id)
+            self._merge(self._scan(current)).hint("rebalance").write.parquet(staged)
+            storage.move(self._spark, staged, f"{self._path}/{name}/merged-{batch_id - 1}")
+            for *_, folder in replaced:
+                retire(self._spark, folder, self._path)
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def _versions(self, before: int) -> DataFrame:
-        return self._scan(map(self._folder, _since_full(before)))
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return last_per_key(versions, self._keys, ["batch"]).drop("batch")
+def latest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The merge of a table in which a batch's row replaces the earlier ones of its key."""
+    return lambda rows: last_per_key(rows, keys, ["batch"])
 
 
-def _since_full(before: int) -> range:
-    """The batches before a given one, starting with the last that was written in full."""
-    return range(max(before - 1, 0) // FULL_EVERY * FULL_EVERY, before)
+def totals_per(
+    keys: Sequence[str], **totals: Callable[[str], Column]
+) -> Callable[[DataFrame], DataFrame]:
+    """The merge of a table of partial results, each column of which an aggregate combines."""
+    columns = [total(name).alias(name) for name, total in {**totals, "batch": F.max}.items()]
+    return lambda rows: rows.groupBy(*keys).agg(*columns)

@@ -6,6 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlake.functions.dates import DAY_US, slot_number
+from roadlake.jobs.alert_history import ALERTS_SCHEMA, BY_BATCH, read_history
 from roadlake.session import cached, side_by_side
 from roadlake.sources.alerts import (
     TOPIC,
@@ -15,7 +17,7 @@ from roadlake.sources.alerts import (
     valid_alerts,
 )
 from roadlake.streaming.runner import LiveJob, append_to_folder, start
-from roadlake.streaming.tables import AppendTable
+from roadlake.streaming.tables import AppendTable, LiveTable
 
 
 def publish_alerts(
@@ -58,7 +60,8 @@ def publish_alerts(
 def ingest_alerts(messages: DataFrame, folder: str, every: str | None = None) -> LiveJob:
     """Append decoded alerts to ``alerts``, and other messages, whole, to ``quarantine``.
 
-    The job's result is both tables together, told apart by ``status``.
+    The job's result is both tables together, told apart by ``status``. It includes the alerts that
+    ``compact_history`` has moved to their days.
     """
     spark, is_alert = messages.sparkSession, F.col("status") == "ok"
     decoded = decode_messages(messages).withColumn("payload", F.when(~is_alert, F.col("payload")))
@@ -69,7 +72,7 @@ def ingest_alerts(messages: DataFrame, folder: str, every: str | None = None) ->
     def bad(rows: DataFrame) -> DataFrame:
         return rows.where(~is_alert).select(*messages.columns, "status")
 
-    alerts = AppendTable(spark, f"{folder}/alerts", good(decoded).schema)
+    alerts = AppendTable(spark, f"{folder}/{BY_BATCH}", ALERTS_SCHEMA)
     quarantine = AppendTable(spark, f"{folder}/quarantine", bad(decoded).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -81,7 +84,7 @@ def ingest_alerts(messages: DataFrame, folder: str, every: str | None = None) ->
             )
 
     def read() -> DataFrame:
-        stored = alerts.read().withColumn("status", F.lit("ok"))
+        stored = read_history(spark, folder).select(*good(decoded).columns, F.lit("ok").alias("status"))
         return stored.unionByName(quarantine.read(), allowMissingColumns=True)
 
     return LiveJob([start(decoded.writeStream.foreachBatch(store), folder, "alerts", every)], read)
@@ -92,23 +95,24 @@ def deduplicate_alerts(messages: DataFrame, folder: str, every: str | None = Non
 
     ``dropDuplicates`` without a watermark would hold every alert ever seen in the state store, and
     send all copies of one to a single task. Here the table is its own memory: a batch is reduced by
-    a partial aggregation and then compared with the stored alerts of the same span of time.
+    a partial aggregation and then compared with the stored alerts of its own event days.
     """
     identity, shown = ["event_us", "city", "severity"], ["event_time", "city", "severity"]
     alerts = valid_alerts(messages).select(
         F.unix_micros("event_time").alias("event_us"), *shown, "message_id"
     )
-    table = AppendTable(messages.sparkSession, f"{folder}/distinct_alerts", alerts.schema)
+    day = slot_number(F.col("event_time"), DAY_US)
+    table = LiveTable(messages.sparkSession, f"{folder}/distinct_alerts", alerts.schema, day)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         once = batch.groupBy("event_us", *shown).agg(F.min("message_id").alias("message_id"))
         if batch_id == 0:
-            table.append(once, batch_id)
+            table.add(once, batch_id)
             return
         with cached(once):
             first, last = once.agg(F.min("event_us"), F.max("event_us")).first()
-            known = table.read(before=batch_id).where(F.col("event_us").between(first, last))
-            table.append(once.join(known, identity, "left_anti").hint("rebalance"), batch_id)
+            known = table.read(batch_id, around=once).where(F.col("event_us").between(first, last))
+            table.add(once.join(known, identity, "left_anti"), batch_id)
 
     query = start(alerts.writeStream.foreachBatch(store), folder, "distinct_alerts", every)
     return LiveJob([query], lambda: table.read().drop("event_us"))

@@ -8,6 +8,7 @@ import io
 import json
 import warnings
 import zipfile
+from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
 from random import Random
 from xml.sax.saxutils import quoteattr
@@ -29,13 +30,15 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
     random = Random(seed)
     return {
         **_accident_tables(random),
-        "fuel_files": _fuel_files(random),
+        "fuel_files": _fuel_files(random) + _described_stations(Random(seed)),
         "fuel_stations": _fuel_stations(random),
         "catalogue_answers": _catalogue_answers(random),
         "sensors": _sensors(random),
         "alert_messages": _alert_messages(random),
         "alert_outbox": _alert_outbox(random),
-        "raw_files": _raw_files(random),
+        "raw_files": _raw_files(random) + _deliveries_of_people(random),
+        "district_counts": _district_counts(random),
+        "postal_rounds": _postal_directory(random),
     }
 
 
@@ -264,8 +267,10 @@ def _csv_file(random: Random, header: list[str], rows: list[list], separator: st
     return text.getvalue().removesuffix(random.choice([ending, ""])).encode()
 
 
-def _delivery(random: Random, year: int, cells: dict[str, list]) -> bytes:
-    keys = [str(number) for number in range(232, 252)] + ["", "x", " 5", "9" * 20]
+def _delivery(
+    random: Random, year: int | str, cells: dict[str, list], accidents: range = range(232, 252)
+) -> bytes:
+    keys = [str(number) for number in accidents] + ["", "x", " 5", "9" * 20]
     key = random.choice(["Num_Acc", "NUM_ACC"] + ["Accident_Id"] * 2 * (year == 2022))
     cells = {key: keys, **cells}
     header = [name for name in cells if name != "lum" or random.random() < 0.7]
@@ -320,3 +325,71 @@ def _raw_files(random: Random) -> list[tuple]:
         "top": b"same",
     }
     return [(path, NOON + timedelta(random.randrange(3)), data) for path, data in files.items()]
+
+
+def _described_stations(random: Random) -> list[tuple]:
+    """Feed files without prices, whose stations have addresses, positions and services."""
+    pick = random.choice
+    texts = ["Rue É", " b &amp; <![CDATA[<c>]]> ", "007", "x<!-- y -->z", " ", "", 'CP="1"']
+    positions = ["4885000", "-235000.5", "0", "9000001", "18000000", "4,8", "", None]
+
+    def elements(name: str, content: Callable[[], str]) -> str:
+        openings = [name, name, f"{name} a='1'"]
+        return "".join(f"<{pick(openings)}>{content()}</{name}>" for _ in range(random.randrange(3)))
+
+    def station() -> str:
+        attributes = {
+            "id": pick([*map(str, range(40)), "007", "-3", "x", "9" * 20, "", None]),
+            "cp": pick(["7", "", None]),
+            "latitude": pick(positions),
+            "longitude": pick(positions),
+        }
+        listed = "".join(f' {k}="{v}"' for k, v in attributes.items() if v is not None)
+        body = elements("ville", lambda: pick(texts)) + elements("adresse", lambda: pick(texts))
+        body += elements("services", lambda: elements("service", lambda: pick(texts)) + pick(" \n"))
+        return f"<pdv{listed}>{pick(['', '<Ville>no</Ville><service>no</service>'])}{body}</pdv>"
+
+    return [
+        (100 + number, pick(["2023-01-01", "2023-01-02", "old"]), NOON + timedelta(pick([0, 1])))
+        + (f"<pdv_liste>{''.join(station() for _ in range(15))}</pdv_liste>",)
+        for number in range(8)
+    ]
+
+
+def _deliveries_of_people(random: Random) -> list[tuple]:
+    vehicles = [*map(str, range(6)), "x", ""]
+    cells = {
+        "usagers": {
+            "id_usager": [*map(str, range(60)), "01", "x", ""],
+            "id_vehicule": vehicles,
+            "catu": ["1", "3", ""],
+            "GRAV": ["2", "-1", "n/c"],
+        },
+        "vehicules": {"id_vehicule": vehicles, "catv": ["02", " 33", "x", ""]},
+        "caracteristiques": {"dep": ["75", " 1", ""], "mois": ["1", "x"]},
+        "lieux": {"vma": ["50", "110", "-1", "x", ""]},
+    }
+    return [
+        (f"gouv_accidents/{year}/lot-{lot}/{name}.csv", NOON + timedelta(random.randrange(2)))
+        + (_delivery(random, year, columns, accidents=range(232, 235)),)
+        for year in (2020, 2021, "Next=Year")
+        for lot in range(3)
+        for name, columns in cells.items()
+    ]
+
+
+def _district_counts(random: Random) -> list[tuple]:
+    pick = random.choice
+    departments = ["75", "75", "1", "01", " 2a", "48", "971", " ", "", None]
+    counts = [0, 0, -1, None, 700, 2**31 - 1]
+    rows = [
+        (district, year, pick(departments), pick(["a", None]), pick(counts), pick(counts))
+        for district in range(18)
+        for year in (2022, 2023)
+    ]
+    return _with_copies(random, rows)
+
+
+def _postal_directory(random: Random) -> list[tuple]:
+    communes = ["a", "a", "b", "c", "unvisited", "", None]
+    return [(n, random.choice(POSTAL_CODES), random.choice(communes), None) for n in range(60)]

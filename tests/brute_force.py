@@ -380,3 +380,47 @@ def lake_full_refresh(data):
     texts = [members.get("PrixCarburants_instantane.xml") for members in latest]
     prices = prices_by_department(map(records_in, texts))
     return [(*row, risk(row[1])) for row in combine(weather, prices)]
+
+
+@query("folder_year id_usager num_acc user_role injury category department month speed_limit")
+def format_road_users(data):
+    def lines(name, key):
+        for path, content in landed(data, rf"gouv_accidents/[^/]+/[^/]+/{name}\.csv"):
+            for line in filter(None, read_csv(content, ";")[1]):
+                line.setdefault("num_acc", line.get("accident_id"))
+                accident, own = number(line["num_acc"], 64), number(line.get(key), 64)
+                if None not in (accident, own):
+                    yield (path.split("/")[1], own), {**line, "num_acc": accident}
+
+    vehicles = dict(lines("vehicules", "id_vehicule"))
+    accidents, places = dict(lines("caracteristiques", "num_acc")), grouped(lines("lieux", "num_acc"))
+    for (year, person), line in dict(lines("usagers", "id_usager")).items():
+        key = year, line["num_acc"]
+        vehicle = vehicles.get((year, number(line.get("id_vehicule"), 64)), {})
+        category = vehicle.get("catv", "") if vehicle.get("num_acc") == key[1] else ""
+        accident = accidents.get(key, {})
+        limits = {number(place.get("vma")) for place in places.get(key, [])} - {None}
+        yield (
+            *(year, person, key[1], number(line.get("catu")), number(line.get("grav"))),
+            *(number(category.strip(" ")), accident.get("dep") or None, number(accident.get("mois"))),
+            max(limits, default=None),
+        )
+
+
+@query("station_id first_folder last_folder postal_code address town latitude longitude services")
+def station_directory(data):
+    files = [file for file in table_rows(data, "fuel_files") if DATED.fullmatch(file["folder"])]
+    listings = grouped(
+        (number(station.get("id"), 64), (file["folder"], station))
+        for file in sorted(files, key=lambda f: (f["folder"], f["landed_at"], f["file_id"]))
+        for station in (parse_xml(file["xml_text"]) or [[]])[0]
+    )
+    listings.pop(None, None)
+    for station_id, listed in listings.items():
+        last_folder, last = listed[-1]
+        texts = [last.findtext(name, "").strip(" ") or None for name in ("adresse", "ville")]
+        cells = [last.get(name, "") for name in ("latitude", "longitude")]
+        lat, lon = (float(cell) / 1e5 if DECIMAL.fullmatch(cell) else math.inf for cell in cells)
+        position = (lat, lon) if abs(lat) <= 90 and abs(lon) <= 180 and (lat or lon) else (None, None)
+        services = {(each.text or "").strip(" ") for each in last.findall("services/service")} - {""}
+        yield station_id, listed[0][0], last_folder, last.get("cp"), *texts, *position, sorted(services)

@@ -5,26 +5,45 @@ import io
 import json
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from roadlake import storage
 from roadlake.sources.tables import SCHEMAS
 
 
 def sample_tables(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def stopping_after(renames: int) -> Iterator[None]:
+    """Let the block do so many renames, and expect it to be stopped at the next."""
+    allowed, move = iter(range(renames)), storage.move
+
+    def move_until_stopped(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("stopped")
+        move(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(storage, "move", move_until_stopped)
+        yield
+
+
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     """Rows in a schema, given as DDL or as a raw table's name. Needs a running session."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))

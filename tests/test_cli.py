@@ -8,8 +8,8 @@ from roadlake.cli import main
 from roadlake.layout import PRICE_FILE
 from roadlake.plans.definitions import named_queries
 from roadlake.sources.tables import table_path
-from tests.awkward import price_file, zipped
-from tests.support import files_below, json_lines, write_files
+from tests.awkward import NOON, price_file, zipped
+from tests.support import files_below, json_lines, tuples, write_files, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -48,6 +48,11 @@ def test_from_the_publishers_to_the_index_and_the_bucket(tmp_path, awkward_dir):
         assert run(stage, lake) == 0
     assert json_lines(lake / "search" / "department_risk" / "bulk")[1:] == [DOCUMENT]
 
+    server = {"format": "json", "path": f"{tmp_path}/server/{{index}}"}
+    write_files(tmp_path, {"server.json": json.dumps(server)})
+    assert run("deliver", lake, awkward_dir, tmp_path / "server.json") == 0
+    assert json_lines(tmp_path / "server" / "departments") == [DOCUMENT]
+
     assert run("upload", lake, tmp_path / "bucket") == 0
     objects = files_below(tmp_path / "bucket" / "raw")
     assert objects == files_below(lake / "raw")
@@ -69,6 +74,30 @@ def test_a_folder_of_deliveries_is_refreshed_and_unpacked(spark, tmp_path):
     assert f"gouv_fuel/2024-01-02/lot-1/{PRICE_FILE}" in files_below(tmp_path / "raw")
 
 
+@pytest.mark.parametrize("command", ["format-tables", "refresh"])
+def test_both_ways_to_format_refuse_the_same_lines(spark, tmp_path, command):
+    refused = [("3;1;9;1;75;1", "bad_shape"), ("4;75", "bad_shape"), ("x;75;1;1;1", "bad_key")]
+    files = {
+        "gouv_accidents/2023/caracteristiques.csv": CHARACTERISTICS + "\n".join(dict(refused)),
+        "gouv_accidents/2023/vehicules.csv": "Num_Acc;catv\n2;2\n3;2\n4;2\n",
+        "gouv_fuel/2024-01-02/data.zip": ARCHIVE,
+        f"gouv_fuel/2024-01-02/{PRICE_FILE}": price_file(("01000", "2")),
+    }
+    write_files(tmp_path / "raw", files)
+    assert run(command, tmp_path) == 0
+    formatted = tmp_path / "formatted"
+    assert tuples(spark.read.parquet(str(formatted / "accidents_clean"))) == [(2, "2A", 5, 1, 2)]
+    set_aside = spark.read.parquet(str(formatted / "quarantine" / "accident_lines"))
+    assert tuples(set_aside, "text", "status") == refused
+
+
+def test_a_query_without_prices_fails_and_keeps_its_stored_table(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", fuel_files=[(1, "2024-01-02", NOON, "<pdv_liste>")])
+    spark.range(15).write.parquet(str(tmp_path / "output"))
+    assert run("query", "format_fuel", tables, "--output", tmp_path / "output") == 1
+    assert spark.read.parquet(str(tmp_path / "output")).count() == 15
+
+
 def test_the_tables_beside_the_chain_are_kept_up(spark, tmp_path, awkward_dir):
     lake, database = tmp_path / "lake", tmp_path / "database.json"
     files = {

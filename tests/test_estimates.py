@@ -1,5 +1,6 @@
-"""Sketches, samples and models: each is held to what it promises, given the exact figures."""
+"""Sketches, samples, models and layouts: each is held to what it promises, given the exact figures."""
 
+import json
 import math
 from collections import Counter
 
@@ -8,8 +9,9 @@ import pandas as pd
 import pytest
 
 from roadlake.plans.accidents import summaries
-from roadlake.plans.definitions import with_relations
+from roadlake.plans.definitions import duckdb_sql, named_queries, with_relations
 from roadlake.plans.models import forecast
+from tests import brute_force
 from tests.support import assert_same_rows, rows_of, run_sql, table_rows, write_tables
 
 CHECKS = {}
@@ -57,6 +59,32 @@ def cluster_figures(points, labels, wanted):
     return means, np.array([settled, own.sum(), ((points - points.mean(axis=0)) ** 2).sum()])
 
 
+@check
+def compact_alert_history(rows, data_dir, realistic):
+    stored = run_sql(duckdb_sql(named_queries()["alert_ingest_stream"]), data_dir)
+    alerts = without([row for row in stored if row["status"] == "ok"], "status")
+    assert_same_rows(without(rows, "alert_day", "data_file"), alerts)
+    assert all(row["alert_day"] == row["event_time"].date() for row in rows)
+    files = {(row["data_file"], row["alert_day"]) for row in rows}
+    assert len(files) == len(dict(files)) == len({day for _, day in files})
+
+
+@check
+def deliver_search_indexes(rows, data_dir, realistic):
+    accidents = run_sql(duckdb_sql(named_queries()["accident_search_documents"]), data_dir)
+    indexes = {
+        "departments": ("department", brute_force.QUERIES["index_risk_documents"](data_dir)),
+        "accidents": ("num_acc", accidents),
+    }
+    for name, (key, expected) in indexes.items():
+        delivered = [(row, json.loads(row["document"])) for row in rows if row["index_name"] == name]
+        for row, document in delivered:
+            assert (row["document_id"], row["department"]) == (str(document[key]), document["department"])
+            if "avg_fuel_price" in document:
+                document["avg_fuel_price"] = float(np.float32(document["avg_fuel_price"]))
+        assert_same_rows([document for _, document in delivered], expected)
+
+
 @check
 def approx_distinct_accidents(rows, data_dir, realistic):
     statement = """

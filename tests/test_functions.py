@@ -123,3 +123,11 @@ def test_a_mean_exactly_between_two_prices_rounds_up(spark):
 def test_a_price_too_large_for_a_decimal_still_counts(spark):
     prices = frame(spark, "valeur string", [("1" + "0" * 30,), ("0",)])
     assert prices.agg(means.exact_mean(F.col("valeur"))).first()[0] == 5e29
+
+
+def test_a_mean_from_a_running_total_equals_the_mean_of_its_prices_exactly(spark):
+    price = F.round(F.rand(1) * F.pow(10, F.col("id") % 7), 3).cast("decimal(20,3)").cast("string")
+    prices = spark.range(20_000).select(F.floor(F.sqrt("id")).alias("group"), price.alias("price"))
+    total = F.sum(means.exact_total(F.col("price")))
+    same = means.mean_of_total(total, F.count("*")) == means.exact_mean(F.col("price"))
+    assert {row[1] for row in prices.groupBy("group").agg(same).collect()} == {True}

@@ -82,7 +82,7 @@ def test_a_message_is_malformed_unless_it_is_one_json_object(spark, payloads):
 
 
 FEED = price_file(("75001", "1.8"), ("13", "2"))
-MARKUP = [*"<>&\"x", "<!-- c -->", "<pdv/>", "</pdv>", "<a>", '<prix valeur="3"/>', FEED]
+MARKUP = [*"<>&\"xP", "<!-- c -->", "<pdv/>", "</pdv>", "<a>", '<prix valeur="3"/>', FEED]
 
 
 @few_examples

@@ -11,8 +11,8 @@ from roadlake import session, storage
 from roadlake.errors import LakeError, MissingInput
 from roadlake.sinks import search
 from roadlake.sinks.tables import read_stored, replace_split, replace_table
-from roadlake.streaming.tables import AppendTable, UpsertTable
-from tests.support import files_below, frame, json_lines, tuples
+from roadlake.streaming.tables import AppendTable, LiveTable, latest_per
+from tests.support import files_below, frame, json_lines, stopping_after, tuples
 
 PAIRS = "key string, value int"
 
@@ -33,17 +33,10 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("renames", "rows"), [(0, 1), (1, 1), (2, 2)])
-def test_a_stop_between_renames_leaves_a_whole_table(spark, tmp_path, monkeypatch, renames, rows):
-    table, allowed, move = str(tmp_path / "numbers"), iter(range(renames)), storage.move
+def test_a_stop_between_renames_leaves_a_whole_table(spark, tmp_path, renames, rows):
+    table = str(tmp_path / "numbers")
     replace_table(spark.range(1), table)
-
-    def move_until_stopped(*arguments):
-        if next(allowed, None) is None:
-            raise OSError("stopped")
-        move(*arguments)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(storage, "move", move_until_stopped)
+    with stopping_after(renames):
         replace_table(spark.range(2), table)
     assert read_stored(spark, table, "id bigint").count() == rows
     assert replace_table(spark.range(3), table).count() == 3
@@ -96,24 +89,36 @@ def test_a_repeated_batch_is_appended_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path / "table"), PAIRS)
     assert table.read().isEmpty()
     for batch_id in (0, 1, 1):
-        added = table.append(frame(spark, PAIRS, [("a", batch_id)]), batch_id)
-        assert tuples(added) == [("a", batch_id)]
+        table.append(frame(spark, PAIRS, [("a", batch_id)]), batch_id)
     assert tuples(table.read()) == [("a", 0), ("a", 1)]
-    assert tuples(table.read(before=1)) == [("a", 0)]
     assert spark.read.parquet(str(tmp_path / "table")).count() == 2
 
 
 def test_upserts_survive_compaction_and_repeats(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("roadlake.streaming.tables.FULL_EVERY", 2)
-    table, expected = UpsertTable(spark, str(tmp_path / "table"), PAIRS, ["key"]), {}
+    monkeypatch.setattr("roadlake.streaming.tables.MERGE_AT", 2)
+    table, expected = LiveTable(spark, str(tmp_path / "table"), PAIRS, merge=latest_per("key")), {}
     for batch_id, key in enumerate(["a", None, "b", None, "a"]):
         for _ in range(2):
-            table.upsert(frame(spark, PAIRS, [(key, batch_id)]), batch_id)
+            added = table.add(frame(spark, PAIRS, [(key, batch_id)]), batch_id)
+            assert tuples(added) == [(key, batch_id)]
         assert dict(tuples(table.read(before=batch_id))) == expected
         expected[key] = batch_id
     assert tuples(table.read()) == [(None, 3), ("a", 4), ("b", 2)]
 
 
+@pytest.mark.parametrize("renames", range(4))
+def test_a_merge_stopped_at_any_rename_doubles_no_row(spark, tmp_path, monkeypatch, renames):
+    monkeypatch.setattr("roadlake.streaming.tables.MERGE_AT", 2)
+    table = LiveTable(spark, str(tmp_path / "table"), "id bigint")
+    for batch_id in (0, 1):
+        table.add(spark.range(batch_id, batch_id + 1), batch_id)
+    with stopping_after(renames):
+        table.add(spark.range(2, 3), 2)
+    assert tuples(table.read()) == [(0,), (1,)]
+    table.add(spark.range(2, 3), 2)
+    assert tuples(table.read()) == [(0,), (1,), (2,)]
+
+
 def test_every_action_runs_although_one_fails(spark):
     done = []
     with pytest.raises(ZeroDivisionError):

@@ -1,20 +1,23 @@
 """Streaming jobs give the same result in several batches, with stops between them, as in one."""
 
+import json
 import os
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from roadlake import storage
 from roadlake.plans.definitions import duckdb_sql, named_queries
 from roadlake.sources.alerts import decode_published
 from roadlake.sources.tables import read_table, stream_table
-from roadlake.streaming import cities, departments, sequences, topic
+from roadlake.streaming import cities, closing, departments, sequences, topic
 from tests import brute_force
 from tests.awkward import NOON
-from tests.support import arrow_table, assert_same_rows, run_sql, tuples
+from tests.support import arrow_table, assert_same_rows, files_below, run_sql, tuples
 
 ALERTS = ["alert_messages"]
 
@@ -26,7 +29,7 @@ JOBS = {
     "alert_city_windows": (cities.hourly_counts, ALERTS),
     "alert_surges": (cities.surges, ALERTS),
     "alert_city_state": (cities.city_state, ALERTS),
-    "alert_closed_windows": (cities.closed_windows, ALERTS),
+    "alert_closed_windows": (closing.closed_windows, ALERTS),
     "alert_incident_sessions": (cities.incidents, ALERTS),
     "alert_department_context": (cities.department_days, [*ALERTS, "fuel_stations"]),
     "alert_escalations": (sequences.escalations, ALERTS),
@@ -35,12 +38,28 @@ JOBS = {
     "live_risk_categories": (departments.risk_categories, ["accidents", "vehicles"]),
 }
 BATCHES = 3
+DAY = 24 * 60
 
 
 def deliver(rows, inbox: Path, table: str, number: int) -> None:
     folder = inbox / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{number}.parquet")
+    pq.write_table(rows, folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"{number}.parquet")
+
+
+def at_minute(minute: int) -> datetime:
+    return datetime.fromtimestamp(60 * minute, UTC)
+
+
+def deliver_alerts(inbox: Path, number: int, alerts: list[tuple[int, int, int]]) -> None:
+    """A file of made-up alerts, each given as its topic partition, its minute and its delay."""
+    rows = [
+        (1000 * number + index, partition, at_minute(minute + delay))
+        + (json.dumps({"timestamp": 60 * minute, "city": "Brie", "severity": 5}),)
+        for index, (partition, minute, delay) in enumerate(alerts)
+    ]
+    deliver(arrow_table("alert_messages", rows), inbox, "alert_messages", number)
 
 
 def forget_last_commits(folder: Path) -> None:
@@ -58,22 +77,24 @@ def run_in_batches(spark, name: str, data_dir: str, root: Path):
     for number in range(BATCHES):
         for table in streamed:
             rows = pq.read_table(f"{data_dir}/{table}.parquet")
-            rows = rows.sort_by("received_at") if table in ALERTS else rows
+            rows = rows.take(np.random.default_rng(0).permutation(len(rows)))
             size = len(rows) // BATCHES + 1
             deliver(rows.slice(number * size, size), inbox, table, number)
         inputs = [stream_table(spark, str(inbox), table) for table in streamed]
         lookups = [read_table(spark, data_dir, table) for table in tables if table not in streamed]
         forget_last_commits(folder)
-        result = job(*inputs, *lookups, str(folder)).finish()
-    return result, folder
+        running = job(*inputs, *lookups, str(folder))
+        for query in running.queries:
+            query.awaitTermination()
+    return running.finish(), folder
 
 
 @pytest.fixture(scope="module")
 def runs(spark, awkward_dir, tmp_path_factory):
     """Each job's result and folder after its last batch, as a future."""
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
-        # The third batch then writes the upsert tables in full.
-        patch.setattr("roadlake.streaming.tables.FULL_EVERY", 2)
+        # The third batch then merges the first two.
+        patch.setattr("roadlake.streaming.tables.MERGE_AT", 2)
         folders = {name: tmp_path_factory.mktemp(name) for name in JOBS}
         yield {
             name: pool.submit(run_in_batches, spark, name, awkward_dir, folder)
@@ -162,3 +183,61 @@ def test_a_running_job_can_be_read_while_it_waits(spark, awkward_dir, tmp_path):
         assert query.isActive and not job.read().isEmpty()
     finally:
         job.stop()
+
+
+def test_a_backlog_cut_by_topic_partition_closes_the_same_windows(spark, sample_dir, tmp_path):
+    rows = pq.read_table(f"{sample_dir}/alert_messages.parquet")
+    for number in range(3):
+        part = rows.filter(rows["topic_partition"].to_numpy() % 3 == number)
+        deliver(part, tmp_path, "alert_messages", number)
+    messages = stream_table(spark, str(tmp_path), "alert_messages", batch_bytes=1)
+    windows = closing.closed_windows(messages, str(tmp_path / "job")).finish()
+    assert len(list(tmp_path.glob("job/untimely_alerts/batch=*"))) == 3
+    assert_same_rows(windows, run_sql(duckdb_sql(named_queries()["alert_closed_windows"]), sample_dir))
+
+
+def test_live_windows_wait_for_every_partition_and_set_aside_what_missed_them(spark, tmp_path):
+    def windows_after(number, alerts):
+        deliver_alerts(tmp_path, number, alerts)
+        job.queries[0].processAllAvailable()
+        return tuples(job.read(), "window_start", "alerts")
+
+    deliver_alerts(tmp_path, 0, [])
+    messages = stream_table(spark, str(tmp_path), "alert_messages")
+    job = closing.closed_windows(messages, str(tmp_path / "job"), "0 seconds", topic_partitions=2)
+    try:
+        assert windows_after(1, [(0, DAY - 3, 1), (0, DAY + 60, 0)]) == []
+        first = [(at_minute(DAY - 15), 2)]
+        assert windows_after(2, [(1, DAY - 2, 10), (1, DAY + 60, -50)]) == first
+        later = [(at_minute(DAY - 10), 3), (at_minute(DAY - 5), 3)]
+        assert windows_after(3, [(1, DAY - 1, 0), (1, DAY + 60, 0)]) == first + later
+    finally:
+        job.stop()
+    set_aside = spark.read.parquet(str(tmp_path / "job" / "untimely_alerts"))
+    assert tuples(set_aside, "message_id", "reason") == [(2001, "early"), (3000, "window_closed")]
+
+
+@pytest.mark.parametrize("name", ["alert_city_windows", "alert_dedup_stream", "alert_follow_ups"])
+def test_a_late_batch_reads_and_writes_only_its_own_days(spark, tmp_path, monkeypatch, name):
+    def run():
+        messages = stream_table(spark, str(tmp_path), "alert_messages", batch_bytes=1)
+        job = JOBS[name][0](messages, str(tmp_path / "job"))
+        job.queries[0].awaitTermination()
+        return job
+
+    def parts(paths):
+        return {part for path in paths for part in path.split("/") if part.startswith("part=")}
+
+    for number in range(3):
+        deliver_alerts(tmp_path, number, [(0, day * DAY + 600, 0) for day in range(number, 30)])
+    run()
+    before, listed, list_folder = files_below(tmp_path / "job"), [], storage.child_names
+    deliver_alerts(tmp_path, 9, [(0, 2 * DAY + 605, 0), (0, 29 * DAY + 600, 0), (0, 29 * DAY + 601, 0)])
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "child_names", lambda *a: listed.append(a[1]) or list_folder(*a))
+        job = run()
+    changed = dict(files_below(tmp_path / "job").items() ^ before.items())
+    own = [path for path in listed if path.startswith(str(tmp_path))]
+    assert parts(own) == parts(changed) == {"part=2", "part=29"}
+    found, expected = job.finish(), run_sql(duckdb_sql(named_queries()[name]), str(tmp_path))
+    assert_same_rows(found, expected)

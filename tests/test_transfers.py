@@ -11,12 +11,16 @@ import pytest
 
 from roadlake.errors import TransferFailed
 from roadlake.jobs import accident_tables, downloads, landing, price_tables, sensors, upload
+from roadlake.jobs.road_users import format_road_users
 from roadlake.layout import Lake
 from roadlake.sources.database import ExternalTable, parquet_table
+from roadlake.sources.deliveries import RawFolder
+from roadlake.sources.price_feed import parse_files, price_records
+from roadlake.sources.raw_zone import LandedFiles
 from roadlake.sources.tables import read_table, table_path
 from roadlake.storage import file_store
 from tests.awkward import NOON, price_file, zipped
-from tests.support import assert_same_rows, files_below, frame, tuples, write_files
+from tests.support import assert_same_rows, files_below, frame, stopping_after, tuples, write_files
 
 
 def landed(spark, contents, at=NOON):
@@ -49,23 +53,29 @@ def test_a_failed_download_stops_no_other_and_keeps_the_earlier_file(spark, tmp_
     assert files_below(tmp_path / "raw") == {"a": b"new", "b": b"old"}
 
 
-def test_an_error_page_in_place_of_the_feed_fails_the_landing(spark, tmp_path):
-    write_files(tmp_path, {"feed": "<html>503</html>"})
+def test_an_error_page_in_place_of_the_feed_fails_and_spares_the_sound_archive(spark, tmp_path):
     lake, url = Lake(str(tmp_path / "lake")), (tmp_path / "feed").as_uri()
+    write_files(tmp_path, {"feed": zipped(("a.xml", b"<a/>"))})
+    downloads.land_price_snapshot(spark, lake, url, date(2024, 1, 2), ["file"])
+    sound = files_below(tmp_path / "lake" / "raw")
+    write_files(tmp_path, {"feed": "<html>503</html>"})
     with pytest.raises(TransferFailed, match="not a sound zip"):
         downloads.land_price_snapshot(spark, lake, url, date(2024, 1, 2), ["file"])
+    assert len(sound) == 2 and files_below(tmp_path / "lake" / "raw") == sound
 
 
 def test_unpacking_replaces_members_and_writes_nothing_unsafe(spark, tmp_path):
     raw, zone = tmp_path / "raw", tmp_path / "landing"
     write_files(raw, {"gouv_fuel/d/a.xml": "earlier"})
-    unsafe = dict.fromkeys(["../up", "a.xml/below", "sub", "long" * 99], "unsafe")
-    archive = zipped(("a.xml", b"\xe9"), ("sub/", b""), ("sub/empty", b""), *unsafe.items())
+    refused = {"../up": "unsafe"} | dict.fromkeys(["a.xml/b", "sub", "l" * 400, "data.zip"], "failed")
+    archive = zipped(("a.xml", b"\xe9"), ("sub/", b""), ("sub/empty", b""), *refused.items())
     files = landed(spark, {"gouv_fuel/d/data.zip": archive, "gouv_fuel/e/data.zip": archive[:-9]})
-    members = landing.unpack_fuel_archives(files, str(raw), str(zone))
+    with pytest.raises(TransferFailed, match="could not be written"):
+        landing.unpack_fuel_archives(files, str(raw), str(zone), in_place=True)
+    members = spark.read.parquet(str(zone / "manifests" / "archive_members"))
     assert dict(tuples(members, "member", "status")) == {
         "": "corrupt",
-        **unsafe,
+        **refused,
         "a.xml": "extracted",
         "sub/empty": "extracted",
     }
@@ -73,6 +83,58 @@ def test_unpacking_replaces_members_and_writes_nothing_unsafe(spark, tmp_path):
     assert files_below(zone / "quarantine" / "archives") == {"gouv_fuel/e/data.zip": archive[:-9]}
 
 
+def test_a_new_archive_replaces_its_earlier_members_as_a_set(spark, tmp_path):
+    def files_after(**archives):
+        files = landed(spark, {f"gouv_fuel/{day}/data.zip": data for day, data in archives.items()})
+        landing.unpack_fuel_archives(files, str(tmp_path / "raw"), str(tmp_path / "landing"))
+        return files_below(tmp_path / "raw" / "gouv_fuel")
+
+    files_after(d=zipped(("a.xml", b"1")), e=zipped(("a.xml", b"3")))
+    assert files_after(d=b"<html>503</html>") == {"d/a.xml": b"1", "e/a.xml": b"3"}
+    assert files_after(d=zipped(("b.xml", b"2"))) == {"d/b.xml": b"2", "e/a.xml": b"3"}
+    assert list(files_below(tmp_path / "landing" / "replaced_members").values()) == [b"1"]
+
+
+def test_a_stopped_landing_hides_no_day_and_leaves_no_version_in_the_raw_zone(spark, tmp_path):
+    def land(day, price):
+        row = (1, date(2023, 1, day), "75", *[None] * 5, [{"valeur": price}])
+        landing.land_snapshots(frame(spark, "fuel_stations", [row]), raw)
+
+    raw = str(tmp_path / "raw")
+    for day, price in ((1, "1"), (2, "2"), (2, "3")):
+        land(day, price)
+    assert len([name for name in files_below(tmp_path / "raw") if name.endswith(".xml")]) == 2
+    with stopping_after(1):
+        land(2, "4")
+    latest = price_records(parse_files(LandedFiles(spark, raw, 2023).price_files()))
+    assert tuples(latest, "price") == [(3.0,)]
+    folders = tuples(landing.read_landed_stations(spark, raw), "folder")
+    assert folders == [("gouv_fuel/2023-01-01",), ("gouv_fuel/2023-01-02",)]
+
+
+def test_repeated_extracts_leave_one_copy_in_files_of_bounded_size(spark, awkward_dir, tmp_path):
+    source = parquet_table(table_path(awkward_dir, "sensors"))
+    for _ in range(3):
+        extract = sensors.extract(spark, source, str(tmp_path / "raw"), rows_per_file=20)
+    files = [name for name in files_below(tmp_path / "raw") if name.endswith(".csv")]
+    assert len(files) == -(-extract.count() // 20) > 1
+
+
+def test_reloading_a_year_of_road_users_replaces_only_that_year(spark, tmp_path):
+    def people_after(year, **delivered):
+        for name, lines in delivered.items():
+            path = f"raw/gouv_accidents/{name[1:]}/usagers.csv"
+            write_files(tmp_path, {path: f"id_usager;Num_Acc;grav\n{lines}"})
+        table = format_road_users(RawFolder(spark, str(tmp_path / "raw")), str(tmp_path), year)
+        return tuples(table, "folder_year", "id_usager", "injury")
+
+    both = people_after(None, y2022="1;1;2\nx;1;1", y2023="1;1;3\n1;1;4\n2")
+    assert both == [("2022", 1, 2), ("2023", 1, 4)]
+    assert people_after(2023, y2022="", y2023="5;1;") == [("2022", 1, 2), ("2023", 5, None)]
+    set_aside = spark.read.parquet(str(tmp_path / "quarantine" / "road_users"))
+    assert tuples(set_aside, "text", "status") == [("x;1;1", "bad_key")]
+
+
 def test_landing_a_day_again_replaces_only_that_day(spark, tmp_path):
     def land(*stations):
         prices = [{"nom": None, "maj": None, "valeur": ' <"1,8">\n'}, None]
@@ -128,6 +190,10 @@ def test_reloading_a_folder_replaces_only_its_price_records(spark, tmp_path):
     assert load({"2024-01-02": "1", odd: "2", "": "3"}) == {"2024-01-02": 1, odd: 2, "": 3}
     assert load({odd: "4", "": "abc"}) == {"2024-01-02": 1, odd: 4}
     assert (tmp_path / "records" / "snapshot=2024-01-02").is_dir()
+    for renames, price in ((0, 1), (1, 1), (1, 5)):
+        with stopping_after(renames):
+            load({"2024-01-02": "5"})
+        assert set(tuples(price_tables.read_price_records(spark, table), "price")) == {(price,), (4,)}
 
 
 def test_a_replayed_old_price_never_wins_in_any_order_of_snapshots(spark, tmp_path):
