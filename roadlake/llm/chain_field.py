@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from roadlake.errors import LakeError
+from roadlake.errors import NotSettled
 from roadlake.llm.arrays import bounds_of
 
 # The search ends when ten steps lower the loss by less than this share; it fails after MOST_STEPS.
@@ -69,7 +69,8 @@ def log_loss(
 
     # The normaliser is the weight of ending in label 0, built up link by link, times the last odds.
     link = transitions[0, 0] + _softplus(forward[left] + (transitions[1, 0] - transitions[0, 0]))
-    loss = link.sum() + _softplus(forward[lasts]).sum() - scores @ labels - (seen * transitions).sum()
+    normaliser = link.sum() + _softplus(forward[lasts]).sum()
+    loss = normaliser - scores @ labels - (seen * transitions).sum()
 
     high = _sigmoid(forward + backward - scores)
     expected = np.empty((2, 2))
@@ -84,7 +85,8 @@ def minimise(objective: Callable[[np.ndarray], tuple], point: np.ndarray) -> np.
     (loss, gradient), history, losses = objective(point), [], []
     for _ in range(MOST_STEPS):
         losses.append(loss)
-        if np.abs(gradient).max() < 1e-8 or len(losses) > 10 and losses[-11] - loss <= SETTLED * loss:
+        stalled = len(losses) > 10 and losses[-11] - loss <= SETTLED * loss
+        if stalled or np.abs(gradient).max() < 1e-8:
             return point
         direction, shares = -gradient, []
         for step, change in reversed(history):
@@ -100,7 +102,7 @@ def minimise(objective: Callable[[np.ndarray], tuple], point: np.ndarray) -> np.
         if direction @ (trial[1] - gradient) > 0:
             history = [*history[1 - REMEMBERED_STEPS :], (direction, trial[1] - gradient)]
         point, (loss, gradient) = point + direction, trial
-    raise LakeError(f"the fit did not settle in {MOST_STEPS} steps")
+    raise NotSettled(f"the fit did not settle in {MOST_STEPS} steps")
 
 
 def fit_field(
@@ -109,7 +111,8 @@ def fit_field(
     """The likeliest field, with a penalty of ``ridge`` on its squared distance from ``prior``."""
 
     def field_at(offset: np.ndarray) -> ChainField:
-        return ChainField(prior.weights + offset[:-4], prior.transitions + offset[-4:].reshape(2, 2))
+        weights, transitions = offset[:-4], offset[-4:].reshape(2, 2)
+        return ChainField(prior.weights + weights, prior.transitions + transitions)
 
     def objective(offset: np.ndarray) -> tuple[float, np.ndarray]:
         loss, gradient = log_loss(field_at(offset), features, lengths, labels)

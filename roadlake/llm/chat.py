@@ -72,7 +72,11 @@ class PartVisitor:
 
     def visit(self, parts: list[dict | None] | None) -> None:
         """Visit parts in order. Adjacent texts are joined, so no control string hides in two."""
-        media = {"image": self.visit_image, "audio": self.visit_audio, "document": self.visit_document}
+        media = {
+            "image": self.visit_image,
+            "audio": self.visit_audio,
+            "document": self.visit_document,
+        }
         for textual, run in groupby(filter(None, parts or []), _is_text):
             if textual:
                 self.visit_text("".join(part.get("text") or "" for part in run))
@@ -188,7 +192,7 @@ def assemble(turns: DataFrame, sample_chars: int = 1 << 20) -> DataFrame:
     def join(conv_id: int | None, segment: int, members: list[dict]) -> dict:
         loss, attachments, at = [], [], 0
         for turn in members:
-            loss += [{"start": at + span["start"], "end": at + span["end"]} for span in turn["loss"]]
+            loss += [{edge: at + place for edge, place in span.items()} for span in turn["loss"]]
             attachments += [each | {"start": at + each["start"]} for each in turn["attachments"]]
             at += len(turn["formatted"])
         return {

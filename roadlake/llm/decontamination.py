@@ -1,7 +1,7 @@
 """Benchmark decontamination with a positional inverted index, in DataFrame functions alone.
 
 The index has a posting per word of the corpus. A window of a benchmark item is looked up from its
-rarest word: those postings, moved back by the word's offset, are the only places where it can start.
+rarest word: those postings, moved back by the word's offset, are the only places it can start at.
 The second rarest word's list thins them out, and the other words are read only for the documents
 that are left. Lists meet on document and position, so a common word or passage is no hot key.
 """
@@ -80,7 +80,7 @@ def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _by_rarity(index: PositionalIndex, windows: DataFrame, n_terms: int) -> DataFrame:
-    """Number the windows whose words all occur, and list their ``steps`` from the rarest word on."""
+    """Number the windows whose words all occur, and list their ``steps`` from the rarest word."""
     slots = windows.select("terms").distinct()
     slots = slots.select("terms", F.posexplode("terms").alias("offset", "term"))
     frequencies = index.lists(slots, n_terms).groupBy("term").agg(F.count("*").alias("frequency"))
@@ -95,7 +95,7 @@ def _by_rarity(index: PositionalIndex, windows: DataFrame, n_terms: int) -> Data
 
 
 def _found(starts: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
-    """Rows whose ``term`` lies within ``slop`` of ``start`` plus ``offset``, with each ``shift``."""
+    """Rows whose ``term`` lies within ``slop`` of ``start`` plus ``offset``, per ``shift``."""
     shifts = F.array(*map(F.lit, range(-slop, slop + 1)))
     probes = starts.withColumn("shift", F.explode(shifts)).withColumn(
         "position", F.col("start") + F.col("offset") + F.col("shift")
@@ -135,7 +135,8 @@ def find_matches(
     slots = plans.select(
         "window", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
     )
-    nearby = PositionalIndex(attach(index.postings, suspects, ["doc"], "left_semi", suspects.count()))
+    theirs = attach(index.postings, suspects, ["doc"], "left_semi", suspects.count())
+    nearby = PositionalIndex(theirs)
     wanted = attach(starts, slots, ["window"], "inner", n_terms)
     in_place = F.when(F.col("shift") == 0, F.col("offset"))
     matches = (

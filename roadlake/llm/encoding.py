@@ -93,7 +93,8 @@ def _splits_by_pattern(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(
-            added["lstrip"] or added["rstrip"] or added["single_word"] or {*" \n"} & {*added["content"]}
+            any(added[flag] for flag in ("lstrip", "rstrip", "single_word"))
+            or set(" \n") & set(added["content"])
             for added in definition["added_tokens"]
         )
     )
@@ -129,8 +130,9 @@ def encode_texts(
     token_bytes[list(added)] = [len(content.encode()) for content in added.values()]
 
     for dictionary, spelled in shared_pieces(batches, "".join(added.values())):
-        calls = range(0, len(dictionary) + 1, PIECES_PER_CALL)
-        ids = np.concatenate([ids_of(dictionary[at:][:PIECES_PER_CALL].to_pylist()) for at in calls])
+        firsts = range(0, len(dictionary) + 1, PIECES_PER_CALL)
+        calls = (dictionary.slice(first, PIECES_PER_CALL).to_pylist() for first in firsts)
+        ids = np.concatenate([ids_of(pieces) for pieces in calls])
         # Tokens spell their pieces byte for byte, which tells where each piece's ids begin.
         piece_bytes = bounds_of(unblob(dictionary, np.uint8)[1])
         firsts = np.searchsorted(bounds_of(token_bytes[ids]), piece_bytes)

@@ -1,7 +1,7 @@
 """Exact removal of repeated byte strings, by suffix arrays over a prefix-free parse.
 
-A *trigger* is a string of about half the repeat length whose least rolling hash lies at its first or
-last place. That depends on the string alone, and it happens so regularly that every repeat contains
+A *trigger* is a string of about half the repeat length whose least rolling hash lies at its first
+or last place. That depends on the string alone, and it happens so regularly that every repeat has
 a trigger after its first byte. The text from one trigger through the next is a *phrase*. Phrase
 suffixes that are longer than a trigger are prefix-free, so the corpus's suffixes are ordered by
 
@@ -10,8 +10,8 @@ suffixes that are longer than a trigger are prefix-free, so the corpus's suffixe
 
 Both orders are needed only to the depth of a repeat, and equal strings meet the same trigger first.
 So the arrays are sharded by the trigger that closes a phrase. Phrases whose trigger no other
-document has are never sent, and a phrase with the same sequel is sorted once however often it occurs.
-Hashes only route and skip work; every match is decided on bytes.
+document has are never sent, and a phrase with the same sequel is sorted once however often it
+occurs. Hashes only route and skip work; every match is decided on bytes.
 """
 
 from typing import NamedTuple
@@ -221,7 +221,7 @@ def _entries(block: Block, phrases: Phrases, shards: int, shape: Shape) -> dict:
 def _repeated_spans(
     phrases: Phrases, whole: np.ndarray, bits: np.ndarray, shape: Shape
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes covered by phrases that are repeated as a ``whole``, or at the starts in ``bits``."""
+    """The bytes of phrases that are repeated as a ``whole``, or from the starts in ``bits``."""
     partly = np.flatnonzero(~whole & (bits != 0))
     marks = np.flatnonzero(np.unpackbits(bits[partly].view(np.uint8), bitorder="little"))
     singles = phrases.starts[partly[marks // 64]] + marks % 64

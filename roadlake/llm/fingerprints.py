@@ -37,10 +37,11 @@ def hash_texts(texts: Texts) -> np.ndarray:
         digests = (hashlib.shake_128(raw[a:b]).digest(2 * IDENTITY_LANES) for a, b in spans)
         vectors = np.frombuffer(b"".join(digests), "<i2").reshape(-1, IDENTITY_LANES)
         firsts, _ = runs(rows[step])
-        lanes[rows[step][firsts], :IDENTITY_LANES] += np.add.reduceat(vectors, firsts, dtype=np.int16)
+        totals = np.add.reduceat(vectors, firsts, dtype=np.int16)
+        lanes[rows[step][firsts], :IDENTITY_LANES] += totals
 
     hashes, n_shingles = shingles(split_words(paragraphs), SHINGLE_WORDS)
-    cells = np.repeat(rows, n_shingles) * LIKENESS_LANES + (hashes % LIKENESS_LANES).astype(np.int64)
+    cells = np.repeat(rows, n_shingles) * LIKENESS_LANES + hashes.view(np.int64) % LIKENESS_LANES
     sums = np.bincount(cells, (hashes.view(np.int64) >> 63) | 1, len(counts) * LIKENESS_LANES)
     lanes[:, IDENTITY_LANES:] = sums.astype(np.int64).reshape(-1, LIKENESS_LANES)
     return lanes

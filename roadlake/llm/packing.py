@@ -82,7 +82,8 @@ def _ranked(pieces: DataFrame) -> DataFrame:
     order = "doc_id", "piece", "ids_crc32"
     # The place in the stored files spreads even identical rows, and is the same on every reading.
     place = F.xxhash64(*order, "_metadata.row_index")
-    salted = pieces.withColumn("salt", F.pmod(place, F.lit(shuffle_partitions(pieces.sparkSession))))
+    n_salts = shuffle_partitions(pieces.sparkSession)
+    salted = pieces.withColumn("salt", F.pmod(place, F.lit(n_salts)))
     earlier = Window.partitionBy("length").orderBy("salt")
     bases = salted.groupBy("length", "salt").count()
     bases = bases.withColumn("base", F.sum("count").over(earlier) - F.col("count")).drop("count")
@@ -126,6 +127,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
         )
     )

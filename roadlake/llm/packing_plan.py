@@ -114,7 +114,7 @@ def substitute(
 
 
 def best_fit(layouts: list[Layout], counts: np.ndarray, capacity: int) -> list[Layout]:
-    """Put each remaining item, longest first, in the fullest sequence with room, or in a new one."""
+    """Put each remaining item, longest first, in the fullest sequence with room, or a new one."""
     by_room = defaultdict(list)
     for layout in layouts:
         by_room[capacity - layout.filled].append(layout)

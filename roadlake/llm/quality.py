@@ -126,7 +126,7 @@ def fit_quality(
     lines; that bounds what is broadcast and collected. Lines inherit their document's label. Runs
     are spliced in pairs, so that the field also learns how good text gives way to bad.
 
-    Labels that are null, are neither 0 nor 1, contradict each other or have no document are ignored.
+    Labels that are neither 0 nor 1, contradict each other or have no document are ignored.
     """
     sample = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
@@ -168,8 +168,9 @@ def rate(text: Column, field: ChainField) -> Column:
         for batch in sized_batches([pa.record_batch({"text": texts})], SCORED_BYTES):
             features, n_chars, counts = line_features(texts_of(batch["text"]))
             good, rows = field.marginals(with_neighbours(features, counts), counts), owners(counts)
-            sums = [np.bincount(rows, weights, len(counts)) for weights in (good * n_chars, n_chars)]
-            fields = [sums[0] / np.maximum(sums[1], 1), lists(good, counts)]
+            good_chars = np.bincount(rows, good * n_chars, len(counts))
+            all_chars = np.bincount(rows, n_chars, len(counts))
+            fields = [good_chars / np.maximum(all_chars, 1), lists(good, counts)]
             rated.append(pa.StructArray.from_arrays(fields, ["score", "lines"]))
         return pa.concat_arrays(rated)
 

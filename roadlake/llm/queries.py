@@ -76,7 +76,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of documents that share 85% of their four-word shingles, directly or in a chain."""
+    """The groups of documents that share 85% of their four-word shingles, directly or in chains."""
     return jaccard_join(read_corpus(spark, data_dir), shingle_words=4, threshold=0.85)
 
 

@@ -52,7 +52,9 @@ def unigram_scores(tokenizer_file: str | None = None) -> dict[bytes, float]:
         vocabulary = [(token, -math.log((n + 1) * total)) for token, n in vocabulary.items()]
     special, alphabet = {token["content"] for token in definition["added_tokens"]}, byte_alphabet()
     return {
-        bytes(map(alphabet.get, token)): score for token, score in vocabulary if token not in special
+        bytes(map(alphabet.get, token)): score
+        for token, score in vocabulary
+        if token not in special
     }
 
 
@@ -131,7 +133,8 @@ def count_tokens(docs: DataFrame, scores: dict[bytes, float] | None = None) -> D
     endings = token_endings(unigram_scores() if scores is None else scores)
     vocabulary = docs.sparkSession.sparkContext.broadcast(endings)
     schema = (
-        "doc_id bigint, n_bytes bigint, n_pre_tokens bigint, n_tokens bigint, log_probability double"
+        "doc_id bigint, n_bytes bigint, n_pre_tokens bigint, n_tokens bigint,"
+        " log_probability double"
     )
     table = as_table(schema)
 

@@ -20,8 +20,12 @@ def rank(doc_id: int | None) -> float:
 
 
 def secret_spans(docs: list[tuple]) -> list[dict]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    names = "password|passwd|secret|token|api_?key"
+    rules = [
+        ("assign", rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
     rows = []
     for doc_id, text in docs:
         spans = sorted(
@@ -101,7 +105,7 @@ def shingle_set(words: tuple[str, ...], width: int) -> frozenset:
     return frozenset(words[start : start + width] for start in starts)
 
 
-def jaccard_components(docs: list[tuple], width: int, percent: int, count_links: bool) -> list[dict]:
+def jaccard_components(docs: list, width: int, percent: int, count_links: bool) -> list[dict]:
     sets = [shingle_set(spaced_words(text), width) for _, text in docs]
     ids = [doc_id for doc_id, _ in docs]
     parent, links = {doc_id: doc_id for doc_id in ids}, Counter()

@@ -20,7 +20,8 @@ PART = (
     "struct<type: string, text: string, ref: string, width: int, height: int, seconds: double,"
     " pages: int>"
 )
-HOSTILE = st.lists(st.sampled_from([*"<|\\>\n😀", "im_end", "<|im_start|>", "<|image|>"])).map("".join)
+FRAGMENTS = [*"<|\\>\n😀", "im_end", "<|im_start|>", "<|image|>"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def plain_turns(spark, rows):

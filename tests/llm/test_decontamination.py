@@ -44,7 +44,8 @@ def test_proximity_allows_for_an_inserted_or_a_swapped_word_and_runs_no_python(s
         (3, 12, 0, [], []),
         (4, 9, 0, [], []),
     ]
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*plans, plan_of(found)]))
+    plans.append(plan_of(found))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
 
 
 def test_only_the_contaminated_row_of_a_shared_or_null_id_goes(spark):

@@ -23,7 +23,8 @@ def test_every_string_starts_in_one_phrase_and_phrase_suffixes_are_prefix_free(c
     texts, shape = texts_of(pa.array(cells, pa.binary())), Shape(repeat)
     phrases = parse(texts, shape)
     covered = [at for a, b in zip(phrases.starts, phrases.ends) for at in range(a, b - repeat + 1)]
-    assert covered == [at for a, b in zip(texts.starts, texts.ends) for at in range(a, b - repeat + 1)]
+    everywhere = [at for a, b in zip(texts.starts, texts.ends) for at in range(a, b - repeat + 1)]
+    assert covered == everywhere
 
     suffixes = sorted(
         {
@@ -39,7 +40,7 @@ def test_every_string_starts_in_one_phrase_and_phrase_suffixes_are_prefix_free(c
 @given(st.lists(FEW_BYTES, min_size=1, max_size=8))
 def test_suffixes_are_ranked_as_python_sorts_them(cells):
     texts = texts_of(pa.array(cells * 2, pa.binary()))
-    spans = [(at, end) for start, end in zip(texts.starts, texts.ends) for at in range(start, end + 1)]
+    spans = [(at, b) for a, b in zip(texts.starts, texts.ends) for at in range(a, b + 1)]
     strings = [texts.data[start:end].tobytes() for start, end in spans]
     expected = list(map(sorted(strings).index, strings))
     assert rank_strings(texts.data, *np.array(spans).T).tolist() == expected
@@ -50,7 +51,8 @@ def test_highly_repetitive_texts_over_many_blocks(spark, as_if_large, repeat):
     chance = random.Random(repeat)
     texts = ["".join(chance.choices("abé\0", k=400)), "ab" * 200, "c" * 300]
     for _ in range(60):
-        cuts = [chance.choice(texts)[chance.randrange(200) :][: chance.randrange(220)] for _ in "abc"]
+        tails = [chance.choice(texts)[chance.randrange(200) :] for _ in range(3)]
+        cuts = [tail[: chance.randrange(220)] for tail in tails]
         texts.append(chance.choice("xyz").join(cuts))
     docs = [(chance.randrange(50), text) for text in texts]
     found = remove_exact_repeats(documents(spark, docs), repeat, block_bytes=1500).select(

@@ -64,7 +64,7 @@ def test_likeness_follows_the_shared_part_even_within_one_paragraph(spark):
 def test_every_odd_row_gets_a_fingerprint(spark):
     rows = odd_documents()
     found = tuples(fingerprint_documents(documents(spark, rows)))
-    alone = [(n, hash_texts(texts_of(pa.array([text], pa.string())))[0].tolist()) for n, text in rows]
+    alone = [(n, hash_texts(texts_of(pa.array([text or ""])))[0].tolist()) for n, text in rows]
     assert sorted(found, key=str) == sorted(alone, key=str)
     assert dict(found)[0] == [0] * LANES
     assert fingerprint_documents(documents(spark, [])).isEmpty()

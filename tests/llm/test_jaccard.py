@@ -67,7 +67,8 @@ def test_a_hot_group_over_many_tiles_with_chains_and_odd_rows(spark, as_if_large
         documents(spark, docs), count_links=count_links, tile_weight=5000, block_bytes=8000
     )
     expected = brute_force.jaccard_components(docs, 5, 80, count_links)
-    assert 1 < len({row["component_id"] for row in expected if row["doc_id"] in range(900, 1001)}) < 60
+    hot = {row["component_id"] for row in expected if row["doc_id"] in range(900, 1001)}
+    assert 1 < len(hot) < 60
     assert_same_rows(found, expected)
 
 

@@ -67,7 +67,9 @@ def test_groups_are_equally_large_and_round_up():
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.dictionaries(st.integers(1, 60), st.sampled_from([1, 2, 7, 500, 10**11])), st.integers(1, 20))
+@given(
+    st.dictionaries(st.integers(1, 60), st.sampled_from([1, 2, 7, 500, 10**11])), st.integers(1, 20)
+)
 def test_a_plan_holds_exactly_the_histogram(histogram, n_groups):
     layouts, seated = plan_sequences(histogram, 60, n_groups), Counter()
     for layout in layouts:

@@ -18,7 +18,8 @@ def removed_words(row: dict) -> set[int]:
 
 def assert_sound_and_complete(found: list[dict], docs: list[tuple]) -> None:
     """Each passage is as similar as it says, and every exact repeat of 50 words is removed."""
-    worded = sorted(((doc_id, spaced_words(text)) for doc_id, text in docs), key=lambda d: rank(d[0]))
+    worded = [(doc_id, spaced_words(text)) for doc_id, text in docs]
+    worded.sort(key=lambda doc: rank(doc[0]))
     first = {}
     for doc_id, words in worded:
         for at in range(len(words) - 49):
@@ -41,7 +42,7 @@ def assert_sound_and_complete(found: list[dict], docs: list[tuple]) -> None:
             assert each["end"] - each["start"] >= 50 and each["source_id"] < rank(row["doc_id"])
             ours = shingle_set(words[each["start"] : each["end"]], 5)
             span = slice(each["source_start"], each["source_end"])
-            theirs = [shingle_set(w[span], 5) for doc_id, w in worded if doc_id == each["source_id"]]
+            theirs = [shingle_set(w[span], 5) for n, w in worded if n == each["source_id"]]
             assert each["similarity"] >= 0.8
             assert each["similarity"] in [len(ours & other) / len(ours | other) for other in theirs]
 
@@ -96,7 +97,8 @@ def test_near_copies_go_with_tight_ends_and_short_or_loose_ones_stay(spark, as_i
 
 def test_a_passage_in_a_third_of_all_rows_has_one_source_however_blocks_fall(spark):
     docs = [row for row in odd_documents() if row[0] not in (17, 18)]
-    docs += [(200 + n, f"{prose(n + 50, 9)} {prose('common', 55)} {prose(-n, 9)}") for n in range(25)]
+    common = prose("common", 55)
+    docs += [(200 + n, f"{prose(n + 50, 9)} {common} {prose(-n, 9)}") for n in range(25)]
     results = [
         rows_of(remove_repeated_passages(documents(spark, docs, parts), block_bytes=size))
         for parts, size in ((1, 1 << 20), (4, 2000))

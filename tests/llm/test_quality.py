@@ -49,7 +49,8 @@ def test_the_gradient_is_the_slope_of_the_loss():
 def test_held_out_labels_are_predicted(spark):
     folder = sample_tables("sf0.01")
     scores = queries.quality_scores(spark, folder).where(held_out())
-    pairs = tuples(scores.join(read_corpus(spark, folder, "labels"), "doc_id"), "quality", "predicted")
+    labelled = scores.join(read_corpus(spark, folder, "labels"), "doc_id")
+    pairs = tuples(labelled, "quality", "predicted")
     for label in (0, 1):
         assert np.mean([guess == label for truth, guess in pairs if truth == label]) >= 0.9
 

@@ -59,4 +59,5 @@ def test_a_unigram_file_brings_its_own_scores(spark, tmp_path):
     own.save(str(tmp_path / "unigram.json"))
     scores = unigram_scores(str(tmp_path / "unigram.json"))
     docs = documents(spark, [(1, "aa a"), (2, None), (3, "")])
-    assert tuples(count_tokens(docs, scores), "n_tokens", "log_probability") == [(0, 0), (0, 0), (3, -2.5)]
+    found = tuples(count_tokens(docs, scores), "n_tokens", "log_probability")
+    assert found == [(0, 0), (0, 0), (3, -2.5)]
