@@ -17,7 +17,7 @@ from roadlake.llm.tables import as_documents, read_corpus, stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier, fitted on the folder's labels, rejects; also texts without words."""
+    """Drop texts without words, and what the classifier fitted on the folder's labels rejects."""
     labels = read_corpus(spark, sf_dir, "labels").where(~held_out())
     return keep_good(as_documents(docs), fit_quality(read_corpus(spark, sf_dir), labels))
 
