@@ -126,8 +126,9 @@ def deliver(
 ) -> None:
     """Rebuild both search indexes and replace them at a search server or any other data source."""
     inputs = read_tables(spark, tables, "accidents", "vehicles", "road_users", "road_places")
-    documents = indexing.department_documents(spark, lake.usage), indexing.accident_documents(*inputs)
-    indexing.deliver_indexes(*documents, lake.search, destination, bulk_bytes)
+    risks = indexing.department_documents(spark, lake.usage)
+    accidents = indexing.accident_documents(*inputs)
+    indexing.deliver_indexes(risks, accidents, lake.search, destination, bulk_bytes)
 
 
 def refresh(spark: SparkSession, lake: Lake, year: int = DEFAULT_YEAR) -> DataFrame:

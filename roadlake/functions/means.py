@@ -32,8 +32,9 @@ def mean_of_total(total: Column, count: Column) -> Column:
     """
     count = count.cast("decimal(13,0)")
     coarse = (total / count).cast("decimal(20,6)")
-    rest = (total.cast("decimal(37,14)") - (coarse * count).cast("decimal(37,14)")).cast("decimal(22,14)")
-    return (coarse + (rest / count).cast("decimal(24,23)")).cast("decimal(32,18)").cast("double")
+    rest = total.cast("decimal(37,14)") - (coarse * count).cast("decimal(37,14)")
+    fine = (rest.cast("decimal(22,14)") / count).cast("decimal(24,23)")
+    return (coarse + fine).cast("decimal(32,18)").cast("double")
 
 
 def shown_price(mean: Column) -> Column:

@@ -37,7 +37,8 @@ def land_accident_year(
 ) -> DataFrame:
     """Land the accident files that a catalogue entry lists for a year, and return the report."""
     answer = f"{CATALOGUE_FOLDER}/{ACCIDENT_FOLDER}.json"
-    _download_one(spark, catalogue_url, lake.raw, answer, f"{lake.landing}/downloads/catalogue", schemes)
+    report = f"{lake.landing}/downloads/catalogue"
+    _download_one(spark, catalogue_url, lake.raw, answer, report, schemes)
     answers = read_answer_files(spark, f"{lake.raw}/{answer}")
     manifest = plan_accident_landing(answers, lake.landing, year)
     return download_files(manifest, lake.raw, f"{lake.landing}/downloads/accidents", schemes)
@@ -52,7 +53,7 @@ def land_price_snapshot(
 ) -> DataFrame:
     """Land and unpack the feed's archive in the folder of ``day``, and return its members.
 
-    The archive enters the raw zone only once it has proved sound. Otherwise, as after an error page,
+    The archive enters the raw zone only once it has proved sound. If not, as with an error page,
     ``TransferFailed`` is raised and the day's earlier archive stays.
     """
     archive, staged = f"{FUEL_FOLDER}/{day.isoformat()}/{FUEL_ARCHIVE}", staging_folder(lake.raw)

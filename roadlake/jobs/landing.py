@@ -96,10 +96,12 @@ def _supersede(
     manifest: str, members: DataFrame, store: storage.FileStore, replaced: storage.FileStore
 ) -> None:
     """Bring the manifest up to date, and move the files that it no longer lists to ``replaced``."""
-    earlier, sound = read_stored(members.sparkSession, manifest, MEMBERS_SCHEMA), "status != 'corrupt'"
+    earlier = read_stored(members.sparkSession, manifest, MEMBERS_SCHEMA)
+    sound = F.col("status") != "corrupt"
     untouched = earlier.join(members.where(sound), "archive_path", "left_anti").where(sound)
     current = untouched.unionByName(members)
-    stale = earlier.select("landed_path").dropna().distinct().join(current, "landed_path", "left_anti")
+    written = earlier.select("landed_path").dropna().distinct()
+    stale = written.join(current, "landed_path", "left_anti")
 
     def move(landed_path: str) -> list[dict]:
         store.move(landed_path, replaced)

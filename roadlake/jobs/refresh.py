@@ -78,8 +78,8 @@ def refresh_lake(
     """Unpack, format, combine and index, and return the usage rows with their risk category.
 
     ``files`` are the landed files in the shape of the ``raw_files`` table; by default they are read
-    where they lie in the lake's raw zone. A stage that fails stops the later ones. Called again on the same
-    files, the refresh goes on from that stage.
+    where they lie in the lake's raw zone. A stage that fails stops the later ones. Called again on
+    the same files, the refresh goes on from that stage.
     """
     lake = Lake(root)
     store = storage.file_store(spark, lake.raw) if files is None else None
@@ -115,7 +115,7 @@ def _fingerprint(files: DataFrame) -> str:
 
 
 def _unpack(files: DataFrame, store: storage.FileStore | None, lake: Lake) -> None:
-    """Store the latest snapshot's price files. In a ``store``, an archive needs no delivery folder."""
+    """Store the latest snapshot's price files. In a ``store``, they need no delivery folder."""
     path = F.col("file_path")
     is_archive = matches(path, f"{FUEL_FOLDER}/*/*/{FUEL_ARCHIVE}")
     if store:

@@ -21,11 +21,7 @@ from roadlake.layout import (
 from roadlake.operators.joins import attach
 from roadlake.operators.ranking import last_per_key
 from roadlake.session import materialize, side_by_side
-from roadlake.sinks.tables import (
-    partition_key,
-    read_partitioned,
-    replacing_partitions,
-)
+from roadlake.sinks.tables import partition_key, read_partitioned, replacing_partitions
 from roadlake.sources.deliveries import (
     DELIVERY_ORDER,
     Deliveries,
@@ -111,4 +107,5 @@ def format_road_users(files: Deliveries, formatted: str, year: int | None = None
 
 def read_road_users(spark: SparkSession, formatted: str) -> DataFrame:
     """The formatted table of people in accidents."""
-    return read_partitioned(spark, f"{formatted}/{ROAD_USERS}", f"{SCHEMA}, year string").drop("year")
+    table = read_partitioned(spark, f"{formatted}/{ROAD_USERS}", f"{SCHEMA}, year string")
+    return table.drop("year")

@@ -32,13 +32,19 @@ def _station_id(listing: Column) -> Column:
     return integer(listing["id"], "bigint")
 
 
+def _trimmed(text: Column) -> Column:
+    return non_empty(F.trim(text))
+
+
 def _latest_listings(parsed: DataFrame) -> DataFrame:
     """Each station's first and last folder, and what its last listing says."""
     listing = F.col("listing")
-    lat, lon = (plain_decimal(listing[name]) / UNITS_PER_DEGREE for name in ("latitude", "longitude"))
-    services = F.array_compact(F.transform(listing["services"], lambda text: non_empty(F.trim(text))))
+    lat, lon = (
+        plain_decimal(listing[name]) / UNITS_PER_DEGREE for name in ("latitude", "longitude")
+    )
+    services = F.array_compact(F.transform(listing["services"], _trimmed))
     return (
-        parsed.select("folder", "landed_at", "file_id", F.posexplode("listings").alias("n", "listing"))
+        parsed.select("*", F.posexplode("listings").alias("n", "listing"))
         .groupBy(_station_id(listing).alias("station_id"))
         .agg(
             F.min("folder").alias("first_folder"),
@@ -49,8 +55,8 @@ def _latest_listings(parsed: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "postal_code": listing["cp"],
-                "address": non_empty(F.trim(listing["address"])),
-                "town": non_empty(F.trim(listing["town"])),
+                "address": _trimmed(listing["address"]),
+                "town": _trimmed(listing["town"]),
                 "latitude": F.when(is_placed(lat, lon), lat),
                 "longitude": F.when(is_placed(lat, lon), lon),
                 "services": F.sort_array(F.array_distinct(services)),

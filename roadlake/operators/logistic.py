@@ -46,11 +46,11 @@ def fit_logistic(
     )
     log_odds = sum(F.col("beta")[index] * x[index] for index in range(size))
     hit, miss = 1 / (1 + F.exp(-log_odds)), 1 / (1 + F.exp(log_odds))
+    softplus = F.greatest(log_odds, F.lit(0)) + F.log1p(F.exp(-F.abs(log_odds)))
     terms = {
         "residual": F.col("successes") * miss - (F.col("trials") - F.col("successes")) * hit,
         "weight": F.col("trials") * hit * miss,
-        "loss": F.col("trials") * (F.greatest(log_odds, F.lit(0)) + F.log1p(F.exp(-F.abs(log_odds))))
-        - F.col("successes") * log_odds,
+        "loss": F.col("trials") * softplus - F.col("successes") * log_odds,
     }
     sums = [
         F.sum("loss"),

@@ -147,7 +147,9 @@ def accident_search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexing.index_accident_documents(*tables, _new_lake(spark).accident_index)
 
 
-def deliver_search_indexes(spark: SparkSession, data_dir: str, bulk_bytes: int = 1_000_000) -> DataFrame:
+def deliver_search_indexes(
+    spark: SparkSession, data_dir: str, bulk_bytes: int = 1_000_000
+) -> DataFrame:
     """Each document of the dashboard's two indexes, with the bulk file that it was delivered in.
 
     A file is small enough to be sent as one request. A Parquet folder per index stands for the

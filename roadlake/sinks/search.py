@@ -73,7 +73,8 @@ def write_bulk(entries: DataFrame, folder: str, bulk_bytes: int = BULK_BYTES) ->
         classes = sized.groupBy("size_class").agg(F.max(size), F.count("*")).collect()
         for size_class, largest, _ in classes:
             writer = sized.where(F.col("size_class") == size_class).select("entry").write
-            writer.mode("append").option("maxRecordsPerFile", max(1, bulk_bytes // largest)).text(folder)
+            per_file = max(1, bulk_bytes // largest)
+            writer.mode("append").option("maxRecordsPerFile", per_file).text(folder)
     return sum(count for *_, count in classes)
 
 

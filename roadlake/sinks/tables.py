@@ -2,8 +2,8 @@
 
 Spark's ``overwrite`` mode deletes the old table before the job has produced a row. Here the new
 version is written beside it and renamed into place once it is complete, so a job may also read
-the table that it replaces. Earlier versions are kept in ``_versions/<table>/`` next to the table, or
-next to a folder above it that the caller wants them ``outside`` of.
+the table that it replaces. Earlier versions are kept in ``_versions/<table>/`` next to the table,
+or next to a folder above it that the caller wants them ``outside`` of.
 """
 
 import posixpath
@@ -36,7 +36,9 @@ def stored_path(spark: SparkSession, target: str, outside: str | None = None) ->
     return next((path for path in places if storage.exists(spark, path)), None)
 
 
-def stored_partitions(spark: SparkSession, table: str, outside: str | None = None) -> dict[str, str]:
+def stored_partitions(
+    spark: SparkSession, table: str, outside: str | None = None
+) -> dict[str, str]:
     """The ``stored_path`` of each folder of a table whose folders are replaced one by one."""
     found = {name: f"{table}/{name}" for name in storage.child_names(spark, table)}
     for name in storage.child_names(spark, _versions(table, outside)):
@@ -60,7 +62,7 @@ def read_partitioned(
 ) -> DataFrame:
     """The current version of each partition of a Parquet table; no rows if there is none.
 
-    The partition column comes last in ``schema``. A ``file_column`` is added to name each row's file.
+    The partition column comes last in ``schema``. A ``file_column`` names each row's file.
     """
     *_, partition = StructType.fromDDL(schema)
     named = [F.col("_metadata.file_path").alias(file_column)] if file_column else []

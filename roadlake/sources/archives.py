@@ -67,8 +67,10 @@ def unpack_members(
             landed_path = f"{posixpath.dirname(file_path)}/{name}"
             safe = stays_inside(name) and stays_inside(landed_path)
             free = name and not (in_place and posixpath.normpath(name).endswith(ARCHIVE_ENDING))
-            with archive.open(name) as member:
-                content = _put_if_nameable(destination, landed_path, member) if safe and free else None
+            content = None
+            if safe and free:
+                with archive.open(name) as member:
+                    content = _put_if_nameable(destination, landed_path, member)
             outcome = {"status": "extracted", "landed_path": landed_path}
             if content is None:
                 with archive.open(name) as member:

@@ -1,8 +1,8 @@
 """CSV files, with columns bound by header name and never by position.
 
 Every delivered file may order its columns differently, and a record's number of cells matters,
-which Spark's CSV reader does not expose. ``scan_records`` reads such files where they lie, split over
-many tasks; ``split_records`` reads those that a table holds as bytes. Both give the same cells.
+which Spark's CSV reader does not expose. ``scan_records`` reads such files where they lie, split
+over many tasks; ``split_records`` reads those that a table holds as bytes. Both give equal cells.
 ``read_csv`` is for exports, whose files share one header and have no bad lines.
 """
 
@@ -50,7 +50,11 @@ def read_csv(
 
 
 def scan_records(
-    spark: SparkSession, root: str, patterns: Sequence[str], separator: str, needed: Sequence[str] = ()
+    spark: SparkSession,
+    root: str,
+    patterns: Sequence[str],
+    separator: str,
+    needed: Sequence[str] = (),
 ) -> DataFrame:
     """The data records of ``split_records`` for the files below ``root`` that match a pattern.
 
@@ -78,7 +82,7 @@ def scan_records(
     if missing := [name for name, present in zip(needed, found) if not present]:
         raise MissingInput(f"no file {root}/{patterns[0]} has the columns {', '.join(missing)}")
 
-    # With no quotes and a separator that is no character, the reader gives each line but the header.
+    # Without quotes, and with a separator that is no character, each line but the header is a cell.
     lines = spark.read.csv(globs, "text string", header=True, sep="\uffff", quote="")
     split = F.shiftleft(F.shiftright("_metadata.file_block_start", 10), POSITION_MASK.bit_length())
     lines = lines.select(

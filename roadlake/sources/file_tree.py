@@ -55,7 +55,9 @@ def read_files(listing: DataFrame, store: FileStore) -> DataFrame:
     return flat_map_rows(listing.select("file_path", "modified_at"), read, schema, batch_rows=1)
 
 
-def read_tree(spark: SparkSession, store: FileStore, folder: str = "", ending: str = "") -> DataFrame:
+def read_tree(
+    spark: SparkSession, store: FileStore, folder: str = "", ending: str = ""
+) -> DataFrame:
     """``read_files`` for the files below a folder whose names have an ``ending``."""
     listing = list_tree(spark, store, folder)
     return read_files(listing.where(F.col("file_path").endswith(ending)), store)

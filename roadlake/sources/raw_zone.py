@@ -64,7 +64,8 @@ class LandedFiles:
         if chosen not in names:
             raise MissingInput(f"{snapshots} has no folder {snapshot or 'named after a date'}")
         files = read_tree(self.spark, storage.file_store(self.spark, names[chosen]), ending=".xml")
-        return read_xml_files(files).withColumn("file_path", F.concat(F.lit(f"{chosen}/"), "file_path"))
+        in_snapshot = F.concat(F.lit(f"{chosen}/"), "file_path")
+        return read_xml_files(files).withColumn("file_path", in_snapshot)
 
 
 @dataclass(frozen=True)

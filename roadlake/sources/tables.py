@@ -86,12 +86,13 @@ def read_for_parsing(
 
 
 def spread_for_parsing(rows: DataFrame, table: DataFrame, path: str) -> DataFrame:
-    """Deal out rows of the ``table`` at ``path`` if it has too few and too small files for all cores.
+    """Deal out rows of the ``table`` at ``path`` if its files are too few and small for all cores.
 
     Parsing costs far more than reading, so the shuffle pays. A larger table is left alone.
     """
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if len(table.inputFiles()) >= cores or storage.size_bytes(spark, path) >= cores * ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(cores, table.columns[0])
+    few_files = len(table.inputFiles()) < cores
+    if few_files and storage.size_bytes(spark, path) < cores * ROW_GROUP_BYTES:
+        return rows.repartition(cores, table.columns[0])
+    return rows

@@ -114,4 +114,5 @@ def _prepared(text: str) -> str:
     before_root = rf"\A({_PROLOGUE}(?:{_DOCTYPE}{_OUTSIDE_ROOT})?"
     opened = _replace(renamed, rf"{before_root}<([^\s<>/]++)[^<>]*)/>", "$1></$2>")
     searched = _replace(opened, rf"\A(.*)(?=</[^<>]++>{_OUTSIDE_ROOT}\z)", f"$1{mark}")
-    return f"if({tail} RLIKE {ends_plainly} AND {text} NOT RLIKE {has_capitals}, {spliced}, {searched})"
+    is_plain = f"{tail} RLIKE {ends_plainly} AND {text} NOT RLIKE {has_capitals}"
+    return f"if({is_plain}, {spliced}, {searched})"

@@ -29,7 +29,8 @@ def hourly_counts(messages: DataFrame, folder: str, every: str | None = None) ->
         *_one_alert(),
         _is_severe().cast("long").alias("severe_alerts"),
     )
-    day, totals = slot_number(F.col("window_start"), DAY_US), {**COUNT_AND_PEAK, "severe_alerts": F.sum}
+    day = slot_number(F.col("window_start"), DAY_US)
+    totals = {**COUNT_AND_PEAK, "severe_alerts": F.sum}
     return keep_totals(alerts, day, folder, "city_hours", every, **totals)
 
 

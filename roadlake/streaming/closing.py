@@ -8,7 +8,6 @@ windows are closed apart from that, when no input can reach them any more.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake import storage
 from roadlake.functions.dates import DAY_US, MINUTE_US, slot_number
 from roadlake.session import cached, side_by_side
 from roadlake.sinks.tables import partition_names
@@ -23,7 +22,9 @@ DAY_SLOTS = DAY_US // SLOT_US
 
 SLOTS = "city string, slot bigint, alerts bigint, severity_total bigint, max_severity int"
 PROGRESS = "topic_partition int, received_us bigint, on_time_us bigint"
-WINDOWS = "city string, window_start timestamp, alerts bigint, avg_severity double, max_severity int"
+WINDOWS = (
+    "city string, window_start timestamp, alerts bigint, avg_severity double, max_severity int"
+)
 
 
 class _Windows:
@@ -34,22 +35,21 @@ class _Windows:
 
     def closed_until(self) -> int:
         """The slot at whose start the last closed window ends."""
-        path, number = self._path, 0
-        for level in ("day", "batch"):
-            names = partition_names(self._spark, path)
-            numbers = sorted(int(name.partition("=")[2]) for name in names)
-            # A stop can leave a folder without content.
-            filled = (n for n in numbers[::-1] if storage.child_names(self._spark, f"{path}/{level}={n}"))
-            number = next(filled, 0)
-            path = f"{path}/{level}={number}"
-        return number
+        # A stop can leave the last day's folder empty.
+        for day in self._numbers(self._path)[::-1]:
+            if closings := self._numbers(f"{self._path}/day={day}"):
+                return closings[-1]
+        return 0
+
+    def _numbers(self, folder: str) -> list[int]:
+        return sorted(int(name.partition("=")[2]) for name in partition_names(self._spark, folder))
 
     def close(self, passed_us: int | None) -> None:
         """Write the windows that no on-time alert received from ``passed_us`` on can join."""
         closed, until = self.closed_until(), ((passed_us or 0) - ON_TIME_US) // SLOT_US
         if until <= closed:
             return
-        days = self._spark.range(closed - WINDOW_SLOTS, until + DAY_SLOTS, DAY_SLOTS, 1).toDF("slot")
+        days = self._spark.range(closed - WINDOW_SLOTS, until + DAY_SLOTS, DAY_SLOTS).toDF("slot")
         ends = F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + WINDOW_SLOTS))
         opening = F.timestamp_micros((F.col("end") - WINDOW_SLOTS) * SLOT_US)
         windows = (

@@ -79,7 +79,7 @@ class LiveTable:
         return self._scan(added).drop("batch")
 
     def read(self, before: int | None = None, around: DataFrame | None = None) -> DataFrame:
-        """The table as the batch ``before`` found it, or only the parts that rows ``around`` have."""
+        """The table as the batch ``before`` found it; only the parts of any rows ``around``."""
         if before == 0:
             names = []
         elif around is None:

@@ -84,7 +84,8 @@ def ingest_alerts(messages: DataFrame, folder: str, every: str | None = None) ->
             )
 
     def read() -> DataFrame:
-        stored = read_history(spark, folder).select(*good(decoded).columns, F.lit("ok").alias("status"))
+        stored = read_history(spark, folder).select(*good(decoded).columns)
+        stored = stored.withColumn("status", F.lit("ok"))
         return stored.unionByName(quarantine.read(), allowMissingColumns=True)
 
     return LiveJob([start(decoded.writeStream.foreachBatch(store), folder, "alerts", every)], read)

@@ -335,7 +335,8 @@ def _described_stations(random: Random) -> list[tuple]:
 
     def elements(name: str, content: Callable[[], str]) -> str:
         openings = [name, name, f"{name} a='1'"]
-        return "".join(f"<{pick(openings)}>{content()}</{name}>" for _ in range(random.randrange(3)))
+        count = random.randrange(3)
+        return "".join(f"<{pick(openings)}>{content()}</{name}>" for _ in range(count))
 
     def station() -> str:
         attributes = {

@@ -393,7 +393,8 @@ def format_road_users(data):
                     yield (path.split("/")[1], own), {**line, "num_acc": accident}
 
     vehicles = dict(lines("vehicules", "id_vehicule"))
-    accidents, places = dict(lines("caracteristiques", "num_acc")), grouped(lines("lieux", "num_acc"))
+    accidents = dict(lines("caracteristiques", "num_acc"))
+    places = grouped(lines("lieux", "num_acc"))
     for (year, person), line in dict(lines("usagers", "id_usager")).items():
         key = year, line["num_acc"]
         vehicle = vehicles.get((year, number(line.get("id_vehicule"), 64)), {})
@@ -402,7 +403,8 @@ def format_road_users(data):
         limits = {number(place.get("vma")) for place in places.get(key, [])} - {None}
         yield (
             *(year, person, key[1], number(line.get("catu")), number(line.get("grav"))),
-            *(number(category.strip(" ")), accident.get("dep") or None, number(accident.get("mois"))),
+            number(category.strip(" ")),
+            *(accident.get("dep") or None, number(accident.get("mois"))),
             max(limits, default=None),
         )
 
@@ -421,6 +423,8 @@ def station_directory(data):
         texts = [last.findtext(name, "").strip(" ") or None for name in ("adresse", "ville")]
         cells = [last.get(name, "") for name in ("latitude", "longitude")]
         lat, lon = (float(cell) / 1e5 if DECIMAL.fullmatch(cell) else math.inf for cell in cells)
-        position = (lat, lon) if abs(lat) <= 90 and abs(lon) <= 180 and (lat or lon) else (None, None)
-        services = {(each.text or "").strip(" ") for each in last.findall("services/service")} - {""}
-        yield station_id, listed[0][0], last_folder, last.get("cp"), *texts, *position, sorted(services)
+        placed = abs(lat) <= 90 and abs(lon) <= 180 and (lat or lon)
+        position = (lat, lon) if placed else (None, None)
+        offered = {(each.text or "").strip(" ") for each in last.findall("services/service")}
+        folders = listed[0][0], last_folder
+        yield station_id, *folders, last.get("cp"), *texts, *position, sorted(offered - {""})

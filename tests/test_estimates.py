@@ -1,4 +1,4 @@
-"""Sketches, samples, models and layouts: each is held to what it promises, given the exact figures."""
+"""Sketches, samples, models and layouts: each is held to what it promises, given exact figures."""
 
 import json
 import math
@@ -77,9 +77,11 @@ def deliver_search_indexes(rows, data_dir, realistic):
         "accidents": ("num_acc", accidents),
     }
     for name, (key, expected) in indexes.items():
-        delivered = [(row, json.loads(row["document"])) for row in rows if row["index_name"] == name]
+        own = [row for row in rows if row["index_name"] == name]
+        delivered = [(row, json.loads(row["document"])) for row in own]
         for row, document in delivered:
-            assert (row["document_id"], row["department"]) == (str(document[key]), document["department"])
+            assert row["document_id"] == str(document[key])
+            assert row["department"] == document["department"]
             if "avg_fuel_price" in document:
                 document["avg_fuel_price"] = float(np.float32(document["avg_fuel_price"]))
         assert_same_rows([document for _, document in delivered], expected)

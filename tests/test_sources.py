@@ -16,7 +16,8 @@ from tests.support import frame, plan_of, tuples, write_files
 
 SOUND = price_file(("01000", "1.8"))
 STATION = '<pdv cp="75"><prix valeur="2"/></pdv>'
-ENTITY_BOMB = "<!ENTITY e0 'x'>" + "".join(f"<!ENTITY e{n + 1} '{f'&e{n};' * 9}'>" for n in range(12))
+ENTITY_BOMB = "<!ENTITY e0 'x'>"
+ENTITY_BOMB += "".join(f"<!ENTITY e{n + 1} '{f'&e{n};' * 9}'>" for n in range(12))
 
 # Each file's status, and its numbers of stations, skipped stations, blank, good and bad prices.
 PRICE_FILES = {
@@ -42,7 +43,9 @@ PRICE_FILES = {
     f"{SOUND}\0{SOUND}": ("malformed", *[None] * 5),
     "<pdv_liste/>": ("ok", 0, 0, 0, 0, 0),
     "<!DOCTYPE pdv_liste><pdv_liste/>": ("ok", 0, 0, 0, 0, 0),
-    "<r><PDV cp='75'/><pDv cp='75'/><pdv CP='75'/><pdv><_cp>75</_cp></pdv></r>": ("ok", 2, 2, 0, 0, 0),
+    "<r><PDV cp='75'/><pDv cp='75'/><pdv CP='75'/><pdv><_cp>75</_cp></pdv></r>": (
+        ("ok", 2, 2, 0, 0, 0)
+    ),
     "<R><pdv cp='75' Cp='1'><PRIX valeur='abc'/><prix VALEUR='1'/><prix valeur='2'/></pdv></R>": (
         ("ok", 1, 0, 1, 1, 0)
     ),
@@ -147,19 +150,21 @@ def test_yearly_files_keep_codes_as_text_and_need_their_columns(spark, tmp_path)
 def test_one_large_file_is_parsed_by_several_tasks_like_its_bytes(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "8k"})
     odd = ["", "1;short", "3;1;9;1;75;1", "x;75;1;1;1", '4;"a;""b""";;n/c;1', "#5;é\\;1;1;1"]
-    lines = ['\ufeff"Num_Acc";DEP;mois;lum;atm', *odd, *[f"{n};75;1;2;3" for n in range(4000)], *odd]
+    sound = [f"{number};75;1;2;3" for number in range(4000)]
+    lines = ['\ufeff"Num_Acc";DEP;mois;lum;atm', *odd, *sound, *odd]
     content, path = "\r\n".join(lines).encode(), "gouv_accidents/2023/lot é%1/caracteristiques.csv"
     write_files(tmp_path / "raw [1]", {path: content})
 
     scanned = characteristics_lines(RawFolder(spark, str(tmp_path / "raw [1]")), 2023)
     assert scanned.rdd.getNumPartitions() > 4 and "Python" not in plan_of(scanned)
     whole = characteristics_lines(frame(spark, "raw_files", [(path, NOON, content)]), 2023)
-    in_order = [side.orderBy("position").drop("position", "modified_at") for side in (scanned, whole)]
+    in_order = [s.orderBy("position").drop("position", "modified_at") for s in (scanned, whole)]
     assert in_order[0].collect() == in_order[1].collect()
 
 
 def test_a_tree_is_read_with_its_empty_and_hidden_files(spark, tmp_path):
-    files = {"_SUCCESS": b"", "_incoming/note": b"", "a/.keep": b"", "a/b c/é%20\\[1].gz": b"\x00\xff"}
+    files = {"_SUCCESS": b"", "a/.keep": b"", "a/b c/é%20\\[1].gz": b"\x00\xff"}
+    files["_incoming/note.txt"] = b"note"
     write_files(tmp_path, files)
     tree = read_tree(spark, file_store(spark, str(tmp_path)))
     assert dict(tuples(tree, "file_path", "file_bytes")) == files

@@ -193,7 +193,8 @@ def test_a_backlog_cut_by_topic_partition_closes_the_same_windows(spark, sample_
     messages = stream_table(spark, str(tmp_path), "alert_messages", batch_bytes=1)
     windows = closing.closed_windows(messages, str(tmp_path / "job")).finish()
     assert len(list(tmp_path.glob("job/untimely_alerts/batch=*"))) == 3
-    assert_same_rows(windows, run_sql(duckdb_sql(named_queries()["alert_closed_windows"]), sample_dir))
+    statement = duckdb_sql(named_queries()["alert_closed_windows"])
+    assert_same_rows(windows, run_sql(statement, sample_dir))
 
 
 def test_live_windows_wait_for_every_partition_and_set_aside_what_missed_them(spark, tmp_path):
@@ -232,7 +233,8 @@ def test_a_late_batch_reads_and_writes_only_its_own_days(spark, tmp_path, monkey
         deliver_alerts(tmp_path, number, [(0, day * DAY + 600, 0) for day in range(number, 30)])
     run()
     before, listed, list_folder = files_below(tmp_path / "job"), [], storage.child_names
-    deliver_alerts(tmp_path, 9, [(0, 2 * DAY + 605, 0), (0, 29 * DAY + 600, 0), (0, 29 * DAY + 601, 0)])
+    minutes = 2 * DAY + 605, 29 * DAY + 600, 29 * DAY + 601
+    deliver_alerts(tmp_path, 9, [(0, minute, 0) for minute in minutes])
     with monkeypatch.context() as patch:
         patch.setattr(storage, "child_names", lambda *a: listed.append(a[1]) or list_folder(*a))
         job = run()

@@ -67,7 +67,8 @@ def test_an_error_page_in_place_of_the_feed_fails_and_spares_the_sound_archive(s
 def test_unpacking_replaces_members_and_writes_nothing_unsafe(spark, tmp_path):
     raw, zone = tmp_path / "raw", tmp_path / "landing"
     write_files(raw, {"gouv_fuel/d/a.xml": "earlier"})
-    refused = {"../up": "unsafe"} | dict.fromkeys(["a.xml/b", "sub", "l" * 400, "data.zip"], "failed")
+    refused = dict.fromkeys(["a.xml/below", "sub", "long" * 99, "data.zip"], "failed")
+    refused["../up"] = "unsafe"
     archive = zipped(("a.xml", b"\xe9"), ("sub/", b""), ("sub/empty", b""), *refused.items())
     files = landed(spark, {"gouv_fuel/d/data.zip": archive, "gouv_fuel/e/data.zip": archive[:-9]})
     with pytest.raises(TransferFailed, match="could not be written"):
@@ -193,7 +194,8 @@ def test_reloading_a_folder_replaces_only_its_price_records(spark, tmp_path):
     for renames, price in ((0, 1), (1, 1), (1, 5)):
         with stopping_after(renames):
             load({"2024-01-02": "5"})
-        assert set(tuples(price_tables.read_price_records(spark, table), "price")) == {(price,), (4,)}
+        prices = tuples(price_tables.read_price_records(spark, table), "price")
+        assert prices == sorted([(price,), (4,)])
 
 
 def test_a_replayed_old_price_never_wins_in_any_order_of_snapshots(spark, tmp_path):
