@@ -10,8 +10,9 @@ backslash follows, so no text can forge one, and ``read_turns`` gets every text
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -22,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadlake.llm.encoding import encode_texts, read_tokenizer
+from roadlake.llm.texts import BATCH_BYTES
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -178,53 +180,63 @@ def format_turns(
     return messages.select(*numbers, role.alias("role"), "parts").mapInArrow(run, TURNS)
 
 
-def assemble(turns: DataFrame, sample_chars: int = 1 << 20) -> DataFrame:
-    """Join formatted turns into ``conv_id``, ``segment``, ``n_turns`` and the turns' other columns.
+def _joined(turns: list[dict]) -> dict:
+    """One sample of consecutive turns, with their spans and attachments moved to their places."""
+    loss, attachments, at = [], [], 0
+    for turn in turns:
+        loss += [{edge: at + place for edge, place in span.items()} for span in turn["loss"]]
+        attachments += [each | {"start": at + each["start"]} for each in turn["attachments"]]
+        at += len(turn["formatted"])
+    return {
+        "conv_id": turns[0]["conv_id"],
+        "first_turn": turns[0]["turn"],
+        "n_turns": len(turns),
+        "formatted": "".join(turn["formatted"] for turn in turns),
+        "loss": loss,
+        "attachments": attachments,
+        "n_tokens": sum(turn["n_tokens"] for turn in turns),
+    }
+
+
+def _up_to(rows: Iterable[dict], most_chars: int) -> Iterator[list[dict]]:
+    """Runs of rows whose formatted texts fit in ``most_chars``; a longer one is a run alone."""
+    run, size = [], 0
+    for row in rows:
+        if run and size + len(row["formatted"]) > most_chars:
+            yield run
+            run, size = [], 0
+        run.append(row)
+        size += len(row["formatted"])
+    if run:
+        yield run
+
+
+def assemble(
+    turns: DataFrame, sample_chars: int = 1 << 20, section_turns: int | None = 4096
+) -> DataFrame:
+    """Join formatted turns into samples: ``conv_id``, ``first_turn``, ``n_turns`` and the rest.
+
+    A conversation is one sample unless it outgrows ``sample_chars`` or its turn numbers pass a
+    multiple of ``section_turns``, which spreads a huge one over many tasks. Without that limit its
+    samples follow each other in one partition, streamed from an external sort and never held whole.
 
-    A conversation is one row unless it outgrows ``sample_chars``; the next turn then opens a new
-    segment. Turns are streamed from an external sort, so a conversation is never held whole, and
-    its segments follow each other in one partition. Null turn numbers come last and ties are
-    ordered by their formatted text. All null conversation ids are one conversation.
+    Null turn numbers come last in the first section, and ties are ordered by their formatted text.
+    All null conversation ids are one conversation.
     """
-    schema = TURNS.replace("turn bigint, role string", "segment bigint, n_turns bigint")
+    schema = TURNS.replace("turn bigint, role string", "first_turn bigint, n_turns bigint")
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
-    def join(conv_id: int | None, segment: int, members: list[dict]) -> dict:
-        loss, attachments, at = [], [], 0
-        for turn in members:
-            loss += [{edge: at + place for edge, place in span.items()} for span in turn["loss"]]
-            attachments += [each | {"start": at + each["start"]} for each in turn["attachments"]]
-            at += len(turn["formatted"])
-        return {
-            **{"conv_id": conv_id, "segment": segment, "n_turns": len(members)},
-            "formatted": "".join(turn["formatted"] for turn in members),
-            **{"loss": loss, "attachments": attachments},
-            "n_tokens": sum(turn["n_tokens"] for turn in members),
-        }
-
-    def samples(rows: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, conversation in groupby(rows, lambda row: row["conv_id"]):
-            segment, members, size = 0, [], 0
-            for turn in conversation:
-                if members and size + len(turn["formatted"]) > sample_chars:
-                    yield join(conv_id, segment, members)
-                    segment, members, size = segment + 1, [], 0
-                members.append(turn)
-                size += len(turn["formatted"])
-            yield join(conv_id, segment, members)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for sample in samples(row for batch in batches for row in batch.to_pylist()):
-            waiting.append(sample)
-            size += len(sample["formatted"])
-            if size >= 1 << 22:
-                yield pa.RecordBatch.from_pylist(waiting, fields)
-                waiting, size = [], 0
-        yield pa.RecordBatch.from_pylist(waiting, fields)
-
-    order = "conv_id", F.col("turn").asc_nulls_last(), "formatted", "attachments"
-    return turns.repartition("conv_id").sortWithinPartitions(*order).mapInArrow(run, schema)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        sections = groupby(rows, itemgetter("conv_id", "section"))
+        samples = (_joined(run) for _, section in sections for run in _up_to(section, sample_chars))
+        for some in _up_to(samples, BATCH_BYTES):
+            yield pa.RecordBatch.from_pylist(some, fields)
+
+    section = F.expr(f"coalesce(turn, 0) DIV {section_turns:d}") if section_turns else F.lit(0)
+    order = "conv_id", "section", F.col("turn").asc_nulls_last(), "formatted", "attachments"
+    sections = turns.withColumn("section", section).repartition("conv_id", "section")
+    return sections.sortWithinPartitions(*order).mapInArrow(run, schema)
 
 
 def read_turns(formatted: str) -> Iterator[tuple[str, str]]:

@@ -88,10 +88,12 @@ def test_odd_turns_come_back_in_a_defined_order(spark):
         assert trained == [said for _, role, said in ordered if role == "assistant"]
 
 
-def test_a_huge_conversation_is_cut_between_turns(spark):
+def test_a_huge_conversation_is_cut_between_turns_and_spread_over_tasks(spark, as_if_large):
     rows = [(1, turn, "user", f"turn {turn}") for turn in range(3000)]
-    samples = rows_of(assemble(plain_turns(spark, rows), sample_chars=1000))
-    assert [sample["segment"] for sample in samples] == list(range(len(samples)))
+    assembled = assemble(plain_turns(spark, rows), sample_chars=1000, section_turns=100)
+    samples = rows_of(assembled.withColumn("task", F.spark_partition_id()))
+    samples.sort(key=lambda sample: sample["first_turn"])
+    assert len({sample["task"] for sample in samples}) > 4
     assert max(len(sample["formatted"]) for sample in samples) <= 1000
     turns = [turn for sample in samples for turn in read_turns(sample["formatted"])]
     assert turns == [row[2:] for row in rows]
