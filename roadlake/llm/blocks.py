@@ -9,7 +9,6 @@ Questions and answers travel as parcels: one Spark row holds all records between
 """
 
 import math
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,14 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.llm.arrays import blobs, distinct_pairs, index_in, records, runs, unblob
-from roadlake.llm.tables import SCRATCH_OPTIONS, id_and_text, shuffle_partitions
+from roadlake.llm.tables import id_and_text, stored_in_buckets
 from roadlake.llm.texts import BATCH_BYTES, Texts, as_table, sized_batches, texts_of
-from roadlake.session import scratch_folder
 
 PARCELS = "shard int, block bigint, records binary"
 KEY_COUNT = np.dtype([("key", "<u4"), ("count", "<u2")])
 MOST_COUNTED = np.iinfo(np.uint16).max
-MOST_BUCKETS = 100_000
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -112,7 +109,6 @@ class BlockedCorpus:
 
 def store_blocks(docs: DataFrame, block_bytes: int = BATCH_BYTES) -> BlockedCorpus:
     """Write the documents to the shared folder, each task cutting its own rows into blocks."""
-    spark = docs.sparkSession
     schema = "block bigint, place int, doc_id bigint, text string"
     table = as_table(schema)
 
@@ -123,17 +119,8 @@ def store_blocks(docs: DataFrame, block_bytes: int = BATCH_BYTES) -> BlockedCorp
             numbers = {"block": np.full(len(ids), number), "place": np.arange(len(ids))}
             yield from table({**numbers, "doc_id": ids, "text": texts}).to_batches()
 
-    # Only a catalogue table can be bucketed. The DataFrame keeps the layout once the name is gone.
-    name = f"corpus_blocks_{uuid.uuid4().hex}"
-    (
-        id_and_text(docs)
-        .mapInArrow(cut, schema)
-        .withColumn("n_bytes", F.octet_length("text"))
-        .write.bucketBy(min(shuffle_partitions(spark), MOST_BUCKETS), "block")
-        .saveAsTable(name, "parquet", path=scratch_folder(spark, "blocks"), **SCRATCH_OPTIONS)
-    )
-    rows = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")
+    rows = id_and_text(docs).mapInArrow(cut, schema).withColumn("n_bytes", F.octet_length("text"))
+    rows = stored_in_buckets(rows, "block")
     n_bytes = rows.agg(F.sum("n_bytes")).first()[0] or 0
     return BlockedCorpus(rows.drop("n_bytes"), n_bytes, block_bytes)
 

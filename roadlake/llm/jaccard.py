@@ -34,7 +34,7 @@ from roadlake.llm.arrays import (
     unblob,
 )
 from roadlake.llm.blocks import Block, count_holders, holders, store_blocks
-from roadlake.llm.tables import stored
+from roadlake.llm.tables import shuffle_partitions, stored, stored_in_buckets
 from roadlake.llm.texts import BATCH_BYTES, as_table, shingles, split_words
 from roadlake.operators.components import connected_components, least_linked
 from roadlake.operators.joins import attach
@@ -154,7 +154,10 @@ def _describe(
 
 
 def _prefixes(docs: DataFrame, shingle_words: int, ratio: Fraction, block_bytes: int) -> DataFrame:
-    """Count every shingle over the corpus, then store each document's ``PREFIXES`` and ``row``."""
+    """Count every shingle over the corpus, then store each document's ``PREFIXES`` and ``row``.
+
+    The table is bucketed by ``row``, so later steps fetch the sets that they need where they lie.
+    """
     corpus = store_blocks(docs, block_bytes)
     shards = corpus.shards(2)
 
@@ -167,7 +170,9 @@ def _prefixes(docs: DataFrame, shingle_words: int, ratio: Fraction, block_bytes:
         return _describe(block, tokens, rows, holders(tokens, counts, shards), ratio)
 
     described = corpus.map_with(count_holders(corpus, shingles_of, shards), describe, PREFIXES)
-    return stored(described.withColumn("row", F.monotonically_increasing_id()))
+    numbered = described.withColumn("row", F.monotonically_increasing_id())
+    n_buckets = shuffle_partitions(docs.sparkSession)
+    return stored_in_buckets(numbered.repartition(n_buckets, "row"), "row")
 
 
 def _overlaps(

@@ -1,5 +1,6 @@
 """The corpus tables, and the scratch tables that carry an operator from step to step."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -20,6 +21,8 @@ DOCUMENT_COLUMNS = {
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+MOST_BUCKETS = 100_000
+
 # Small row groups keep writers of wide rows lean and let several tasks share a file.
 SCRATCH_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 
@@ -55,8 +58,8 @@ def document_key() -> Column:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session wants after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks the session wants after a shuffle, within what a table may have of buckets."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_BUCKETS)
 
 
 @contextmanager
@@ -80,6 +83,21 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stored_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``stored``, for a table that joins and groups on ``key`` without being shuffled.
+
+    A task writes a file for each bucket that it has rows of, so it should have few.
+    """
+    spark, name = rows.sparkSession, f"corpus_{uuid.uuid4().hex}"
+    with short_lived_shuffles(spark):
+        writer = rows.write.bucketBy(shuffle_partitions(spark), key)
+        writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "corpus"), **SCRATCH_OPTIONS)
+    # Only a catalogue table can be bucketed. The DataFrame keeps the layout once the name is gone.
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """All columns of the documents whose ``key`` is not in the only column of ``unwanted``."""
     unwanted = stored(unwanted.toDF("key"))
