@@ -5,7 +5,7 @@ reduces its keys to one question each and sends it to the shard that owns the ke
 only for keys that turn out to be shared, and the answers are joined to the buckets where they lie.
 So a key that a third of all documents hold reaches its shard once per block.
 
-Questions and answers travel as parcels: one Spark row holds all records between a block and a shard.
+Questions and answers travel as parcels: a Spark row holds all records between a block and a shard.
 """
 
 import math
@@ -101,7 +101,7 @@ class BlockedCorpus:
     def map_with(
         self, others: DataFrame, compute: Callable[[Block, pa.Table], dict], schema: str
     ) -> DataFrame:
-        """Like ``map``, with the rows of ``others`` that name the block. Only these are shuffled."""
+        """Like ``map``, with the rows of ``others`` that name the block; only they move."""
         table = as_table(schema)
         pairs = self.rows.groupBy("block").cogroup(others.groupBy("block"))
         return pairs.applyInArrow(lambda rows, own: table(compute(_as_block(rows), own)), schema)

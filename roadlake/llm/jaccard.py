@@ -23,13 +23,11 @@ from roadlake.llm.arrays import (
     blobs,
     bounds_of,
     distinct_pairs,
-    index_in,
     lists,
     mix,
     owners,
     part_sums,
     ranges,
-    run_heads,
     runs,
     unblob,
 )
@@ -354,7 +352,7 @@ def jaccard_join(
 
     Words lie between ASCII white space, A to Z are taken as a to z, and shingles are compared by
     64-bit hashes. A text shorter than a shingle is one shingle. A text without words is linked with
-    nothing, as is a row with a null id, whose component is null. Rows with one id share a component.
+    nothing, as is a row with a null id, whose component is null. Rows of one id share a component.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadlake.operators.joins import attach
 from roadlake.session import scratch_folder
-from roadlake.sources.tables import table_path
+from roadlake.sources.tables import spread_for_parsing, table_path
 
 DOCUMENT_COLUMNS = {
     "doc_id": "bigint",
@@ -28,8 +28,13 @@ SCRATCH_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``benchmark`` and ``conversations``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One of the tables ``documents``, ``labels``, ``benchmark`` and ``conversations``.
+
+    A table of documents that is too small to give every core a task is dealt out first.
+    """
+    path = table_path(data_dir, name)
+    table = spark.read.parquet(path)
+    return spread_for_parsing(table, table, path) if name == "documents" else table
 
 
 def as_documents(docs: DataFrame) -> DataFrame:
