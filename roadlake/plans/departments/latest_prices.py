@@ -7,7 +7,6 @@ from roadlake.functions.codes import RED_ABOVE, accident_zone, postal_zone
 from roadlake.jobs.combining import PREVIEW_ROWS
 from roadlake.operators.joins import with_group_total
 from roadlake.session import materialize
-from roadlake.sources.price_feed import parse_files, price_records
 from roadlake.sources.raw_zone import RawTables
 from roadlake.views.departments import (
     accident_totals_from_raw,
@@ -140,7 +139,7 @@ def combine_by_fuel_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_records(parse_files(RawTables(spark, data_dir).price_files()))
+    return RawTables(spark, data_dir).latest_records()
 
 
 def _combined(spark: SparkSession, data_dir: str) -> DataFrame:

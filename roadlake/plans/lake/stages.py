@@ -157,7 +157,7 @@ def deliver_search_indexes(
     """
     lake = _new_lake(spark)
     tables = read_tables(spark, data_dir, "accidents", "vehicles", "road_users", "road_places")
-    prices = fuel_means(price_records(parse_files(RawTables(spark, data_dir).price_files())))
+    prices = fuel_means(RawTables(spark, data_dir).latest_records())
     usage = with_shown_price(combined(accident_totals_from_raw(*tables[:2]), prices))
     documents = risk_documents(usage), indexing.accident_documents(*tables)
     server = parquet_table(f"{lake.root}/server/{{index}}")

@@ -8,7 +8,7 @@ from roadlake.functions.dates import is_dated, utc_date
 from roadlake.jobs.landing import land_snapshots, read_landed_stations
 from roadlake.jobs.price_tables import load_price_records, read_price_records
 from roadlake.session import scratch_folder
-from roadlake.sources.price_feed import parse_files
+from roadlake.sources.price_feed import audit_files
 from roadlake.sources.tables import read_for_parsing, read_table
 
 
@@ -46,7 +46,7 @@ def fuel_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     that cannot be read.
     """
     counts = ("stations", "skipped_stations", "blank_prices", "good_prices", "bad_prices")
-    return parse_files(read_for_parsing(spark, data_dir, "fuel_files")).select(
+    return audit_files(read_for_parsing(spark, data_dir, "fuel_files")).select(
         "file_id", "folder", "status", *[F.col(name).cast("bigint") for name in counts]
     )
 
@@ -65,7 +65,7 @@ def fuel_landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Window.partitionBy(folder)
     so_far = F.sum(records).over(snapshot.orderBy("days_late"))
     return (
-        parse_files(files.where(is_dated(folder) & F.col("days_late").isNotNull()))
+        audit_files(files.where(is_dated(folder) & F.col("days_late").isNotNull()))
         .groupBy(folder, "days_late")
         .agg(F.count("*").alias("files"), F.sum(accepted_prices).alias("price_records"))
         .withColumn("share_landed", F.try_divide(so_far, F.sum(records).over(snapshot)))

@@ -39,6 +39,7 @@ _BAD_PRICES = f"array_size(filter(records, entry -> entry.valeur NOT RLIKE r'{PL
 _UNREADABLE = (
     "WHEN xml_text IS NULL OR xml_text = '' THEN 'empty' WHEN listed IS NULL THEN 'malformed'"
 )
+_STATUS = f"CASE {_UNREADABLE} WHEN {_BAD_PRICES} > 0 THEN 'bad_price' ELSE 'ok' END AS status"
 
 _LISTINGS = """
     transform(listed, station -> struct(
@@ -64,28 +65,26 @@ def latest_folder(files: DataFrame, before: str | None = None) -> str | None:
     return latest.folder if latest else None
 
 
-def parse_files(files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
+def parse_files(files: DataFrame) -> DataFrame:
     """Parse ``xml_text`` and add what each file holds.
 
     ``status`` is ``ok``, or ``empty``, ``malformed`` or ``bad_price`` for a rejected file.
-    ``records`` lists the filled prices of the stations that have a usable postal code. It is null,
-    like the counts of stations and prices beside it, where the file could not be read.
+    ``records`` lists the filled prices of the stations that have a usable postal code. It is null
+    where the file could not be read.
     """
-    # As in ``with_computed``, a generator keeps the records from being built once for each use.
-    records = f"explode(array(filter({_PRICE_ENTRIES}, entry -> entry.valeur != ''))) AS records"
-    return (
-        _with_stations(files, _PRICED, piece_chars)
-        .selectExpr("*", records)
-        .selectExpr(
-            *files.columns,
-            f"CASE {_UNREADABLE} WHEN {_BAD_PRICES} > 0 THEN 'bad_price' ELSE 'ok' END AS status",
-            "records",
-            "array_size(listed) AS stations",
-            f"array_size(listed) - array_size({_USABLE}) AS skipped_stations",
-            f"array_size({_PRICE_ENTRIES}) - array_size(records) AS blank_prices",
-            f"array_size(records) - {_BAD_PRICES} AS good_prices",
-            f"{_BAD_PRICES} AS bad_prices",
-        )
+    return _with_records(files, PIECE_CHARS).selectExpr(*files.columns, _STATUS, "records")
+
+
+def audit_files(files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
+    """Add the ``status`` of ``parse_files``, and, unless unreadable, counts of what is in it."""
+    return _with_records(files, piece_chars).selectExpr(
+        *files.columns,
+        _STATUS,
+        "array_size(listed) AS stations",
+        f"array_size(listed) - array_size({_USABLE}) AS skipped_stations",
+        f"array_size({_PRICE_ENTRIES}) - array_size(records) AS blank_prices",
+        f"array_size(records) - {_BAD_PRICES} AS good_prices",
+        f"{_BAD_PRICES} AS bad_prices",
     )
 
 
@@ -105,8 +104,7 @@ def parse_listings(files: DataFrame) -> DataFrame:
 def sort_out(files: DataFrame) -> DataFrame:
     """What a load needs of ``parse_files``: only a rejected file keeps its text, for quarantine."""
     refused_text = F.when(F.col("status") != "ok", F.col("xml_text"))
-    parsed = parse_files(files).select(*files.columns, "status", "records")
-    return parsed.withColumn("xml_text", refused_text)
+    return parse_files(files).withColumn("xml_text", refused_text)
 
 
 def price_records(parsed: DataFrame, *kept: str) -> DataFrame:
@@ -131,3 +129,9 @@ def rejected_files(parsed: DataFrame, *kept: str) -> DataFrame:
 def _with_stations(files: DataFrame, schema: str, piece_chars: int) -> DataFrame:
     stations = children("xml_text", ROOT_TAG, STATION_TAG, schema, piece_chars)
     return files.selectExpr("*", f"explode(array({stations})) AS listed")
+
+
+def _with_records(files: DataFrame, piece_chars: int) -> DataFrame:
+    # As in ``with_computed``, a generator keeps the records from being built once for each use.
+    records = f"explode(array(filter({_PRICE_ENTRIES}, entry -> entry.valeur != ''))) AS records"
+    return _with_stations(files, _PRICED, piece_chars).selectExpr("*", records)

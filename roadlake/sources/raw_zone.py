@@ -17,12 +17,13 @@ from roadlake.layout import (
     FUEL_FOLDER,
     VEHICLES_FILE,
 )
+from roadlake.session import side_by_side
 from roadlake.sinks.tables import stored_partitions
 from roadlake.sources.archives import read_xml_files
 from roadlake.sources.delimited import read_csv
 from roadlake.sources.deliveries import RawFolder
 from roadlake.sources.file_tree import read_tree
-from roadlake.sources.price_feed import latest_folder
+from roadlake.sources.price_feed import latest_folder, parse_files, price_records
 from roadlake.sources.tables import read_table, spread_for_parsing, table_path
 
 
@@ -86,6 +87,20 @@ class RawTables:
         files = table.where(F.col("folder") == (snapshot or latest_folder(table)))
         return spread_for_parsing(files, table, table_path(self.folder, "fuel_files"))
 
+    def latest_records(self) -> DataFrame:
+        """The price records of the latest dated snapshot.
+
+        The parse is planned while the snapshot is looked up; its filter still reaches the scan.
+        """
+        table = read_table(self.spark, self.folder, "fuel_files")
+
+        def all_records() -> DataFrame:
+            files = spread_for_parsing(table, table, table_path(self.folder, "fuel_files"))
+            return price_records(parse_files(files), "folder")
+
+        snapshot, records = side_by_side(self.spark, lambda: latest_folder(table), all_records)
+        return records.where(F.col("folder") == snapshot)
+
 
 RawZone = LandedFiles | RawTables
 

@@ -88,6 +88,6 @@ MARKUP = [*"<>&\"xP", "<!-- c -->", "<pdv/>", "</pdv>", "<a>", '<prix valeur="3"
 @few_examples
 @given(texts=many(edits_of(FEED, MARKUP)))
 def test_price_files_are_judged_as_a_strict_parser_judges_them(spark, texts):
-    parsed = price_feed.parse_files(frame(spark, "xml_text string", zip(texts)), piece_chars=20)
-    for text, *verdict in tuples(parsed.drop("records")):
+    parsed = price_feed.audit_files(frame(spark, "xml_text string", zip(texts)), piece_chars=20)
+    for text, *verdict in tuples(parsed):
         assert tuple(verdict) == brute_force.audit(text), text

@@ -66,7 +66,7 @@ PRICE_FILES = {
 @pytest.mark.parametrize("piece_chars", [1, 30, price_feed.PIECE_CHARS])
 def test_price_files_are_accepted_or_rejected_whole(spark, piece_chars):
     files = frame(spark, "xml_text string", [(text,) for text in PRICE_FILES])
-    parsed = price_feed.parse_files(files, piece_chars).drop("records")
+    parsed = price_feed.audit_files(files, piece_chars)
     assert {text: tuple(found) for text, *found in tuples(parsed)} == PRICE_FILES
 
 
