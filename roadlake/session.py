@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew for its listeners after every stage; the short form is cheaper.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
