@@ -245,17 +245,30 @@ def _jaccard(ours: np.ndarray, theirs: np.ndarray) -> float:
 
 
 def _counterpart(
-    passage: np.ndarray, source: np.ndarray, starts: np.ndarray, ends: np.ndarray, threshold: float
+    passage: np.ndarray,
+    source: np.ndarray,
+    sums: np.ndarray,
+    edges: tuple[np.ndarray, np.ndarray],
+    threshold: float,
 ) -> tuple[int, int, float] | None:
-    """A similar stretch of the source that runs from one of ``starts`` to one of ``ends``."""
-    nearest = ends[np.searchsorted((ends[:-1] + ends[1:]) / 2, starts + len(passage))]
-    misfit = np.abs(nearest - starts - len(passage))
-    for at in np.flatnonzero(misfit == misfit.min()):
-        theirs = source[starts[at] : nearest[at]]
+    """A similar stretch of the source that runs from one of some starts to one of some ends.
+
+    The source's running ``sums`` tell which stretches have the same tokens, as those of a periodic
+    text do, so that only one of each kind is compared.
+    """
+    starts, ends = edges
+    ends = ends[np.searchsorted((ends[:-1] + ends[1:]) / 2, starts + len(passage))]
+    misfit = np.abs(ends - starts - len(passage))
+    fitting = np.flatnonzero(misfit == misfit.min())
+    if len(fitting) > 1:
+        kinds = sums[ends[fitting]] - sums[starts[fitting]]
+        fitting = np.sort(fitting[np.unique(kinds, return_index=True)[1]])
+    for start, end in zip(starts[fitting], ends[fitting]):
+        theirs = source[start:end]
         if min(len(theirs), len(passage)) < threshold * max(len(theirs), len(passage)):
             break
         if (similarity := _jaccard(passage, theirs)) >= threshold:
-            return starts[at], nearest[at], similarity
+            return start, end, similarity
     return None
 
 
@@ -277,17 +290,26 @@ def verify(
     theirs = np.where(unambiguous, order[low[lasts]] - order[low[firsts]] + 1, ours)
     plausible = (theirs >= shared) & (shared >= settings.threshold * (ours + theirs - shared))
     firsts, lasts = firsts[plausible], lasts[plausible]
+    if not len(firsts):
+        return
 
-    cuts = [0, *np.flatnonzero(firsts[1:] > lasts[:-1]) + 1, len(firsts)] if len(firsts) else []
-    pending = list(zip(cuts, cuts[1:]))
+    sums = np.cumsum(np.append(np.uint64(0), source))
+    cuts = [0, *np.flatnonzero(firsts[1:] > lasts[:-1]) + 1, len(firsts)]
+    pending, covered = list(zip(cuts, cuts[1:])), np.zeros(len(probe), bool)
     while pending:
         begin, end = pending.pop()
         first, last = firsts[begin], lasts[end - 1]
-        starts, ends = order[low[first] : high[first]], order[low[last] : high[last]] + 1
-        if found := _counterpart(probe[first : last + 1], source, starts, ends, settings.threshold):
+        if covered[first : last + 1].all():
+            continue
+        edges = order[low[first] : high[first]], order[low[last] : high[last]] + 1
+        if found := _counterpart(probe[first : last + 1], source, sums, edges, settings.threshold):
+            covered[first : last + 1] = True
             yield first, last + 1, *found
         elif end - begin > 1:
-            pending += [(begin, (begin + end) // 2), ((begin + end) // 2, end)]
+            # The outermost go first, since they often cover all between them.
+            middle = (begin + end) // 2
+            parts = (begin + 1, middle), (middle, end - 1), (begin, begin + 1), (end - 1, end)
+            pending += [part for part in parts if part[0] < part[1]]
 
 
 def _verified(pairs: pa.Table, settings: Settings) -> dict:
