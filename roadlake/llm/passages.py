@@ -134,27 +134,33 @@ def overlapping(firsts: np.ndarray, lasts: np.ndarray, needed: int) -> np.ndarra
     return np.searchsorted(points, firsts) < np.searchsorted(points, lasts, "right")
 
 
-def _index(
-    block: Block, settings: Settings, shards: int
-) -> tuple[Words, np.ndarray, Windows, np.ndarray, np.ndarray, np.ndarray]:
-    """A block's words, token counts and windows; their keys, each window's key, its first row."""
+class _Index(NamedTuple):
+    """A block's windows; ``which`` of the distinct ``keys`` each has, and each key's first row."""
+
+    words: Words
+    token_bounds: np.ndarray
+    windows: Windows
+    keys: np.ndarray
+    which: np.ndarray
+    first_rows: np.ndarray
+
+
+def _index(block: Block, settings: Settings, shards: int) -> _Index:
     words = split_words(block.texts)
     tokens, counts = shingles(words, settings.shingle_words)
     windows = compact_windows(tokens, counts, settings.width, settings.n_hashes)
     keys, which = np.unique(address(windows.hashes, shards), return_inverse=True)
-    firsts = np.full(len(keys), len(counts))
-    np.minimum.at(firsts, which, windows.rows)
-    return words, counts, windows, keys, which, firsts
+    first_rows = np.full(len(keys), len(counts))
+    np.minimum.at(first_rows, which, windows.rows)
+    return _Index(words, bounds_of(counts), windows, keys, which, first_rows)
 
 
-def _claims(block: Block, settings: Settings, shards: int) -> dict:
+def _claims(block: Block, index: _Index) -> dict:
     """Parcels that name the block's first holder of each min-hash."""
-    *_, keys, _, firsts = _index(block, settings, shards)
     # By document within a shard, since runs of one id compress well.
-    order = np.argsort(keys >> 32 << 32 | firsts.astype(np.uint64))
-    keys, firsts = keys[order], firsts[order]
-    claims = records(CLAIM, key=keys, place=firsts, doc=block.ids[firsts])
-    return pack(keys >> 32, block.number, claims)
+    order = np.argsort(index.keys >> 32 << 32 | index.first_rows.astype(np.uint64))
+    keys, rows = index.keys[order], index.first_rows[order]
+    return pack(keys >> 32, block.number, records(CLAIM, key=keys, place=rows, doc=block.ids[rows]))
 
 
 def _first_holders(mail: Mail) -> tuple[np.ndarray, np.ndarray]:
@@ -168,58 +174,76 @@ def _first_holders(mail: Mail) -> tuple[np.ndarray, np.ndarray]:
         best = best[column[best] == least[which[best]]]
     winners = best[np.argsort(which[best])][which]
     beaten = claims["doc"][winners] < claims["doc"]
-    winners = winners[beaten]
-    return beaten, records(
-        HOLDER, key=claims["key"][beaten], place=claims["place"][winners], block=mail.blocks[winners]
-    )
+    places, blocks = claims["place"][winners[beaten]], mail.blocks[winners[beaten]]
+    return beaten, records(HOLDER, key=claims["key"][beaten], place=places, block=blocks)
 
 
-def _probes(block: Block, parcels: pa.Table, settings: Settings, shards: int) -> dict:
-    """A row per document and source, with the stretches of words that are to be compared."""
-    words, counts, windows, keys, which, firsts = _index(block, settings, shards)
-    mail, width = unpack(parcels, HOLDER), settings.width
-    source_blocks, source_places = np.full(len(keys), block.number), firsts.copy()
-    beaten = index_in(mail.addresses(), keys)
-    source_blocks[beaten], source_places[beaten] = mail.records["block"], mail.records["place"]
-    seen_before = source_blocks[which] != block.number
-    seen_before |= block.ids[firsts[which]] < block.ids[windows.rows]
-
-    # Where the shortest subsequences of each window start.
-    first = np.maximum(windows.left, windows.centre - width + 1)
-    last = np.minimum(windows.centre, windows.right - width)
-    chosen = np.flatnonzero(seen_before)
-    chosen = chosen[overlapping(first[chosen], last[chosen], settings.votes)]
-
-    # Each pair of a document and a source gets a stretch of the number line to itself.
-    sources = source_blocks[which[chosen]], source_places[which[chosen]]
-    numbers = np.unique(sources[0], return_inverse=True)[1] << 32 | sources[1]
-    numbers = windows.rows[chosen] << 32 | np.unique(numbers, return_inverse=True)[1]
-    _, examples, pair = np.unique(numbers, return_index=True, return_inverse=True)
-    bounds, rows = bounds_of(counts), windows.rows[chosen]
-    stride = bounds[-1] + 1
-    shift, first, last = pair * stride, first[chosen], last[chosen]
-    voted = overlapping(shift + first, shift + last, min(VOTES_PER_SOURCE, settings.votes))
+class _Collisions(NamedTuple):
+    """Windows whose min-hash an earlier source has, and where their shortest subsequences start."""
+
+    rows: np.ndarray
+    first_starts: np.ndarray
+    last_starts: np.ndarray
+    source_blocks: np.ndarray
+    source_places: np.ndarray
+
+
+def _collisions(block: Block, index: _Index, holders: Mail, settings: Settings) -> _Collisions:
+    """The windows of the subsequences that collide under enough hash functions."""
+    blocks, places = np.full(len(index.keys), block.number), index.first_rows.copy()
+    beaten = index_in(holders.addresses(), index.keys)
+    blocks[beaten], places[beaten] = holders.records["block"], holders.records["place"]
+
+    windows, which = index.windows, index.which
+    follows = block.ids[index.first_rows[which]] < block.ids[windows.rows]
+    firsts = np.maximum(windows.left, windows.centre - settings.width + 1)
+    lasts = np.minimum(windows.centre, windows.right - settings.width)
+    seen = np.flatnonzero(follows | (blocks[which] != block.number))
+    seen = seen[overlapping(firsts[seen], lasts[seen], settings.votes)]
+    keys = which[seen]
+    return _Collisions(windows.rows[seen], firsts[seen], lasts[seen], blocks[keys], places[keys])
+
+
+def _stretches(
+    found: _Collisions, bounds: np.ndarray, settings: Settings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge a document's collisions with each source into stretches of its words.
+
+    Returns, grouped by that pair, a collision that stands for it, the starts and the lengths.
+    """
+    pair = found.rows
+    for column in (np.unique(found.source_blocks, return_inverse=True)[1], found.source_places):
+        _, examples, pair = np.unique(pair << 32 | column, return_index=True, return_inverse=True)
+
+    # Each pair gets a part of the number line to itself, so that one sweep serves them all.
+    stride, votes = bounds[-1] + 1, min(VOTES_PER_SOURCE, settings.votes)
+    shift, margin = pair * stride, settings.width // 2
+    voted = overlapping(shift + found.first_starts, shift + found.last_starts, votes)
 
     # A margin lets verification follow a passage past its last collision.
-    starts, ends = merge_spans(
-        (shift + np.maximum(first - width // 2, bounds[rows]))[voted],
-        (shift + np.minimum(last + width + width // 2, bounds[rows + 1]))[voted],
-    )
-    example, lengths = examples[starts // stride], ends - starts + settings.shingle_words - 1
-    starts = starts % stride - bounds[rows[example]]
-    first_words = bounds_of(words.counts)[rows[example]] + starts
+    starts = np.maximum(found.first_starts - margin, bounds[found.rows])
+    ends = np.minimum(found.last_starts + settings.width + margin, bounds[found.rows + 1])
+    starts, ends = merge_spans((shift + starts)[voted], (shift + ends)[voted])
+    example, n_words = examples[starts // stride], ends - starts + settings.shingle_words - 1
+    return example, starts % stride - bounds[found.rows[example]], n_words
+
+
+def _probes(block: Block, index: _Index, holders: Mail, settings: Settings) -> dict:
+    """A row per document and source, with the stretches of words that are to be compared."""
+    found, words, data = _collisions(block, index, holders, settings), index.words, block.texts.data
+    example, starts, lengths = _stretches(found, index.token_bounds, settings)
+
     # Each stretch takes the white space after it along, which parts it from the next.
-    spans = words.starts[first_words], words.ends[first_words + lengths - 1] + 1
-    data = block.texts.data
-    content = np.concatenate([data[:0], *(data[start:end] for start, end in zip(*spans))])
+    first_words = bounds_of(words.counts)[found.rows[example]] + starts
+    opens, closes = words.starts[first_words], words.ends[first_words + lengths - 1] + 1
+    content = np.concatenate([data[:0], *(data[start:end] for start, end in zip(opens, closes))])
     heads, n_stretches = runs(example)
-    n_bytes = np.add.reduceat(spans[1] - spans[0], heads)
     return {
         "block": np.full(len(heads), block.number),
-        "place": rows[example[heads]],
-        "source_block": sources[0][example[heads]],
-        "source_place": sources[1][example[heads]],
-        "probe": blobs(content, n_bytes).view(pa.string()),
+        "place": found.rows[example[heads]],
+        "source_block": found.source_blocks[example[heads]],
+        "source_place": found.source_places[example[heads]],
+        "probe": blobs(content, np.add.reduceat(closes - opens, heads)).view(pa.string()),
         "starts": lists(starts, n_stretches),
         "lengths": lists(lengths, n_stretches),
     }
@@ -321,7 +345,8 @@ def _verified(pairs: pa.Table, settings: Settings) -> dict:
         at, source = bounds[row], tokens[bounds[row] + sum(lengths) : bounds[row + 1]]
         order = np.argsort(source, kind="stable")
         for start, length in zip(starts, lengths):
-            for ours, end, *theirs in verify(tokens[at : at + length - more], source, order, settings):
+            probe = tokens[at : at + length - more]
+            for ours, end, *theirs in verify(probe, source, order, settings):
                 found.append((row, start + ours, start + end, *theirs))
             at += length
     *numbers, similarity = np.array(found, float).reshape(-1, 6).T
@@ -384,22 +409,21 @@ def remove_repeated_passages(
     corpus = store_blocks(docs, block_bytes)
     shards = corpus.shards(2)
 
-    claims = corpus.map(lambda block: _claims(block, settings, shards), PARCELS)
-    probes = stored(
-        corpus.map_with(
-            answer(claims, CLAIM, _first_holders),
-            lambda block, parcels: _probes(block, parcels, settings, shards),
-            PROBES,
-        )
-    )
+    def claim(block: Block) -> dict:
+        return _claims(block, _index(block, settings, shards))
+
+    def probe(block: Block, parcels: pa.Table) -> dict:
+        return _probes(block, _index(block, settings, shards), unpack(parcels, HOLDER), settings)
+
+    holders = answer(corpus.map(claim, PARCELS), CLAIM, _first_holders)
+    probes = stored(corpus.map_with(holders, probe, PROBES))
     sources = corpus.map_with(
         probes.select(F.col("source_block").alias("block"), "source_place").distinct(),
         _source_texts,
         "source_block bigint, source_place int, source_id bigint, source string",
     )
-    pairs = attach(probes, sources, ["source_block", "source_place"]).select(
-        "block", "place", "source_id", "starts", "lengths", F.concat("probe", "source").alias("text")
-    )
+    pairs = attach(probes, sources, ["source_block", "source_place"])
+    pairs = pairs.withColumn("text", F.concat("probe", "source")).drop("probe", "source")
     fields = ", ".join(f"`{name}` {kind}" for name, kind in PASSAGE_FIELDS.items())
     passages = map_texts(
         pairs, lambda batch: _verified(batch, settings), f"block bigint, place int, {fields}"
