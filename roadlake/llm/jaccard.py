@@ -167,7 +167,8 @@ def _prefixes(docs: DataFrame, shingle_words: int, ratio: Fraction, block_bytes:
         tokens, rows = _by_row(*distinct_pairs(*shingles_of(block)))
         return _describe(block, tokens, rows, holders(tokens, counts, shards), ratio)
 
-    described = corpus.map_with(count_holders(corpus, shingles_of, shards), describe, PREFIXES)
+    counts = stored(count_holders(corpus, shingles_of, shards))
+    described = corpus.map_with(counts, describe, PREFIXES)
     numbered = described.withColumn("row", F.monotonically_increasing_id())
     n_buckets = shuffle_partitions(docs.sparkSession)
     return stored_in_buckets(numbered.repartition(n_buckets, "row"), "row")
