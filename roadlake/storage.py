@@ -20,7 +20,8 @@ CHUNK_BYTES = 1 << 20
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # One lookup of the whole name saves a call to the JVM for each of its parts.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
