@@ -3,7 +3,8 @@
 The index has a posting per word of the corpus. A window of a benchmark item is looked up from its
 rarest word: those postings, moved back by the word's offset, are the only places it can start at.
 The second rarest word's list thins them out, and the other words are read only for the documents
-that are left. Lists meet on document and position, so a common word or passage is no hot key.
+that are left. Lists meet on row number and position, so neither a common word or passage nor a
+repeated row is a hot key.
 """
 
 import string
@@ -12,61 +13,77 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.llm.tables import document_key, stored, text_or_empty, without
+from roadlake.llm.tables import SCRATCH_OPTIONS, document_key, stored, text_or_empty, without
 from roadlake.operators.joins import attach
+from roadlake.session import spread
 
-# Everything in ASCII but digits and small letters separates words.
-SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Everything in ASCII but digits and letters separates words.
+SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# A longer word is indexed by its digest, which bounds the size of a term.
-LONGEST_TERM = 64
+# Positions are stored as gaps, and terms by a dictionary with room for a row group's vocabulary.
+POSTING_OPTIONS = SCRATCH_OPTIONS | {
+    "parquet.writer.version": "PARQUET_2_0",
+    "parquet.enable.dictionary#position": "false",
+    "parquet.dictionary.page.size": str(4 << 20),
+}
 
 
 class PositionalIndex(NamedTuple):
-    """``postings`` has ``doc`` (the document's key), ``position`` from 0 and ``term``.
+    """``postings`` has ``doc`` (the number of an input row), ``position`` from 0 and ``term``.
 
-    A document without words has one posting with nulls. The first posting of each input row also
-    carries its ``n_words``.
+    The first posting of a row also has its ``header``: the document's ``key`` and ``n_words``. A
+    row without words has a posting for the header alone.
     """
 
     postings: DataFrame
 
     def documents(self) -> DataFrame:
-        """``doc`` and ``n_words`` of every row that was indexed."""
-        return self.postings.where(F.col("n_words").isNotNull()).select("doc", "n_words")
+        """``doc``, ``key`` and ``n_words`` of every row that was indexed."""
+        return self.postings.where(F.col("header").isNotNull()).select("doc", "header.*")
 
     def lists(self, terms: DataFrame, at_most: int) -> DataFrame:
         """The postings of the values of ``term`` in a table that has ``at_most`` different ones."""
         wanted = terms.select("term").distinct()
-        return attach(self.postings.drop("n_words"), wanted, ["term"], "left_semi", at_most)
+        return attach(self.postings.drop("header"), wanted, ["term"], "left_semi", at_most)
+
+    def within(self, docs: DataFrame) -> "PositionalIndex":
+        """The index of the rows whose number is in the column ``doc`` of a table."""
+        docs = stored(docs.select("doc").distinct())
+        return PositionalIndex(attach(self.postings, docs, ["doc"], "left_semi", docs.count()))
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text, with A to Z in lower case."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_remove(F.split(lowered, SEPARATORS), "")
+    """The words of a text, as it spells them."""
+    return F.array_remove(F.split(text, SEPARATORS), "")
 
 
 def term_of(word: Column) -> Column:
-    """A word as the index holds it. No word contains the mark that a digest starts with."""
-    digest = F.concat(F.lit("#"), F.sha2(word, 256))
-    return F.when(F.octet_length(word) <= LONGEST_TERM, word).otherwise(digest)
+    """A word as the index holds it: a 64-bit hash that takes A to Z as a to z. Null stays null."""
+    # On ASCII, ``lower`` does what ``translate`` does, several times faster.
+    lowered = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(lowered)
+    return F.when(word.isNotNull(), F.xxhash64(lowered))
 
 
 def build_index(docs: DataFrame) -> PositionalIndex:
     """Store the postings of all documents in the shared folder. This needs no shuffle."""
     # The inner generator keeps Catalyst from splitting a text once for each use of its words.
     split = docs.select(
-        document_key().alias("doc"), F.explode(F.array(words_of(text_or_empty()))).alias("words")
+        document_key().alias("key"), F.explode(F.array(words_of(text_or_empty()))).alias("words")
     )
-    exploded = split.select("doc", F.size("words").alias("size"), "words").select(
-        "doc", "size", F.posexplode_outer("words").alias("position", "word")
+    numbered = split.select(
+        F.monotonically_increasing_id().alias("doc"),
+        F.struct("key", F.size("words").cast("long").alias("n_words")).alias("header"),
+        "words",
     )
-    n_words = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("size").cast("long"))
-    term = term_of(F.col("word"))
-    return PositionalIndex(
-        stored(exploded.select("doc", "position", term.alias("term"), n_words.alias("n_words")))
+    each_word = F.posexplode_outer("words").alias("position", "word")
+    postings = numbered.select("doc", "header", each_word).select(
+        "doc",
+        "position",
+        term_of(F.col("word")).alias("term"),
+        F.when(F.zeroifnull("position") == 0, F.col("header")).alias("header"),
     )
+    return PositionalIndex(stored(postings, POSTING_OPTIONS))
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -79,17 +96,27 @@ def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return items.select("item_id", F.explode(windows).alias("terms")).distinct()
 
 
-def _by_rarity(index: PositionalIndex, windows: DataFrame, n_terms: int) -> DataFrame:
-    """Number the windows whose words all occur, and list their ``steps`` from the rarest word."""
+def _with_leads(index: PositionalIndex, windows: DataFrame, n_terms: int) -> DataFrame:
+    """Number the windows whose words all occur, and name the two that each is looked up by.
+
+    The ``lead`` has the ``rarest`` term, the ``second`` rarest and the ``gap`` between them, and
+    ``anchor`` is the offset of the rarest. A window of one word has it for both.
+    """
     slots = windows.select("terms").distinct()
     slots = slots.select("terms", F.posexplode("terms").alias("offset", "term"))
     frequencies = index.lists(slots, n_terms).groupBy("term").agg(F.count("*").alias("frequency"))
-    step = F.struct("frequency", "offset", "term")
+    rarest, second = F.get("steps", 0), F.coalesce(F.get("steps", 1), F.get("steps", 0))
+    lead = F.struct(
+        rarest["term"].alias("rarest"),
+        second["term"].alias("second"),
+        (second["offset"] - rarest["offset"]).alias("gap"),
+    )
     return stored(
         attach(slots, frequencies, ["term"], "inner", n_terms)
         .groupBy("terms")
-        .agg(F.array_sort(F.collect_list(step)).alias("steps"))
+        .agg(F.array_sort(F.collect_list(F.struct("frequency", "offset", "term"))).alias("steps"))
         .where(F.size("steps") == F.size("terms"))
+        .select("terms", lead.alias("lead"), rarest["offset"].alias("anchor"))
         .withColumn("window", F.monotonically_increasing_id())
     )
 
@@ -103,6 +130,27 @@ def _found(starts: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
     return probes.join(postings, ["doc", "position", "term"])
 
 
+def _candidates(index: PositionalIndex, plans: DataFrame, n_windows: int, slop: int) -> DataFrame:
+    """The ``doc`` and ``start`` at which each ``window`` has both words of its lead.
+
+    Overlapping windows mostly have the same lead, whose two lists are intersected only once.
+    """
+    leads = plans.select("lead", F.col("lead.rarest").alias("term")).distinct()
+    probes = attach(index.postings, leads, ["term"], "inner", n_windows).select(
+        "doc",
+        "lead.rarest",
+        F.col("position").alias("start"),
+        F.col("lead.second").alias("term"),
+        F.col("lead.gap").alias("offset"),
+    )
+    seconds = index.lists(plans.select(F.col("lead.second").alias("term")), n_windows)
+    lead = F.struct("rarest", F.col("term").alias("second"), F.col("offset").alias("gap"))
+    met = _found(probes, seconds, slop).select("doc", "start", lead.alias("lead")).distinct()
+    return attach(met, plans, ["lead"], "inner", n_windows).select(
+        "doc", "window", (F.col("start") - F.col("anchor")).alias("start")
+    )
+
+
 def find_matches(
     index: PositionalIndex, benchmark: DataFrame, window_words: int = 10, slop: int = 1
 ) -> tuple[DataFrame, DataFrame]:
@@ -118,33 +166,20 @@ def find_matches(
     windows = stored(benchmark_windows(benchmark, window_words))
     n_windows = windows.count()
     n_terms = n_windows * window_words
-    plans = _by_rarity(index, windows, n_terms)
-    rarest, second = (
-        plans.select("window", step.alias("step")).select("window", "step.offset", "step.term")
-        for step in (F.get("steps", 0), F.coalesce(F.get("steps", 1), F.get("steps", 0)))
-    )
+    plans = _with_leads(index, windows, n_terms)
+    starts = stored(_candidates(index, plans, n_windows, slop))
 
-    starts = attach(index.postings, rarest, ["term"], "inner", n_windows).select(
-        "doc", "window", (F.col("position") - F.col("offset")).alias("start")
-    )
-    starts = attach(starts, second, ["window"], "inner", n_windows)
-    starts = _found(starts, index.lists(second, n_windows), slop).select("doc", "window", "start")
-    starts = stored(starts.distinct())
-
-    suspects = stored(starts.select("doc").distinct())
     slots = plans.select(
         "window", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
     )
-    theirs = attach(index.postings, suspects, ["doc"], "left_semi", suspects.count())
-    nearby = PositionalIndex(theirs)
-    wanted = attach(starts, slots, ["window"], "inner", n_terms)
+    wanted = attach(spread(starts, "doc", "start"), slots, ["window"], "inner", n_terms)
     in_place = F.when(F.col("shift") == 0, F.col("offset"))
     matches = (
-        _found(wanted, nearby.lists(slots, n_terms).distinct(), slop)
+        _found(wanted, index.within(starts).lists(slots, n_terms), slop)
         .groupBy("doc", "window", "start", "length")
         .agg(
             F.size(F.collect_set("offset")).alias("n_near"),
-            (F.size(F.collect_set(in_place)) == F.col("length")).alias("exact"),
+            (F.count(in_place) == F.col("length")).alias("exact"),
         )
         .where(F.col("n_near") == F.col("length"))
         .drop("n_near")
@@ -182,7 +217,7 @@ def contamination(
     none = F.array().cast(listed.schema["near"].dataType)
     exact, near = F.coalesce("exact", none), F.coalesce("near", none)
     return attach(index.documents(), listed.join(hits, "doc", "left"), ["doc"], "left").select(
-        "doc.doc_id",
+        "key.doc_id",
         "n_words",
         F.zeroifnull("n_hit").alias("n_hit"),
         F.array_sort(exact).alias("item_ids"),
@@ -192,5 +227,7 @@ def contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """All columns of the documents in which no window of the benchmark occurs."""
-    matches, _ = find_matches(build_index(docs), benchmark, window_words, slop=0)
-    return without(docs, document_key(), matches.select("doc").distinct())
+    index = build_index(docs)
+    matches, _ = find_matches(index, benchmark, window_words, slop=0)
+    hit = attach(index.documents(), matches.select("doc").distinct(), ["doc"], "left_semi")
+    return without(docs, document_key(), hit.select("key").distinct())

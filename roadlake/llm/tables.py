@@ -1,7 +1,7 @@
 """The corpus tables, and the scratch tables that carry an operator from step to step."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,12 +79,12 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(SHUFFLE_CLEANUP, earlier)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, options: Mapping[str, str] = SCRATCH_OPTIONS) -> DataFrame:
     """Write ``rows`` to the shared folder and read them from there, safe from lost executors."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "corpus")
     with short_lived_shuffles(spark):
-        rows.write.options(**SCRATCH_OPTIONS).parquet(folder)
+        rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

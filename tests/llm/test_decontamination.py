@@ -25,9 +25,12 @@ def test_texts_of_very_few_different_words(spark, as_if_large, tmp_path):
 
 def test_proximity_allows_for_an_inserted_or_a_swapped_word_and_runs_no_python(spark, monkeypatch):
     plans, store = [], decontamination.stored
-    monkeypatch.setattr(
-        decontamination, "stored", lambda rows: plans.append(plan_of(rows)) or store(rows)
-    )
+
+    def store_and_note(rows, *options):
+        plans.append(plan_of(rows))
+        return store(rows, *options)
+
+    monkeypatch.setattr(decontamination, "stored", store_and_note)
     texts = [
         f"Before, {ITEM.upper()}; after.",
         ITEM.replace("five", "five and"),
@@ -55,3 +58,16 @@ def test_only_the_contaminated_row_of_a_shared_or_null_id_goes(spark):
     kept = drop_contaminated(docs, frame(spark, SCHEMAS["benchmark"], [(1, ITEM)]))
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "text") == clean
+
+
+def test_only_a_to_z_lose_their_case_also_inside_other_words(spark):
+    texts = ["CAFé NOIR", "CAFÉ NOIR", "café_noir", "\u212aelvin", "Kelvin"]
+    benchmark = frame(spark, SCHEMAS["benchmark"], [(1, "Café noir"), (2, "kelvin")])
+    found = contamination(documents(spark, list(enumerate(texts))), benchmark)
+    assert tuples(found, "doc_id", "item_ids") == [(0, [1]), (1, []), (2, [1]), (3, []), (4, [2])]
+
+
+def test_copies_of_one_row_are_answered_without_meeting_each_other(spark):
+    docs = spark.range(20_000).selectExpr("7 AS doc_id", f"'{ITEM} ten' AS text")
+    found = contamination(docs, frame(spark, SCHEMAS["benchmark"], [(1, ITEM)]))
+    assert tuples(found.groupBy(found.columns).count()) == [(7, 11, 10, [1], [], 20_000)]
