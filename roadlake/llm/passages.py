@@ -9,6 +9,7 @@ SIGMOD 2023).
 Each window is matched with the first document that has a window of the same min-hash, so a passage
 in a million documents costs a million comparisons. Joining the windows' intervals gives the
 subsequences that collide under enough hash functions, and these are verified against that source.
+A text's two ends and its whole are also looked up as they are, which leads a copy to its twin.
 """
 
 import math
@@ -126,6 +127,35 @@ def compact_windows(tokens: np.ndarray, counts: np.ndarray, width: int, n_hashes
     return Windows(*map(np.concatenate, zip(*levels)))
 
 
+class _Intervals(NamedTuple):
+    """The shortest passages that start from ``firsts`` to ``lasts`` are looked up by this hash."""
+
+    hashes: np.ndarray
+    rows: np.ndarray
+    firsts: np.ndarray
+    lasts: np.ndarray
+
+
+def _by_min_hash(windows: Windows, width: int) -> _Intervals:
+    firsts = np.maximum(windows.left, windows.centre - width + 1)
+    lasts = np.minimum(windows.centre, windows.right - width)
+    return _Intervals(windows.hashes, windows.rows, firsts, lasts)
+
+
+def _by_content(tokens: np.ndarray, counts: np.ndarray, width: int) -> _Intervals:
+    """The first and the last ``width`` tokens of each text, and all of them, by their sum.
+
+    Nearly all min-hashes of an edited text are its original's, and an edit near an end is in very
+    few windows. So min-hashes alone often fail to name the edited text as the source of its copies.
+    """
+    bounds, long = bounds_of(counts), np.flatnonzero(counts >= width)
+    left, right = bounds[long], bounds[long + 1]
+    starts = np.concatenate([left, right - width, left])
+    ends = np.concatenate([left + width, right, right])
+    sums = np.cumsum(np.append(np.uint64(0), tokens))
+    return _Intervals(mix(sums[ends] - sums[starts]), np.tile(long, 3), starts, ends - width)
+
+
 def overlapping(firsts: np.ndarray, lasts: np.ndarray, needed: int) -> np.ndarray:
     """Whether each closed interval has a point that at least ``needed`` of them cover."""
     opens, closes = np.sort(firsts), np.sort(lasts)
@@ -135,11 +165,11 @@ def overlapping(firsts: np.ndarray, lasts: np.ndarray, needed: int) -> np.ndarra
 
 
 class _Index(NamedTuple):
-    """A block's windows; ``which`` of the distinct ``keys`` each has, and each key's first row."""
+    """A block's intervals; ``which`` of the distinct ``keys`` each has, and a key's first row."""
 
     words: Words
     token_bounds: np.ndarray
-    windows: Windows
+    intervals: _Intervals
     keys: np.ndarray
     which: np.ndarray
     first_rows: np.ndarray
@@ -149,10 +179,13 @@ def _index(block: Block, settings: Settings, shards: int) -> _Index:
     words = split_words(block.texts)
     tokens, counts = shingles(words, settings.shingle_words)
     windows = compact_windows(tokens, counts, settings.width, settings.n_hashes)
-    keys, which = np.unique(address(windows.hashes, shards), return_inverse=True)
+    # Equal content is reason enough to read a source, so it casts all the votes that this takes.
+    exact = [_by_content(tokens, counts, settings.width)] * VOTES_PER_SOURCE
+    intervals = _Intervals(*map(np.concatenate, zip(_by_min_hash(windows, settings.width), *exact)))
+    keys, which = np.unique(address(intervals.hashes, shards), return_inverse=True)
     first_rows = np.full(len(keys), len(counts))
-    np.minimum.at(first_rows, which, windows.rows)
-    return _Index(words, bounds_of(counts), windows, keys, which, first_rows)
+    np.minimum.at(first_rows, which, intervals.rows)
+    return _Index(words, bounds_of(counts), intervals, keys, which, first_rows)
 
 
 def _claims(block: Block, index: _Index) -> dict:
@@ -194,14 +227,12 @@ def _collisions(block: Block, index: _Index, holders: Mail, settings: Settings)
     beaten = index_in(holders.addresses(), index.keys)
     blocks[beaten], places[beaten] = holders.records["block"], holders.records["place"]
 
-    windows, which = index.windows, index.which
-    follows = block.ids[index.first_rows[which]] < block.ids[windows.rows]
-    firsts = np.maximum(windows.left, windows.centre - settings.width + 1)
-    lasts = np.minimum(windows.centre, windows.right - settings.width)
+    (_, rows, firsts, lasts), which = index.intervals, index.which
+    follows = block.ids[index.first_rows[which]] < block.ids[rows]
     seen = np.flatnonzero(follows | (blocks[which] != block.number))
     seen = seen[overlapping(firsts[seen], lasts[seen], settings.votes)]
     keys = which[seen]
-    return _Collisions(windows.rows[seen], firsts[seen], lasts[seen], blocks[keys], places[keys])
+    return _Collisions(rows[seen], firsts[seen], lasts[seen], blocks[keys], places[keys])
 
 
 def _stretches(

@@ -108,6 +108,18 @@ def test_a_passage_in_a_third_of_all_rows_has_one_source_however_blocks_fall(spa
     assert [[each["source_id"] for each in row["passages"]] for row in late] == [[200]] * 24
 
 
+def test_copies_of_an_edited_copy_lose_its_edits_too(spark):
+    docs = []
+    for n in range(0, 48, 4):
+        words = prose(n, 160).split()
+        copy = " ".join([f"first{n}", *words[1:-1], f"last{n}"])
+        texts = " ".join(words), copy, copy, f"{copy.rpartition(' ')[0]} {prose(-n - 1, 60)}"
+        docs += enumerate(texts, n)
+    found = rows_of(remove_repeated_passages(documents(spark, docs), block_bytes=8000))
+    assert_sound_and_complete(found, docs)
+    assert {row["text"] for row in found if row["doc_id"] % 4 == 2} == {""}
+
+
 def test_a_passage_must_hold_a_shingle(spark):
     with pytest.raises(ValueError):
         remove_repeated_passages(documents(spark, []), min_words=3)
