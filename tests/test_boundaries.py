@@ -1,7 +1,7 @@
 """Queries on a few made-up rows that lie on both sides of a limit, with answers worked by hand."""
 
 import json
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -24,6 +24,10 @@ def accident(number: int, day: date = DAY, dep: str = "75", com: str | None = No
     return (number, day.day, day.month, day.year, "12:00", 1, dep, com, 1, 1, 1, None, None, None)
 
 
+def placed(number: int, lat: str, lon: str) -> tuple:
+    return (*accident(number)[:-2], lat, lon)
+
+
 def vehicle(number: int, accident_number: int, catv: str = "02") -> tuple:
     return (number, accident_number, "A01", catv, 1, 1)
 
@@ -33,9 +37,13 @@ def station(number: int, day: date, *prices: str, cp: str = "75001", maj=NOON) -
     return (number, day, cp, "R", None, "Brie", None, None, entries)
 
 
-def alert(number: int, seconds: float, severity: int) -> tuple:
+def past_noon(seconds: float) -> datetime:
+    return NOON + timedelta(seconds=seconds)
+
+
+def alert(number: int, seconds: float, severity: int, delay: float = 0) -> tuple:
     payload = {"timestamp": NOON.timestamp() + seconds, "city": "Brie", "severity": severity}
-    return (number, 0, NOON + timedelta(seconds=seconds), json.dumps(payload))
+    return (number, 0, past_noon(seconds + delay), json.dumps(payload))
 
 
 def test_a_price_is_valid_for_fourteen_days_and_never_beforehand(answer):
@@ -137,3 +145,139 @@ def test_a_station_that_changes_its_postal_code_counts_once_in_a_commune_with_bo
         fuel_stations=[*stations, station(2, DAY, "6", cp="01001")],
         postal_rounds=[(number, *pair, None) for number, pair in enumerate(served)],
     ) == [("a", 0, 2, 3.0), ("b", 0, 2, 4.0), ("c", 1, 0, None)]
+
+
+def test_a_period_survives_a_gap_and_a_new_spelling_but_not_another_price(answer):
+    days = [DAY + timedelta(gap) for gap in range(5)]
+    quotes = [["1.5"], [], ["1.50", "1.9"], ["1.6"], ["1.5"]]
+    stations = [station(1, day, *prices) for day, prices in zip(days, quotes)]
+    assert answer("station_price_periods", fuel_stations=stations) == [
+        (1, "E10", days[0], days[3], 1.5, 2, False),
+        (1, "E10", days[3], days[4], 1.6, 1, False),
+        (1, "E10", days[4], None, 1.5, 1, True),
+    ]
+
+
+def test_only_prices_that_moved_enter_the_mean_move(answer):
+    later = DAY + timedelta(9)
+    moves = [("1.5", "1.50"), ("1.5", "2"), ("1.5", "1.25"), ("1.5", "0"), ("abc", "1.5")]
+    stations = [
+        station(number, day, price)
+        for number, prices in enumerate(moves)
+        for day, price in zip((DAY, later), prices)
+    ]
+    found = answer("fuel_snapshot_changes", fuel_stations=stations)
+    assert found == [(later, "E10", DAY, 1, 1, 1, 1, 1, 0.375)]
+
+
+def test_a_replayed_price_extends_last_seen_and_wins_nothing(answer):
+    days = [DAY + timedelta(gap) for gap in range(3)]
+    stations = [
+        station(1, days[0], "1.2"),
+        station(1, days[1], "1.8", "1.7"),
+        station(1, days[2], "1.1", maj=past_noon(-1e-6)),
+    ]
+    found = answer("station_price_upsert", fuel_stations=stations)
+    assert found == [(1, "E10", 1.7, NOON, days[0], days[2])]
+
+
+def test_a_tie_for_third_cheapest_goes_to_the_smaller_id_and_all_enter_the_mean(answer):
+    quotes = {10: ["2"], 9: ["2.0"], 3: ["1", "1.5"], 4: ["1.5"], 5: ["6"]}
+    stations = [station(number, DAY, *prices) for number, prices in quotes.items()]
+    columns = "price_rank", "station_id", "department_avg_price"
+    found = answer("cheapest_stations", *columns, fuel_stations=stations)
+    assert found == [(1, 3, 2.5), (2, 4, 2.5), (3, 9, 2.5)]
+
+
+def test_a_site_is_chained_by_position_and_address_but_not_by_zeros_or_lost_accents(answer):
+    places = [("a", 48.0), (" Allée", 48.0), ("ALLÉE ", 0.0), ("allee", 0.0)]
+    stations = [
+        (number, DAY + timedelta(number), "75001", "R", address, "Brie", degrees, degrees, [])
+        for number, (address, degrees) in enumerate(places)
+    ]
+    site = (0, 3, DAY, DAY + timedelta(2))
+    alone = (3, 3, 1, DAY + timedelta(3), DAY + timedelta(3))
+    found = answer("station_lineage", fuel_stations=stations)
+    assert found == [(0, *site), (1, *site), (2, *site), alone]
+
+
+def test_a_surge_must_exceed_thrice_the_mean_of_exactly_the_day_before(answer):
+    by_hour = {-24: 40, 0: 5, 1: 5, 2: 4}
+    hours = [hour for hour, count in by_hour.items() for _ in range(count)]
+    alerts = [alert(number, 3600 * hour, 1) for number, hour in enumerate(hours)]
+    assert answer("alert_surges", alert_messages=alerts) == [
+        ("Brie", past_noon(-24 * 3600), 40, 0.0),
+        ("Brie", past_noon(3600), 5, 5 / 24),
+    ]
+
+
+def test_a_late_alert_bridges_two_gaps_of_exactly_ten_minutes(answer):
+    alerts = [alert(1, 0, 1), alert(2, 1200, 2), alert(3, 1800.001, 5), alert(4, 600, 3, delay=9e4)]
+    assert answer("alert_incident_sessions", alert_messages=alerts) == [
+        ("Brie", NOON, past_noon(1200), 3, 3),
+        ("Brie", past_noon(1800.001), past_noon(1800.001), 1, 5),
+    ]
+
+
+def test_an_escalation_takes_fifteen_minutes_at_most_and_the_worst_of_an_instant(answer):
+    steps = [(0, 1), (0, 2), (100, 3), (900, 4), (1000.001, 5)]
+    alerts = [alert(number, *step) for number, step in enumerate(steps)]
+    found = answer("alert_escalations", alert_messages=alerts)
+    assert found == [("Brie", NOON, past_noon(900), 2, 4)]
+
+
+def test_disorder_is_measured_from_the_latest_event_that_came_before(answer):
+    alerts = [alert(1, 700, 1, delay=-1), alert(2, 100, 1, delay=600), alert(3, 99, 1, delay=602)]
+    found = answer("alert_lateness_audit", alert_messages=[*alerts, alert(4, 700, 1, delay=2)])
+    assert found == [(0, DAY, 4, 2, 1, 1, 601_000_000)]
+
+
+def test_percentiles_are_exact_and_a_null_location_is_not_the_empty_one(answer):
+    largest = 2**31 - 1
+    readings = [*(("a", value) for value in range(20, 0, -1)), ("a", None), (None, None)]
+    readings += [("", largest), ("", largest - 1)]
+    sensors = [(number, *reading) for number, reading in enumerate(readings)]
+    assert answer("sensor_location_stats", sensors=sensors) == [
+        (None, 1, 1, None, None, None, None, None, None),
+        ("", 2, 0, largest - 1, largest, largest - 0.5, largest - 0.5, largest, largest - 1),
+        ("a", 21, 1, 1, 20, 10.5, 10.5, 19, 1),
+    ]
+
+
+def test_communes_below_the_top_five_still_count_in_the_shares(answer):
+    found = answer(
+        "top_accident_communes",
+        *("commune_rank", "commune", "department_share"),
+        accidents=[accident(number, com=com) for number, com in enumerate([*"ggfedcba", None])],
+        vehicles=[vehicle(number, number) for number in range(9)],
+    )
+    assert found == [(1, "g", 0.25), *((rank, com, 0.125) for rank, com in enumerate("abcd", 2))]
+
+
+def test_no_day_is_unusual_before_four_weeks_have_passed(answer):
+    days = [date(2023, 1, 1), *[date(2023, 1, 28)] * 6, *[date(2023, 1, 29)] * 3]
+    found = answer(
+        "accident_daily_trend",
+        *("accident_day", "avg_7d", "avg_previous_28d", "unusual"),
+        accidents=[accident(number, day) for number, day in enumerate(days)],
+        vehicles=[vehicle(number, number) for number in range(len(days))],
+    )
+    assert len(found) == 365 and found[1] == (date(2023, 1, 2), 0.5, None, False)
+    assert found[27:29] == [(days[1], 6 / 7, None, False), (days[-1], 9 / 7, 0.25, True)]
+
+
+def test_map_cells_round_exact_decimals_down_also_below_zero(answer):
+    # As doubles, 1.15 times 100 is just under 115.
+    accidents = [placed(1, "1,15", "-0.001"), placed(2, "0", "0,0"), placed(3, "90.01", "2")]
+    columns = "cells_per_degree", "cell_y", "cell_x", "accidents"
+    found = answer("accident_map_cells", *columns, accidents=accidents)
+    assert found == [(1, 1, -1, 1), (10, 11, -1, 1), (100, 115, -1, 1)]
+
+
+def test_dense_cells_join_at_a_corner_but_not_across_a_sparse_one(answer):
+    degrees = ["1", "1.0019", "1.002", "1.002", "1.004", "1.006", "1.006"]
+    accidents = [placed(number, each, each) for number, each in enumerate(degrees)]
+    found = answer(
+        "accident_hotspots", accidents=[*accidents, accidents[4]], vehicles=[vehicle(1, 0)]
+    )
+    assert found == [(500, 500, 2, 4, 1), (503, 503, 1, 2, 0)]
