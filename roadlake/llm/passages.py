@@ -10,28 +10,36 @@ Each window is matched with the first document that has a window of the same min
 in a million documents costs a million comparisons. Joining the windows' intervals gives the
 subsequences that collide under enough hash functions, and these are verified against that source.
 A text's two ends and its whole are also looked up as they are, which leads a copy to its twin.
+
+A first holder may have only a fragment. So a colliding stretch that still has words left, a
+*suspect*, goes on to the other holders until its words are gone or no holder remains. A passage
+begins and ends with a token of its source, so the holders of the rarer end include every source.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.llm.arrays import (
     blobs,
     bounds_of,
+    distinct_pairs,
     index_in,
     lists,
     merge_spans,
     mix,
     outside,
+    owners,
     ranges,
     records,
     runs,
+    unblob,
 )
 from roadlake.llm.blocks import (
     NO_ID,
@@ -55,14 +63,23 @@ GATHER = pow(SCATTER, -1, 1 << 32)
 # The chance of missing one given window that is exactly as similar as the threshold.
 MISS_CHANCE = 0.01
 
-# Of the colliding windows, so many must name a source for it to be read.
+# Of the colliding windows, so many must name a first holder for it to be read at once.
 VOTES_PER_SOURCE = 2
 
+# Suspects try about so many holders of a token, then so many times more, and so on to the last.
+FIRST_HOLDERS, HOLDER_GROWTH = 4, 32
+
+# A suspect travels once to a tile of so many like sources, with a bit for each that it must try.
+TILE = 32
+
+# In place of a source's block: stretches that collide with earlier texts, and with any others.
+SUSPECT, SHARED = -1, -2
+
 CLAIM = np.dtype([("key", "<u4"), ("place", "<u4"), ("doc", "<i8")])
 HOLDER = np.dtype([("key", "<u4"), ("place", "<u4"), ("block", "<i8")])
 
 PROBES = (
-    "block bigint, place int, source_block bigint, source_place int, probe string,"
+    "block bigint, place int, doc bigint, source_block bigint, source_place int, probe string,"
     " starts array<bigint>, lengths array<bigint>"
 )
 PASSAGE_FIELDS = {
@@ -73,6 +90,14 @@ PASSAGE_FIELDS = {
     "source_end": "bigint",
     "similarity": "double",
 }
+PASSAGE = ", ".join(f"`{name}` {kind}" for name, kind in PASSAGE_FIELDS.items())
+
+# Per word, ``remains`` tells whether no passage covers it. ``wanted`` are the tokens to look up.
+SUSPECT_KEY = ["block", "place", "offset"]
+SUSPECTS = (
+    "block bigint, place int, offset bigint, doc bigint, text string, remains binary,"
+    " wanted array<bigint>"
+)
 
 
 class Settings(NamedTuple):
@@ -88,6 +113,11 @@ class Settings(NamedTuple):
         """The tokens in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def longest(self) -> int:
+        """No more tokens than this can be similar enough if only ``width`` of them are shared."""
+        return math.ceil(self.width / self.threshold)
+
     @property
     def votes(self) -> int:
         """The most collisions that can be demanded within ``MISS_CHANCE``."""
@@ -197,7 +227,7 @@ def _claims(block: Block, index: _Index) -> dict:
 
 
 def _first_holders(mail: Mail) -> tuple[np.ndarray, np.ndarray]:
-    """Tell the claims that a smaller id beats where that document lies."""
+    """Answer the claims of shared keys: where a smaller id lies, or else their own place."""
     claims = mail.records
     keys, which = np.unique(claims["key"], return_inverse=True)
     best = np.arange(len(claims))
@@ -207,8 +237,10 @@ def _first_holders(mail: Mail) -> tuple[np.ndarray, np.ndarray]:
         best = best[column[best] == least[which[best]]]
     winners = best[np.argsort(which[best])][which]
     beaten = claims["doc"][winners] < claims["doc"]
-    places, blocks = claims["place"][winners[beaten]], mail.blocks[winners[beaten]]
-    return beaten, records(HOLDER, key=claims["key"][beaten], place=places, block=blocks)
+    shared = np.bincount(which)[which] > 1
+    named = np.where(beaten, winners, np.arange(len(claims)))[shared]
+    places, blocks = claims["place"][named], mail.blocks[named]
+    return shared, records(HOLDER, key=claims["key"][shared], place=places, block=blocks)
 
 
 class _Collisions(NamedTuple):
@@ -224,8 +256,8 @@ class _Collisions(NamedTuple):
 def _collisions(block: Block, index: _Index, holders: Mail, settings: Settings) -> _Collisions:
     """The windows of the subsequences that collide under enough hash functions."""
     blocks, places = np.full(len(index.keys), block.number), index.first_rows.copy()
-    beaten = index_in(holders.addresses(), index.keys)
-    blocks[beaten], places[beaten] = holders.records["block"], holders.records["place"]
+    shared = index_in(holders.addresses(), index.keys)
+    blocks[shared], places[shared] = holders.records["block"], holders.records["place"]
 
     (_, rows, firsts, lasts), which = index.intervals, index.which
     follows = block.ids[index.first_rows[which]] < block.ids[rows]
@@ -259,21 +291,54 @@ def _stretches(
     return example, starts % stride - bounds[found.rows[example]], n_words
 
 
+def _shared(index: _Index, holders: Mail) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last starts of the intervals whose key another row has, earlier or later."""
+    (_, rows, firsts, lasts), which = index.intervals, index.which
+    shared = np.zeros(len(index.keys), bool)
+    shared[index_in(holders.addresses(), index.keys)] = True
+    shared[which[rows != index.first_rows[which]]] = True
+    return firsts[shared[which]], lasts[shared[which]]
+
+
+def _crowded(
+    firsts: np.ndarray, lasts: np.ndarray, bounds: np.ndarray, settings: Settings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows, starts and lengths of the stretches of words in which enough intervals meet."""
+    opens, closes = (np.bincount(at, minlength=bounds[-1] + 1) for at in (firsts, lasts + 1))
+    points = np.flatnonzero(np.cumsum(opens - closes) >= settings.votes)
+    rows, margin = np.searchsorted(bounds, points, "right") - 1, settings.width // 2
+    starts = np.maximum(points - margin, bounds[rows]) - bounds[rows]
+    ends = np.minimum(points + settings.width + margin, bounds[rows + 1]) - bounds[rows]
+    starts, ends = merge_spans(rows << 32 | starts, rows << 32 | ends)
+    return starts >> 32, starts & 0xFFFFFFFF, ends - starts + settings.shingle_words - 1
+
+
 def _probes(block: Block, index: _Index, holders: Mail, settings: Settings) -> dict:
-    """A row per document and source, with the stretches of words that are to be compared."""
+    """A row per document and source, with the stretches of words that are to be compared.
+
+    Each ``SUSPECT`` and each ``SHARED`` stretch has a row too.
+    """
     found, words, data = _collisions(block, index, holders, settings), index.words, block.texts.data
     example, starts, lengths = _stretches(found, index.token_bounds, settings)
+    sources = found.source_blocks[example], found.source_places[example]
+    parts = [(found.rows[example], starts, lengths, *sources)]
+    kinds = {SUSPECT: (found.first_starts, found.last_starts), SHARED: _shared(index, holders)}
+    for kind, intervals in kinds.items():
+        rows, starts, lengths = _crowded(*intervals, index.token_bounds, settings)
+        parts.append((rows, starts, lengths, np.full(len(rows), kind), np.arange(len(rows))))
+    rows, starts, lengths, source_blocks, source_places = map(np.concatenate, zip(*parts))
 
     # Each stretch takes the white space after it along, which parts it from the next.
-    first_words = bounds_of(words.counts)[found.rows[example]] + starts
+    first_words = bounds_of(words.counts)[rows] + starts
     opens, closes = words.starts[first_words], words.ends[first_words + lengths - 1] + 1
     content = np.concatenate([data[:0], *(data[start:end] for start, end in zip(opens, closes))])
-    heads, n_stretches = runs(example)
+    heads, n_stretches = runs(rows, source_blocks, source_places)
     return {
         "block": np.full(len(heads), block.number),
-        "place": found.rows[example[heads]],
-        "source_block": found.source_blocks[example[heads]],
-        "source_place": found.source_places[example[heads]],
+        "place": rows[heads],
+        "doc": block.ids[rows[heads]],
+        "source_block": source_blocks[heads],
+        "source_place": source_places[heads],
         "probe": blobs(content, np.add.reduceat(closes - opens, heads)).view(pa.string()),
         "starts": lists(starts, n_stretches),
         "lengths": lists(lengths, n_stretches),
@@ -328,15 +393,21 @@ def _counterpart(
 
 
 def verify(
-    probe: np.ndarray, source: np.ndarray, order: np.ndarray, settings: Settings
+    probe: np.ndarray,
+    source: np.ndarray,
+    order: np.ndarray,
+    settings: Settings,
+    remains: np.ndarray | None = None,
 ) -> Iterator[tuple[int, int, int, int, float]]:
     """The spans of tokens in the probe and in the source that are similar, and how similar.
 
     ``order`` sorts the source stably. A passage begins and ends with a shared token. The shortest
-    plausible ones are merged, and a merged one that fails the exact test is halved.
+    plausible ones are merged, and a merged one that fails the exact test is halved. If
+    ``remains`` marks some words of the probe, only passages with one of them are looked for.
     """
-    low, high = (np.searchsorted(source, probe, side, order) for side in ("left", "right"))
-    hits = np.flatnonzero(high > low)
+    ranked = source[order]
+    low = index_in(probe, ranked)
+    hits, high = np.flatnonzero(low >= 0), np.searchsorted(ranked, ranked, "right")[low]
     reach = np.searchsorted(hits, hits + settings.width - 1)
     reach = reach[reach < len(hits)]
     firsts, lasts, shared = hits[: len(reach)], hits[reach], reach - np.arange(len(reach)) + 1
@@ -344,6 +415,9 @@ def verify(
     ours, unambiguous = lasts - firsts + 1, (high - low)[firsts] * (high - low)[lasts] == 1
     theirs = np.where(unambiguous, order[low[lasts]] - order[low[firsts]] + 1, ours)
     plausible = (theirs >= shared) & (shared >= settings.threshold * (ours + theirs - shared))
+    if remains is not None:
+        before = bounds_of(remains)
+        plausible &= before[lasts + settings.shingle_words] > before[firsts]
     firsts, lasts = firsts[plausible], lasts[plausible]
     if not len(firsts):
         return
@@ -389,6 +463,238 @@ def _verified(pairs: pa.Table, settings: Settings) -> dict:
     }
 
 
+def _distinct_tokens(tokens: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.ListArray:
+    """Each row's tokens once, as the signed numbers that Spark joins on."""
+    tokens, rows = distinct_pairs(tokens, rows)
+    by_row = tokens[np.argsort(rows, kind="stable")].view(np.int64)
+    return lists(by_row, np.bincount(rows, minlength=n_rows))
+
+
+def _held_tokens(sources: pa.Table, settings: Settings) -> dict:
+    tokens, counts = shingles(split_words(texts_of(sources["text"])), settings.shingle_words)
+    held = _distinct_tokens(tokens, owners(counts), len(counts))
+    return {"source": sources["source"], "source_id": sources["source_id"], "held": held}
+
+
+def _unsettled(stretches: pa.Table, settings: Settings) -> dict:
+    """The stretches of which words remain, wanting every token that a passage there can end at."""
+    words = split_words(texts_of(stretches["text"]))
+    tokens, counts = shingles(words, settings.shingle_words)
+    bounds, remains = bounds_of(words.counts), np.ones(len(words.hashes), bool)
+    offsets = stretches["offset"].to_pylist()
+    for row, (offset, covered) in enumerate(zip(offsets, stretches["covered"].to_pylist())):
+        own = remains[bounds[row] : bounds[row + 1]]
+        for start, end in covered or ():
+            own[max(start - offset, 0) : max(end - offset, 0)] = False
+
+    rows, at, before = owners(counts), ranges(bounds[:-1], counts), bounds_of(remains)
+    reach = settings.longest + settings.shingle_words
+    low, high = np.maximum(at - reach, bounds[rows]), np.minimum(at + reach, bounds[rows + 1])
+    near = before[high] > before[low]
+    return {
+        **{name: stretches[name] for name in (*SUSPECT_KEY, "doc", "text")},
+        "remains": blobs(remains, words.counts),
+        "wanted": _distinct_tokens(tokens[near], rows[near], len(counts)),
+    }
+
+
+def rarer_ends(n_holders: np.ndarray, remains: np.ndarray, settings: Settings) -> np.ndarray:
+    """Tokens of a text, of which a source must hold one for ``verify`` to cover a remaining word.
+
+    ``n_holders`` is 0 for a token that no earlier text has. Of each shortest passage that the
+    others make plausible, the end with fewer holders is chosen.
+    """
+    width, chosen = settings.width, np.zeros(len(n_holders), bool)
+    held, before = bounds_of(n_holders > 0), bounds_of(remains)
+    firsts = np.flatnonzero(n_holders[: max(len(n_holders) - width + 1, 0)])
+    for length in range(width, settings.longest + 1):
+        firsts = firsts[firsts + length <= len(n_holders)]
+        firsts = firsts[held[firsts + width - 1] - held[firsts] + 1 >= settings.threshold * length]
+        if not len(firsts):
+            break
+        lasts = firsts + length - 1
+        useful = (n_holders[lasts] > 0) & (before[lasts + settings.shingle_words] > before[firsts])
+        chosen[np.where(n_holders[lasts] < n_holders[firsts], lasts, firsts)[useful]] = True
+    return chosen
+
+
+def _advance(suspects: pa.Table, tried: int, settings: Settings) -> dict:
+    """Accept what was ``found``, and want the tokens that have more holders than were ``tried``."""
+    words = split_words(texts_of(suspects["text"]))
+    tokens, counts = shingles(words, settings.shingle_words)
+    word_bounds, bounds = bounds_of(words.counts), bounds_of(counts)
+    remains, wanted = unblob(suspects["remains"], bool)[0].copy(), np.zeros(len(tokens), bool)
+    known, accepted = suspects["known"].combine_chunks(), [[] for _ in counts]
+    offsets = suspects["offset"].to_pylist()
+    for row, (offset, found) in enumerate(zip(offsets, suspects["found"].to_pylist())):
+        own, span = remains[word_bounds[row] : word_bounds[row + 1]], slice(*bounds[row : row + 2])
+        for passage in found or ():
+            covered = own[passage["start"] - offset : passage["end"] - offset]
+            if covered.any():
+                covered[:] = False
+                accepted[row].append(passage)
+        keys, totals = (column.to_numpy() for column in known[row].values.flatten())
+        n_holders = np.append(totals, 0)[index_in(tokens[span].view(np.int64), keys)]
+        wanted[span] = rarer_ends(n_holders, own, settings) & (n_holders > tried)
+    return {
+        **{name: suspects[name] for name in (*SUSPECT_KEY, "doc", "text", "known")},
+        "remains": blobs(remains, words.counts),
+        "wanted": _distinct_tokens(tokens[wanted], owners(counts)[wanted], len(counts)),
+        "found": pa.array(accepted, suspects["found"].type),
+    }
+
+
+def _gains(pairs: pa.Table, settings: Settings) -> dict:
+    """The passages that cover a remaining word, where ``text`` is a suspect and then a source."""
+    remains, n_words = unblob(pairs["remains"], bool)
+    keys, sources = [pairs[name].to_numpy() for name in SUSPECT_KEY], pairs["source"].to_numpy()
+    _, examples, which = np.unique(np.array(keys), return_index=True, return_inverse=True, axis=1)
+    by_source = np.argsort(sources)
+    heads, _ = runs(sources[by_source])
+
+    # Texts recur from pair to pair, so only one pair of each is read.
+    read = np.union1d(examples, by_source[heads])
+    words = split_words(texts_of(pairs["text"].take(read)))
+    tokens, counts = shingles(words, settings.shingle_words)
+    tokens = dict(zip(read, np.split(tokens, np.cumsum(counts))))
+
+    # A source verifies all its suspects at once, with gaps between them that no passage can span.
+    found, more, gap = [], settings.shingle_words - 1, np.zeros(settings.longest, bool)
+    filler, remains = np.zeros(more + len(gap), np.uint64), np.split(remains, np.cumsum(n_words))
+    padded = [
+        (np.append(tokens[row][: n_words[row] - more], filler), np.append(remains[row], gap))
+        for row in examples
+    ]
+    for rows in np.split(by_source, heads[1:]):
+        source, bounds = tokens[rows[0]][n_words[rows[0]] :], bounds_of(n_words[rows] + len(gap))
+        probe, marks = map(np.concatenate, zip(*(padded[suspect] for suspect in which[rows])))
+        order = np.argsort(source, kind="stable")
+        for start, end, *theirs in verify(probe, source, order, settings, marks):
+            at = np.searchsorted(bounds, start, "right") - 1
+            found.append((rows[at], start - bounds[at], end - bounds[at], *theirs))
+    *numbers, similarity = np.array(found, float).reshape(-1, 6).T
+    rows, start, end, source_start, source_end = (column.astype(np.int64) for column in numbers)
+    ours, theirs = (pairs[name].to_numpy()[rows] for name in ("offset", "source_offset"))
+    return {
+        **{name: pairs[name].take(rows) for name in (*SUSPECT_KEY, "source_id")},
+        **{"start": ours + start, "end": ours + end + more, "similarity": similarity},
+        **{"source_start": theirs + source_start, "source_end": theirs + source_end + more},
+    }
+
+
+def _stretches_of(probes: DataFrame, kind: int) -> DataFrame:
+    offset, text = F.col("starts")[0].alias("offset"), F.col("probe").alias("text")
+    return probes.where(F.col("source_block") == kind).select("block", "place", offset, "doc", text)
+
+
+def _suspects(probes: DataFrame, passages: DataFrame, settings: Settings) -> DataFrame:
+    """The colliding stretches that the passages of their first holders do not cover."""
+    spans = F.collect_set(F.array("start", "end")).alias("covered")
+    covered = passages.groupBy("block", "place").agg(spans)
+    stretches = attach(_stretches_of(probes, SUSPECT), covered, ["block", "place"], "left")
+    suspects = map_texts(stretches, lambda batch: _unsettled(batch, settings), SUSPECTS)
+    return stored(suspects.where(F.size("wanted") > 0))
+
+
+def _sources(probes: DataFrame) -> DataFrame:
+    """Each distinct shared stretch with its first document. Like ones get neighbouring numbers."""
+    first = F.min(F.struct(F.col("doc").alias("source_id"), F.col("offset").alias("source_offset")))
+    distinct = _stretches_of(probes, SHARED).groupBy("text").agg(first.alias("first"))
+    number = F.monotonically_increasing_id().alias("source")
+    return stored(distinct.orderBy("text").select(number, "first.*", "text"))
+
+
+def _questions(suspects: DataFrame) -> DataFrame:
+    return suspects.select(*SUSPECT_KEY, "doc", F.explode("wanted").alias("token"))
+
+
+def _holders(suspects: DataFrame, sources: DataFrame, settings: Settings) -> DataFrame:
+    """Each wanted token with every source that holds it before the last document that wants it."""
+    schema = "source bigint, source_id bigint, held array<bigint>"
+    held = map_texts(sources, lambda batch: _held_tokens(batch, settings), schema)
+    held = held.select("source", "source_id", F.explode("held").alias("token"))
+    asked = _questions(suspects).groupBy("token").agg(F.max("doc").alias("doc"))
+    return stored(attach(held, asked, ["token"]).where("source_id < doc").drop("doc"))
+
+
+def _turn() -> Column:
+    """A number under ``n_holders`` that spreads a token's holders evenly without sorting them."""
+    return F.floor(F.pmod(F.xxhash64("source_id"), 1 << 30) / (1 << 30) * F.col("n_holders"))
+
+
+def _seat() -> tuple[Column, Column]:
+    """A source's tile, and its bit there."""
+    tile = F.expr(f"source div {TILE}").alias("tile")
+    return tile, F.expr(f"shiftleft(1L, int(source % {TILE}))")
+
+
+def _tiles(sources: DataFrame) -> DataFrame:
+    tile, bit = _seat()
+    member = F.struct(bit.alias("bit"), "source", "source_id", "source_offset", "theirs")
+    members = F.collect_list(member).alias("members")
+    return sources.withColumnRenamed("text", "theirs").groupBy(tile).agg(members)
+
+
+def _try_holders(
+    suspects: DataFrame, holders: DataFrame, sources: DataFrame, settings: Settings
+) -> DataFrame:
+    """The suspects with the passages ``found`` in these holders of their wanted tokens."""
+
+    def is_due(member: Column) -> Column:
+        return (member["bit"].bitwiseAND(F.col("bits")) != 0) & (member["source_id"] < F.col("doc"))
+
+    tile, bit = _seat()
+    first, bits = F.min("source_id").alias("first_id"), F.bit_or("bits").alias("bits")
+    holders = holders.withColumn("bits", bit).groupBy("token", tile).agg(first, bits)
+    visits = attach(_questions(suspects), holders, ["token"]).where("first_id < doc")
+    visits = visits.groupBy(*SUSPECT_KEY, "tile").agg(bits)
+    visits = attach(visits, suspects.select(*SUSPECT_KEY, "doc", "text", "remains"), SUSPECT_KEY)
+    due = F.inline(F.filter("members", is_due))
+    pairs = attach(visits, _tiles(sources), ["tile"]).select(*SUSPECT_KEY, "text", "remains", due)
+    pairs = pairs.withColumn("text", F.concat("text", "theirs")).drop("bit", "theirs")
+    schema = f"block bigint, place int, offset bigint, {PASSAGE}"
+    gains = map_texts(pairs, lambda batch: _gains(batch, settings), schema)
+    found = F.sort_array(F.collect_list(F.struct(*PASSAGE_FIELDS))).alias("found")
+    return suspects.drop("found").join(gains.groupBy(*SUSPECT_KEY).agg(found), SUSPECT_KEY, "left")
+
+
+def _further_passages(
+    probes: DataFrame, passages: DataFrame, settings: Settings
+) -> Iterator[DataFrame]:
+    """The passages that the first holders hid, from ever more of the other holders.
+
+    A suspect leaves once no untried holder can cover a word of it. So a passage in a million
+    documents costs a few comparisons for each, but one just under the threshold meets them all.
+    """
+    suspects = _suspects(probes, passages, settings)
+    if suspects.isEmpty():
+        return
+    sources = _sources(probes)
+    holders = _holders(suspects, sources, settings)
+    counts = F.count("*").alias("n_holders"), F.min("source_id").alias("first_id")
+    totals = stored(holders.groupBy("token").agg(*counts))
+    holders = attach(holders, totals, ["token"])
+    holders = stored(holders.select("token", "source", "source_id", _turn().alias("turn")))
+
+    known = attach(_questions(suspects), totals, ["token"]).where("first_id < doc")
+    listed = F.collect_list(F.struct("token", "n_holders")).alias("known")
+    suspects = suspects.drop("wanted").join(known.groupBy(*SUSPECT_KEY).agg(listed), SUSPECT_KEY)
+    found = f"array<struct<{PASSAGE}>>"
+    schema = f"{SUSPECTS}, known array<struct<token bigint, n_holders bigint>>, found {found}"
+
+    def advance(rows: DataFrame, tried: int) -> DataFrame:
+        rows = map_texts(rows, lambda batch: _advance(batch, tried, settings), schema)
+        return stored(rows.where(F.size("wanted") + F.size("found") > 0))
+
+    tried, limit = 0, FIRST_HOLDERS
+    suspects = advance(suspects.withColumn("found", F.array().cast(found)), tried)
+    while not (waiting := suspects.where(F.size("wanted") > 0)).isEmpty():
+        due = holders.where(F.col("turn").between(tried, limit - 1))
+        suspects = advance(_try_holders(waiting, due, sources, settings), limit)
+        yield suspects.select("block", "place", F.inline("found"))
+        tried, limit = limit, limit * HOLDER_GROWTH
+
+
 def _cut(block: Block, passages: pa.Table) -> dict:
     """The result columns of a block from which some passages go."""
     passages = passages.sort_by([(name, "ascending") for name in ("place", *PASSAGE_FIELDS)])
@@ -429,7 +735,8 @@ def remove_repeated_passages(
     Returns, per row, ``doc_id``, ``n_words``, ``n_removed`` (words), the ``passages`` and the
     remaining ``text``. A passage has its ``start`` and exclusive ``end`` in words, the same for its
     source, and the Jaccard ``similarity`` of their shingles, which is at least ``threshold``.
-    Passages can overlap. Every one is verified; a borderline one can be missed, as min-hashes go.
+    Passages can overlap. Every one is verified, and no exact repeat is missed; a borderline one
+    can be, if too few of its min-hashes collide.
 
     Words lie between ASCII white space, and A to Z are taken as a to z. Repeats within a document,
     or between rows with one id, stay. A null id counts as greater than all others.
@@ -448,20 +755,19 @@ def remove_repeated_passages(
 
     holders = answer(corpus.map(claim, PARCELS), CLAIM, _first_holders)
     probes = stored(corpus.map_with(holders, probe, PROBES))
+    named = probes.where(~F.col("source_block").isin(SUSPECT, SHARED)).drop("doc")
     sources = corpus.map_with(
-        probes.select(F.col("source_block").alias("block"), "source_place").distinct(),
+        named.select(F.col("source_block").alias("block"), "source_place").distinct(),
         _source_texts,
         "source_block bigint, source_place int, source_id bigint, source string",
     )
-    pairs = attach(probes, sources, ["source_block", "source_place"])
+    pairs = attach(named, sources, ["source_block", "source_place"])
     pairs = pairs.withColumn("text", F.concat("probe", "source")).drop("probe", "source")
-    fields = ", ".join(f"`{name}` {kind}" for name, kind in PASSAGE_FIELDS.items())
-    passages = map_texts(
-        pairs, lambda batch: _verified(batch, settings), f"block bigint, place int, {fields}"
-    )
+    schema = f"block bigint, place int, {PASSAGE}"
+    passages = stored(map_texts(pairs, lambda batch: _verified(batch, settings), schema))
     return corpus.map_with(
-        stored(passages),
+        reduce(DataFrame.unionByName, _further_passages(probes, passages, settings), passages),
         _cut,
-        f"doc_id bigint, n_words bigint, n_removed bigint, passages array<struct<{fields}>>,"
+        f"doc_id bigint, n_words bigint, n_removed bigint, passages array<struct<{PASSAGE}>>,"
         " text string",
     )

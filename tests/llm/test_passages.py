@@ -2,11 +2,18 @@
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadlake.llm.arrays import mix
-from roadlake.llm.passages import compact_windows, overlapping, remove_repeated_passages
+from roadlake.llm.passages import (
+    Settings,
+    compact_windows,
+    overlapping,
+    rarer_ends,
+    remove_repeated_passages,
+    verify,
+)
 from tests.llm.brute_force import rank, shingle_set, spaced_words
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import rows_of
@@ -70,6 +77,19 @@ def test_the_interval_join_finds_every_deep_enough_overlap(intervals, needed):
     assert overlapping(firsts, lasts, needed).tolist() == expected
 
 
+@settings(deadline=None)
+@given(st.data(), st.lists(st.lists(st.integers(1, 9), min_size=5), min_size=2, max_size=4))
+def test_every_source_that_covers_a_remaining_word_holds_a_rarer_end(data, texts):
+    short = Settings(min_words=6, shingle_words=2, threshold=0.7, n_hashes=1)
+    probe, *sources = (np.array(text, np.uint64) for text in texts)
+    remains = np.arange(len(probe) + 1) == data.draw(st.integers(0, len(probe)))
+    n_holders = sum(np.isin(probe, source) for source in sources)
+    wanted = probe[rarer_ends(n_holders, remains, short)]
+    for source in sources:
+        for start, end, *_ in verify(probe, source, np.argsort(source, kind="stable"), short):
+            assert np.isin(wanted, source).any() or not remains[start : end + 1].any()
+
+
 def test_near_copies_go_with_tight_ends_and_short_or_loose_ones_stay(spark, as_if_large):
     def changed(words, every):
         return [f"other{n}" if n % every == every // 2 else word for n, word in enumerate(words)]
@@ -105,7 +125,11 @@ def test_a_passage_in_a_third_of_all_rows_has_one_source_however_blocks_fall(spa
     ]
     assert sorted(map(repr, results[0])) == sorted(map(repr, results[1]))
     late = [row for row in results[1] if row["doc_id"] in range(201, 225)]
-    assert [[each["source_id"] for each in row["passages"]] for row in late] == [[200]] * 24
+    # 204 also shares the word before the passage with 203, and 205 the word after it with 201.
+    expected = {**dict.fromkeys(range(201, 225), [200]), 204: [203, 200], 205: [200, 201]}
+    sources = {row["doc_id"]: [each["source_id"] for each in row["passages"]] for row in late}
+    assert sources == expected
+    assert_sound_and_complete(results[1], docs)
 
 
 def test_copies_of_an_edited_copy_lose_its_edits_too(spark):
@@ -120,6 +144,40 @@ def test_copies_of_an_edited_copy_lose_its_edits_too(spark):
     assert {row["text"] for row in found if row["doc_id"] % 4 == 2} == {""}
 
 
+def fragments_of(words: list[str]) -> list[tuple]:
+    """Documents with small ids that hold every shingle of a text, but only 20 words in a row."""
+    parts = [" ".join(words[at : at + 20]) for at in range(0, len(words) - 10, 10)]
+    return [(n, f"{prose(n, 60)} {part} {prose(-n - 1, 60)}") for n, part in enumerate(parts * 4)]
+
+
+def test_holders_of_fragments_hide_no_exact_repeat(spark, as_if_large):
+    passage = prose("quoted", 60)
+    docs = fragments_of(passage.split())
+    docs += [(n, f"{prose(n, 70)} {passage} {prose(-n, 70)}") for n in range(100, 240)]
+    found = rows_of(remove_repeated_passages(documents(spark, docs), block_bytes=20_000))
+    assert_sound_and_complete(found, docs)
+    assert {row["doc_id"] for row in found if row["passages"]} == set(range(101, 240))
+
+
+def test_holders_of_fragments_hide_no_near_repeat(spark):
+    words = prose("quoted", 80).split()
+    docs = fragments_of(words)
+    for n in range(100, 112):
+        passage = " ".join([*words[:40], f"edit{n}", *words[41:]])
+        docs.append((n, f"{prose(n, 69)} open{n} {passage} close{n} {prose(-n, 70)}"))
+    found = rows_of(remove_repeated_passages(documents(spark, docs), block_bytes=8000))
+    assert_sound_and_complete(found, docs)
+    removed = {row["doc_id"]: removed_words(row) for row in found if row["passages"]}
+    assert removed == dict.fromkeys(range(101, 112), set(range(70, 150)))
+
+
+def test_words_shared_beside_the_passage_of_an_earlier_third_go_too(spark):
+    passage = prose("quoted", 120)
+    docs = [(n, f"{prose(n, 70)} {passage} pair{n // 2} {prose(-n - 1, 70)}") for n in range(30)]
+    found = rows_of(remove_repeated_passages(documents(spark, docs), block_bytes=8000))
+    assert_sound_and_complete(found, docs)
+
+
 def test_a_passage_must_hold_a_shingle(spark):
     with pytest.raises(ValueError):
         remove_repeated_passages(documents(spark, []), min_words=3)
