@@ -41,8 +41,7 @@ ARGUMENTS = {
     "lake": {"type": Lake, "help": "root folder or URI of the lake"},
     "tables": {"help": "folder of the raw Parquet tables"},
     "folder": {"help": "folder for the job's tables and checkpoints; reuse it to resume"},
-    "url": {"help": "address to fetch"},
-    "schemes": {"nargs": "+", "help": "schemes that addresses may have"},
+    "arrivals": {"help": "folder or URI that holds the downloaded data.zip"},
     "year": {"type": int, "help": "year of the accident files"},
     "day": {"type": datetime.date.fromisoformat, "help": "snapshot day (default: today)"},
     "snapshot": {"help": "snapshot folder to format (default: the latest dated one)"},

@@ -4,7 +4,6 @@ A function's name is the command, and its parameters after the session are the a
 """
 
 import datetime
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,26 +61,16 @@ STREAMS = {
 }
 
 
-def land_accidents(
-    spark: SparkSession,
-    lake: Lake,
-    url: str,
-    year: int = DEFAULT_YEAR,
-    schemes: Sequence[str] = downloads.WEB_SCHEMES,
-) -> DataFrame:
-    """Fetch the four accident files that a catalogue entry lists for a year."""
-    return downloads.land_accident_year(spark, lake, url, year, schemes)
+def land_accidents(spark: SparkSession, lake: Lake, year: int = DEFAULT_YEAR) -> DataFrame:
+    """List the four accident files to fetch for a year, from the landed catalogue answer."""
+    return downloads.land_accident_year(spark, lake, year)
 
 
 def land_prices(
-    spark: SparkSession,
-    lake: Lake,
-    url: str,
-    day: datetime.date | None = None,
-    schemes: Sequence[str] = downloads.WEB_SCHEMES,
+    spark: SparkSession, lake: Lake, arrivals: str, day: datetime.date | None = None
 ) -> DataFrame:
-    """Fetch the price feed's archive and unpack it in a dated folder."""
-    return downloads.land_price_snapshot(spark, lake, url, day or datetime.date.today(), schemes)
+    """Check the downloaded archive of the price feed and unpack it in a dated folder."""
+    return downloads.land_price_snapshot(spark, lake, arrivals, day or datetime.date.today())
 
 
 def unpack(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -1,103 +1,48 @@
-"""Fetching the published accident files and the price feed into the raw zone."""
+"""Taking in the catalogue answer and the price archive that a scheduler has downloaded."""
 
 import datetime
-import urllib.request
-from collections.abc import Iterator, Sequence
-from http.client import HTTPException
-from urllib.parse import urlsplit
+import io
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake import storage
-from roadlake.errors import TransferFailed
+from roadlake.errors import MissingInput, TransferFailed
 from roadlake.functions.codes import DEFAULT_YEAR
 from roadlake.jobs.landing import plan_accident_landing, unpack_fuel_archives
 from roadlake.layout import ACCIDENT_FOLDER, CATALOGUE_FOLDER, FUEL_ARCHIVE, FUEL_FOLDER, Lake
-from roadlake.operators.tasks import flat_map_rows
-from roadlake.session import spread
-from roadlake.sinks.tables import replace_table, staging_folder
+from roadlake.session import cached
 from roadlake.sources.catalogue import read_answer_files
-from roadlake.sources.file_tree import read_tree
+from roadlake.sources.file_tree import list_tree, read_files
 
-TIMEOUT_SECONDS = 120
 
-# The catalogue's addresses come from outside, so by default they cannot name a local file.
-WEB_SCHEMES = ("https", "http")
+def land_accident_year(spark: SparkSession, lake: Lake, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Write and return the manifest of a year's accident files, from the landed catalogue answer.
 
-REPORT_SCHEMA = "url string, landing_path string, size_bytes bigint, sha256 string, error string"
-
-
-def land_accident_year(
-    spark: SparkSession,
-    lake: Lake,
-    catalogue_url: str,
-    year: int = DEFAULT_YEAR,
-    schemes: Sequence[str] = WEB_SCHEMES,
-) -> DataFrame:
-    """Land the accident files that a catalogue entry lists for a year, and return the report."""
-    answer = f"{CATALOGUE_FOLDER}/{ACCIDENT_FOLDER}.json"
-    report = f"{lake.landing}/downloads/catalogue"
-    _download_one(spark, catalogue_url, lake.raw, answer, report, schemes)
-    answers = read_answer_files(spark, f"{lake.raw}/{answer}")
-    manifest = plan_accident_landing(answers, lake.landing, year)
-    return download_files(manifest, lake.raw, f"{lake.landing}/downloads/accidents", schemes)
+    The scheduler fetches each ``url`` of it to its ``landing_path`` below the raw zone.
+    """
+    answer = f"{lake.raw}/{CATALOGUE_FOLDER}/{ACCIDENT_FOLDER}.json"
+    if not storage.exists(spark, answer):
+        raise MissingInput(f"there is no catalogue answer at {answer}")
+    return plan_accident_landing(read_answer_files(spark, answer), lake.landing, year)
 
 
 def land_price_snapshot(
-    spark: SparkSession,
-    lake: Lake,
-    feed_url: str,
-    day: datetime.date,
-    schemes: Sequence[str] = WEB_SCHEMES,
+    spark: SparkSession, lake: Lake, arrivals: str, day: datetime.date
 ) -> DataFrame:
-    """Land and unpack the feed's archive in the folder of ``day``, and return its members.
+    """Copy the archive in ``arrivals`` to the folder of ``day``, unpack it and return its members.
 
     The archive enters the raw zone only once it has proved sound. If not, as with an error page,
     ``TransferFailed`` is raised and the day's earlier archive stays.
     """
-    archive, staged = f"{FUEL_FOLDER}/{day.isoformat()}/{FUEL_ARCHIVE}", staging_folder(lake.raw)
-    _download_one(spark, feed_url, staged, archive, f"{lake.landing}/downloads/prices", schemes)
-    arrived = storage.file_store(spark, staged)
-    members = unpack_fuel_archives(read_tree(spark, arrived), lake.raw, lake.landing, in_place=True)
-    if not members.where(F.col("status") == "corrupt").isEmpty():
-        raise TransferFailed(f"{archive} is not a sound zip archive")
-    arrived.move(archive, storage.file_store(spark, lake.raw))
+    if not storage.exists(spark, f"{arrivals}/{FUEL_ARCHIVE}"):
+        raise MissingInput(f"there is no {FUEL_ARCHIVE} in {arrivals}")
+    archive = f"{FUEL_FOLDER}/{day.isoformat()}/{FUEL_ARCHIVE}"
+    arrived, raw = storage.file_store(spark, arrivals), storage.file_store(spark, lake.raw)
+    listing = list_tree(spark, arrived).where(F.col("file_path") == FUEL_ARCHIVE)
+    with cached(read_files(listing, arrived).withColumn("file_path", F.lit(archive))) as files:
+        members = unpack_fuel_archives(files, lake.raw, lake.landing, in_place=True)
+        if not members.where(F.col("status") == "corrupt").isEmpty():
+            raise TransferFailed(f"{archive} is not a sound zip archive")
+        files.foreach(lambda row: raw.put(archive, io.BytesIO(row["file_bytes"])))
     return members
-
-
-def download_files(
-    manifest: DataFrame, raw: str, report: str, schemes: Sequence[str] = WEB_SCHEMES
-) -> DataFrame:
-    """Fetch each ``url`` of a manifest to its ``landing_path`` below ``raw``, in tasks.
-
-    A download that fails stops no other and leaves the earlier file whole: the report, written to
-    ``report`` and returned, has its ``error``, and ``TransferFailed`` is raised at the end.
-    """
-    store = storage.file_store(manifest.sparkSession, raw)
-
-    def download(url: str, landing_path: str) -> Iterator[dict]:
-        try:
-            if urlsplit(url).scheme not in schemes:
-                raise ValueError(f"the scheme is not one of {', '.join(schemes)}")
-            with urllib.request.urlopen(url, timeout=TIMEOUT_SECONDS) as answer:
-                announced = answer.headers.get("Content-Length")
-                size = None if announced is None else int(announced)
-                outcome = store.put(landing_path, answer, size)._asdict()
-        except (OSError, ValueError, HTTPException) as error:
-            outcome = {"error": str(error)}
-        yield {"url": url, "landing_path": landing_path, **outcome}
-
-    wanted = manifest.where(F.col("url").isNotNull()).select("url", "landing_path")
-    outcomes = flat_map_rows(spread(wanted, "landing_path"), download, REPORT_SCHEMA)
-    stored = replace_table(outcomes, report)
-    if failed := stored.where(F.col("error").isNotNull()).count():
-        raise TransferFailed(f"{failed} files were not downloaded; {report} lists them")
-    return stored.drop("error")
-
-
-def _download_one(
-    spark: SparkSession, url: str, folder: str, path: str, report: str, schemes: Sequence[str]
-) -> None:
-    manifest = spark.range(1).select(F.lit(url).alias("url"), F.lit(path).alias("landing_path"))
-    download_files(manifest, folder, report, schemes)

@@ -29,7 +29,7 @@ def run(*arguments):
     return main([str(argument) for argument in arguments])
 
 
-def test_from_the_publishers_to_the_index_and_the_bucket(tmp_path, awkward_dir):
+def test_from_the_publishers_to_the_index_and_the_bucket(spark, tmp_path, awkward_dir):
     site, lake = tmp_path / "site", tmp_path / "lake"
     published = {"Carac": CHARACTERISTICS, "Lieux": "", "Veh": VEHICLES, "Usagers": ""}
     resources = [
@@ -37,12 +37,15 @@ def test_from_the_publishers_to_the_index_and_the_bucket(tmp_path, awkward_dir):
         for title in published
     ]
     source = {"format": "parquet", "path": table_path(awkward_dir, "sensors")}
-    write_files(site, {**published, "entry": json.dumps({"resources": resources}), "feed": ARCHIVE})
+    write_files(site, {"data.zip": ARCHIVE})
+    write_files(lake, {"raw/catalogue/gouv_accidents.json": json.dumps({"resources": resources})})
     write_files(tmp_path, {"source.json": json.dumps(source)})
 
-    local = ("--schemes", "file")
-    assert run("land-accidents", lake, (site / "entry").as_uri(), *local) == 0
-    assert run("land-prices", lake, (site / "feed").as_uri(), "--day", "2024-01-02", *local) == 0
+    assert run("land-accidents", lake) == 0
+    for row in spark.read.parquet(str(lake / "landing" / "manifests" / "2023")).collect():
+        write_files(lake / "raw", {row["landing_path"]: published[row["url"].rpartition("/")[2]]})
+    assert run("land-prices", lake, site, "--day", "2024-01-02") == 0
+    assert files_below(site) == {"data.zip": ARCHIVE}
     assert run("extract-sensors", lake, tmp_path / "source.json") == 0
     for stage in ("format-tables", "combine", "index"):
         assert run(stage, lake) == 0

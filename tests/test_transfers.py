@@ -9,7 +9,7 @@ from xml.etree import ElementTree
 
 import pytest
 
-from roadlake.errors import TransferFailed
+from roadlake.errors import MissingInput, TransferFailed
 from roadlake.jobs import accident_tables, downloads, landing, price_tables, sensors, upload
 from roadlake.jobs.road_users import format_road_users
 from roadlake.layout import Lake
@@ -39,28 +39,26 @@ def test_unusable_answers_and_missing_files_are_reported(spark, tmp_path, caplog
     assert "1 datasets have fewer than four files" in caplog.text
 
 
-def test_a_failed_download_stops_no_other_and_keeps_the_earlier_file(spark, tmp_path):
-    write_files(tmp_path, {"site/a": "new", "raw/a": "old", "raw/b": "old"})
-    rows = [((tmp_path / "site" / name).as_uri(), name) for name in "ab"] + [(None, "c")]
-    manifest = frame(spark, "url string, landing_path string", rows)
-    places = str(tmp_path / "raw"), str(tmp_path / "report")
-
-    with pytest.raises(TransferFailed, match="2 files"):
-        downloads.download_files(manifest, *places)
-    assert files_below(tmp_path / "raw") == {"a": b"old", "b": b"old"}
-    with pytest.raises(TransferFailed, match="1 files"):
-        downloads.download_files(manifest, *places, schemes=["file"])
-    assert files_below(tmp_path / "raw") == {"a": b"new", "b": b"old"}
+def test_accident_files_are_planned_from_the_landed_answer_and_not_fetched(spark, tmp_path):
+    lake, url = Lake(str(tmp_path)), (tmp_path / "carac-2023.csv").as_uri()
+    with pytest.raises(MissingInput):
+        downloads.land_accident_year(spark, lake)
+    answer = json.dumps({"resources": [{"url": url}]})
+    write_files(tmp_path, {"carac-2023.csv": "a", "raw/catalogue/gouv_accidents.json": answer})
+    manifest = downloads.land_accident_year(spark, lake).where("url is not null")
+    expected = [(url, "gouv_accidents/2023/caracteristiques.csv")]
+    assert tuples(manifest, "url", "landing_path") == expected
+    assert list(files_below(tmp_path / "raw")) == ["catalogue/gouv_accidents.json"]
 
 
 def test_an_error_page_in_place_of_the_feed_fails_and_spares_the_sound_archive(spark, tmp_path):
-    lake, url = Lake(str(tmp_path / "lake")), (tmp_path / "feed").as_uri()
-    write_files(tmp_path, {"feed": zipped(("a.xml", b"<a/>"))})
-    downloads.land_price_snapshot(spark, lake, url, date(2024, 1, 2), ["file"])
+    lake, arrivals = Lake(str(tmp_path / "lake")), str(tmp_path / "feed")
+    write_files(tmp_path, {"feed/data.zip": zipped(("a.xml", b"<a/>"))})
+    downloads.land_price_snapshot(spark, lake, arrivals, date(2024, 1, 2))
     sound = files_below(tmp_path / "lake" / "raw")
-    write_files(tmp_path, {"feed": "<html>503</html>"})
+    write_files(tmp_path, {"feed/data.zip": "<html>503</html>"})
     with pytest.raises(TransferFailed, match="not a sound zip"):
-        downloads.land_price_snapshot(spark, lake, url, date(2024, 1, 2), ["file"])
+        downloads.land_price_snapshot(spark, lake, arrivals, date(2024, 1, 2))
     assert len(sound) == 2 and files_below(tmp_path / "lake" / "raw") == sound
 
 
