@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from roadlake.llm import passages
 from roadlake.llm.arrays import mix
 from roadlake.llm.passages import (
     Settings,
@@ -16,6 +17,7 @@ from roadlake.llm.passages import (
 )
 from tests.llm.brute_force import rank, shingle_set, spaced_words
 from tests.llm.corpus import documents, odd_documents, prose
+from tests.llm.work import watch_steps
 from tests.support import rows_of
 
 
@@ -178,6 +180,29 @@ def test_words_shared_beside_the_passage_of_an_earlier_third_go_too(spark):
     assert_sound_and_complete(found, docs)
 
 
+def barely_unlike(n_docs: int) -> list[tuple]:
+    """Copies that two words of their own in the middle keep just under the threshold."""
+    return [(n, f"{prose('head', 30)} own{n} word{n} {prose('tail', 30)}") for n in range(n_docs)]
+
+
+def test_no_step_shuffles_a_group_of_near_copies_many_times_over(spark, as_if_large, monkeypatch):
+    docs, steps = barely_unlike(1000), watch_steps(monkeypatch, passages)
+    found = rows_of(remove_repeated_passages(documents(spark, docs)))
+    assert sorted((row["doc_id"], row["text"]) for row in found) == docs
+    assert max(step["shuffled_bytes"] for step in steps) < 10 * sum(len(text) for _, text in docs)
+
+
+def test_waves_of_small_tiles_find_what_one_tile_finds(spark, monkeypatch):
+    passage = prose("quoted", 60)
+    docs = fragments_of(passage.split())
+    docs += [(n, f"{prose(n, 9)} {passage} {prose(-n, 9)}") for n in range(100, 160)]
+    expected = rows_of(remove_repeated_passages(documents(spark, docs)))
+    monkeypatch.setattr(passages, "WAVE_BYTES", 1)
+    found = rows_of(remove_repeated_passages(documents(spark, docs), block_bytes=8000))
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+    assert {row["doc_id"] for row in found if row["passages"]} == set(range(101, 160))
+
+
 def test_a_passage_must_hold_a_shingle(spark):
     with pytest.raises(ValueError):
         remove_repeated_passages(documents(spark, []), min_words=3)
