@@ -1,6 +1,7 @@
 """Compact windows against their definition, and passages against a search of all windows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -192,6 +193,23 @@ def test_no_step_shuffles_a_group_of_near_copies_many_times_over(spark, as_if_la
     assert max(step["shuffled_bytes"] for step in steps) < 10 * sum(len(text) for _, text in docs)
 
 
+def test_a_tile_screens_out_sources_just_under_the_threshold_and_keeps_a_near_one():
+    usual, texts = Settings(50, 5, 0.8, 16), [text for _, text in barely_unlike(41)]
+    texts[7] = texts[7].replace("word7", "word40")
+    sources = pa.table({"text": texts[:40], "source_id": range(40), "lot": [0.0] * 40})
+    probe, _ = passages._tokens(pa.table({"text": texts[40:]}), usual)
+    tile, rows = passages._Tile(sources, usual), np.arange(40)
+    assert tile.screen(probe, np.ones(62, bool), rows).tolist() == [7]
+    assert tile.screen(probe, np.zeros(62, bool), rows).tolist() == []
+
+
+def test_questions_of_several_batches_fill_one_parcel_for_each_batch_and_shard():
+    texts, remains = [prose(n, 80) for n in range(2)], [b"\1" * 80] * 2
+    suspects = pa.table({"text": texts, "remains": remains, "doc": [1, 2], "batch": [5, 6]})
+    parcels = passages._asked_tokens(suspects, Settings(50, 5, 0.8, 16), shards=2)
+    assert list(zip(parcels["shard"], parcels["block"])) == [(0, 5), (0, 6), (1, 5), (1, 6)]
+
+
 def test_waves_of_small_tiles_find_what_one_tile_finds(spark, monkeypatch):
     passage = prose("quoted", 60)
     docs = fragments_of(passage.split())
