station_neighbour_prices: start each search with a proven limit

Symptom: Every quote began by searching the whole 10 km, so it was paired with many grid cells at each level, and those pairs are shuffled once the stations are too many to broadcast.
Evidence: On 624,744 station rows the query shuffled 18.4 MB (written and read) and held 141 MB in its largest task, for three joins down the grid.
Fix: Quotes that follow each other in Z-order prove how far each one has to look, so it asks only for cells within that limit; the join drops what is farther, which lets cells hold 512 quotes instead of 32.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 447 -> 347 s, shuffle 1.97 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 168 -> 121 MB; at 6 GB of input CPU 1645 -> 705 s, shuffle 18.22 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 336 -> 428 MB; with hot keys, at 1 GB of input CPU 506 -> 334 s, shuffle 1.97 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 168 -> 121 MB.

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlake.functions.geo import arc_km, cartesian_km
+from roadlake.functions.geo import arc_km, cartesian_km, z_order
 from roadlake.operators.joins import attach
 from roadlake.operators.ranking import top_per_group
 from roadlake.session import materialize, spread
@@ -22,6 +22,9 @@ SPLITS_PER_LEVEL = 4
 DEEPEST_LEVEL = 12
 SITES_PER_CELL = 32
 
+# Points are compared with each other in runs of this many, so no window gathers a whole city.
+POINTS_PER_RUN = 4096
+
 # Sites this much farther away than the last one wanted are returned too, to let callers break ties.
 SLACK_KM = 2e-6
 
@@ -33,12 +36,16 @@ def nearby_sites(
     radius_km: float,
     keys: Sequence[str] = (),
     sites_per_cell: int = SITES_PER_CELL,
+    points_are_sites: bool = False,
 ) -> DataFrame:
     """Pair each point with a few sites that include its ``count`` nearest within the radius.
 
     ``points`` has ``point_id``, ``lat`` and ``lon``; ``sites`` has ``site_id``, ``lat`` and
     ``lon``. Only rows with equal ``keys`` are paired. The result has ``distance_km`` and the other
     columns of both sides. Of sites at one position, those with the smallest ids are the nearer.
+
+    ``points_are_sites`` promises that each point is also a site of its own. The points are then
+    witnesses for each other, and start with a limit near the final one instead of the radius.
     """
     sites = top_per_group(sites, [*keys, "lat", "lon"], ["site_id"], count, "_place").drop("_place")
     sites = materialize(_in_space(sites, "_site"))
@@ -46,10 +53,14 @@ def nearby_sites(
     widths = [2 * reach / SPLITS_PER_LEVEL**level for level in range(DEEPEST_LEVEL + 1)]
     depth, site_count = _depth_needed(sites, keys, widths, sites_per_cell)
 
+    limit = F.lit(reach)
+    if points_are_sites:
+        points, limit = _limit_by_each_other(points, keys, count, reach), F.col("_limit")
+
     # Partitioned by point from the start, the pairs are never shuffled while sites are broadcast.
-    search = spread(_in_space(points, "_point"), "point_id").withColumn("_limit", F.lit(reach))
+    search = spread(_in_space(points, "_point"), "point_id").withColumn("_limit", limit)
     for axis in AXES:
-        first, last = (F.floor((F.col(f"_point_{axis}") + d) / widths[0]) for d in (-reach, reach))
+        first, last = (F.floor((F.col(f"_point_{axis}") + d) / widths[0]) for d in (-limit, limit))
         search = search.withColumn(f"_cell_{axis}", F.explode(F.sequence(first, last)))
 
     cell_keys = [*keys, *_names("_cell")]
@@ -99,6 +110,36 @@ def _distance_to_far_corner() -> Column:
     return _length("greatest(_point_{0} - _low_{0}, _high_{0} - _point_{0})")
 
 
+def _limit_by_each_other(
+    points: DataFrame, keys: Sequence[str], count: int, reach: float
+) -> DataFrame:
+    """Give each point a ``_limit`` that takes in ``count`` of the points around it in Z-order.
+
+    Any ``count`` sites prove a limit, so the order decides only how far below ``reach`` it lies.
+    """
+    lat, lon = F.col("lat"), F.col("lon")
+    order = [*keys, "_z_order", "point_id"]
+    runs = (
+        points.withColumn("_z_order", z_order(lat, lon))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_row", F.monotonically_increasing_id())
+        .withColumn("_run", F.floor(F.col("_row") / POINTS_PER_RUN))
+        .repartition("_run")
+    )
+    position = dict(zip(_names("_point"), cartesian_km(lat, lon)))
+    beside = Window.partitionBy("_run", *keys).orderBy("_row").rowsBetween(-count, count)
+    distances = F.transform(
+        "_beside", lambda other: F.sqrt(sum((other[name] - F.col(name)) ** 2 for name in position))
+    )
+    proven = F.get(F.sort_array(distances), count - 1)
+    return (
+        runs.withColumns(position)
+        .withColumn("_beside", F.collect_list(F.struct(*position)).over(beside))
+        .select(*points.columns, F.least(F.lit(reach), proven + SLACK_KM).alias("_limit"))
+    )
+
+
 def _depth_needed(
     sites: DataFrame, keys: Sequence[str], widths: Sequence[float], sites_per_cell: int
 ) -> tuple[int, int]:

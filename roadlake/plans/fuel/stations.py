@@ -26,6 +26,10 @@ NEIGHBOURS, NEIGHBOUR_RADIUS_KM = 5, 10.0
 # Distances are compared in whole steps of this length, so that rounding errors break no tie.
 DISTANCE_STEP_KM = 1e-9
 
+# A quote knows how far to look before the search begins, so the join itself drops what is farther.
+# Comparing it with a few hundred others there costs less than shuffling it through a finer grid.
+QUOTES_PER_CELL = 512
+
 
 def cheapest_stations(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """The three cheapest stations per snapshot, department and fuel, beside the mean of all.
@@ -56,7 +60,15 @@ def station_neighbour_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # A quote finds itself too. Ranked last, that pair keeps a station without neighbours listed.
     is_other = F.col("site_id") != F.col("point_id")
-    pairs = nearby_sites(points, sites, NEIGHBOURS + 1, NEIGHBOUR_RADIUS_KM, keys=["fuel"])
+    pairs = nearby_sites(
+        points,
+        sites,
+        NEIGHBOURS + 1,
+        NEIGHBOUR_RADIUS_KM,
+        keys=["fuel"],
+        sites_per_cell=QUOTES_PER_CELL,
+        points_are_sites=True,
+    )
     nearest_first = [~is_other, F.rint(F.col("distance_km") / DISTANCE_STEP_KM), "site_id"]
     other_price = F.when(is_other, F.col("other_price"))
     return (
