station_neighbour_prices: go down the grid only in crowded cells

Symptom: To learn how deep to search, every quote was counted at all 13 grid levels, and one crowded spot then took all quotes down to its depth.
Evidence: On 624,744 station rows that count shuffled 489,874 rows for 42,517 quotes, 10.5 of the query's 17.2 MB.
Fix: Cells are counted a level at a time and only inside crowded ones, and quotes in all other cells go straight to the last join. The list of crowded cells is counted first and broadcast only below the existing row limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 447 -> 347 s, shuffle 1.97 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 168 -> 121 MB; at 6 GB of input CPU 1645 -> 705 s, shuffle 18.22 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 336 -> 428 MB; with hot keys, at 1 GB of input CPU 506 -> 334 s, shuffle 1.97 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 168 -> 121 MB.

@@ -5,9 +5,14 @@ Here the sites are summarised per cell at each level, by the box around them and
 witness. Witnesses prove how far a point needs to look at most, and boxes farther away than that
 are left out before the next, finer level is joined. The descent goes as deep as the densest spot
 needs, so a point meets a few dozen sites however crowded its surroundings are.
+
+Where the points are sites themselves, they prove each other's limits beforehand. They then descend
+only into crowded cells, and meet the sites of all other cells at once.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +34,18 @@ POINTS_PER_RUN = 4096
 SLACK_KM = 2e-6
 
 
+class _CrowdedCells(NamedTuple):
+    """The cells of one level that hold too many sites, and their number."""
+
+    cells: DataFrame
+    number: int
+
+    def divide(self, rows: DataFrame) -> list[DataFrame]:
+        """The rows that lie in these cells, and the others."""
+        keys = self.cells.columns
+        return [attach(rows, self.cells, keys, how, self.number) for how in ("semi", "anti")]
+
+
 def nearby_sites(
     points: DataFrame,
     sites: DataFrame,
@@ -51,7 +68,7 @@ def nearby_sites(
     sites = materialize(_in_space(sites, "_site"))
     reach = radius_km + SLACK_KM
     widths = [2 * reach / SPLITS_PER_LEVEL**level for level in range(DEEPEST_LEVEL + 1)]
-    depth, site_count = _depth_needed(sites, keys, widths, sites_per_cell)
+    levels, site_count = _depth_needed(sites, keys, widths, sites_per_cell)
 
     limit = F.lit(reach)
     if points_are_sites:
@@ -63,19 +80,26 @@ def nearby_sites(
         first, last = (F.floor((F.col(f"_point_{axis}") + d) / widths[0]) for d in (-limit, limit))
         search = search.withColumn(f"_cell_{axis}", F.explode(F.sequence(first, last)))
 
-    cell_keys = [*keys, *_names("_cell")]
-    for level in range(depth):
+    cell_keys, arrived, leaves = [*keys, *_names("_cell")], [], []
+    for level, crowded in enumerate(levels):
+        if points_are_sites:
+            search, stopped = crowded.divide(materialize(search))
+            dense, sparse = crowded.divide(_in_cells(sites, widths[level]))
+            sites = materialize(dense)
+            arrived.append(stopped)
+            leaves.append(sparse)
         children = _summarise_children(sites, keys, widths[level], widths[level + 1])
         candidates = attach(search, children, cell_keys, lookup_rows=site_count)
         search = _keep_promising(candidates, keys, count)
 
-    leaves = sites.select("*", *_cell(widths[depth], "_cell"))
-    pairs = attach(search, leaves, cell_keys, lookup_rows=site_count)
+    search = _stack_levels(*arrived, search)
+    sites = _stack_levels(*leaves, _in_cells(sites, widths[len(levels)]))
+    pairs = attach(search, sites, [*cell_keys, "_level"], lookup_rows=site_count)
     return (
         pairs.where(_distance_to("_site") <= F.col("_limit"))
         .withColumn("distance_km", arc_km(_distance_to("_site")))
         .where(F.col("distance_km") <= radius_km)
-        .drop("_limit", *_names("_point"), *_names("_site"), *_names("_cell"))
+        .drop("_limit", "_level", *_names("_point"), *_names("_site"), *_names("_cell"))
     )
 
 
@@ -92,6 +116,15 @@ def _cell(width: float | Column, prefix: str) -> list[Column]:
     return [F.floor(F.col(f"_site_{axis}") / width).alias(f"{prefix}_{axis}") for axis in AXES]
 
 
+def _in_cells(sites: DataFrame, width: float) -> DataFrame:
+    return sites.drop(*_names("_cell")).select("*", *_cell(width, "_cell"))
+
+
+def _stack_levels(*levels: DataFrame) -> DataFrame:
+    numbered = (rows.withColumn("_level", F.lit(level)) for level, rows in enumerate(levels))
+    return reduce(DataFrame.unionByName, numbered)
+
+
 def _length(offset: str) -> Column:
     """The length of the vector that has the SQL ``offset`` along each axis ``{0}``."""
     squares = [f"pow({offset.format(axis)}, 2)" for axis in AXES]
@@ -142,19 +175,22 @@ def _limit_by_each_other(
 
 def _depth_needed(
     sites: DataFrame, keys: Sequence[str], widths: Sequence[float], sites_per_cell: int
-) -> tuple[int, int]:
-    """The first level without a crowded cell, and the number of sites."""
-    found = (
-        sites.select("*", F.posexplode(F.lit(list(widths))).alias("_level", "_width"))
-        .groupBy(*keys, "_level", *_cell(F.col("_width"), "_cell"))
-        .count()
-        .agg(
-            F.max(F.when(F.col("count") > sites_per_cell, F.col("_level") + 1)).alias("depth"),
-            F.sum(F.when(F.col("_level") == 0, F.col("count"))).alias("sites"),
-        )
-        .first()
-    )
-    return min(found.depth or 0, DEEPEST_LEVEL), found.sites or 0
+) -> tuple[list[_CrowdedCells], int]:
+    """The crowded cells of each level that has any, and the number of sites.
+
+    Only a crowded cell can hold another, so the next level counts the sites of no other cell.
+    """
+    levels, site_count = [], sites.count()
+    for width in widths[:DEEPEST_LEVEL]:
+        sites = _in_cells(sites, width)
+        sizes = sites.groupBy(*keys, *_names("_cell")).count()
+        cells = materialize(sizes.where(F.col("count") > sites_per_cell).drop("count"))
+        crowded = _CrowdedCells(cells, cells.count())
+        if not crowded.number:
+            break
+        levels.append(crowded)
+        sites, _ = crowded.divide(sites)
+    return levels, site_count
 
 
 def _summarise_children(

@@ -50,6 +50,19 @@ def test_a_quote_is_paired_with_little_more_than_its_neighbours(spark, tmp_path)
     assert_same_rows(result, run_sql(duckdb_sql(station_neighbour_prices), data_dir))
 
 
+def test_a_crowded_spot_does_not_take_all_stations_down_the_grid(spark, tmp_path):
+    def shuffled_bytes(name: str, *areas: tuple) -> int:
+        data_dir = write_stations(tmp_path / name, scattered(*areas))
+        result = station_neighbour_prices(spark, data_dir)
+        work = work_of(result)
+        assert_same_rows(result, run_sql(duckdb_sql(station_neighbour_prices), data_dir))
+        return work["shuffled_bytes"]
+
+    country, spot = (1200, 47, 3, 0.25), (600, 48.85, 2.35, 0.002)
+    apart = shuffled_bytes("country", country) + shuffled_bytes("spot", spot)
+    assert shuffled_bytes("both", country, spot) < 1.2 * apart
+
+
 @pytest.mark.parametrize("points_per_run", [3, 100])
 def test_sites_find_each_other_exactly_wherever_a_run_ends(spark, monkeypatch, points_per_run):
     monkeypatch.setattr(nearest, "POINTS_PER_RUN", points_per_run)
