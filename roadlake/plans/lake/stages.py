deliver_search_indexes: read the accidents once for both indexes

Symptom: The department index and the accident index each scanned, shuffled and deduplicated the whole accident table.
Evidence: On 0.06 GB of input, two stages each read all 803,200 accident rows; the query read 8,478,749 rows and shuffled 127 MB.
Fix: The two-wheeler accidents, one narrow row each, are computed once and cached until both indexes are delivered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 725 -> 649 s, shuffle 1.37 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 3.11 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2052 -> 1778 s, shuffle 8.28 -> 7.78 GB, spill 0.00 -> 0.00 GB, read 31.01 -> 18.70 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 599 -> 794 s, shuffle 1.37 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 3.11 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -13,12 +13,13 @@ from roadlake.functions.means import shown_price
 from roadlake.jobs import combining, formatting, indexing, road_users, stations
 from roadlake.jobs.refresh import refresh_lake
 from roadlake.layout import FINAL_OUTPUT, FUEL_CLEAN, RISK_INDEX, SCHEMAS, Lake
-from roadlake.session import scratch_folder, side_by_side
+from roadlake.session import cached, scratch_folder, side_by_side
 from roadlake.sinks.search import read_bulk_lines
 from roadlake.sources.database import parquet_table
 from roadlake.sources.price_feed import latest_folder, parse_files, price_records
 from roadlake.sources.raw_zone import RawTables
 from roadlake.sources.tables import read_for_parsing, read_table, read_tables
+from roadlake.views.accidents import two_wheeler_accidents
 from roadlake.views.departments import (
     accident_totals_from_raw,
     combined,
@@ -158,10 +159,14 @@ def deliver_search_indexes(
     lake = _new_lake(spark)
     tables = read_tables(spark, data_dir, "accidents", "vehicles", "road_users", "road_places")
     prices = fuel_means(RawTables(spark, data_dir).latest_records())
-    usage = with_shown_price(combined(accident_totals_from_raw(*tables[:2]), prices))
-    documents = risk_documents(usage), indexing.accident_documents(*tables)
     server = parquet_table(f"{lake.root}/server/{{index}}")
-    indexing.deliver_indexes(*documents, lake.search, server, bulk_bytes)
+
+    # Both indexes are built on the two-wheeler accidents; the totals find them in the cache too.
+    accidents, vehicles = tables[0].select("num_acc", "dep", "mois", "atm"), tables[1]
+    with cached(two_wheeler_accidents(accidents, vehicles), fill=True) as shared:
+        usage = with_shown_price(combined(accident_totals_from_raw(accidents, vehicles), prices))
+        nested = indexing.accident_documents(shared.select(*accidents.columns), *tables[1:])
+        indexing.deliver_indexes(risk_documents(usage), nested, lake.search, server, bulk_bytes)
 
     fields = F.from_json("document", "department string, num_acc string")
     delivered = [
