deliver_search_indexes: stop parsing written documents again and again

Symptom: Each accident document was parsed back from its bulk file for the destination, and again for each of the two fields of the report.
Evidence: On 0.06 GB of input, two stages each scanned the 656,066 bulk lines of the accident index; the query read 7,675,657 rows and cached 80 MB of JSON.
Fix: The destination is written from the cached documents, which replace their JSON in the cache, and the report takes both fields in one parse. write_bulk now takes its entries from sized_entries.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 725 -> 649 s, shuffle 1.37 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 3.11 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2052 -> 1778 s, shuffle 8.28 -> 7.78 GB, spill 0.00 -> 0.00 GB, read 31.01 -> 18.70 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 599 -> 794 s, shuffle 1.37 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 3.11 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -14,7 +14,14 @@ from roadlake.functions.codes import (
 )
 from roadlake.layout import FINAL_OUTPUT, FINAL_OUTPUT_JSON, SCHEMAS
 from roadlake.session import materialize, side_by_side
-from roadlake.sinks.search import BULK_BYTES, delete_entry, index_entry, replace_index, write_bulk
+from roadlake.sinks.search import (
+    BULK_BYTES,
+    delete_entry,
+    index_entry,
+    replace_index,
+    sized_entries,
+    write_bulk,
+)
 from roadlake.sinks.tables import read_stored, replacing
 from roadlake.sources.database import ExternalTable
 from roadlake.views.accidents import distinct_accidents
@@ -77,8 +84,11 @@ def write_index_changes(departments: DataFrame, folder: str) -> DataFrame:
     entry = F.when(F.col("avg_fuel_price").isNull(), delete_entry(F.col("department"))).otherwise(
         index_entry(F.col("department"), F.struct(*documents.columns))
     )
-    with replacing(departments.sparkSession, folder) as staged:
-        write_bulk(documents.select(entry), staged)
+    with (
+        sized_entries(documents, entry) as entries,
+        replacing(departments.sparkSession, folder) as staged,
+    ):
+        write_bulk(entries, staged)
     return changes
 
 

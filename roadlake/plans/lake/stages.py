@@ -168,12 +168,10 @@ def deliver_search_indexes(
         nested = indexing.accident_documents(shared.select(*accidents.columns), *tables[1:])
         indexing.deliver_indexes(risk_documents(usage), nested, lake.search, server, bulk_bytes)
 
-    fields = F.from_json("document", "department string, num_acc string")
     delivered = [
         read_bulk_lines(spark, f"{lake.search}/{name}").select(
             F.lit(name).alias("index_name"),
-            fields[id_column].alias("document_id"),
-            fields["department"].alias("department"),
+            F.json_tuple("document", id_column, "department").alias("document_id", "department"),
             "bulk_file",
             "document",
         )

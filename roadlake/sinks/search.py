@@ -7,6 +7,8 @@ same documents can also go to any Spark data source, such as a search server's c
 
 import json
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -60,21 +62,32 @@ def delete_entry(document_id: Column) -> Column:
     return _action("delete", document_id)
 
 
+@contextmanager
+def sized_entries(rows: DataFrame, entry: Column, keep_rows: bool = False) -> Iterator[DataFrame]:
+    """Give each row's ``_entry`` and its ``_size`` for ``write_bulk``, computing the rows once.
+
+    With ``keep_rows`` their own columns come along. These are then cached instead of the entries,
+    so that nothing is held in both forms.
+    """
+    if not keep_rows:
+        rows, entry = rows.select(entry.alias("_entry")), F.col("_entry")
+    with cached(rows.withColumn("_size", F.octet_length(entry) + 1)) as sized:
+        yield sized.withColumn("_entry", entry)
+
+
 def write_bulk(entries: DataFrame, folder: str, bulk_bytes: int = BULK_BYTES) -> int:
-    """Write a column of entries to files of at most ``bulk_bytes``, and return their number.
+    """Write ``sized_entries`` to files of at most ``bulk_bytes``, and return their number.
 
     Entries are written by classes of size, each with as many to a file as its largest allows. So
     nothing is shuffled, and an entry that is too large lies alone.
     """
-    size = F.octet_length("entry") + 1
-    sized = entries.toDF("entry").withColumn("size_class", F.floor(F.log(4.0, size)))
+    sized = entries.withColumn("_class", F.floor(F.log(4.0, "_size")))
     storage.make_folder(entries.sparkSession, folder)
-    with cached(sized):
-        classes = sized.groupBy("size_class").agg(F.max(size), F.count("*")).collect()
-        for size_class, largest, _ in classes:
-            writer = sized.where(F.col("size_class") == size_class).select("entry").write
-            per_file = max(1, bulk_bytes // largest)
-            writer.mode("append").option("maxRecordsPerFile", per_file).text(folder)
+    classes = sized.groupBy("_class").agg(F.max("_size"), F.count("*")).collect()
+    for size_class, largest, _ in classes:
+        writer = sized.where(F.col("_class") == size_class).select("_entry").write
+        per_file = max(1, bulk_bytes // largest)
+        writer.mode("append").option("maxRecordsPerFile", per_file).text(folder)
     return sum(count for *_, count in classes)
 
 
@@ -92,19 +105,20 @@ def replace_index(
     """
     spark, name = documents.sparkSession, folder.rpartition("/")[2]
     mapping = {"mappings": field_mapping(documents.schema)}
-    entries = documents.select(index_entry(F.col(id_column), F.struct(*documents.columns)))
-    with replacing(spark, folder) as staged:
-        count = write_bulk(entries, f"{staged}/{BULK_FOLDER}", bulk_bytes)
-        storage.write_text(spark, f"{staged}/{MAPPING_FILE}", json.dumps(mapping, indent=2))
-    log.info("%s holds %d documents", folder, count)
-
-    stored = read_index(spark, folder, documents.schema)
-    if destination:
-        try:
-            destination.filled_in(index=name, id=id_column).replace(stored)
-        except (PySparkException, Py4JJavaError) as error:
-            raise TransferFailed(f"the index {name} did not reach {destination.format}") from error
-    return stored
+    entry = index_entry(F.col(id_column), F.struct(*documents.columns))
+    with sized_entries(documents, entry, keep_rows=destination is not None) as entries:
+        with replacing(spark, folder) as staged:
+            count = write_bulk(entries, f"{staged}/{BULK_FOLDER}", bulk_bytes)
+            storage.write_text(spark, f"{staged}/{MAPPING_FILE}", json.dumps(mapping, indent=2))
+        log.info("%s holds %d documents", folder, count)
+
+        if destination:
+            server = destination.filled_in(index=name, id=id_column)
+            try:
+                server.replace(entries.select(*documents.columns))
+            except (PySparkException, Py4JJavaError) as error:
+                raise TransferFailed(f"the index {name} did not reach {server.format}") from error
+    return read_index(spark, folder, documents.schema)
 
 
 def index_path(spark: SparkSession, folder: str) -> str:

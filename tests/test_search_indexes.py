@@ -4,15 +4,18 @@ All accidents, prices and documents are made up for the tests.
 """
 
 import json
+import re
 
 import pytest
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from roadlake.plans.lake import stages
+from roadlake.sinks import search
+from roadlake.sources.database import ExternalTable, parquet_table
 from roadlake.sources.tables import read_tables
 from tests.awkward import NOON
-from tests.support import tuples, write_tables
+from tests.support import assert_same_rows, frame, plan_of, tuples, write_tables
 from tests.test_boundaries import accident, vehicle
 
 PRICES = '<pdv_liste><pdv id="1" cp="75001"><prix nom="E10" valeur="1.5"/></pdv></pdv_liste>'
@@ -78,3 +81,28 @@ def test_repeated_rows_weigh_in_a_department_but_count_once_in_an_accident(spark
     ]
     assert (found["1"]["roads"], found["1"]["killed"]) == (["D1"], 2)
     assert (found["2"]["roads"], found["2"]["killed"]) == ([], 0)
+
+
+def test_the_report_parses_a_document_once(spark, tables):
+    plan = plan_of(stages.deliver_search_indexes(spark, tables))
+    assert len(re.findall(r"(from_json|json_tuple)\(", plan)) == plan.count("ReadSchema") == 2
+
+
+@pytest.mark.parametrize("rows", [[], [(1, [{"size": None}]), (1, []), (2, None)]])
+def test_a_destination_gets_the_documents_without_reading_them_again(
+    spark, tmp_path, monkeypatch, rows
+):
+    computed, plans, replace = spark.sparkContext.accumulator(0), [], ExternalTable.replace
+
+    def replace_watched(table: ExternalTable, sent: DataFrame) -> None:
+        plans.append(plan_of(sent))
+        replace(table, sent)
+
+    monkeypatch.setattr(ExternalTable, "replace", replace_watched)
+    documents = frame(spark, "id int, parts array<struct<size: float>>", rows)
+    server = parquet_table(f"{tmp_path}/server")
+    stored = search.replace_index(counted(documents, computed), "id", f"{tmp_path}/index", server)
+    assert_same_rows(stored, documents)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/server"), documents)
+    assert computed.value == len(rows)
+    assert "Scan text" not in plans[0]
