@@ -9,10 +9,11 @@ import json
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -78,17 +79,21 @@ def sized_entries(rows: DataFrame, entry: Column, keep_rows: bool = False) -> It
 def write_bulk(entries: DataFrame, folder: str, bulk_bytes: int = BULK_BYTES) -> int:
     """Write ``sized_entries`` to files of at most ``bulk_bytes``, and return their number.
 
-    Entries are written by classes of size, each with as many to a file as its largest allows. So
+    Entries are written by ranges of size, each with as many to a file as its largest allows. So
     nothing is shuffled, and an entry that is too large lies alone.
     """
-    sized = entries.withColumn("_class", F.floor(F.log(4.0, "_size")))
+    size = F.col("_size")
+    classes = (
+        entries.groupBy(F.floor(F.log2(size)))
+        .agg(F.max(size).alias("largest"), F.count("*").alias("entries"))
+        .collect()
+    )
     storage.make_folder(entries.sparkSession, folder)
-    classes = sized.groupBy("_class").agg(F.max("_size"), F.count("*")).collect()
-    for size_class, largest, _ in classes:
-        writer = sized.where(F.col("_class") == size_class).select("_entry").write
+    for above, largest in pairwise([0, *_range_ends(classes, bulk_bytes)]):
+        writer = entries.where((size > above) & (size <= largest)).select("_entry").write
         per_file = max(1, bulk_bytes // largest)
         writer.mode("append").option("maxRecordsPerFile", per_file).text(folder)
-    return sum(count for *_, count in classes)
+    return sum(each.entries for each in classes)
 
 
 def replace_index(
@@ -143,5 +148,23 @@ def read_bulk_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _range_ends(classes: list[Row], bulk_bytes: int) -> list[int]:
+    """Join classes of size into few ranges, and return the largest size of each, ascending.
+
+    Every range costs a pass over all entries. So a class goes with larger ones, unless that
+    would add more files than all classes fill when they are kept apart.
+    """
+
+    def files(size_class: Row, largest: int) -> float:
+        return size_class.entries / max(1, bulk_bytes // largest)
+
+    apart = max(1, sum(files(each, each.largest) for each in classes))
+    ends = []
+    for each in sorted(classes, key=lambda each: -each.largest):
+        if not ends or files(each, ends[-1]) - files(each, each.largest) > apart:
+            ends.append(each.largest)
+    return ends[::-1]
+
+
 def _action(name: str, document_id: Column) -> Column:
     return F.to_json(F.struct(F.struct(document_id.cast("string").alias("_id")).alias(name)))

@@ -8,7 +8,7 @@ import re
 
 import pytest
 from pyspark import Accumulator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from roadlake.plans.lake import stages
 from roadlake.sinks import search
@@ -106,3 +106,24 @@ def test_a_destination_gets_the_documents_without_reading_them_again(
     assert_same_rows(spark.read.parquet(f"{tmp_path}/server"), documents)
     assert computed.value == len(rows)
     assert "Scan text" not in plans[0]
+
+
+def test_a_few_large_documents_cost_one_more_pass_and_no_flood_of_files(
+    spark, tmp_path, monkeypatch
+):
+    passes, write_text = [], DataFrameWriter.text
+
+    def write_watched(writer: DataFrameWriter, folder: str) -> None:
+        passes.append(folder)
+        write_text(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "text", write_watched)
+    sizes = [0, *[90] * 800, *[120] * 200, 600, 900, 3000, 20_000]
+    bodies = [None, *["é" * size for size in sizes]]
+    documents = frame(spark, "id int, body string", enumerate(bodies)).coalesce(1)
+    stored = search.replace_index(documents, "id", f"{tmp_path}/index", bulk_bytes=10_000)
+    assert_same_rows(stored, documents)
+    files = [file.read_bytes() for file in (tmp_path / "index" / "bulk").glob("part-*")]
+    assert all(len(content) <= 10_000 or content.count(b"\n") == 2 for content in files)
+    assert len(files) < 2 * sum(map(len, files)) / 10_000
+    assert len(passes) == 2
